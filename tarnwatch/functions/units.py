@@ -1,6 +1,6 @@
 """Unit rules that bring nitrate to mg/L as N and temperature to degrees Celsius."""
 
-from tarnwatch.functions.values import first_label, one_of, trimmed
+from tarnwatch.functions.values import first_label
 
 NITRATE_UNIT = "mg/L as N"
 CELSIUS_UNIT = "deg C"
@@ -14,14 +14,23 @@ FAHRENHEIT_SPELLINGS = ("deg f", "degf", "far", "fahrenheit", "f")
 CELSIUS_SPELLINGS = ("deg c", "degc", "cel", "celsius", "c")
 
 
+def _has(text: str, pattern: str) -> str:
+    """Whether ``text`` holds a match of a regular expression, ignoring ASCII case."""
+    return f"({text} RLIKE r'(?i){pattern}')"
+
+
+def _is_spelled(unit: str, spellings: tuple[str, ...]) -> str:
+    return _has(unit, rf"\A\s*({'|'.join(spellings)})\s*\z")
+
+
 def names_nitrate(characteristic: str) -> str:
     """Whether a characteristic is any form of nitrate."""
-    return f"contains(lower({characteristic}), 'nitrate')"
+    return _has(characteristic, "nitrate")
 
 
 def is_micromolar(unit: str) -> str:
     """Whether a unit counts micromoles."""
-    return f"contains(lower({unit}), 'umol')"
+    return _has(unit, "umol")
 
 
 def is_as_nitrogen(unit: str, strict: bool = False) -> str:
@@ -30,22 +39,22 @@ def is_as_nitrogen(unit: str, strict: bool = False) -> str:
     By default any unit that contains those letters does, ``mg/L as NO3`` included, which keeps
     results comparable with established index values. ``strict`` reads that unit as the ion.
     """
-    return f"lower({unit}) RLIKE 'as n(?!o3)'" if strict else f"contains(lower({unit}), 'as n')"
+    return _has(unit, "as n(?!o3)" if strict else "as n")
 
 
 def is_as_nitrate_ion(unit: str, strict: bool = False) -> str:
     """Whether a unit weighs the whole NO3 ion."""
-    return f"(contains(lower({unit}), 'no3') AND NOT {is_as_nitrogen(unit, strict)})"
+    return f"({_has(unit, 'no3')} AND NOT {is_as_nitrogen(unit, strict)})"
 
 
 def is_fahrenheit(unit: str) -> str:
     """Whether a unit is a known spelling of Fahrenheit."""
-    return one_of(f"lower({trimmed(unit)})", FAHRENHEIT_SPELLINGS)
+    return _is_spelled(unit, FAHRENHEIT_SPELLINGS)
 
 
 def is_celsius(unit: str) -> str:
     """Whether a unit is a known spelling of Celsius."""
-    return one_of(f"lower({trimmed(unit)})", CELSIUS_SPELLINGS)
+    return _is_spelled(unit, CELSIUS_SPELLINGS)
 
 
 def fahrenheit_to_celsius(value: str) -> str:

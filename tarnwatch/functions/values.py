@@ -43,7 +43,7 @@ def recode(value: str, mapping: Mapping, otherwise: str | None = None) -> str:
     return f"CASE {value} {whens} ELSE {literal(otherwise)} END"
 
 
-def one_of(value: str, options: Iterable[str]) -> str:
+def one_of(value: str, options: Iterable[str | int]) -> str:
     """Whether ``value`` equals one of some constants."""
     return f"{value} IN ({', '.join(map(literal, options))})"
 

@@ -2,11 +2,11 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tarnwatch.errors import InputError
 from tarnwatch.functions.index import is_safe
-from tarnwatch.functions.values import clip, literal
+from tarnwatch.functions.values import TOLERANCE, clip, literal
 from tarnwatch.models.preparation import Preparation
-from tarnwatch.operators.columns import derive, require_columns
+from tarnwatch.operators.columns import project, require_columns
 from tarnwatch.operators.isotonic import Curves
 from tarnwatch.operators.splits import SEED
 from tarnwatch.runtime import materialize
@@ -31,9 +31,24 @@ KINDS = (CLASSIFIER, REGRESSOR)
 # A model is sent to every executor, so it must not grow with the table without limit.
 MAX_MODEL_NODES = 8_000_000
 
+# A forest's tree sees as many distinct rows as a bootstrap would draw, but each only once, so the
+# least size of a leaf counts different rows. A tiny table is used whole, lest a tree get no row.
+_BAG_SHARE = 0.632
+_MIN_ROWS_TO_BAG = 30
+
+# The index jumps at its limits, so trees need finely spaced thresholds to find them.
+_SPLIT_CANDIDATES = 64
+
 _MIN_PARTITION_ROWS = 2_000
 _MAX_PARTITION_ROWS = 1_000_000
 
+_WORKING_COLUMNS = {
+    "featuresCol": "_features",
+    "predictionCol": "_prediction",
+    "probabilityCol": "_probability",
+    "rawPredictionCol": "_votes",
+}
+
 
 @dataclass(frozen=True, order=True)
 class Settings:
@@ -62,29 +77,27 @@ class Examples:
     census: pd.DataFrame
 
     @classmethod
-    def of(cls, stored: DataFrame, keys: Sequence[str], folds: Sequence[str] = ()) -> "Examples":
+    def of(cls, stored: DataFrame, keys: Sequence[str]) -> "Examples":
         """Lay rows out by their keys alone, so that the same rows always give the same model."""
-        by_class = derive(stored, is_safe=is_safe("wqi")).groupBy(*folds, "is_safe").count()
-        census = pd.DataFrame(by_class.collect(), columns=by_class.columns)
+        fold = "fold" if "fold" in stored.columns else "0"
+        cells = project(
+            stored, fold=fold, is_safe=is_safe("wqi")
+        ).groupBy("fold", "is_safe").count()
+        census = pd.DataFrame(cells.collect(), columns=cells.columns)
         n_rows = int(census["count"].sum())
         # Each partition sends a histogram per tree node, so their number grows slowly at first.
         partitions = max(
-            1, round(math.sqrt(n_rows / _MIN_PARTITION_ROWS)), n_rows // _MAX_PARTITION_ROWS
+            1, math.isqrt(n_rows // _MIN_PARTITION_ROWS), n_rows // _MAX_PARTITION_ROWS
         )
-        return cls(
-            materialize(stored.repartition(partitions, *keys).sortWithinPartitions(*keys)), census
-        )
-
-    def only(self, column: str, fold: int) -> "Examples":
-        """The rows of one fold."""
-        return Examples(
-            self.rows.where(f"{column} = {fold}"), self.census[self.census[column] == fold]
-        )
-
-    def without(self, column: str, fold: int) -> "Examples":
-        """The rows of all other folds."""
-        return Examples(
-            self.rows.where(f"{column} != {fold}"), self.census[self.census[column] != fold]
+        laid_out = stored.repartition(partitions, *keys).sortWithinPartitions(*keys)
+        return cls(materialize(laid_out), census)
+
+    def split(self, folds: Collection[int]) -> tuple["Examples", "Examples"]:
+        """The examples outside some folds, and those inside them."""
+        inside, counted = F.col("fold").isin(list(folds)), self.census["fold"].isin(folds)
+        return (
+            Examples(self.rows.where(~inside), self.census[~counted]),
+            Examples(self.rows.where(inside), self.census[counted]),
         )
 
     def __len__(self) -> int:
@@ -126,14 +139,6 @@ class Model:
         )
 
 
-_WORKING_COLUMNS = {
-    "featuresCol": "_features",
-    "predictionCol": "_prediction",
-    "probabilityCol": "_probability",
-    "rawPredictionCol": "_votes",
-}
-
-
 def model_inputs(preparation: Preparation) -> Column:
     """The array that the trees see. Single precision hides the rounding noise of earlier sums."""
     return F.expr(
@@ -160,24 +165,31 @@ def fit_model(kind: str, settings: Settings, preparation: Preparation, examples:
     return Model(kind, settings, preparation, _learner(kind, settings, len(examples)).fit(rows))
 
 
-def _learner(kind: str, settings: Settings, n_rows: int):
+def _learner(kind: str, settings: Settings, n_rows: int) -> Estimator:
     min_leaf_rows = settings.min_leaf_rows
     if settings.most_nodes(n_rows) > MAX_MODEL_NODES:
         min_leaf_rows = math.ceil(2 * settings.n_trees * n_rows / MAX_MODEL_NODES)
         log.warning("%s needs leaves of %d rows to stay servable.", settings, min_leaf_rows)
-    shape = {
+    options = {
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": min_leaf_rows,
+        "minInfoGain": TOLERANCE,
+        "maxBins": _SPLIT_CANDIDATES,
         "weightCol": "weight",
         "seed": SEED,
     }
     if settings.is_boosted:
         family = GBTClassifier if kind == CLASSIFIER else GBTRegressor
-        learner = family(maxIter=settings.n_trees, stepSize=settings.learning_rate, **shape)
+        learner = family(maxIter=settings.n_trees, stepSize=settings.learning_rate, **options)
     else:
-        # With cached node ids, the growing trees need not travel with every task.
         family = RandomForestClassifier if kind == CLASSIFIER else RandomForestRegressor
+        share = _BAG_SHARE if n_rows >= _MIN_ROWS_TO_BAG else 1.0
         learner = family(
-            numTrees=settings.n_trees, cacheNodeIds=True, checkpointInterval=25, **shape
+            numTrees=settings.n_trees, bootstrap=False, subsamplingRate=share, **options
         )
-    return learner.setParams(**{k: v for k, v in _WORKING_COLUMNS.items() if learner.hasParam(k)})
+        # With cached node ids, the growing trees need not travel with every task.
+        learner.setCacheNodeIds(True).setCheckpointInterval(25)
+    for name, column in _WORKING_COLUMNS.items():
+        if learner.hasParam(name):
+            learner.set(learner.getParam(name), column)
+    return learner

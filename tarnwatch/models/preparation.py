@@ -1,12 +1,12 @@
 """Filling gaps and scaling features with figures learned from training rows alone."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tarnwatch.functions.values import TOLERANCE, finite, is_finite, literal
-from tarnwatch.operators.columns import derive, project, require_columns
+from tarnwatch.functions.values import TOLERANCE, finite, is_finite, literal, one_of
+from tarnwatch.operators.columns import derive, project, require_columns, summarise
 from tarnwatch.operators.ranks import exact_quantiles, stack_columns
 
 
@@ -22,7 +22,8 @@ class Preparation:
     @classmethod
     def learn(cls, stored: DataFrame, features: Sequence[str], scale: bool = True) -> "Preparation":
         """Learn exact medians and, to ``scale``, the mean and deviation after filling gaps."""
-        filling = cls.learn_fills(stored, features, [0], "array(0)")[0]
+        values = derive(_finite_values(stored, features), fit="0", n="1")
+        [filling] = cls._from_medians(values, features, n_fits=1)
         if not scale:
             return filling
         moments = (
@@ -36,26 +37,31 @@ class Preparation:
         )
 
     @classmethod
-    def learn_fills(
-        cls, rows: DataFrame, features: Sequence[str], fits: Sequence[int], trains: str
-    ) -> dict[int, "Preparation"]:
-        """Fill values for several ``fits`` in one pass; ``trains`` lists those that use a row.
-
-        A feature without any value is filled with 0.
-        """
-        require_columns(rows, features, "The training table")
-        values = stack_columns(derive(rows, fit=f"explode({trains})"), features, ["fit"])
-        found = exact_quantiles(
-            values.where(is_finite("value")), ["fit", "name"], "value", {"median": 0.5}
+    def learn_without(
+        cls, rows: DataFrame, features: Sequence[str], left_out: Sequence[Collection[int]]
+    ) -> list["Preparation"]:
+        """Fill values for several fits in one pass, each from the rows outside some folds."""
+        values = _finite_values(rows, features, ["fold"])
+        counts = summarise(values, ["fold", "name", "value"], n="count(*)")
+        fits = ", ".join(
+            f"IF({one_of('fold', folds)}, NULL, {fit})" if folds else str(fit)
+            for fit, folds in enumerate(left_out)
         )
+        used = derive(counts, fit=f"explode(array({fits}))").where("fit IS NOT NULL")
+        return cls._from_medians(used, features, len(left_out))
+
+    @classmethod
+    def _from_medians(
+        cls, counts: DataFrame, features: Sequence[str], n_fits: int
+    ) -> list["Preparation"]:
+        """Unscaled preparations; a feature without any value is filled with 0."""
+        found = exact_quantiles(counts, ["fit", "name"], "value", {"median": 0.5}, weight="n")
         medians = {(row.fit, row.name): row.median for row in found.collect()}
         unscaled = ([0.0] * len(features), [1.0] * len(features))
-        return {
-            fit: cls(
-                list(features), [medians.get((fit, name), 0.0) for name in features], *unscaled
-            )
-            for fit in fits
-        }
+        return [
+            cls(list(features), [medians.get((fit, name), 0.0) for name in features], *unscaled)
+            for fit in range(n_fits)
+        ]
 
     def filled(self) -> dict[str, str]:
         """Each feature with its gaps filled."""
@@ -78,6 +84,11 @@ class Preparation:
         return project(frame, *kept, **self.scaled())
 
 
+def _finite_values(rows: DataFrame, features: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    require_columns(rows, features, "The training table")
+    return stack_columns(rows, features, kept).where(is_finite("value"))
+
+
 def _steady(figure: float) -> float:
     """Drop the last digits of a distributed sum, which depend on the order of its terms."""
     return float(f"{figure:.13g}")

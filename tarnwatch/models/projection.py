@@ -8,6 +8,7 @@ from tarnwatch.errors import InputError, ModelError
 from tarnwatch.functions import index
 from tarnwatch.models.ensembles import Model
 from tarnwatch.operators.columns import derive, project, summarise, unfold
+from tarnwatch.operators.skew import spread
 
 YEARS_AHEAD = (0, 1, 2, 5)
 
@@ -54,10 +55,7 @@ def sample_outlook(
     _require_year(regressor)
     ahead = f"{period}s_ahead"
     # Rows are placed before they multiply, so the window below needs no shuffle of its own.
-    partitions = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = derive(
-        features.repartition(partitions, key), **{ahead: f"explode(sequence(0, {periods - 1}))"}
-    )
+    steps = derive(spread(features, key), **{ahead: f"explode(sequence(0, {periods - 1}))"})
     dated = derive(steps, forecast_date=f"add_months(sample_date, {_MONTHS_IN[period]} * {ahead})")
     moved = derive(dated, sample_year="year(forecast_date) + (month(forecast_date) - 1) / 12")
     change = _last_minus_first("forecast_wqi", key, ahead)

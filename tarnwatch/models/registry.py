@@ -90,8 +90,7 @@ def save_calibrator(spark: SparkSession, curve: Curves, path: str, **metrics: An
 
 def load_calibrator(spark: SparkSession, path: str) -> Curves:
     """Load the curve that was last saved at ``path``."""
-    blocks = read_output(spark, path, "curve")
-    return Curves(blocks, blocks.count())
+    return Curves(read_output(spark, path, "curve"))
 
 
 def select_for_serving(listing: DataFrame) -> DataFrame:

@@ -132,7 +132,7 @@ def state_holdout(cases: DataFrame) -> DataFrame:
         "state_code",
         split="IF(place < stratum_size * 4 DIV 5, 'train', 'test')",
     )
-    assigned = fan_out_join(cases, materialize(sides), ["state_code"])
+    assigned = fan_out_join(cases, sides, ["state_code"])
     calibrated = calibrate(assigned, fit_calibrator(assigned.where("split = 'train'")))
     errors = summarise(calibrated, ["state_code", "split"], **BEFORE_AND_AFTER)
     return project(errors, "state_code", "n_samples", "split", "mae_before", "mae_after")

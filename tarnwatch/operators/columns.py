@@ -35,6 +35,14 @@ def unfold(frame: DataFrame, kept: Sequence[str], rows: Iterable[Mapping[str, st
     return frame.selectExpr(*kept, f"inline({records(rows)})")
 
 
+def derive_once(frame: DataFrame, **expressions: str) -> DataFrame:
+    """Add costly new columns that will be filtered on.
+
+    Spark copies a projected expression into a filter that uses it, but not a generated one.
+    """
+    return unfold(frame, ["*"], [expressions])
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
     """Fail, naming all of them, if any of the columns is absent."""
     present = set(frame.columns)

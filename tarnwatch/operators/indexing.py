@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tarnwatch.functions import index
 from tarnwatch.functions.values import count_present, literal, round_half_up
-from tarnwatch.operators.columns import derive
+from tarnwatch.operators.columns import derive, project
 from tarnwatch.operators.medians import crowded_groups, parameter_medians
 from tarnwatch.parameters import PARAMETER_NAMES, PARAMETERS
 
@@ -48,10 +48,5 @@ def daily_site_index(measurements: DataFrame, sized_by: DataFrame | None = None)
     ``sized_by`` is a cheaper table with at least the same site-days, for finding crowded ones.
     """
     crowded = crowded_groups(measurements if sized_by is None else sized_by, SITE_DAY)
-    medians = parameter_medians(
-        measurements.select(*SITE_DAY, "parameter", "measured_value"),
-        SITE_DAY,
-        crowded,
-        n_measurements="count(measured_value)",
-    )
-    return with_index(medians.where("n_measurements > 0")).select(*DAILY_INDEX_COLUMNS)
+    medians = parameter_medians(measurements, SITE_DAY, crowded)
+    return project(with_index(medians.where("n_measurements > 0")), *DAILY_INDEX_COLUMNS)

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tarnwatch.functions.values import lottery_number
 from tarnwatch.operators.columns import derive, project, summarise
-from tarnwatch.operators.ranks import running_totals, slice_cuts, with_slice
+from tarnwatch.operators.ranks import running_totals, store_with_cuts, with_slice
 from tarnwatch.operators.resampling import poisson_weights, replicate_blocks
 from tarnwatch.operators.splits import SEED
-from tarnwatch.runtime import materialize
+from tarnwatch.runtime import materialize, materialize_measured
 
 # The most blocks that one task pools, and the most that are broadcast as finished curves.
 MAX_BLOCKS = 1_000_000
@@ -32,10 +32,9 @@ class Curves:
     A curve runs straight from one block to the next and stays level beyond its ends.
     """
 
-    def __init__(self, blocks: DataFrame, most_blocks: int):
-        """``most_blocks`` is a known upper bound on the rows of ``blocks``."""
-        self.blocks = materialize(blocks)
-        self._fits_in_memory = most_blocks <= MAX_BLOCKS or self.blocks.count() <= MAX_BLOCKS
+    def __init__(self, blocks: DataFrame):
+        self.blocks, size = materialize_measured(blocks)
+        self._fits_in_memory = size.n_rows <= MAX_BLOCKS
 
     @property
     def knots(self) -> DataFrame:
@@ -73,11 +72,8 @@ class Curves:
         """Find each place's neighbouring knots by sorting, for curves too long to broadcast."""
         keyed = derive(rows, _curve=curve, _x=x)
         asked = project(keyed, curve="_curve", x="_x", y="double(NULL)").distinct()
-        points = materialize(asked.unionByName(self.knots))
-        sliced = derive(
-            with_slice(points, "x", slice_cuts(points, "x")),
-            knot="IF(y IS NULL, NULL, struct(x, y))",
-        )
+        points, cuts = store_with_cuts(asked.unionByName(self.knots), "x")
+        sliced = derive(with_slice(points, "x", cuts), knot="IF(y IS NULL, NULL, struct(x, y))")
         beyond = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         outside = project(
             summarise(sliced, ["curve", "slice"], first="min(knot)", last="max(knot)"),
@@ -203,9 +199,8 @@ def _pool_range(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _pool_across_ranges(blocks: DataFrame) -> Curves:
-    blocks = materialize(blocks)
-    n_blocks = blocks.count()
-    if n_blocks <= MAX_BLOCKS:
+    blocks, size = materialize_measured(blocks)
+    if size.n_rows <= MAX_BLOCKS:
         cores = blocks.sparkSession.sparkContext.defaultParallelism
         groups = derive(blocks, lot=f"curve % {cores}").groupBy("lot")
     else:
@@ -214,7 +209,7 @@ def _pool_across_ranges(blocks: DataFrame) -> Curves:
     def pool_group(group: pd.DataFrame) -> pd.DataFrame:
         return _pool(group.sort_values(["curve", "low"]))
 
-    return Curves(groups.applyInPandas(pool_group, _BLOCKS), n_blocks)
+    return Curves(groups.applyInPandas(pool_group, _BLOCKS))
 
 
 def _independent_stretches(blocks: DataFrame) -> DataFrame:

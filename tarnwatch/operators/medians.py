@@ -4,21 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tarnwatch.functions.values import recode
 from tarnwatch.operators.columns import derive, summarise
 from tarnwatch.operators.ranks import exact_quantiles
-from tarnwatch.operators.skew import broadcast_if_small, estimate_sizes
+from tarnwatch.operators.skew import estimate_sizes, join_side
 from tarnwatch.parameters import PARAMETER_NAMES
-from tarnwatch.runtime import materialize
+from tarnwatch.runtime import materialize_measured
 
 # A group with more measurements than this is not left to a single task.
 CROWDED_ROWS = 200_000
 
+_SITE_WITH_VALUE = "IF(measured_value IS NULL, NULL, site_id)"
+_COUNTS = {"n_measurements": "count(measured_value)", "first_site_id": "min(site_id)"}
+
 
 def over_the_limit(sizes: DataFrame) -> DataFrame | None:
-    """The stored keys whose ``n_rows`` are too many for one task, or ``None`` without any."""
-    crowded = materialize(sizes.where(f"n_rows > {CROWDED_ROWS}").drop("n_rows"))
-    return None if crowded.isEmpty() else crowded
+    """The keys whose ``n_rows`` are too many for one task, ready to join; ``None`` without any."""
+    crowded, size = materialize_measured(sizes.where(f"n_rows > {CROWDED_ROWS}").drop("n_rows"))
+    return join_side(crowded, size.n_rows) if size.n_rows else None
 
 
 def crowded_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -27,52 +29,39 @@ def crowded_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def parameter_medians(
-    measurements: DataFrame, keys: Sequence[str], crowded: DataFrame | None, **aggregates: str
+    measurements: DataFrame, keys: Sequence[str], crowded: DataFrame | None
 ) -> DataFrame:
-    """One row per group with the extra ``aggregates`` and a median column for each parameter.
+    """One row per group with a median column for each parameter.
 
-    ``measurements`` has ``parameter``, ``measured_value`` and non-null ``keys``; null values count
-    for the aggregates only. Ordinary groups take one shuffle and one sort. Groups that match a row
-    of ``crowded``, which has some or all of the keys, are ranked in slices by many tasks.
+    ``n_measurements`` counts the group's values and ``n_sites`` their sites. ``first_site_id`` is
+    its least site, with or without a value. Groups that match a row of ``crowded``, which has some
+    or all of the non-null ``keys``, are ranked in slices by many tasks. All others are known to be
+    small, so their values are packed into arrays before the one shuffle.
     """
     if crowded is None:
-        return _sorted_medians(measurements, keys, aggregates)
-    listed = broadcast_if_small(crowded)
-    ordinary = measurements.join(listed, crowded.columns, "left_anti")
-    large = measurements.join(listed, crowded.columns, "left_semi")
-    return _sorted_medians(ordinary, keys, aggregates).unionByName(
-        _sliced_medians(large, keys, aggregates)
-    )
-
-
-def _sorted_medians(
-    measurements: DataFrame, keys: Sequence[str], aggregates: dict[str, str]
-) -> DataFrame:
-    slots = {name: slot for slot, name in enumerate(PARAMETER_NAMES)}
-    grouped = derive(measurements, parameter=recode("parameter", slots)).repartition(*keys)
-    # Leading with a hash lets the sort decide nearly every comparison on one machine word.
-    series = ", ".join([*keys, "parameter"])
-    ordered = f"PARTITION BY _series, {series} ORDER BY measured_value NULLS LAST"
-    whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    # Twice the distance from the middle: 0 for the middle value, 1 for each of a middle pair.
-    off_middle = (
-        f"abs(2L * row_number() OVER ({ordered})"
-        f" - count(measured_value) OVER ({ordered} {whole}) - 1)"
-    )
-    weighed = derive(
-        derive(derive(grouped, _series=f"xxhash64({series})"), _off_middle=off_middle),
-        _part="IF(_off_middle <= 1, measured_value / (_off_middle + 1), NULL)",
-    )
-    medians = {name: f"sum(IF(parameter = {slot}, _part, NULL))" for name, slot in slots.items()}
-    return summarise(weighed, keys, **aggregates, **medians)
-
-
-def _sliced_medians(
-    measurements: DataFrame, keys: Sequence[str], aggregates: dict[str, str]
-) -> DataFrame:
+        return _packed_medians(measurements, keys)
+    ordinary = measurements.join(crowded, crowded.columns, "left_anti")
+    large = measurements.join(crowded, crowded.columns, "left_semi")
+    return _packed_medians(ordinary, keys).unionByName(_sliced_medians(large, keys))
+
+
+def _packed_medians(measurements: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = {
+        name: f"sort_array(collect_list(IF(parameter = '{name}', measured_value, NULL)))"
+        for name in PARAMETER_NAMES
+    }
+    middles = {
+        name: f"get({name}, (size({name}) - 1) >> 1) / 2 + get({name}, size({name}) >> 1) / 2"
+        for name in PARAMETER_NAMES
+    }
+    n_sites = f"bigint(size(collect_set({_SITE_WITH_VALUE})))"
+    return derive(summarise(measurements, keys, **_COUNTS, n_sites=n_sites, **values), **middles)
+
+
+def _sliced_medians(measurements: DataFrame, keys: Sequence[str]) -> DataFrame:
     long = exact_quantiles(measurements, [*keys, "parameter"], "measured_value", {"median": 0.5})
-    totals = summarise(measurements, keys, _rows="count(*)", **aggregates).drop("_rows")
-    return totals.join(medians_side_by_side(long, keys), list(keys), "left")
+    counts = summarise(measurements, keys, **_COUNTS, n_sites=f"count(DISTINCT {_SITE_WITH_VALUE})")
+    return counts.join(medians_side_by_side(long, keys), list(keys), "left")
 
 
 def medians_side_by_side(long: DataFrame, keys: Sequence[str]) -> DataFrame:

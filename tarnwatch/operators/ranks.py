@@ -11,36 +11,39 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from tarnwatch.functions.values import literal
-from tarnwatch.operators.columns import derive, project, summarise, unfold
-from tarnwatch.runtime import materialize
+from tarnwatch.functions.values import finite, literal
+from tarnwatch.operators.columns import derive, summarise, unfold
+from tarnwatch.runtime import materialize_measured
 
-MIN_SLICE_ROWS = 10_000
-_SLICES_PER_PARTITION = 4
+# A table is cut into slices of this many rows, but into no more than a few per core.
+SLICE_ROWS = 50_000
+_SLICES_PER_CORE = 8
+_MOST_SLICES = 16_384
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def slice_cuts(stored: DataFrame, value: str, n_slices: int | None = None) -> list[float]:
-    """Ascending values that cut a stored table into slices of about equal size.
+def store_with_cuts(
+    frame: DataFrame, value: str, n_slices: int | None = None
+) -> tuple[DataFrame, list[float]]:
+    """Store a table and find the ascending values that cut it into slices of about equal size.
 
-    By default their number follows the table's size, up to a few per shuffle partition.
+    By default their number follows the table's size, so a table within one slice gets no cuts.
     """
-    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = n_slices or _SLICES_PER_PARTITION * partitions
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    most = n_slices or min(_SLICES_PER_CORE * cores, _MOST_SLICES)
     shares = ", ".join(literal(step / most) for step in range(1, most))
-    [(n_rows, marks)] = stored.selectExpr(
-        "count(*)", f"percentile_approx(double({value}), array({shares}), {10 * most})"
-    ).collect()
-    if not marks:
-        return [0.0]
-    wanted = n_slices or min(most, max(2, n_rows // MIN_SLICE_ROWS))
-    chosen = (marks[step * most // wanted - 1] for step in range(1, wanted))
-    return sorted({mark + 0.0 for mark in chosen if math.isfinite(mark)}) or [0.0]
+    sketch = f"percentile_approx({finite(f'double({value})')}, array({shares}), {4 * most})"
+    stored, found = materialize_measured(frame, marks=sketch)
+    wanted = n_slices or min(most, math.ceil(found.n_rows / SLICE_ROWS))
+    steps = range(1, wanted) if found.marks else ()
+    return stored, sorted({found.marks[step * most // wanted - 1] + 0.0 for step in steps})
 
 
 def with_slice(frame: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
     """Add ``slice``, the number of cuts at or below a non-null ``value``."""
+    if not cuts:
+        return derive(frame, slice="0")
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_axis", outputCol="slice")
     # Adding zero turns -0.0 into 0.0, so that equal values share a slice.
     sliced = slicer.transform(derive(frame, _axis=f"double({value}) + 0D"))
@@ -55,39 +58,52 @@ def running_totals(
     The new columns are ``w_before`` and ``w_total``. ``runs`` has at most one row for any values
     of ``keys`` and ``order``; none of these is null, and the first order column is a number.
     """
-    runs = materialize(runs)
-    sliced = with_slice(runs, order[0], slice_cuts(runs, order[0]))
-    group, part = ", ".join(keys), [*keys, "slice"]
-    so_far = "ROWS UNBOUNDED PRECEDING"
-    across_slices = f"OVER (PARTITION BY {group} ORDER BY slice {so_far})"
+    group, so_far = ", ".join(keys), "ROWS UNBOUNDED PRECEDING"
+
+    def with_totals(few_rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        earlier = f"OVER (PARTITION BY {group} ORDER BY {', '.join(by)} {so_far})"
+        return derive(
+            few_rows,
+            **{f"{w}_before": f"sum({w}) {earlier} - {w}" for w in weights},
+            **{f"{w}_total": f"sum({w}) OVER (PARTITION BY {group})" for w in weights},
+        )
+
+    runs, cuts = store_with_cuts(runs, order[0])
+    if not cuts:
+        return with_totals(runs, order)
+    sliced, part = with_slice(runs, order[0], cuts), [*keys, "slice"]
+    offsets = with_totals(summarise(sliced, part, **{w: f"sum({w})" for w in weights}), ["slice"])
     within_slice = f"OVER (PARTITION BY {group}, slice ORDER BY {', '.join(order)} {so_far})"
-    offsets = project(
-        summarise(sliced, part, **{w: f"sum({w})" for w in weights}),
-        *part,
-        **{f"{w}_before": f"sum({w}) {across_slices} - {w}" for w in weights},
-        **{f"{w}_total": f"sum({w}) OVER (PARTITION BY {group})" for w in weights},
-    )
     return derive(
-        sliced.join(offsets, part),
+        sliced.join(offsets.drop(*weights), part),
         **{f"{w}_before": f"{w}_before + sum({w}) {within_slice} - {w}" for w in weights},
     ).drop("slice")
 
 
-def value_runs(frame: DataFrame, keys: Sequence[str], value: str, **aggregates: str) -> DataFrame:
+def value_runs(
+    frame: DataFrame, keys: Sequence[str], value: str, weight: str = "1", **aggregates: str
+) -> DataFrame:
     """One row per group and distinct value, which its ``n`` rows share.
 
     They take the positions from ``n_before`` on among the group's ``n_total`` ascending values,
     and ``mean_rank`` is their common rank, counted from 1.
     """
     known = frame.where(f"{value} IS NOT NULL")
-    runs = summarise(known, [*keys, value], n="count(*)", **aggregates)
+    runs = summarise(known, [*keys, value], n=f"sum({weight})", **aggregates)
     return derive(running_totals(runs, keys, [value]), mean_rank="n_before + (n + 1) / 2")
 
 
 def exact_quantiles(
-    frame: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+    frame: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, float],
+    weight: str = "1",
 ) -> DataFrame:
-    """Each group's ``n_values`` and its named quantiles, interpolated linearly."""
+    """Each group's ``n_values`` and its named quantiles, interpolated linearly.
+
+    Each row stands for ``weight`` equal values.
+    """
 
     def quantile(share: float) -> str:
         position = f"{literal(share)} * (n_total - 1)"
@@ -97,7 +113,7 @@ def exact_quantiles(
         return f"IF({below} = {above}, {below}, {below} * (1 - {part}) + {above} * {part})"
 
     quantiles = {name: quantile(share) for name, share in shares.items()}
-    return summarise(value_runs(frame, keys, value), keys, n_values="sum(n)", **quantiles)
+    return summarise(value_runs(frame, keys, value, weight), keys, n_values="sum(n)", **quantiles)
 
 
 def stack_columns(frame: DataFrame, names: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from tarnwatch.functions.values import lottery_number
 from tarnwatch.operators.columns import derive, summarise
+from tarnwatch.operators.skew import spread
 from tarnwatch.operators.splits import SEED
 
 N_RESAMPLES = 1_000
@@ -89,11 +90,8 @@ def replicate_sums(
         return pd.DataFrame({**replicates, **dict(zip(names, totals.T))})
 
     schema = ", ".join([f"{key} string", "replicate int", *(f"{name} double" for name in names)])
-    parts = derive(bundles, part=f"bundle DIV {_BUNDLES_PER_TASK}")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partial = parts.repartition(
-        cores, key, "part"
-    ).groupBy(key, "part").applyInPandas(reweigh, schema)
+    parts = spread(derive(bundles, part=f"bundle DIV {_BUNDLES_PER_TASK}"), key, "part")
+    partial = parts.groupBy(key, "part").applyInPandas(reweigh, schema)
     return summarise(partial, [key, "replicate"], **{name: f"sum({name})" for name in names})
 
 

@@ -1,17 +1,22 @@
 """Search requests: validating them, planning their ladders and finding the sites in reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from tarnwatch.functions import geometry
 from tarnwatch.functions.values import (
     clip,
     first_label,
     is_finite,
+    literal,
     recode,
     round_half_up,
     trimmed,
 )
-from tarnwatch.operators.columns import derive, project, summarise, unfold
-from tarnwatch.operators.spatial import CENTRE, points_in_boxes, points_in_circles
+from tarnwatch.operators.columns import derive, project, records, summarise
+from tarnwatch.operators.spatial import CENTRE, EDGES, MILES_FROM_CENTRE, points_near_areas
+from tarnwatch.parameters import PORTAL, SENSOR_NETWORK
 from tarnwatch.sources.gazetteer import is_zip_code, with_place
 
 MIN_RADIUS_MILES = 5
@@ -19,6 +24,9 @@ MAX_RADIUS_MILES = 100
 EXTENDED_HISTORY_DAYS = 4 * 365
 STEP_LABELS = {1: "Local search", 2: "Expanded radius", 3: "Extended history (4yr)"}
 
+# The sources in the order in which a search prefers them.
+SOURCES = (PORTAL, SENSOR_NETWORK)
+
 # What decides which sites a search covers.
 AREA = (*CENTRE, "radius_miles", "include_groundwater", "data_source")
 
@@ -42,48 +50,50 @@ def validate_requests(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return derive(judged, **{name: f"IF(status = 'ok', {name}, NULL)" for name in place})
 
 
-def plan_ladder(searches: DataFrame, max_radius: float = MAX_RADIUS_MILES) -> DataFrame:
-    """Up to three tries per search, numbered by ``step``: as asked, wider, and further back.
+def ladder(max_radius: float = MAX_RADIUS_MILES) -> str:
+    """A valid search's tries, numbered by ``step``: as asked, wider, and further back.
 
-    Each try has its own ``radius_miles`` and ``start_date``. A repeat of the first is left out.
+    Each has its own ``radius_miles`` and ``start_date``. A repeat of the first is left out.
     """
 
     def allowed(radius: str) -> str:
         return round_half_up(clip(radius, MIN_RADIUS_MILES, max_radius), 1)
 
-    limits = derive(
-        searches,
-        _near=allowed("radius_miles"),
-        _far=allowed("greatest(1.5D * radius_miles, radius_miles + 15, 40D)"),
-        _early=f"least(start_date, date_sub(end_date, {EXTENDED_HISTORY_DAYS}))",
-    )
-    steps = (
-        ("1", "_near", "start_date", "true"),
-        ("2", "_far", "start_date", "_far > _near"),
-        ("3", "_near", "_early", "_early < start_date"),
-    )
-    fields = ("step", "radius_miles", "start_date", "_is_new")
-    kept = [name for name in searches.columns if name not in fields]
-    tries = unfold(limits, kept, (dict(zip(fields, step)) for step in steps))
-    return tries.where("_is_new").drop("_is_new")
+    near = allowed("radius_miles")
+    far = allowed("greatest(1.5D * radius_miles, radius_miles + 15, 40D)")
+    early = f"least(start_date, date_sub(end_date, {EXTENDED_HISTORY_DAYS}))"
+    steps = (("1", near, "start_date"), ("2", far, "start_date"), ("3", near, early))
+    tries = records(dict(zip(("step", "radius_miles", "start_date"), step)) for step in steps)
+    is_new = f"it.step = 1 OR it.radius_miles > {near} OR it.start_date < start_date"
+    return f"filter({tries}, it -> {is_new})"
 
 
-def describe_tries(tries: DataFrame) -> DataFrame:
-    """Add ``label``, ``auto_adjusted`` and a ``description`` with the radius and time span."""
+def plan_ladder(searches: DataFrame, max_radius: float = MAX_RADIUS_MILES) -> DataFrame:
+    """One row for each try in the :func:`ladder` of each search."""
+    kept = (name for name in searches.columns if name not in ("radius_miles", "start_date"))
+    return searches.selectExpr(*kept, f"inline({ladder(max_radius)})")
+
+
+def describe(step: str, radius: str, start: str) -> str:
+    """A try in words, such as ``Local search (25 mi, 1 year)``."""
 
     def counted(amount: str, unit: str) -> str:
         return f"concat({amount}, IF({amount} = '1', ' {unit}', ' {unit}s'))"
 
-    days = "datediff(end_date, start_date)"
+    days = f"datediff(end_date, {start})"
     years = f"replace(string(CAST({days} / 365 AS decimal(12, 1))), '.0')"
     months = f"string(greatest({days} DIV 30, 1))"
     history = f"IF({days} >= 365, {counted(years, 'year')}, {counted(months, 'month')})"
-    label = recode("step", STEP_LABELS)
+    return f"concat({recode(step, STEP_LABELS)}, ' (', floor({radius}), ' mi, ', {history}, ')')"
+
+
+def describe_tries(tries: DataFrame) -> DataFrame:
+    """Add ``label``, ``auto_adjusted`` and ``description``."""
     return derive(
         tries,
-        label=label,
+        label=recode("step", STEP_LABELS),
         auto_adjusted="step > 1",
-        description=f"concat({label}, ' (', floor(radius_miles), ' mi, ', {history}, ')')",
+        description=describe("step", "radius_miles", "start_date"),
     )
 
 
@@ -92,18 +102,25 @@ def centred(located: DataFrame) -> DataFrame:
     return located.withColumnsRenamed(dict(zip(("latitude", "longitude"), CENTRE)))
 
 
-def stations_in_reach(stations: DataFrame, searches: DataFrame) -> DataFrame:
-    """Pair searches with the portal stations inside their circles.
+def sites_in_reach(
+    sites: DataFrame, searches: DataFrame, sources: Sequence[str] = SOURCES
+) -> DataFrame:
+    """Pair searches with the portal's stations in their circles and the sensors in their boxes.
 
-    Surface water always counts, groundwater on request, and seawater never.
+    Surface water always counts, groundwater on request, and seawater never. Sites have
+    ``data_source``, ``site_group`` and a position; the pairs also get ``distance_miles``.
     """
-    fresh = stations.where("site_group IN ('surface', 'groundwater')")
-    return points_in_circles(fresh, searches).where("site_group = 'surface' OR include_groundwater")
-
-
-def sensor_sites_in_reach(sites: DataFrame, searches: DataFrame) -> DataFrame:
-    """Pair searches with the sensor positions inside their boxes; a site may have several."""
-    return points_in_boxes(sites, searches)
+    by_circle = f"data_source = {literal(PORTAL)}"
+    circle = geometry.circle_bounds(*CENTRE, "radius_miles")
+    box = geometry.search_box(*CENTRE, "radius_miles")
+    asked = derive(searches, data_source=f"explode(array({', '.join(map(literal, sources))}))")
+    areas = derive(asked, **{e: f"IF({by_circle}, {circle[e]}, {box[e]})" for e in EDGES})
+    fresh = sites.where("site_group IN ('surface', 'groundwater')")
+    near = derive(points_near_areas(fresh, areas, "data_source"), distance_miles=MILES_FROM_CENTRE)
+    return near.where(
+        "(site_group = 'surface' OR include_groundwater)"
+        f" AND IF({by_circle}, distance_miles <= radius_miles, longitude BETWEEN west AND east)"
+    ).drop(*EDGES)
 
 
 def with_pool(searches: DataFrame) -> DataFrame:
@@ -120,10 +137,3 @@ def with_pool(searches: DataFrame) -> DataFrame:
     marked = derive(starts, opens=f"IF(start_date <= {covered}, NULL, search_id)")
     pools = project(marked, *AREA, "start_date", pool_id=f"last(opens, true) OVER ({by_start})")
     return searches.join(pools, [*AREA, "start_date"])
-
-
-def pools_of(pooled_searches: DataFrame) -> DataFrame:
-    """Each pool as one search over its whole stretch of days."""
-    return summarise(
-        pooled_searches, ["pool_id", *AREA], start_date="min(start_date)", end_date="max(end_date)"
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnwatch.operators.columns import project, summarise
-from tarnwatch.runtime import materialize
+from tarnwatch.runtime import materialize, materialize_measured
 
 # The most rows of a narrow table that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
@@ -21,6 +21,8 @@ MAX_TILED_KEYS = 100_000
 # Sampled rows by which a group just at a size limit is expected to show itself.
 _WITNESSES = 100
 
+_TASKS_PER_CORE = 4
+
 
 def widen(frame: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly per-row work."""
@@ -28,9 +30,20 @@ def widen(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark an already stored table for broadcast if its size allows; else Spark shuffles it."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition over all cores, by ``keys`` if any, for rows that are costly or about to multiply.
+
+    Left to itself, adaptive execution merges partitions by the size of what goes into them.
+    """
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(cores, min(configured, _TASKS_PER_CORE * cores)), *keys)
+
+
+def join_side(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a table of at most ``n_rows`` for broadcast if that is few; else Spark shuffles it."""
+    return F.broadcast(frame) if n_rows <= BROADCAST_ROWS else frame
 
 
 def estimate_sizes(frame: DataFrame, keys: Sequence[str], around: int) -> DataFrame:
@@ -39,21 +52,27 @@ def estimate_sizes(frame: DataFrame, keys: Sequence[str], around: int) -> DataFr
     return summarise(frame.select(*keys).sample(share, seed=0), keys, n_rows=f"count(*) / {share}D")
 
 
-def fan_out_join(facts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fan_out_join(
+    facts: DataFrame, links: DataFrame, keys: Sequence[str], clustered: bool = False
+) -> DataFrame:
     """Inner join in which a key may have very many rows on either side, or on both.
 
-    ``links`` must be cheap to read again, such as a materialized table. If it is small, it is
-    broadcast and ``facts`` stay where they are. Otherwise both sides are shuffled, and each busy
-    key is cut into tiles so that no task receives, or produces, more than its share.
+    ``links`` is stored and counted. If it is small, it is broadcast and ``facts`` stay where they
+    are, unless their busy keys may be ``clustered`` in a few files: then the facts that have a
+    partner are first dealt out evenly. If it is large, both sides are shuffled, and each busy key
+    is cut into tiles so that no task receives, or produces, more than its share. Finding those keys
+    samples ``facts`` once more.
     """
-    if links.count() <= BROADCAST_ROWS:
-        return facts.join(F.broadcast(links), list(keys))
+    keys = list(keys)
+    links, size = materialize_measured(links)
+    if size.n_rows <= BROADCAST_ROWS:
+        if clustered:
+            facts = spread(facts.join(F.broadcast(links), keys, "left_semi"))
+        return facts.join(F.broadcast(links), keys)
     tiling = F.broadcast(materialize(_busy_keys(facts, links, keys)))
     tile = [*keys, "_fact_piece", "_link_piece"]
-    # A fixed partition count keeps adaptive execution from merging small inputs with big outputs.
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = _deal(facts, tiling, keys, "_fact", "_link").repartition(partitions, *tile)
-    right = _deal(links, tiling, keys, "_link", "_fact").repartition(partitions, *tile)
+    left = spread(_deal(facts, tiling, keys, "_fact", "_link"), *tile)
+    right = spread(_deal(links, tiling, keys, "_link", "_fact"), *tile)
     return left.join(right.hint("merge"), tile).drop("_fact_piece", "_link_piece")
 
 

@@ -13,9 +13,10 @@ from tarnwatch.operators.skew import fan_out_join
 
 CELLS_PER_DEGREE = 2
 _CELLS_AROUND = 360 * CELLS_PER_DEGREE
-_EDGES = ("south", "north", "west", "east")
 
+EDGES = ("south", "north", "west", "east")
 CENTRE = ("centre_latitude", "centre_longitude")
+MILES_FROM_CENTRE = geometry.great_circle_miles(*CENTRE, "latitude", "longitude")
 
 
 def with_parsed_position(frame: DataFrame) -> DataFrame:
@@ -29,29 +30,20 @@ def with_parsed_position(frame: DataFrame) -> DataFrame:
 def points_in_circles(points: DataFrame, circles: DataFrame) -> DataFrame:
     """Pair points with every circle around them and add ``distance_miles``.
 
-    Points have ``latitude`` and ``longitude``. Circles have ``centre_latitude``,
-    ``centre_longitude`` and ``radius_miles`` and must be cheap to read again. The result holds at
+    Circles have ``centre_latitude``, ``centre_longitude`` and ``radius_miles``. The result holds at
     the poles and across the 180th meridian.
     """
     bounded = derive(circles, **geometry.circle_bounds(*CENTRE, "radius_miles"))
-    near = _sharing_a_cell(points, bounded).where(
-        "latitude BETWEEN south AND north AND pmod(longitude - west, 360D) <= east - west"
-    )
-    distance = geometry.great_circle_miles(*CENTRE, "latitude", "longitude")
-    return derive(near, distance_miles=distance).where(
-        "distance_miles <= radius_miles"
-    ).drop(*_EDGES)
+    measured = derive(points_near_areas(points, bounded), distance_miles=MILES_FROM_CENTRE)
+    return measured.where("distance_miles <= radius_miles").drop(*EDGES)
 
 
-def points_in_boxes(points: DataFrame, circles: DataFrame) -> DataFrame:
-    """Pair points with every circle whose search box holds them, edges included."""
-    boxes = derive(circles, **geometry.search_box(*CENTRE, "radius_miles"))
-    on_globe = derive(boxes, west="greatest(west, -180D)", east="least(east, 180D)")
-    inside = "latitude BETWEEN south AND north AND longitude BETWEEN west AND east"
-    return _sharing_a_cell(points, on_globe).where(inside).drop(*_EDGES)
+def points_near_areas(points: DataFrame, areas: DataFrame, *keys: str) -> DataFrame:
+    """Pair points with the areas of equal ``keys`` that may contain them, for a finer test.
 
+    Points have ``latitude`` and ``longitude``; areas have the four :data:`EDGES`.
+    """
 
-def _sharing_a_cell(points: DataFrame, areas: DataFrame) -> DataFrame:
     def line(degrees: str) -> str:
         return f"floor({degrees} * {CELLS_PER_DEGREE})"
 
@@ -63,4 +55,5 @@ def _sharing_a_cell(points: DataFrame, areas: DataFrame) -> DataFrame:
     cells = derive(rows, _column=f"explode(sequence({line('west')}, {last_column}))")
     covering = project(cells, *areas.columns, _cell=cell("_row", "_column"))
     located = derive(points, _cell=cell(line("latitude"), line("longitude")))
-    return fan_out_join(located, covering, ["_cell"]).drop("_cell")
+    near = fan_out_join(located, covering, ["_cell", *keys])
+    return near.where("latitude BETWEEN south AND north").drop("_cell")

@@ -9,17 +9,12 @@ from pyspark.sql import functions as F
 from tarnwatch.functions.values import literal, utc_day
 from tarnwatch.jobs import gated_job, job
 from tarnwatch.operators import search, series
-from tarnwatch.operators.columns import derive, project, summarise
-from tarnwatch.operators.lookup import (
-    SELECTION,
-    VALUED_PARAMETERS,
-    Lookup,
-    harvest_daily_samples,
-    number_searches,
-)
-from tarnwatch.operators.skew import widen
+from tarnwatch.operators.columns import derive, project
+from tarnwatch.operators.harvest import VALUED_PARAMETERS, harvest_daily_samples
+from tarnwatch.operators.lookup import SELECTION, Lookup, number_searches
+from tarnwatch.operators.skew import spread
 from tarnwatch.operators.spatial import CENTRE
-from tarnwatch.parameters import PARAMETER_NAMES
+from tarnwatch.parameters import PARAMETER_NAMES, PORTAL, SENSOR_NETWORK
 from tarnwatch.runtime import concurrently, materialize
 from tarnwatch.sources import portal
 from tarnwatch.sources.gazetteer import read_gazetteer
@@ -83,13 +78,12 @@ def _tries(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.plan_ladder(search.centred(read_requests(spark, data_dir).where("status = 'ok'")))
 
 
-def _sites_and_circles(spark: SparkSession, data_dir: str, sites: DataFrame) -> list[DataFrame]:
-    circle = ("request_id", "step", *CENTRE, "radius_miles", "include_groundwater")
-    return concurrently(
-        spark,
-        lambda: widen(materialize(sites.select("site_id", "site_group", "latitude", "longitude"))),
-        lambda: materialize(_tries(spark, data_dir).select(*circle)),
+def _in_reach(sites: DataFrame, source: str, tries: DataFrame) -> DataFrame:
+    located = project(
+        sites, "site_id", "site_group", "latitude", "longitude", data_source=literal(source)
     )
+    areas = project(tries, "request_id", "step", *CENTRE, "radius_miles", "include_groundwater")
+    return search.sites_in_reach(spread(located, "site_id"), areas, [source])
 
 
 @job
@@ -118,16 +112,15 @@ def search_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stations_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the portal stations of allowed types inside the circle of every planned search."""
-    stations, circles = _sites_and_circles(spark, data_dir, portal.read_stations(spark, data_dir))
-    near = search.stations_in_reach(stations, circles)
+    near = _in_reach(portal.read_stations(spark, data_dir), PORTAL, _tries(spark, data_dir))
     return near.select("request_id", "step", "site_id", "distance_miles")
 
 
 @job
 def sensor_sites_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the surface-water sensor sites inside the box of every planned search."""
-    sites, circles = _sites_and_circles(spark, data_dir, read_sensor_positions(spark, data_dir))
-    near = search.sensor_sites_in_reach(sites, circles)
+    sites = read_sensor_positions(spark, data_dir)
+    near = _in_reach(sites, SENSOR_NETWORK, _tries(spark, data_dir))
     return project(near, "request_id", "step", site_code="site_id").distinct()
 
 
@@ -171,26 +164,20 @@ def zip_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None
     asked = ("zip_code", "radius_miles", "start_date", "end_date")
     answers = open_lookup(spark, data_dir).answers()
     stored = outputs.table("answers", project(answers, *ANSWER_COLUMNS, *asked))
+    made = f"filter({search.ladder()}, it -> step IS NULL OR it.step <= step)"
+    in_words = search.describe("it.step", "it.radius_miles", "it.start_date")
+    described = f"transform({made}, it -> {in_words})"
     unanswered = project(
-        stored.where("status != 'ok'"), "request_id", *asked, reason="status", last_step="step"
+        stored.where("status != 'ok'"),
+        "request_id",
+        "zip_code",
+        reason="status",
+        searches_tried=f"IF(status IN ('no_data', 'no_values'), {described}, array())",
     )
-    outputs.table("unanswered_requests", _with_searches_tried(unanswered))
+    outputs.table("unanswered_requests", unanswered)
     return stored.drop(*asked)
 
 
-def _with_searches_tried(unanswered: DataFrame) -> DataFrame:
-    request = ["request_id", "zip_code", "reason"]
-    was_searched = "reason IN ('no_data', 'no_values')"
-    tries = search.describe_tries(search.plan_ladder(unanswered.where(was_searched)))
-    empty = summarise(
-        tries.where("last_step IS NULL OR step <= last_step"),
-        request,
-        searches_tried="sort_array(collect_list(struct(step, description))).description",
-    )
-    refused = project(unanswered.where(f"NOT {was_searched}"), *request, searches_tried="array()")
-    return empty.unionByName(refused)
-
-
 @job
 def lookup_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the daily index series behind every request, pooling all sites of its search."""

@@ -14,9 +14,8 @@ from tarnwatch.operators.columns import derive, project, summarise, unfold
 from tarnwatch.operators.indexing import daily_site_index
 from tarnwatch.operators.profiles import with_fences
 from tarnwatch.operators.selection import StationSelection
-from tarnwatch.operators.skew import broadcast_if_small, fan_out_join
+from tarnwatch.operators.skew import fan_out_join, join_side
 from tarnwatch.parameters import PARAMETER, PARAMETER_NAMES
-from tarnwatch.runtime import materialize
 from tarnwatch.sources import portal
 from tarnwatch.sources.outputs import Outputs
 from tarnwatch.sources.schemas import LAB_RESULTS
@@ -80,7 +79,7 @@ def marine_station_filter(
         max_conductance="max(measured_value)",
     )
     salty = outputs.table("marine_stations", salinity.where("n_over_limit > 0"))
-    fresh = results.join(broadcast_if_small(salty), "site_id", "left_anti")
+    fresh = results.join(join_side(salty, salty.count()), "site_id", "left_anti")
     columns = ("result_id", "site_id", "sample_date", "characteristic_name", "measured_value")
     return outputs.table("freshwater_results", fresh.select(*columns))
 
@@ -118,7 +117,7 @@ def extract_results(
         wanted = wanted.where(F.col("sample_date") >= start_date)
     if end_date:
         wanted = wanted.where(F.col("sample_date") <= end_date)
-    states_of_sites = materialize(stations.select("site_id", "state_code"))
+    states_of_sites = stations.select("site_id", "state_code")
     extract = project(
         fan_out_join(portal.standardise_results(wanted), states_of_sites, ["site_id"]),
         "state_code",

@@ -1,14 +1,17 @@
 """How jobs use their Spark session: shared scratch space, lineage cuts and concurrent actions."""
 
+import json
 import re
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnwatch import files
 from tarnwatch.errors import JobError
@@ -44,6 +47,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, SimpleNamespace]:
+    """As :func:`materialize`, with ``n_rows`` and further aggregates taken in the same pass."""
+    measures = {"n_rows": "count(*)", **aggregates}
+    watched = frame.observe("figures", *(F.expr(f"{sql} AS {n}") for n, sql in measures.items()))
+    stored = materialize(watched)
+    # An Observation would wait for a listener event, and a busy cluster may drop those.
+    figures = watched._jdf.queryExecution().observedMetrics().apply("figures").json()
+    return stored, SimpleNamespace(**json.loads(figures))
+
+
 def heap_bytes(spark: SparkSession) -> int:
     """The memory of the JVM that runs the session, in which fitted models are assembled."""
     return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()

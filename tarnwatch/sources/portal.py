@@ -44,7 +44,7 @@ def standardise_results(raw: DataFrame, strict_nitrate: bool = False) -> DataFra
     ``strict_nitrate`` also converts ``mg/L as NO3``; see :func:`units.is_as_nitrogen`.
     """
     usable = raw.where(" AND ".join(_REQUIREMENTS.values()))
-    nitrate = units.names_nitrate("characteristic_name")
+    nitrate = f"coalesce(parameter = 'nitrate', {units.names_nitrate('characteristic_name')})"
     conversions = {
         "fahrenheit": f"parameter = 'temperature' AND {units.is_fahrenheit('unit_code')}",
         "micromolar": f"{nitrate} AND {units.is_micromolar('unit_code')}",

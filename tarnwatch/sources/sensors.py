@@ -13,7 +13,7 @@ from tarnwatch.functions.values import (
     recode,
     utc_day,
 )
-from tarnwatch.operators.columns import derive, project
+from tarnwatch.operators.columns import derive, derive_once, project
 from tarnwatch.operators.spatial import with_parsed_position
 from tarnwatch.parameters import PARAMETER_NAMES, PARAMETERS
 
@@ -140,9 +140,8 @@ def unreadable_responses(responses: DataFrame) -> DataFrame:
         "not_json": "envelope.complete IS NOT TRUE",
         "no_series": "coalesce(array_size(envelope.document.value.timeSeries), 0) = 0",
     }
-    # Unlike a filter, a generator is not pushed into the parse, which thus runs once per body.
-    reason = f"explode(array_compact(array({first_label(faults)})))"
-    return project(_parse_responses(responses), *responses.columns, reason=reason)
+    judged = derive_once(_parse_responses(responses), reason=first_label(faults))
+    return judged.where("reason IS NOT NULL").drop("envelope")
 
 
 def _split_site_files(site_files: DataFrame) -> DataFrame:

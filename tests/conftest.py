@@ -6,6 +6,8 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import SparkSession
 
+from tarnwatch.operators import lookup, medians, ranks, skew
+from tests.roughen import roughened_copy
 from tests.support import write_table
 
 
@@ -35,13 +37,29 @@ def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough_data(small_data, tmp_path_factory) -> str:
+    """The small data set with extra nulls, NaN and repeats, shuffled over several files."""
+    return roughened_copy(small_data, tmp_path_factory.mktemp("rough"))
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch) -> None:
+    """Lowers every size limit, so that small inputs take the ways meant for very large ones."""
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "TILE_ROWS", 40)
+    monkeypatch.setattr(ranks, "SLICE_ROWS", 50)
+    monkeypatch.setattr(medians, "CROWDED_ROWS", 12)
+    monkeypatch.setattr(lookup, "LARGE_SEARCH_ROWS", 10)
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
 @pytest.fixture
-def data_with(tmp_path) -> Callable[..., str]:
+def data_with(spark, tmp_path) -> Callable[..., str]:
     """Adds rows, given as dicts by table name, to the test's own data folder."""
 
     def add(**tables: list[dict]) -> str:

@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,38 @@ def lab_result(site: str | None, name: str | None, value: str | None, **changes)
     }
 
 
+def station(site: str, latitude: float | None, longitude: float | None, **changes) -> dict:
+    """A stream station as the portal lists it."""
+    position = {"latitude": str(latitude), "longitude": str(longitude)}
+    return {"site_id": site, "site_type": "Stream", **position, **changes}
+
+
+def place(code: str, latitude: float, longitude: float, **changes) -> dict:
+    """A row of the gazetteer."""
+    position = {"latitude": latitude, "longitude": longitude}
+    return {"zip_code": code, "is_override": False, **position, **changes}
+
+
+def request(number: int, code: str | None, **changes) -> dict:
+    """A search of 25 miles through 2024."""
+    return {
+        "request_id": number,
+        "zip_code": code,
+        "radius_miles": 25.0,
+        "start_date": date(2024, 1, 1),
+        "end_date": date(2024, 12, 31),
+        "requested_at": moment(31, hour=23),
+        **changes,
+    }
+
+
+def reading(
+    site: str | None, at: datetime | None, value: float | None, code: str = "00400"
+) -> dict:
+    """A sensor reading, by default of pH."""
+    return {"site_code": site, "measured_at": at, "reading": value, "parameter_code": code}
+
+
 def write_table(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
     """Add one Parquet file to a table; columns that a row leaves out are null."""
     if not isinstance(rows, pa.Table):
@@ -57,6 +91,13 @@ def by_key(frame: DataFrame, key: str) -> dict:
     return {row[key]: row for row in frame.collect()}
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints, in full."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def defined_result(name: str, data_dir: str) -> pa.Table:
     """What the SQL definition ``name`` gives on a data folder."""
     with duckdb.connect() as database:
@@ -81,7 +122,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def _agree(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
 
 
