@@ -6,10 +6,8 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml import Estimator, Transformer, classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +40,17 @@ _SPLIT_CANDIDATES = 64
 _MIN_PARTITION_ROWS = 2_000
 _MAX_PARTITION_ROWS = 1_000_000
 
+# Spark ML's learner and fitted type for each kind, as a forest and boosted.
+_FAMILIES = {
+    (CLASSIFIER, False): (
+        classification.RandomForestClassifier,
+        classification.RandomForestClassificationModel,
+    ),
+    (CLASSIFIER, True): (classification.GBTClassifier, classification.GBTClassificationModel),
+    (REGRESSOR, False): (regression.RandomForestRegressor, regression.RandomForestRegressionModel),
+    (REGRESSOR, True): (regression.GBTRegressor, regression.GBTRegressionModel),
+}
+
 _WORKING_COLUMNS = {
     "featuresCol": "_features",
     "predictionCol": "_prediction",
@@ -165,6 +174,15 @@ def fit_model(kind: str, settings: Settings, preparation: Preparation, examples:
     return Model(kind, settings, preparation, _learner(kind, settings, len(examples)).fit(rows))
 
 
+def ensemble_type(kind: str, settings: Settings) -> type[Transformer]:
+    """Spark ML's type for a fitted ensemble, less its ``trees`` attribute.
+
+    PySpark fills that attribute for every new model, at some eighty calls into the JVM per tree.
+    """
+    _, fitted = _FAMILIES[kind, settings.is_boosted]
+    return type(fitted.__name__, (fitted,), {"trees": None, "__module__": fitted.__module__})
+
+
 def _learner(kind: str, settings: Settings, n_rows: int) -> Estimator:
     min_leaf_rows = settings.min_leaf_rows
     if settings.most_nodes(n_rows) > MAX_MODEL_NODES:
@@ -178,11 +196,10 @@ def _learner(kind: str, settings: Settings, n_rows: int) -> Estimator:
         "weightCol": "weight",
         "seed": SEED,
     }
+    family, _ = _FAMILIES[kind, settings.is_boosted]
     if settings.is_boosted:
-        family = GBTClassifier if kind == CLASSIFIER else GBTRegressor
         learner = family(maxIter=settings.n_trees, stepSize=settings.learning_rate, **options)
     else:
-        family = RandomForestClassifier if kind == CLASSIFIER else RandomForestRegressor
         share = _BAG_SHARE if n_rows >= _MIN_ROWS_TO_BAG else 1.0
         learner = family(
             numTrees=settings.n_trees, bootstrap=False, subsamplingRate=share, **options
@@ -192,4 +209,5 @@ def _learner(kind: str, settings: Settings, n_rows: int) -> Estimator:
     for name, column in _WORKING_COLUMNS.items():
         if learner.hasParam(name):
             learner.set(learner.getParam(name), column)
+    learner._create_model = ensemble_type(kind, settings)
     return learner

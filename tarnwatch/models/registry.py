@@ -9,15 +9,13 @@ from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnwatch import files
 from tarnwatch.errors import ModelError
 from tarnwatch.functions.features import CORE_FEATURES
 from tarnwatch.functions.values import first_label, literal
-from tarnwatch.models.ensembles import CLASSIFIER, KINDS, REGRESSOR, Model, Settings
+from tarnwatch.models.ensembles import CLASSIFIER, KINDS, REGRESSOR, Model, Settings, ensemble_type
 from tarnwatch.models.preparation import Preparation
 from tarnwatch.operators.columns import derive, project, summarise
 from tarnwatch.operators.isotonic import Curves
@@ -27,12 +25,6 @@ from tarnwatch.sources.outputs import Outputs, has_output, read_output
 CV_GATES = {CLASSIFIER: 0.70, REGRESSOR: 0.60}
 TEST_GATES = {CLASSIFIER: 0.75, REGRESSOR: 0.60}
 
-_ENSEMBLE_TYPES = {
-    (CLASSIFIER, False): RandomForestClassificationModel,
-    (CLASSIFIER, True): GBTClassificationModel,
-    (REGRESSOR, False): RandomForestRegressionModel,
-    (REGRESSOR, True): GBTRegressionModel,
-}
 _SERVABLE_PATH = r"r'\A([^/]+)/(production/)?(classifier|regressor)_[^/]*\.model\z'"
 
 
@@ -59,7 +51,7 @@ def load_model(spark: SparkSession, path: str, calibrated: bool = True) -> Model
     """Load a saved model; a regressor comes with its calibrator, if it has one."""
     description = files.read_json(spark, f"{path}/model.json")
     kind, settings = description["kind"], Settings(**description["settings"])
-    ensemble = _ENSEMBLE_TYPES[kind, settings.is_boosted].load(f"{path}/ensemble")
+    ensemble = ensemble_type(kind, settings).load(f"{path}/ensemble")
     wanted = calibrated and kind == REGRESSOR and has_output(spark, calibrator_path(path), "curve")
     calibrator = load_calibrator(spark, calibrator_path(path)) if wanted else None
     return Model(kind, settings, Preparation(**description["preparation"]), ensemble, calibrator)
