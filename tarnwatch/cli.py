@@ -78,15 +78,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
         .getOrCreate()
     )
     job = JOBS[name]
+    if "output_dir" in inspect.signature(job.run).parameters:
+        options["output_dir"] = output_dir
     try:
-        if "output_dir" in inspect.signature(job.run).parameters:
-            result = job.run(spark, data_dir, output_dir, **options)
-        else:
-            result = Outputs(spark, output_dir).table(name, job.run(spark, data_dir, **options))
+        result = job.run(spark, data_dir, **options)
     except JobError as error:
         log.error("%s", error)
         return 1
-    if not job.succeeded(result):
+    if not job.stores_result:
+        result = Outputs(spark, output_dir).table(name, result)
+    if job.gate and not job.gate(result):
         log.error("%s ran, but its result does not pass; see %s", name, output_dir)
         return 1
     log.info("%s is done; see %s", name, output_dir)

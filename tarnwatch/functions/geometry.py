@@ -23,30 +23,23 @@ def great_circle_miles(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
     return f"{literal(2 * EARTH_RADIUS_MILES)} * asin(sqrt(least({haversine}, 1D)))"
 
 
-def search_box(latitude: str, longitude: str, miles: str) -> dict[str, str]:
-    """The edges of the box in which sensor sites are searched. It stops at the 180th meridian."""
-    north_south = f"{miles} / {BOX_MILES_PER_DEGREE}"
-    east_west = f"{miles} / ({BOX_MILES_PER_DEGREE} * abs(cos(radians({latitude}))))"
+def box_reach(latitude: str, miles: str) -> dict[str, str]:
+    """The degrees from its centre to the sides of the box in which sensor sites are searched."""
     return {
-        "south": f"round({latitude} - {north_south}, 6)",
-        "north": f"round({latitude} + {north_south}, 6)",
-        "west": f"round({longitude} - {east_west}, 6)",
-        "east": f"round({longitude} + {east_west}, 6)",
+        "north_south": f"{miles} / {BOX_MILES_PER_DEGREE}",
+        "east_west": f"{miles} / ({BOX_MILES_PER_DEGREE} * abs(cos(radians({latitude}))))",
     }
 
 
-def circle_bounds(latitude: str, longitude: str, miles: str) -> dict[str, str]:
-    """Edges that surely enclose a circle. West and east may lie beyond the 180th meridian."""
-    angle = f"({miles} / {literal(EARTH_RADIUS_MILES)} + 1e-9)"
-    east_west = (
-        f"IF(abs({latitude}) + degrees({angle}) >= 89.99D, 180D,"
-        f" degrees(asin(sin({angle}) / cos(radians({latitude})))))"
-    )
+def circle_reach(latitude: str, miles: str) -> dict[str, str]:
+    """Degrees from its centre that surely enclose a circle, also one around a pole."""
+    angle = f"({miles} / {literal(EARTH_RADIUS_MILES)} + 1e-7)"
     return {
-        "south": f"{latitude} - degrees({angle})",
-        "north": f"{latitude} + degrees({angle})",
-        "west": f"{longitude} - {east_west}",
-        "east": f"{longitude} + {east_west}",
+        "north_south": f"degrees({angle})",
+        "east_west": (
+            f"IF(abs({latitude}) + degrees({angle}) >= 89.99D, 180D,"
+            f" degrees(asin(sin({angle}) / cos(radians({latitude})))))"
+        ),
     }
 
 

@@ -1,5 +1,6 @@
 """General building blocks: literals, branches, strict number parsing and seeded chance."""
 
+import math
 from collections.abc import Iterable, Mapping
 
 # A computed value this close to a limit has reached it; the rest is floating-point noise.
@@ -16,7 +17,9 @@ def literal(value: str | float | bool | None) -> str:
         return "NULL"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return f"{value!r}D" if isinstance(value, float) else str(value)
+    if isinstance(value, float):
+        return f"{value}D" if math.isfinite(value) else f"double('{value}')"
+    return str(value)
 
 
 def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
@@ -58,9 +61,9 @@ def is_finite(value: str) -> str:
     return f"({value} > double('-inf') AND {value} < double('inf'))"
 
 
-def finite(value: str) -> str:
-    """``value`` with NaN and the infinities turned into null."""
-    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
+def finite(value: str, otherwise: str = "NULL") -> str:
+    """``value`` if it is a finite number, else ``otherwise``."""
+    return f"IF(abs({value}) < double('inf'), {value}, {otherwise})"
 
 
 def decimal_number(text: str) -> str:

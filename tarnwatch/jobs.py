@@ -10,29 +10,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 JobFunction = Callable[..., DataFrame]
+Gate = Callable[[DataFrame], bool]
 
 
 @dataclass(frozen=True)
 class Job:
-    """A job's function, and the test that its result must pass for a run to be a success."""
+    """A job's function and how the command line treats its result."""
 
     run: JobFunction
-    succeeded: Callable[[DataFrame], bool]
+    stores_result: bool
+    gate: Gate | None
 
 
 JOBS: dict[str, Job] = {}
 
 
-def gated_job(succeeded: Callable[[DataFrame], bool]) -> Callable[[JobFunction], JobFunction]:
-    """Register a job whose command ends with a failure status unless its result passes a test."""
+def job(
+    *, stores_result: bool = False, gate: Gate | None = None
+) -> Callable[[JobFunction], JobFunction]:
+    """Register a function as a job.
+
+    Its command writes the result under the job's name, unless the job ``stores_result`` itself.
+    If the result does not pass the ``gate``, the command ends with a failure status.
+    """
 
     def register(function: JobFunction) -> JobFunction:
-        JOBS[function.__name__] = Job(function, succeeded)
+        JOBS[function.__name__] = Job(function, stores_result, gate)
         return function
 
     return register
-
-
-def job(function: JobFunction) -> JobFunction:
-    """Register a job that has succeeded once it has run."""
-    return gated_job(lambda result: True)(function)

@@ -38,7 +38,7 @@ _MIN_ROWS_TO_BAG = 30
 _SPLIT_CANDIDATES = 64
 
 _MIN_PARTITION_ROWS = 2_000
-_MAX_PARTITION_ROWS = 1_000_000
+_MAX_PARTITION_ROWS = 200_000
 
 # Spark ML's learner and fitted type for each kind, as a forest and boosted.
 _FAMILIES = {
@@ -89,9 +89,8 @@ class Examples:
     def of(cls, stored: DataFrame, keys: Sequence[str]) -> "Examples":
         """Lay rows out by their keys alone, so that the same rows always give the same model."""
         fold = "fold" if "fold" in stored.columns else "0"
-        cells = project(
-            stored, fold=fold, is_safe=is_safe("wqi")
-        ).groupBy("fold", "is_safe").count()
+        classed = project(stored, fold=fold, is_safe=is_safe("wqi"))
+        cells = classed.groupBy("fold", "is_safe").count()
         census = pd.DataFrame(cells.collect(), columns=cells.columns)
         n_rows = int(census["count"].sum())
         # Each partition sends a histogram per tree node, so their number grows slowly at first.
@@ -143,16 +142,14 @@ class Model:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share, from 0 to 1, of the impurity that the splits remove."""
-        return dict(
-            zip(self.preparation.features, self.ensemble.featureImportances.toArray().tolist())
-        )
+        shares = self.ensemble.featureImportances.toArray().tolist()
+        return dict(zip(self.preparation.features, shares))
 
 
 def model_inputs(preparation: Preparation) -> Column:
     """The array that the trees see. Single precision hides the rounding noise of earlier sums."""
-    return F.expr(
-        f"array({', '.join(f'double(float({v}))' for v in preparation.scaled().values())})"
-    )
+    inputs = ", ".join(f"double(float({value}))" for value in preparation.scaled().values())
+    return F.expr(f"array({inputs})")
 
 
 def _vector(preparation: Preparation) -> Column:

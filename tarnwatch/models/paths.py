@@ -67,10 +67,8 @@ class Trees:
         nodes = np.tile(self.roots, (len(rows), 1))
         yield nodes
         while (self.left[nodes] != nodes).any():
-            goes_left = np.take_along_axis(
-                rows, self.feature[nodes], axis=1
-            ) <= self.threshold[nodes]
-            nodes = np.where(goes_left, self.left[nodes], self.right[nodes])
+            tested = np.take_along_axis(rows, self.feature[nodes], axis=1)
+            nodes = np.where(tested <= self.threshold[nodes], self.left[nodes], self.right[nodes])
             yield nodes
 
     @property

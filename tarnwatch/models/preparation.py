@@ -66,7 +66,7 @@ class Preparation:
     def filled(self) -> dict[str, str]:
         """Each feature with its gaps filled."""
         return {
-            name: f"coalesce({finite(f'double({name})')}, {literal(median)})"
+            name: finite(f"double({name})", otherwise=literal(median))
             for name, median in zip(self.features, self.medians)
         }
 

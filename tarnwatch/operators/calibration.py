@@ -15,7 +15,7 @@ from tarnwatch.operators import splits
 from tarnwatch.operators.columns import derive, project, summarise, unfold
 from tarnwatch.operators.isotonic import Curves, fit_curves, resampled_errors
 from tarnwatch.operators.ranks import running_totals
-from tarnwatch.operators.resampling import N_RESAMPLES
+from tarnwatch.operators.resampling import N_RESAMPLES, interval_of
 from tarnwatch.operators.skew import fan_out_join
 from tarnwatch.runtime import materialize
 
@@ -59,9 +59,8 @@ def error_interval(cases: DataFrame) -> DataFrame:
         [],
         n_samples=f"{n_samples}L",
         n_resamples=str(N_RESAMPLES),
-        mean_mae="avg(mae)",
-        ci_lower="percentile(mae, 0.025D)",
-        ci_upper="percentile(mae, 0.975D)",
+        mean_mae="round(avg(mae), 10)",
+        **interval_of("mae"),
     )
     return derive(interval, is_narrow=f"ci_upper - ci_lower < {_NARROW_INTERVAL}")
 

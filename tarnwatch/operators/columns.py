@@ -36,9 +36,11 @@ def unfold(frame: DataFrame, kept: Sequence[str], rows: Iterable[Mapping[str, st
 
 
 def derive_once(frame: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly new columns that will be filtered on.
+    """Add new columns that have long expressions behind them.
 
-    Spark copies a projected expression into a filter that uses it, but not a generated one.
+    Spark copies a projected expression into the filters and lambdas that use it, and compiles a
+    chain of projections into one method, which the JVM no longer optimises once it is very long.
+    A generated column stays where it is and starts a method of its own.
     """
     return unfold(frame, ["*"], [expressions])
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tarnwatch.functions import index
 from tarnwatch.functions.values import count_present, literal, round_half_up
-from tarnwatch.operators.columns import derive, project
+from tarnwatch.operators.columns import derive, derive_once, project
 from tarnwatch.operators.medians import crowded_groups, parameter_medians
 from tarnwatch.parameters import PARAMETER_NAMES, PARAMETERS
 
@@ -26,7 +26,7 @@ def with_index(samples: DataFrame) -> DataFrame:
     The class follows the unrounded mean and safety the rounded one, so 69.996 is Fair yet safe.
     """
     wqi = round_half_up("_mean_score", 2)
-    return derive(
+    return derive_once(
         derive(samples, _mean_score=index.mean_score(PARAMETERS)),
         n_params=count_present(PARAMETER_NAMES),
         wqi=wqi,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tarnwatch.functions import ranges
 from tarnwatch.functions.features import scoring_features
 from tarnwatch.functions.values import all_labels
-from tarnwatch.operators.columns import derive
+from tarnwatch.operators.columns import derive, derive_once
 
 
 def is_scorable() -> str:
@@ -15,7 +15,7 @@ def is_scorable() -> str:
 
 def with_features(samples: DataFrame, year: str) -> DataFrame:
     """Add the core features, with the expression ``year`` as the sample's year."""
-    return derive(derive(samples, sample_year=year), **scoring_features())
+    return derive_once(derive(samples, sample_year=year), **scoring_features())
 
 
 def accepted_samples(samples: DataFrame, year: str = "year(sample_date)") -> DataFrame:

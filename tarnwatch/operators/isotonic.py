@@ -23,6 +23,9 @@ from tarnwatch.runtime import materialize, materialize_measured
 # The most blocks that one task pools, and the most that are broadcast as finished curves.
 MAX_BLOCKS = 1_000_000
 
+# Means that differ by less are equal, so that rounding noise cannot make a curve fall.
+_LEAST_RISE = 1e-11
+
 _BLOCKS = "curve int, low double, high double, weight double, total double"
 
 
@@ -106,39 +109,38 @@ def resampled_errors(
     stored: DataFrame, identity: str, x: str, y: str, n_resamples: int, fit_share: float = 0.8
 ) -> DataFrame:
     """One ``mae`` per bootstrap resample: fitted on a share of its draws, tested on the others."""
-    cases = project(stored, ticket=lottery_number([identity], SEED, "resample"), x=x, y=y)
+    tickets = {purpose: lottery_number([identity], SEED, purpose) for purpose in ("fit", "test")}
+    cases = project(stored, **tickets, x=x, y=y)
     cores = stored.sparkSession.sparkContext.defaultParallelism
     partitions = max(cores, stored.rdd.getNumPartitions())
 
-    def draw(batch: pd.DataFrame, share: float, first_stream: int) -> Iterator[pd.DataFrame]:
-        tickets, xs, ys = (batch[name].to_numpy() for name in ("ticket", "x", "y"))
-        for resamples in replicate_blocks(n_resamples, len(batch)):
-            weights = poisson_weights(tickets, first_stream + resamples, share)
+    def draw(batch: pd.DataFrame, purpose: str, share: float) -> Iterator[pd.DataFrame]:
+        identities, xs, ys = (batch[name].to_numpy() for name in (purpose, "x", "y"))
+        for block in replicate_blocks(n_resamples, len(batch)):
+            weights = poisson_weights(identities, block, share).T
             resample, row = np.nonzero(weights)
-            drawn = {"x": xs[row], "y": ys[row], "weight": weights[resample, row]}
-            yield pd.DataFrame({"curve": resamples[resample], **drawn})
+            drawn = {"x": xs[row], "y": ys[row], "weight": weights[resample, row].astype(float)}
+            yield pd.DataFrame({"curve": block.start + resample, **drawn})
 
     def fitted(batch: pd.DataFrame) -> pd.DataFrame:
         ends = (batch["x"].min(), batch["x"].max())
-        return pd.concat(
-            _pool(
-                drawn.assign(low=drawn["x"], high=drawn["x"], total=drawn["y"] * drawn["weight"]),
-                ends,
-            )
-            for drawn in draw(batch, fit_share, 0)
+        points = (
+            drawn.assign(low=drawn["x"], high=drawn["x"], total=drawn["y"] * drawn["weight"])
+            for drawn in draw(batch, "fit", fit_share)
         )
+        return pd.concat(_pool(block, ends) for block in points)
 
     def fit_range(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _pool_range(map(fitted, batches))
 
     def held_out(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield from draw(batch, 1 - fit_share, n_resamples)
+            yield from draw(batch, "test", 1 - fit_share)
 
-    # The ticket lets a range end in the middle of equal estimates, however many there are.
-    ordered = cases.repartitionByRange(partitions, "x", "ticket").sortWithinPartitions("x")
+    # The random number lets a range end in the middle of equal estimates, however many there are.
+    ordered = cases.repartitionByRange(partitions, "x", "fit").sortWithinPartitions("x")
     curves = _pool_across_ranges(ordered.mapInPandas(fit_range, _BLOCKS))
-    tests = cases.repartition(partitions, "ticket").mapInPandas(
+    tests = cases.repartition(partitions, "test").mapInPandas(
         held_out, "curve int, x double, y double, weight double"
     )
     read = curves.read(tests, "x", "estimate", "curve")
@@ -180,7 +182,9 @@ def _adjacent_violators(weights: np.ndarray, totals: np.ndarray, allowed: np.nda
     joins = np.zeros(len(allowed), bool)
     stack: list[tuple[int, float, float]] = []
     for start, (weight, total) in enumerate(zip(weights.tolist(), totals.tolist())):
-        while stack and stack[-1][2] / stack[-1][1] >= total / weight and allowed[start - 1]:
+        while stack and allowed[start - 1]:
+            if total / weight > stack[-1][2] / stack[-1][1] + _LEAST_RISE:
+                break
             joins[start - 1] = True
             start, earlier_weight, earlier_total = stack.pop()
             weight, total = weight + earlier_weight, total + earlier_total
@@ -190,12 +194,19 @@ def _adjacent_violators(weights: np.ndarray, totals: np.ndarray, allowed: np.nda
 
 def _pool_range(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pool one partition's ascending batches, keeping nothing but the blocks so far."""
-    pooled = None
+
+    def pool(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        blocks = pd.concat(parts).sort_values(["curve", "low"])
+        return _pool(blocks, (blocks["low"].min(), blocks["high"].max()))
+
+    held = []
     for batch in batches:
-        blocks = pd.concat([pooled, batch]).sort_values(["curve", "low"])
-        pooled = _pool(blocks, (blocks["low"].min(), blocks["high"].max()))
-    if pooled is not None:
-        yield pooled
+        held.append(batch)
+        # Waiting until the blocks have doubled keeps the work linear even if few of them join.
+        if sum(map(len, held)) > 2 * len(held[0]):
+            held = [pool(held)]
+    if held:
+        yield pool(held)
 
 
 def _pool_across_ranges(blocks: DataFrame) -> Curves:

@@ -8,7 +8,7 @@ pass rather than one pass per replicate.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pandas as pd
@@ -23,12 +23,12 @@ N_RESAMPLES = 1_000
 N_PERMUTATIONS = 10_000
 N_BUNDLES = 2**16
 
-# Bundles that one task weighs, and the most weights that it holds at a time.
+# Bundles that one task weighs, and about the most weights that it holds at a time.
 _BUNDLES_PER_TASK = 2**14
-WEIGHTS_AT_ONCE = 2**20
+_WEIGHTS_AT_ONCE = 2**20
 
-# Turns row identities and replicate numbers into a replicates-by-rows matrix of weights.
-Weigher = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Turns row identities and a block of replicate numbers into a rows-by-replicates matrix.
+Weigher = Callable[[np.ndarray, range], np.ndarray]
 
 
 def _scramble(words: np.ndarray) -> np.ndarray:
@@ -38,30 +38,30 @@ def _scramble(words: np.ndarray) -> np.ndarray:
     return words ^ (words >> np.uint64(31))
 
 
-def _draws(identities: np.ndarray, replicates: np.ndarray) -> np.ndarray:
-    """A uniform 16-bit number that depends on nothing but the replicate and the row's identity."""
-    streams = _scramble(replicates.astype(np.uint64) + np.uint64(SEED))
-    return _scramble(streams[:, None] + identities.astype(np.uint64)).astype(np.uint16)
+def _random_words(identities: np.ndarray, block: range, per_word: int) -> np.ndarray:
+    """Per row, 64 bits for every so many replicates, fixed by the row's identity alone."""
+    numbers = np.arange(block.start // per_word, math.ceil(block.stop / per_word), dtype=np.uint64)
+    return _scramble(identities.astype(np.uint64)[:, None] + _scramble(numbers + np.uint64(SEED)))
 
 
-def poisson_weights(
-    identities: np.ndarray, replicates: np.ndarray, mean: float = 1.0
-) -> np.ndarray:
+def poisson_weights(identities: np.ndarray, block: range, mean: float = 1.0) -> np.ndarray:
     """How often each resample draws each row. Independent counts let tasks work apart."""
     masses = [math.exp(-mean) * mean**count / math.factorial(count) for count in range(16)]
     count_for_draw = np.searchsorted(np.cumsum(masses), (np.arange(2**16) + 0.5) / 2**16)
-    return count_for_draw.astype(float)[_draws(identities, replicates)]
+    draws = _random_words(identities, block, 4).view(np.uint16)[:, : len(block)]
+    return count_for_draw.astype(np.int8).take(draws)
 
 
-def random_signs(identities: np.ndarray, replicates: np.ndarray) -> np.ndarray:
-    """Plus or minus one, equally likely, for each replicate and row."""
-    return 1.0 - 2.0 * (_draws(identities, replicates) & 1)
+def random_signs(identities: np.ndarray, block: range) -> np.ndarray:
+    """Plus or minus one, equally likely, for each row and replicate."""
+    words = _random_words(identities, block, 64)
+    return 1 - 2 * np.unpackbits(words.view(np.uint8), axis=1, count=len(block)).view(np.int8)
 
 
-def replicate_blocks(n_replicates: int, n_rows: int) -> list[np.ndarray]:
-    """The replicate numbers in blocks whose weights for ``n_rows`` rows fit in memory."""
-    n_blocks = min(n_replicates, math.ceil(n_replicates * max(n_rows, 1) / WEIGHTS_AT_ONCE))
-    return np.array_split(np.arange(n_replicates), n_blocks)
+def replicate_blocks(n_replicates: int, n_rows: int) -> list[range]:
+    """The replicate numbers in blocks of whole words whose weights for ``n_rows`` fit in memory."""
+    size = 64 * max(1, _WEIGHTS_AT_ONCE // (64 * max(n_rows, 1)))
+    return [range(n_replicates)[start : start + size] for start in range(0, n_replicates, size)]
 
 
 def replicate_sums(
@@ -85,9 +85,9 @@ def replicate_sums(
         part = part.sort_values("bundle")
         identities, sums = _scramble(part["bundle"].to_numpy(np.uint64)), part[names].to_numpy()
         blocks = replicate_blocks(n_replicates, len(part))
-        totals = np.vstack([np.einsum("rb,bt->rt", weigher(identities, b), sums) for b in blocks])
+        totals = np.hstack([sums.T @ weigher(identities, block).astype(float) for block in blocks])
         replicates = {key: part[key].iloc[0], "replicate": np.arange(n_replicates)}
-        return pd.DataFrame({**replicates, **dict(zip(names, totals.T))})
+        return pd.DataFrame({**replicates, **dict(zip(names, totals))})
 
     schema = ", ".join([f"{key} string", "replicate int", *(f"{name} double" for name in names)])
     parts = spread(derive(bundles, part=f"bundle DIV {_BUNDLES_PER_TASK}"), key, "part")
@@ -95,11 +95,10 @@ def replicate_sums(
     return summarise(partial, [key, "replicate"], **{name: f"sum({name})" for name in names})
 
 
-def percentile_interval(replicates: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The central 95% of each group's replicates; those where ``value`` is null are ignored."""
-    return summarise(
-        replicates,
-        keys,
-        ci_lower=f"percentile({value}, 0.025D)",
-        ci_upper=f"percentile({value}, 0.975D)",
-    )
+def interval_of(value: str) -> dict[str, str]:
+    """Aggregates for the central 95% of a group's replicates; null ones are ignored.
+
+    The last digits depend on the order of distributed sums and are dropped, so that runs agree.
+    """
+    ends = {"ci_lower": 0.025, "ci_upper": 0.975}
+    return {name: f"round(percentile({value}, {share}D), 10)" for name, share in ends.items()}

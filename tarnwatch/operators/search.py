@@ -14,8 +14,8 @@ from tarnwatch.functions.values import (
     round_half_up,
     trimmed,
 )
-from tarnwatch.operators.columns import derive, project, records, summarise
-from tarnwatch.operators.spatial import CENTRE, EDGES, MILES_FROM_CENTRE, points_near_areas
+from tarnwatch.operators.columns import derive, derive_once, project, records, summarise
+from tarnwatch.operators.spatial import CENTRE, MILES_FROM_CENTRE, points_near_areas
 from tarnwatch.parameters import PORTAL, SENSOR_NETWORK
 from tarnwatch.sources.gazetteer import is_zip_code, with_place
 
@@ -111,16 +111,17 @@ def sites_in_reach(
     ``data_source``, ``site_group`` and a position; the pairs also get ``distance_miles``.
     """
     by_circle = f"data_source = {literal(PORTAL)}"
-    circle = geometry.circle_bounds(*CENTRE, "radius_miles")
-    box = geometry.search_box(*CENTRE, "radius_miles")
+    circle = geometry.circle_reach("centre_latitude", "radius_miles")
+    box = geometry.box_reach("centre_latitude", "radius_miles")
+    reach = {axis: f"IF({by_circle}, {circle[axis]}, {box[axis]})" for axis in circle}
     asked = derive(searches, data_source=f"explode(array({', '.join(map(literal, sources))}))")
-    areas = derive(asked, **{e: f"IF({by_circle}, {circle[e]}, {box[e]})" for e in EDGES})
+    areas = derive_once(asked, **reach)
     fresh = sites.where("site_group IN ('surface', 'groundwater')")
     near = derive(points_near_areas(fresh, areas, "data_source"), distance_miles=MILES_FROM_CENTRE)
     return near.where(
         "(site_group = 'surface' OR include_groundwater)"
         f" AND IF({by_circle}, distance_miles <= radius_miles, longitude BETWEEN west AND east)"
-    ).drop(*EDGES)
+    ).drop("west", "east")
 
 
 def with_pool(searches: DataFrame) -> DataFrame:

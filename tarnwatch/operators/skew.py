@@ -5,7 +5,7 @@ Sizes estimated here only decide how work is divided. Results are always exact a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnwatch.operators.columns import project, summarise
@@ -30,7 +30,7 @@ def widen(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition over all cores, by ``keys`` if any, for rows that are costly or about to multiply.
 
     Left to itself, adaptive execution merges partitions by the size of what goes into them.
@@ -53,21 +53,24 @@ def estimate_sizes(frame: DataFrame, keys: Sequence[str], around: int) -> DataFr
 
 
 def fan_out_join(
-    facts: DataFrame, links: DataFrame, keys: Sequence[str], clustered: bool = False
+    facts: DataFrame, links: DataFrame, keys: Sequence[str], deal_by: str | None = None
 ) -> DataFrame:
     """Inner join in which a key may have very many rows on either side, or on both.
 
-    ``links`` is stored and counted. If it is small, it is broadcast and ``facts`` stay where they
-    are, unless their busy keys may be ``clustered`` in a few files: then the facts that have a
-    partner are first dealt out evenly. If it is large, both sides are shuffled, and each busy key
-    is cut into tiles so that no task receives, or produces, more than its share. Finding those keys
+    ``links`` is stored and counted. If it is large, both sides are shuffled, and each busy key is
+    cut into tiles so that no task receives, or produces, more than its share. Finding those keys
     samples ``facts`` once more.
+
+    If ``links`` is small, it is broadcast and ``facts`` stay where they are. Should a few files
+    hold the facts with the most partners, name a column ``deal_by``: each file's facts that have a
+    partner are then first dealt out to all tasks by that column.
     """
     keys = list(keys)
     links, size = materialize_measured(links)
     if size.n_rows <= BROADCAST_ROWS:
-        if clustered:
-            facts = spread(facts.join(F.broadcast(links), keys, "left_semi"))
+        if deal_by:
+            partnered = facts.join(F.broadcast(links), keys, "left_semi")
+            facts = spread(partnered, deal_by, F.spark_partition_id())
         return facts.join(F.broadcast(links), keys)
     tiling = F.broadcast(materialize(_busy_keys(facts, links, keys)))
     tile = [*keys, "_fact_piece", "_link_piece"]

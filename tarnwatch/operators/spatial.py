@@ -4,17 +4,18 @@ The globe is divided into cells. A point lies in one cell and an area is listed
 that it touches, so an equi-join on the cell meets each nearby pair once and no distant pair.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from tarnwatch.functions import geometry
-from tarnwatch.functions.values import decimal_number
-from tarnwatch.operators.columns import derive, project
+from tarnwatch.functions.values import decimal_number, literal
+from tarnwatch.operators.columns import derive, derive_once, project
 from tarnwatch.operators.skew import fan_out_join
 
-CELLS_PER_DEGREE = 2
-_CELLS_AROUND = 360 * CELLS_PER_DEGREE
+# Cells are half a degree wide, about as wide as a usual search, and wider for large circles.
+_CELLS_AROUND_THE_GLOBE = 720
 
-EDGES = ("south", "north", "west", "east")
 CENTRE = ("centre_latitude", "centre_longitude")
 MILES_FROM_CENTRE = geometry.great_circle_miles(*CENTRE, "latitude", "longitude")
 
@@ -27,33 +28,48 @@ def with_parsed_position(frame: DataFrame) -> DataFrame:
     return derive(numbers, **{axis: f"IF({valid}, {axis}, NULL)" for axis in axes})
 
 
-def points_in_circles(points: DataFrame, circles: DataFrame) -> DataFrame:
-    """Pair points with every circle around them and add ``distance_miles``.
+def points_within(points: DataFrame, centres: DataFrame, miles: float) -> DataFrame:
+    """Pair points with every centre at most ``miles`` away and add ``distance_miles``.
 
-    Circles have ``centre_latitude``, ``centre_longitude`` and ``radius_miles``. The result holds at
-    the poles and across the 180th meridian.
+    Centres have ``centre_latitude`` and ``centre_longitude``. The result holds at the poles and
+    across the 180th meridian.
     """
-    bounded = derive(circles, **geometry.circle_bounds(*CENTRE, "radius_miles"))
-    measured = derive(points_near_areas(points, bounded), distance_miles=MILES_FROM_CENTRE)
-    return measured.where("distance_miles <= radius_miles").drop(*EDGES)
+    radius = literal(float(miles))
+    circles = derive(centres, **geometry.circle_reach("centre_latitude", radius))
+    circles_around = math.ceil(math.pi * geometry.EARTH_RADIUS_MILES / max(miles, 1))
+    near = points_near_areas(points, circles, around=min(circles_around, _CELLS_AROUND_THE_GLOBE))
+    measured = derive(near, distance_miles=MILES_FROM_CENTRE)
+    return measured.where(f"distance_miles <= {radius}").drop("west", "east")
 
 
-def points_near_areas(points: DataFrame, areas: DataFrame, *keys: str) -> DataFrame:
+def points_near_areas(
+    points: DataFrame, areas: DataFrame, *keys: str, around: int = _CELLS_AROUND_THE_GLOBE
+) -> DataFrame:
     """Pair points with the areas of equal ``keys`` that may contain them, for a finer test.
 
-    Points have ``latitude`` and ``longitude``; areas have the four :data:`EDGES`.
+    Points have ``latitude`` and ``longitude``. Areas have a centre, from which they reach
+    ``north_south`` and ``east_west`` degrees. The pairs get the area's ``west`` and ``east`` edge,
+    to six decimals; these may lie beyond the 180th meridian.
     """
 
     def line(degrees: str) -> str:
-        return f"floor({degrees} * {CELLS_PER_DEGREE})"
+        return f"floor({degrees} * {around} / 360)"
 
     def cell(row: str, column: str) -> str:
-        return f"{row} * {_CELLS_AROUND} + pmod({column}, {_CELLS_AROUND})"
-
-    last_column = f"least({line('east')}, {line('west')} + {_CELLS_AROUND - 1})"
-    rows = derive(areas, _row=f"explode(sequence({line('south')}, {line('north')}))")
+        return f"{row} * {around} + pmod({column}, {around})"
+
+    edges = {
+        "south": "centre_latitude - north_south",
+        "north": "centre_latitude + north_south",
+        "west": "centre_longitude - east_west",
+        "east": "centre_longitude + east_west",
+    }
+    rounded = derive_once(areas, **{name: f"round({edge}, 6)" for name, edge in edges.items()})
+    boxes = rounded.drop("north_south", "east_west")
+    last_column = f"least({line('east')}, {line('west')} + {around - 1})"
+    rows = derive(boxes, _row=f"explode(sequence({line('south')}, {line('north')}))")
     cells = derive(rows, _column=f"explode(sequence({line('west')}, {last_column}))")
-    covering = project(cells, *areas.columns, _cell=cell("_row", "_column"))
+    covering = project(cells, *boxes.columns, _cell=cell("_row", "_column"))
     located = derive(points, _cell=cell(line("latitude"), line("longitude")))
     near = fan_out_join(located, covering, ["_cell", *keys])
-    return near.where("latitude BETWEEN south AND north").drop("_cell")
+    return near.where("latitude BETWEEN south AND north").drop("_cell", "south", "north")

@@ -28,28 +28,22 @@ def _contaminated(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(samples, false_negative="wqi_class IN ('Good', 'Excellent')")
 
 
-@job
+@job()
 def lead_audit_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Audit how often the index calls lead-contaminated water good, overall and by state.
 
-    Writes ``lead_audit``, and each audited sample as CSV in ``lead_audit_samples``.
+    Writes each audited sample as CSV to ``lead_audit_samples``.
     """
-    outputs = Outputs(spark, output_dir)
     columns = ("sample_id", "state_code", "lead_ppb", "wqi", "wqi_class", "false_negative")
     audited = materialize(project(_contaminated(spark, data_dir), *columns))
+    Outputs(spark, output_dir).csv("lead_audit_samples", audited)
     overall = summarise(audited, [], scope="'all'", state_code="'ALL'", **_MISSES)
-    by_state = summarise(audited, ["state_code"], scope="'state'", **_MISSES)
-    summary, _ = concurrently(
-        spark,
-        lambda: outputs.table("lead_audit", overall.unionByName(by_state)),
-        lambda: outputs.csv("lead_audit_samples", audited),
-    )
-    return summary
+    return overall.unionByName(summarise(audited, ["state_code"], scope="'state'", **_MISSES))
 
 
-@job
+@job(stores_result=True)
 def lead_audit_models(
     spark: SparkSession,
     data_dir: str,

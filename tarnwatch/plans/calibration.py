@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnwatch.errors import InputError, ModelError
 from tarnwatch.functions.values import count_present, finite, literal
-from tarnwatch.jobs import gated_job, job
+from tarnwatch.jobs import job
 from tarnwatch.models import registry
 from tarnwatch.models.ensembles import REGRESSOR, Model
 from tarnwatch.models.serving import fit_default_forests
@@ -80,7 +80,7 @@ def _validates(calibrated: DataFrame) -> bool:
     return bool(validation.selectExpr(f"avg({ERROR_AFTER}) < {HIGH_ERROR}").first()[0])
 
 
-@gated_job(_validates)
+@job(stores_result=True, gate=_validates)
 def calibrate_from_coverage(
     spark: SparkSession,
     data_dir: str,
@@ -102,7 +102,7 @@ def calibrate_from_coverage(
     return _fit_and_save(_cases(spark, data_dir), ["survey_id"], validation_share, path, outputs)
 
 
-@job
+@job(stores_result=True)
 def calibrate_from_harvest(
     spark: SparkSession,
     data_dir: str,
@@ -149,7 +149,7 @@ def calibrate_from_harvest(
     return _fit_and_save(cases, keys, validation_share, beside_it, outputs)
 
 
-@job
+@job()
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the monotone curve from the earlier model's estimates to the recorded index."""
     cases = _cases(spark, data_dir)
@@ -170,7 +170,7 @@ def _cross_validate(cases: DataFrame, outputs: Outputs) -> tuple[DataFrame, floa
     return calibrated, mean_error
 
 
-@job
+@job(stores_result=True)
 def calibrator_cross_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -181,19 +181,19 @@ def calibrator_cross_validation(
     return _cross_validate(_cases(spark, data_dir), Outputs(spark, output_dir))[0]
 
 
-@job
+@job()
 def calibrator_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the uncertainty of the calibrator's error by refitting it on 1,000 resamples."""
     return calibration.error_interval(materialize(_cases(spark, data_dir)))
 
 
-@job
+@job()
 def calibrator_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether more coverage records would still improve the calibrator."""
     return calibration.learning_curve(calibration.in_record_order(_cases(spark, data_dir)))
 
 
-@job
+@job()
 def linear_versus_monotone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether monotone calibration beats a straight line on held-out records."""
     return calibration.against_a_line(calibration.in_record_order(_cases(spark, data_dir)))
@@ -209,7 +209,7 @@ def _hold_out_states(cases: DataFrame, outputs: Outputs) -> tuple[DataFrame, flo
     return states, pooled.mae_after
 
 
-@job
+@job(stores_result=True)
 def calibrator_state_holdout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -221,19 +221,19 @@ def calibrator_state_holdout(
     return _hold_out_states(cases, Outputs(spark, output_dir))[0]
 
 
-@job
+@job()
 def calibration_error_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare errors before and after calibration by class, oxygen level and state."""
     return calibration.error_strata(_calibrated_cases(spark, data_dir))
 
 
-@job
+@job()
 def calibration_worst_cases(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """List the coverage records that remain worst after calibration."""
     return calibration.worst_cases(_calibrated_cases(spark, data_dir), count)
 
 
-@job
+@job()
 def calibration_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the records that stay over ten points wrong: their share, oxygen level and states."""
     return calibration.failure_profile(materialize(_calibrated_cases(spark, data_dir)))
@@ -265,15 +265,15 @@ def _find_failures(cases: DataFrame, outputs: Outputs) -> DataFrame:
     return profile
 
 
-@gated_job(lambda gates: gates.where("NOT passed").isEmpty())
+@job(gate=lambda gates: gates.where("NOT passed").isEmpty())
 def validate_calibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run every check of the calibrator and give the three release gates.
 
-    Besides the outputs of the cross-validation and the state hold-out, it writes ``error_strata``,
-    ``release_gates`` and the reports ``calibrator_sample_size`` and ``calibrator_failures``. The
-    command fails unless all gates pass.
+    Besides the outputs of the cross-validation and the state hold-out, it writes ``error_strata``
+    and the reports ``calibrator_sample_size`` and ``calibrator_failures``. The command fails unless
+    all gates pass.
     """
     outputs = Outputs(spark, output_dir)
     cases = materialize(_cases(spark, data_dir, _DESCRIBED_CASE))
@@ -298,4 +298,4 @@ def validate_calibration(
         }
         for name, measure, limit in gates
     )
-    return outputs.table("release_gates", unfold(profile, [], rows))
+    return unfold(profile, [], rows)

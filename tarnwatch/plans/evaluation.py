@@ -28,7 +28,7 @@ def _pairs(spark: SparkSession, data_dir: str, baseline: str) -> DataFrame:
     return paired.pair_with_baseline(_estimates(spark, data_dir), baseline)
 
 
-@job
+@job()
 def prediction_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each model's predictions for repeats, gaps and numbers that are out of range."""
     faults = {
@@ -56,14 +56,14 @@ def prediction_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(checked, "model_name", "n_cases", "n_repeats", "n_skipped", *faults, "passed")
 
 
-@job
+@job()
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each model's confusion counts, rates, Brier score and exact ROC area."""
     runs = metrics.probability_runs(_probabilities(spark, data_dir), "model_name")
     return metrics.classification_summary(runs, "model_name")
 
 
-@job
+@job()
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the four cells of each model's confusion matrix with their share of all its cases."""
     counts = {name: f"count_if({test})" for name, test in metrics.OUTCOMES.items()}
@@ -75,37 +75,37 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return unfold(models, ["model_name"], cells)
 
 
-@job
+@job()
 def reliability_table(spark: SparkSession, data_dir: str, *, bins: int = 10) -> DataFrame:
     """Set each model's probabilities against observed frequencies, with the calibration error."""
     return metrics.reliability(_probabilities(spark, data_dir), "model_name", bins)
 
 
-@job
+@job()
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each model's error measures, R² and residual statistics."""
     return metrics.regression_summary(_estimates(spark, data_dir), "model_name")
 
 
-@job
+@job()
 def error_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each model's error within each band of the true index."""
     return metrics.band_errors(_estimates(spark, data_dir), "model_name")
 
 
-@job
+@job()
 def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each model's residuals for normality and for a spread that changes with the estimate."""
     return metrics.residual_tests(_estimates(spark, data_dir), "model_name")
 
 
-@job
+@job()
 def residual_qq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give up to 100 points that set each model's ordered residuals against normal quantiles."""
     return metrics.quantile_pairs(_estimates(spark, data_dir), "model_name")
 
 
-@job
+@job()
 def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give 95% resampling intervals for each model's classification and regression metrics."""
     of_probabilities, of_estimates = concurrently(
@@ -116,7 +116,7 @@ def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return of_probabilities.unionByName(of_estimates)
 
 
-@job
+@job()
 def paired_error_test(
     spark: SparkSession, data_dir: str, *, baseline: str = BASELINE_MODEL
 ) -> DataFrame:
@@ -124,7 +124,7 @@ def paired_error_test(
     return paired.t_test(_pairs(spark, data_dir, baseline))
 
 
-@job
+@job()
 def signed_rank_test(
     spark: SparkSession, data_dir: str, *, baseline: str = BASELINE_MODEL
 ) -> DataFrame:
@@ -132,7 +132,7 @@ def signed_rank_test(
     return paired.signed_ranks(_pairs(spark, data_dir, baseline))
 
 
-@job
+@job()
 def permutation_test(
     spark: SparkSession, data_dir: str, *, baseline: str = BASELINE_MODEL
 ) -> DataFrame:
@@ -140,7 +140,7 @@ def permutation_test(
     return paired.sign_flips(materialize(_pairs(spark, data_dir, baseline)))
 
 
-@job
+@job()
 def bootstrap_mae_difference(
     spark: SparkSession, data_dir: str, *, baseline: str = BASELINE_MODEL
 ) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnwatch.functions.values import literal
 from tarnwatch.jobs import job
-from tarnwatch.operators.columns import derive, project, summarise
+from tarnwatch.operators.columns import project, summarise
 from tarnwatch.operators.search import MAX_RADIUS_MILES, centred
 from tarnwatch.operators.skew import widen
-from tarnwatch.operators.spatial import points_in_circles
+from tarnwatch.operators.spatial import points_within
 from tarnwatch.runtime import concurrently, materialize
 from tarnwatch.sources import portal
 from tarnwatch.sources.gazetteer import read_gazetteer
@@ -19,22 +18,20 @@ def _zip_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(read_gazetteer(spark, data_dir).select("zip_code", "latitude", "longitude"))
 
 
-def _circles(positions: DataFrame, miles: float) -> DataFrame:
-    return derive(centred(positions), radius_miles=literal(float(miles)))
-
-
-@job
+@job()
 def zip_distances(
     spark: SparkSession, data_dir: str, *, max_miles: float = MAX_RADIUS_MILES
 ) -> DataFrame:
     """List the distance between every two ZIP codes that lie within reach of each other."""
     positions = _zip_positions(spark, data_dir)
-    circles = _circles(positions, max_miles).withColumnRenamed("zip_code", "zip_a")
-    near = points_in_circles(widen(positions.withColumnRenamed("zip_code", "zip_b")), circles)
+    centres = centred(positions).withColumnRenamed("zip_code", "zip_a")
+    near = points_within(
+        widen(positions.withColumnRenamed("zip_code", "zip_b")), centres, max_miles
+    )
     return near.where("zip_a < zip_b").select("zip_a", "zip_b", "distance_miles")
 
 
-@job
+@job()
 def zip_monitoring_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well every ZIP code is monitored: data within 25 miles, and the nearest station.
 
@@ -46,7 +43,7 @@ def zip_monitoring_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     nearest = "min(struct(distance_miles, site_id))"
     nearby = materialize(
         summarise(
-            points_in_circles(spots, _circles(positions, NEARBY_MILES)),
+            points_within(spots, centred(positions), NEARBY_MILES),
             ["zip_code"],
             n_stations="sum(n_stations)",
             n_measurements="sum(n_measurements)",
@@ -55,7 +52,7 @@ def zip_monitoring_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     remote = materialize(positions.join(nearby, "zip_code", "left_anti"))
-    within_reach = points_in_circles(spots, _circles(remote, MAX_RADIUS_MILES))
+    within_reach = points_within(spots, centred(remote), MAX_RADIUS_MILES)
     further = summarise(within_reach, ["zip_code"], nearest=nearest)
     gaps = remote.select("zip_code").join(further, "zip_code", "left")
     return project(

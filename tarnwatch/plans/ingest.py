@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnwatch.functions import units
 from tarnwatch.functions.values import ascii_lower, case, first_label, is_finite, literal, trimmed
-from tarnwatch.jobs import gated_job, job
+from tarnwatch.jobs import job
 from tarnwatch.operators.columns import derive, project, summarise
 from tarnwatch.operators.skew import widen
 from tarnwatch.parameters import PARAMETER, PORTAL, SENSOR_NETWORK
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 MAX_MALFORMED_SHARE = 0.10
 
 
-@job
+@job(stores_result=True)
 def lab_results_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -42,7 +42,7 @@ def lab_results_ingest(
     return results
 
 
-@job
+@job(stores_result=True)
 def stations_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the portal's station list and name each station's kind of water.
 
@@ -52,7 +52,7 @@ def stations_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Outputs(spark, output_dir).table("standardised_stations", stations)
 
 
-@job
+@job(stores_result=True)
 def sensor_json_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -68,7 +68,7 @@ def sensor_json_ingest(
     return readings
 
 
-@job
+@job(stores_result=True)
 def sensor_sites_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -84,7 +84,7 @@ def sensor_sites_ingest(
     return sites
 
 
-@job
+@job(stores_result=True)
 def zip_gazetteer_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -100,7 +100,7 @@ def _is_mostly_well_formed(records: DataFrame) -> bool:
     return (share or 0) <= MAX_MALFORMED_SHARE
 
 
-@gated_job(_is_mostly_well_formed)
+@job(stores_result=True, gate=_is_mostly_well_formed)
 def coverage_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, min_parameters: int = 6
 ) -> DataFrame:
@@ -118,7 +118,7 @@ def coverage_ingest(
     return records.drop("ph", "temperature", "turbidity", "nitrate", "conductance")
 
 
-@job
+@job()
 def waterbody_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the columns of the water-body records and profile them, by determinand and overall."""
     records = project(
@@ -150,13 +150,13 @@ def waterbody_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return overall.unionByName(by_determinand)
 
 
-@job
+@job()
 def sensor_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring sensor readings into the portal's long form, so that one index serves both."""
     return sensors.to_measurements(read_table(spark, data_dir, schemas.SENSOR_READINGS))
 
 
-@job
+@job()
 def unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nitrate and temperature rows by unit spelling and show how each spelling is handled."""
     quantities = {

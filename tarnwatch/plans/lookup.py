@@ -6,8 +6,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnwatch import files
 from tarnwatch.functions.values import literal, utc_day
-from tarnwatch.jobs import gated_job, job
+from tarnwatch.jobs import job
 from tarnwatch.operators import search, series
 from tarnwatch.operators.columns import derive, project
 from tarnwatch.operators.harvest import VALUED_PARAMETERS, harvest_daily_samples
@@ -36,8 +37,9 @@ ANSWER_COLUMNS = (
     "high_conductance",
 )
 
-# The export is spread over this many folders, one of which holds all rows of a request.
-EXPORT_FOLDERS = 64
+# The export has one folder per group of requests, and as many groups as keep the folders small.
+EXPORT_GROUP_ROWS = 100_000
+MAX_EXPORT_GROUPS = 20_000
 _EXPORT_COLUMNS = {
     "request_id": "bigint",
     "data_source": "string",
@@ -86,7 +88,7 @@ def _in_reach(sites: DataFrame, source: str, tries: DataFrame) -> DataFrame:
     return search.sites_in_reach(spread(located, "site_id"), areas, [source])
 
 
-@job
+@job()
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate search requests and resolve their ZIP codes to coordinates and places."""
     return read_requests(spark, data_dir).select(
@@ -94,7 +96,7 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
+@job()
 def search_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan each valid request's searches: as asked, then wider, then further back."""
     return search.describe_tries(_tries(spark, data_dir)).select(
@@ -109,14 +111,14 @@ def search_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
+@job()
 def stations_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the portal stations of allowed types inside the circle of every planned search."""
     near = _in_reach(portal.read_stations(spark, data_dir), PORTAL, _tries(spark, data_dir))
     return near.select("request_id", "step", "site_id", "distance_miles")
 
 
-@job
+@job()
 def sensor_sites_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the surface-water sensor sites inside the box of every planned search."""
     sites = read_sensor_positions(spark, data_dir)
@@ -124,36 +126,42 @@ def sensor_sites_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(near, "request_id", "step", site_code="site_id").distinct()
 
 
-@job
+@job()
 def search_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each request's first search that finds data, preferring the portal to the sensors."""
     lookup = open_lookup(spark, data_dir)
     return lookup.for_requests(lookup.chosen.select("search_id", *SELECTION))
 
 
-@job
+@job(stores_result=True)
 def lookup_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the standardised measurements behind every answered request.
 
     Writes ``lookup_export`` as CSV, from which :func:`read_exported_request` fetches one request.
     """
-    rows = open_lookup(spark, data_dir).measurements().select(*_EXPORT_COLUMNS)
-    foldered = derive(rows, request_group=f"pmod(request_id, {EXPORT_FOLDERS})")
-    balanced = foldered.hint("rebalance", "request_group")
+    lookup = open_lookup(spark, data_dir)
+    rows = lookup.measurements().select(*_EXPORT_COLUMNS)
+    n_groups = min(1 + lookup.sizes.total // EXPORT_GROUP_ROWS, MAX_EXPORT_GROUPS)
+    grouped = derive(rows, request_group=f"concat(pmod(request_id, {n_groups}), '_of_{n_groups}')")
+    balanced = grouped.hint("rebalance", "request_group")
     Outputs(spark, output_dir).csv("lookup_export", balanced, ["request_group"])
     return rows
 
 
 def read_exported_request(spark: SparkSession, output_dir: str, request_id: int) -> DataFrame:
-    """One request's rows of the current export; only its own folder is read."""
-    schema = ddl({**_EXPORT_COLUMNS, "request_group": "int"})
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True)
-    exported = reader.csv(current_path(spark, output_dir, "lookup_export"))
-    in_folder = exported.where(F.col("request_group") == request_id % EXPORT_FOLDERS)
-    return in_folder.where(F.col("request_id") == request_id).drop("request_group")
+    """One request's rows of the current export; only the folder of its group is read."""
+    path = current_path(spark, output_dir, "lookup_export")
+    counts = (
+        int(name.split("_of_")[1]) for name in files.list_names(spark, path) if "_of_" in name
+    )
+    n_groups = next(counts, 1)
+    schema = ddl({**_EXPORT_COLUMNS, "request_group": "string"})
+    exported = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True).csv(path)
+    group = exported.where(F.col("request_group") == f"{request_id % n_groups}_of_{n_groups}")
+    return group.where(F.col("request_id") == request_id).drop("request_group")
 
 
-@job
+@job(stores_result=True)
 def zip_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every search request with the overall water quality index around its ZIP code.
 
@@ -178,23 +186,17 @@ def zip_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return stored.drop(*asked)
 
 
-@job
+@job()
 def lookup_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the daily index series behind every request, pooling all sites of its search."""
     return open_lookup(spark, data_dir).daily_index("request_id")
 
 
-@job
-def lookup_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months: int = 12
-) -> DataFrame:
-    """Forecast every request's index from its overall value on the day that it was asked.
-
-    Writes ``forecasts``, and ``needs_model_forecast`` with the answered requests whose history is
-    too short or too flat for a trend.
-    """
-    lookup = open_lookup(spark, data_dir)
-    answers, daily = concurrently(spark, lookup.answers, lambda: lookup.daily_index("search_id"))
+def answers_with_slopes(lookup: Lookup) -> DataFrame:
+    """Store where each answered request's forecast starts, and its slope if history gives one."""
+    answers, daily = concurrently(
+        lookup.requests.sparkSession, lookup.answers, lambda: lookup.daily_index("search_id")
+    )
     starts = project(
         answers.where("status = 'ok'"),
         "request_id",
@@ -204,16 +206,25 @@ def lookup_forecast(
         forecast_start=utc_day("requested_at"),
     )
     slopes = series.fit_trends(daily, "search_id").select("search_id", "slope_per_day")
-    sloped = materialize(starts.join(slopes, "search_id", "left").drop("search_id"))
-    trends = sloped.where("slope_per_day IS NOT NULL")
-    forecasts, _ = Outputs(spark, output_dir).tables(
-        forecasts=series.extend_trends(trends, "request_id", months),
-        needs_model_forecast=sloped.where("slope_per_day IS NULL").drop("slope_per_day"),
-    )
-    return forecasts
+    return materialize(starts.join(slopes, "search_id", "left").drop("search_id"))
+
+
+@job()
+def lookup_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, months: int = 12
+) -> DataFrame:
+    """Forecast every request's index from its overall value on the day that it was asked.
+
+    Writes ``needs_model_forecast`` with the answered requests whose history is too short or too
+    flat for a trend; ``lookup_model_forecast`` serves those.
+    """
+    sloped = answers_with_slopes(open_lookup(spark, data_dir))
+    without_trend = sloped.where("slope_per_day IS NULL").drop("slope_per_day")
+    Outputs(spark, output_dir).table("needs_model_forecast", without_trend)
+    return series.extend_trends(sloped.where("slope_per_day IS NOT NULL"), "request_id", months)
 
 
-@gated_job(lambda samples: not samples.isEmpty())
+@job(stores_result=True, gate=lambda samples: not samples.isEmpty())
 def harvest_zip_samples(
     spark: SparkSession,
     data_dir: str,
@@ -245,14 +256,16 @@ def harvest_zip_samples(
     def plan_tries() -> DataFrame:
         validated = search.validate_requests(asked, read_gazetteer(spark, data_dir))
         known = search.centred(validated.where("status = 'ok'").distinct())
-        return materialize(search.plan_ladder(known, HARVEST_MAX_RADIUS_MILES))
+        ladder = search.plan_ladder(known, HARVEST_MAX_RADIUS_MILES)
+        return materialize(search.describe_tries(ladder))
 
     tries, network = concurrently(
         spark, plan_tries, lambda: read_network(spark, data_dir, valued=VALUED_PARAMETERS)
     )
-    days = search.describe_tries(harvest_daily_samples(network, tries, HARVEST_MIN_PARAMETERS))
+    days = harvest_daily_samples(network, tries, HARVEST_MIN_PARAMETERS)
     samples = materialize(
         project(days, *_HARVEST_COLUMNS, "description", sample_year="year(sample_date)")
     )
-    Outputs(spark, output_dir).csv(HARVESTED_SAMPLES.name, samples)
+    in_date_order = samples.sortWithinPartitions("zip_code", "sample_date")
+    Outputs(spark, output_dir).csv(HARVESTED_SAMPLES.name, in_date_order)
     return samples.drop("description", "sample_year")

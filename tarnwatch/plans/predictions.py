@@ -26,7 +26,7 @@ from tarnwatch.operators import inference
 from tarnwatch.operators.columns import derive, project, summarise, unfold
 from tarnwatch.operators.skew import widen
 from tarnwatch.parameters import MODEL_PARAMETERS
-from tarnwatch.plans.lookup import open_lookup
+from tarnwatch.plans.lookup import answers_with_slopes, open_lookup
 from tarnwatch.runtime import concurrently, materialize
 from tarnwatch.sources.outputs import Outputs, read_report
 from tarnwatch.sources.samples import read_samples
@@ -75,25 +75,22 @@ def answered_with_features(answers: DataFrame) -> DataFrame:
     return derive(features, scored=inference.is_scorable())
 
 
-@job
+@job()
 def inference_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate samples and build the 18 core features, in the models' order.
 
-    Writes ``sample_features``, and ``rejected_samples`` with the reasons for each.
+    Writes ``rejected_samples`` with the reasons for each.
     """
     samples = read_samples(spark, data_dir)
-    features, _ = Outputs(spark, output_dir).tables(
-        sample_features=project(inference.accepted_samples(samples), "sample_id", *CORE_FEATURES),
-        rejected_samples=inference.rejected_samples(samples),
-    )
+    Outputs(spark, output_dir).table("rejected_samples", inference.rejected_samples(samples))
     if n_suspect := samples.where(f"nitrate > {literal(SUSPECT_NITRATE)}").count():
         log.warning("%d samples have so much nitrate that it may be given as NO3.", n_suspect)
-    return features
+    return project(inference.accepted_samples(samples), "sample_id", *CORE_FEATURES)
 
 
-@job
+@job()
 def impute_and_scale(
     spark: SparkSession,
     data_dir: str,
@@ -103,21 +100,20 @@ def impute_and_scale(
 ) -> DataFrame:
     """Learn fill values and scaling from the training table and apply them to the samples.
 
-    Writes ``scaled_features`` and the report ``preparation``. ``reuse_from`` names the output
-    folder of an earlier run whose figures are used instead of learning new ones.
+    Saves them in the report ``preparation``. ``reuse_from`` names the output folder of an earlier
+    run whose figures are used instead of learning new ones.
     """
     if reuse_from:
         preparation = Preparation(**read_report(spark, reuse_from, "preparation")["figures"])
     else:
         training = materialize(project(read_labelled(spark, data_dir), *CORE_FEATURES))
         preparation = Preparation.learn(training, CORE_FEATURES)
-    outputs = Outputs(spark, output_dir)
-    outputs.report("preparation", figures=asdict(preparation))
+    Outputs(spark, output_dir).report("preparation", figures=asdict(preparation))
     features = inference.accepted_samples(read_samples(spark, data_dir))
-    return outputs.table("scaled_features", preparation.apply(features, "sample_id"))
+    return preparation.apply(features, "sample_id")
 
 
-@job
+@job()
 def feature_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by state how often each feature rests on measurements and how often on fill values."""
     # Only the pattern of gaps matters, so samples are counted by pattern before they multiply.
@@ -143,7 +139,7 @@ def feature_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
+@job(stores_result=True)
 def score_samples(
     spark: SparkSession,
     data_dir: str,
@@ -167,7 +163,7 @@ def score_samples(
     return scores.drop(*context)
 
 
-@job
+@job()
 def zip_lookup_predictions(
     spark: SparkSession,
     data_dir: str,
@@ -178,7 +174,7 @@ def zip_lookup_predictions(
     """Complete each answered lookup with the models' index, class, safety flag and confidence.
 
     If a model is missing or expects other features, the job warns and gives the index alone.
-    Writes ``lookup_predictions``.
+    Models that it trains itself are saved under ``models``.
     """
     outputs = Outputs(spark, output_dir)
 
@@ -199,11 +195,10 @@ def zip_lookup_predictions(
     else:
         unknown = {name: f"{kind}(NULL)" for name, kind in _LOOKUP_PREDICTIONS.items()}
         rows = derive(rows, scored="false", **unknown)
-    predictions = project(rows, "request_id", "wqi", "scored", *_LOOKUP_PREDICTIONS)
-    return outputs.table("lookup_predictions", predictions)
+    return project(rows, "request_id", "wqi", "scored", *_LOOKUP_PREDICTIONS)
 
 
-@job
+@job()
 def feature_importance(
     spark: SparkSession, data_dir: str, *, models_dir: str | None = None
 ) -> DataFrame:
@@ -211,7 +206,7 @@ def feature_importance(
     return explain.importance_table(spark, models_for(spark, data_dir, models_dir))
 
 
-@job
+@job()
 def feature_importance_summary(
     spark: SparkSession, data_dir: str, *, models_dir: str | None = None
 ) -> DataFrame:
@@ -226,7 +221,7 @@ def explain_with_both(spark: SparkSession, models: ModelPair, features: DataFram
     return features
 
 
-@job
+@job()
 def prediction_contributions(
     spark: SparkSession, data_dir: str, *, models_dir: str | None = None
 ) -> DataFrame:
@@ -251,7 +246,7 @@ def prediction_contributions(
     )
 
 
-@job
+@job(stores_result=True)
 def decision_factors(
     spark: SparkSession,
     data_dir: str,
@@ -279,7 +274,7 @@ def decision_factors(
     return Outputs(spark, output_dir).table("decisions", decisions).drop("sentences")
 
 
-@job
+@job()
 def model_year_trend(
     spark: SparkSession,
     data_dir: str,
@@ -293,7 +288,7 @@ def model_year_trend(
     return projection.group_outlook(regressor, features, "state_code", start_years)
 
 
-@job
+@job()
 def model_monthly_trend(
     spark: SparkSession,
     data_dir: str,
@@ -306,3 +301,18 @@ def model_monthly_trend(
     regressor = _regressor_for(spark, data_dir, models_dir)
     features = inference.accepted_samples(read_samples(spark, data_dir))
     return projection.sample_outlook(regressor, features, "sample_id", periods, period)
+
+
+@job()
+def lookup_model_forecast(
+    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+) -> DataFrame:
+    """Forecast with the regressor for the answered requests whose history gives no trend."""
+    sloped, regressor = concurrently(
+        spark,
+        lambda: answers_with_slopes(open_lookup(spark, data_dir)),
+        lambda: _regressor_for(spark, data_dir, models_dir),
+    )
+    without_trend = derive(sloped.where("slope_per_day IS NULL"), sample_date="forecast_start")
+    features = inference.accepted_samples(without_trend)
+    return projection.sample_outlook(regressor, features, "request_id")

@@ -28,7 +28,7 @@ _STANDING_WARNINGS = (
 )
 
 
-@job
+@job(stores_result=True)
 def lookup_text_report(
     spark: SparkSession,
     data_dir: str,

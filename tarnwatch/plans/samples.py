@@ -19,7 +19,7 @@ def _indexed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_index(read_samples(spark, data_dir).where(f"{count_present(PARAMETER_NAMES)} > 0"))
 
 
-@job
+@job()
 def sample_nitrate_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring each sample's nitrate to mg/L as N and flag unexpected units."""
     handling = units.sheet_nitrate_handling("nitrate", "nitrate_unit")
@@ -28,7 +28,7 @@ def sample_nitrate_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(handled, "sample_id", nitrate_as_n=f"nitrate * {factor}", handling="handling")
 
 
-@job
+@job()
 def parameter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each of a sample's six parameters from 0 to 100, and oxygen also by saturation."""
     scores = {f"{name}_score": index.score(name) for name in PARAMETER_NAMES}
@@ -40,21 +40,21 @@ def parameter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
+@job()
 def sample_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each sample's index, class and safety label from the parameters that it has."""
     indexed = with_index(read_samples(spark, data_dir))
     return project(indexed, "sample_id", "n_params", "wqi", "wqi_class", "is_safe")
 
 
-@job
+@job()
 def index_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how far each index lies from the neighbouring classes, with a verdict and confidence."""
     placed = project(_indexed_samples(spark, data_dir), "sample_id", "wqi", **index.margins("wqi"))
     return placed.drop("near_boundary")
 
 
-@job
+@job()
 def parameter_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each sample's index down by parameter: value, unit, score, status and weight."""
     weighed = derive(read_samples(spark, data_dir), total_weight=index.present_weight(PARAMETERS))
@@ -80,14 +80,14 @@ def parameter_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
+@job()
 def parameter_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every measured parameter against drinking-water guidance."""
     ratings = ({"parameter": literal(n), "rating": guidance.rating(n)} for n in PARAMETER_NAMES)
     return unfold(read_samples(spark, data_dir), ["sample_id"], ratings).where("rating IS NOT NULL")
 
 
-@job
+@job()
 def treatment_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what to treat in every sample whose index is not safe."""
     unsafe = _indexed_samples(spark, data_dir).where("NOT is_safe")
@@ -96,7 +96,7 @@ def treatment_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
+@job()
 def sample_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check samples against every range profile, and flag seawater and suspect nitrate units."""
     return project(
@@ -111,24 +111,21 @@ def sample_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
+@job()
 def freshwater_samples(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Remove the samples whose conductance betrays seawater, which the index is not made for.
 
-    Writes ``freshwater_samples`` and the report ``marine_samples`` with the number removed.
+    Writes the report ``marine_samples`` with the number removed.
     """
-    outputs, samples = Outputs(spark, output_dir), read_samples(spark, data_dir)
+    samples = read_samples(spark, data_dir)
     counts = summarise(samples, [], n_samples="count(*)", n_marine=f"count_if({_IS_MARINE})")
-    outputs.report("marine_samples", counts=counts)
-    fresh = samples.where(f"NOT ({_IS_MARINE})")
-    return outputs.table(
-        "freshwater_samples", fresh.select("sample_id", "sample_date", *PARAMETER_NAMES)
-    )
+    Outputs(spark, output_dir).report("marine_samples", counts=counts)
+    return samples.where(f"NOT ({_IS_MARINE})").select("sample_id", "sample_date", *PARAMETER_NAMES)
 
 
-@job
+@job()
 def sample_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each state's samples by class, with shares and the colours for a map."""
     indexed = with_index(read_samples(spark, data_dir))
@@ -139,7 +136,7 @@ def sample_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
+@job()
 def score_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the steps of each parameter's scale with their scores and numbers of samples."""
     steps = (
@@ -159,7 +156,7 @@ def score_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
+@job()
 def sample_guidance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each sample in words: its scores, the reason for each rating, and what to do."""
     findings = ", ".join(

@@ -24,7 +24,7 @@ from tarnwatch.sources.tables import read_table
 EXTRACT_CHARACTERISTICS = (*portal.INDEX_CHARACTERISTICS, "Nitrogen", "Phosphorus")
 
 # The quantile sketch misses by at most one part in this many of the values.
-_SKETCH_ACCURACY = 5_000
+_SKETCH_ACCURACY = 2_000
 
 
 def _daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def _daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_site_index(portal.index_measurements(raw), sized_by=raw)
 
 
-@job
+@job(stores_result=True)
 def site_daily_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,32 +43,32 @@ def site_daily_index(
     return Outputs(spark, output_dir).table("site_daily_index", _daily_index(spark, data_dir))
 
 
-@job
+@job()
 def site_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every station's daily index series, with its latest value."""
     return series.summarise_series(_daily_index(spark, data_dir), "site_id")
 
 
-@job
+@job()
 def site_recent_days(spark: SparkSession, data_dir: str, *, days: int = 30) -> DataFrame:
     """List every station's most recent daily index values."""
     return series.recent_days(_daily_index(spark, data_dir), "site_id", days)
 
 
-@job
+@job()
 def site_forecast(spark: SparkSession, data_dir: str, *, months: int = 12) -> DataFrame:
     """Forecast every station's index month by month from the trend of its recent history."""
     trends = series.fit_trends(_daily_index(spark, data_dir), "site_id")
     return series.extend_trends(trends, "site_id", months)
 
 
-@job
+@job()
 def marine_station_filter(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Remove every result of the stations whose conductance has ever betrayed seawater.
 
-    Writes ``freshwater_results``, and ``marine_stations`` with each one's readings over the limit.
+    Writes ``marine_stations`` with each excluded station's number of readings over the limit.
     """
     outputs = Outputs(spark, output_dir)
     results = portal.standardise_results(read_table(spark, data_dir, LAB_RESULTS))
@@ -81,10 +81,10 @@ def marine_station_filter(
     salty = outputs.table("marine_stations", salinity.where("n_over_limit > 0"))
     fresh = results.join(join_side(salty, salty.count()), "site_id", "left_anti")
     columns = ("result_id", "site_id", "sample_date", "characteristic_name", "measured_value")
-    return outputs.table("freshwater_results", fresh.select(*columns))
+    return fresh.select(*columns)
 
 
-@job
+@job(stores_result=True)
 def extract_results(
     spark: SparkSession,
     data_dir: str,
@@ -134,7 +134,7 @@ def extract_results(
     return Outputs(spark, output_dir).table("extract", balanced, ["state"]).drop("state")
 
 
-@job
+@job(stores_result=True)
 def state_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, year: int = 2024
 ) -> DataFrame:
@@ -149,7 +149,7 @@ def state_extract(
     )
 
 
-@job
+@job()
 def approx_parameter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each parameter's yearly quartiles and outlier fences in one pass."""
     sketched = summarise(
@@ -162,7 +162,7 @@ def approx_parameter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fences(quartiles.where("n_values > 0").drop("marks"))
 
 
-@job
+@job()
 def approx_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stations and station-days that report each parameter in each state.
 

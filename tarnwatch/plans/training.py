@@ -23,7 +23,7 @@ from tarnwatch.sources.outputs import Outputs
 from tarnwatch.sources.waterbodies import read_labelled, read_records
 
 
-@job
+@job()
 def waterbody_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape long water-body records into one row per body and year with five parameter means."""
     wide = widen_records(read_records(spark, data_dir))
@@ -31,7 +31,7 @@ def waterbody_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(wide, *BODY_YEAR, *context, *MODEL_PARAMETERS)
 
 
-@job
+@job(stores_result=True)
 def training_table_core(
     spark: SparkSession,
     data_dir: str,
@@ -74,7 +74,7 @@ def build_full_table(labelled: DataFrame) -> tuple[DataFrame, Vocabulary]:
     return vocabulary.apply(stored), vocabulary
 
 
-@job
+@job(stores_result=True)
 def training_table_full(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -103,7 +103,7 @@ def training_table_full(
     )
 
 
-@job
+@job()
 def data_quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -138,7 +138,7 @@ def _fenced_rows(spark: SparkSession, data_dir: str, factor: float) -> tuple[Dat
     return rows, Fences(rows, MODEL_PARAMETERS, factor)
 
 
-@job
+@job()
 def iqr_outlier_report(
     spark: SparkSession, data_dir: str, *, factor: float = profiles.FENCE_FACTOR
 ) -> DataFrame:
@@ -147,7 +147,7 @@ def iqr_outlier_report(
     return fences.report(rows)
 
 
-@job
+@job()
 def iqr_outlier_filter(
     spark: SparkSession,
     data_dir: str,
@@ -157,34 +157,29 @@ def iqr_outlier_filter(
 ) -> DataFrame:
     """Remove the training rows in which any parameter lies beyond its quartile fences.
 
-    Writes ``training_inliers`` and the report ``outliers_removed``.
+    Writes the report ``outliers_removed``.
     """
-    outputs = Outputs(spark, output_dir)
     rows, fences = _fenced_rows(spark, data_dir, factor)
     counts = summarise(rows, [], n_rows="count(*)", n_removed=f"count_if({fences.has_outlier()})")
-    inliers, _ = concurrently(
-        spark,
-        lambda: outputs.table("training_inliers", rows.where(f"NOT {fences.has_outlier()}")),
-        lambda: outputs.report("outliers_removed", counts=counts),
-    )
-    return inliers
+    Outputs(spark, output_dir).report("outliers_removed", counts=counts)
+    return rows.where(f"NOT {fences.has_outlier()}")
 
 
-@job
+@job()
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the training labels: class shares, balancing weights and the spread of the index."""
     labels = read_labelled(spark, data_dir).select("wqi", "is_safe")
     return profiles.label_balance(materialize(labels))
 
 
-@job
+@job()
 def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Split the training table reproducibly into training, validation and test rows by class."""
     rows = read_labelled(spark, data_dir).select(*BODY_YEAR, "is_safe")
     return with_stratified_split(rows, BODY_YEAR, "is_safe", seed).drop("fold")
 
 
-@job
+@job()
 def feature_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the full feature set: where each feature comes from and how often training has it."""
     full, vocabulary = build_full_table(read_labelled(spark, data_dir))

@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnwatch import files
-from tarnwatch.operators import skew
 from tarnwatch.operators.columns import derive, project
-from tarnwatch.runtime import concurrently
+from tarnwatch.operators.skew import join_side
+from tarnwatch.runtime import concurrently, materialize_measured
 from tarnwatch.sources.schemas import ddl
 
-# Every so many loads a keyed table is also written whole, which bounds what a reader merges.
-SNAPSHOT_EVERY = 20
+# Every 16th load takes the changes of the last 16 into its own folder, every 256th those of the
+# last 256, and so on. Readers thus open few folders, and a row is rewritten only a few times.
+GATHER_EVERY = 16
+
+_BOOKKEEPING = {"is_removed": "boolean", "load_no": "int"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,6 +39,26 @@ class KeptTable:
     key: tuple[str, ...]
     clustered_by: str
 
+    def current_rows(self, changes: DataFrame) -> DataFrame:
+        """The rows that some changes leave. Changes without a ``load_no`` yet are the newest."""
+        if self.key:
+            changes = derive(changes, is_last=self._is_last()).where("is_last AND NOT is_removed")
+        return project(changes, *self.columns)
+
+    def net_changes(self, changes: DataFrame) -> DataFrame:
+        """Of several loads' changes, each key's last, and its first if that is a removal."""
+        if not self.key:
+            return changes
+        is_first = self._comes_first("load_no, is_removed DESC")
+        marked = derive(changes, matters=f"{self._is_last()} OR is_removed AND {is_first}")
+        return marked.where("matters").drop("matters")
+
+    def _is_last(self) -> str:
+        return self._comes_first("load_no DESC NULLS FIRST, is_removed")
+
+    def _comes_first(self, order: str) -> str:
+        return f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {order}) = 1"
+
 
 class LoadedTables:
     """The kept tables in one folder, and the record of the loads applied to them."""
@@ -44,73 +67,74 @@ class LoadedTables:
         self.spark = spark
         self.folder = folder
         # Markers are named <sequence number>-<attempt>.<name of the load>.
-        self._markers = files.list_names(spark, f"{folder}/_loads")
+        markers = [name.split(".", 1) for name in files.list_names(spark, f"{folder}/_loads")]
+        self._attempts = {name: attempt for attempt, name in markers}
 
     @property
     def applied(self) -> list[str]:
         """The names of the complete loads, oldest first."""
-        return [marker.split(".", 1)[1] for marker in self._markers]
+        return list(self._attempts)
 
     def read(self, table: KeptTable, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or only those that agree with a stored ``matching`` table.
+        """The table's current rows, or only those that agree with some row of ``matching``."""
+        return table.current_rows(self.changes(table, matching))
+
+    def changes(
+        self, table: KeptTable, matching: DataFrame | None = None, after_load: int = 0
+    ) -> DataFrame:
+        """The stored rows behind :meth:`read`, with their ``load_no`` and ``is_removed``.
 
         Matching happens before versions are compared. To match on columns outside the key, loads
         must therefore remove a row, with its old values, whenever they replace it.
         """
-        attempts = [marker.split(".", 1)[0] for marker in self._markers]
-        merged = len(attempts) // SNAPSHOT_EVERY * SNAPSHOT_EVERY if table.key else 0
-        # The snapshot of a load holds the state before it.
-        paths = [self._path(table, f"{attempts[merged - 1]}-before")] if merged else []
-        paths += [self._path(table, attempt) for attempt in attempts[max(merged - 1, 0) :]]
-        schema = ddl({**table.columns, "is_removed": "boolean", "load_no": "int"})
+        attempts, paths = list(self._attempts.values()), []
+        number = len(attempts)
+        while number > after_load:
+            paths.append(f"{self.folder}/{table.name}/{attempts[number - 1]}")
+            number -= _loads_held_by(number)
+        schema = ddl({**table.columns, **_BOOKKEEPING})
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
         rows = self.spark.read.schema(schema).parquet(*paths)
-        if matching is not None and paths:
-            rows = _agreeing(rows, matching, table.clustered_by)
-        if table.key:
-            newest = f"PARTITION BY {', '.join(table.key)} ORDER BY load_no DESC, is_removed"
-            rows = derive(rows, age=f"row_number() OVER ({newest})").where(
-                "age = 1 AND NOT is_removed"
-            )
-        return rows.drop("is_removed", "load_no", "age")
-
-    def apply(self, name: str, load: Callable[[], Mapping[KeptTable, DataFrame]]) -> bool:
-        """Apply a load unless one of that name is recorded; say whether it was applied.
+        return rows if matching is None else _agreeing(rows, matching, table.clustered_by)
+
+    def apply(self, name: str, load: Callable[[], Mapping[KeptTable, DataFrame]]) -> None:
+        """Apply a load, unless one of that name is already recorded.
 
         ``load`` gives the new rows of every table of the folder. Where a row has a true
         ``is_removed``, it removes its key, unless the same load also brings a new row for it.
         """
-        if name in self.applied:
-            return False
-        number = len(self._markers) + 1
+        if name in self._attempts:
+            return
+        number = len(self._attempts) + 1
         attempt = f"{number:09d}-{uuid.uuid4().hex[:12]}"
-        writes = []
-        for table, rows in load().items():
-            writes.append(partial(self._write, table, rows, attempt, number))
-            if table.key and number % SNAPSHOT_EVERY == 0:
-                whole = self.read(table)
-                writes.append(partial(self._write, table, whole, f"{attempt}-before", number - 1))
+        writes = (partial(self._write, *change, attempt, number) for change in load().items())
         concurrently(self.spark, *writes)
         files.write_text(self.spark, f"{self.folder}/_loads/{attempt}.{name}", "")
-        self._markers.append(f"{attempt}.{name}")
-        return True
-
-    def _path(self, table: KeptTable, part: str) -> str:
-        return f"{self.folder}/{table.name}/{part}"
+        self._attempts[name] = attempt
 
-    def _write(self, table: KeptTable, rows: DataFrame, part: str, number: int) -> None:
+    def _write(self, table: KeptTable, rows: DataFrame, attempt: str, number: int) -> None:
         is_removed = "is_removed" if "is_removed" in rows.columns else "false"
-        numbered = project(rows, *table.columns, is_removed=is_removed, load_no=str(number))
-        numbered.sortWithinPartitions(table.clustered_by).write.parquet(self._path(table, part))
+        changes = project(rows, *table.columns, is_removed=is_removed, load_no=str(number))
+        if _loads_held_by(number) > 1:
+            earlier = self.changes(table, after_load=number - _loads_held_by(number))
+            gathered = table.net_changes(changes.unionByName(earlier))
+            changes = gathered.hint("rebalance", table.clustered_by)
+        in_order = changes.sortWithinPartitions(table.clustered_by)
+        in_order.write.parquet(f"{self.folder}/{table.name}/{attempt}")
+
+
+def _loads_held_by(number: int) -> int:
+    """How many loads, up to and including its own, the folder of a load holds."""
+    return 1 if number % GATHER_EVERY else GATHER_EVERY * _loads_held_by(number // GATHER_EVERY)
 
 
 def _agreeing(rows: DataFrame, matching: DataFrame, clustered_by: str) -> DataFrame:
     """The rows that equal some row of ``matching`` in its columns, read as narrowly as possible."""
-    columns = matching.columns
-    bounded = clustered_by if clustered_by in columns else columns[0]
-    [(n_rows, low, high)] = matching.selectExpr(
-        "count(*)", f"min({bounded})", f"max({bounded})"
-    ).collect()
-    wanted = F.broadcast(matching) if n_rows <= skew.BROADCAST_ROWS else matching
-    return rows.where(
-        F.col(bounded).between(low, high)
-    ).join(wanted, columns, "left_semi").select(*rows.columns)
+    bounded = clustered_by if clustered_by in matching.columns else matching.columns[0]
+    wanted, found = materialize_measured(
+        matching, low=f"string(min({bounded}))", high=f"string(max({bounded}))"
+    )
+    low, high = (F.lit(end).cast(rows.schema[bounded].dataType) for end in (found.low, found.high))
+    in_range = rows.where(F.col(bounded).between(low, high))
+    return in_range.join(join_side(wanted, found.n_rows), matching.columns, "left_semi")

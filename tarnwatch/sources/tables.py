@@ -44,7 +44,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table's Parquet files, present and future, as a stream with the declared schema."""
-    reader = spark.readStream.schema(ddl(table.columns))
+    # By default a file that was last changed over a week before the newest one is passed over.
+    reader = spark.readStream.schema(ddl(table.columns)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{table.name}.parquet"
@@ -80,15 +81,18 @@ def warn_of_other_columns(frame: DataFrame, table: Table) -> None:
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read CSV files by header name, with the table's declared types; nothing is inferred.
 
-    Quoted fields may span lines. Files whose headers disagree with each other fail the read.
+    Quoted fields may span lines, and a field of the wrong type becomes null. Files whose headers
+    disagree with each other fail the read.
     """
-    text = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    named = text.toDF(*(table.published_names.get(name, name) for name in text.columns))
-    require_columns(named, table.required, path)
-    declared = [name for name in named.columns if name in table.columns]
-    return derive(
-        named, **{name: f"try_cast({name} AS {table.columns[name]})" for name in declared}
-    )
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
+    headers = reader.csv(path).columns
+    names = [table.published_names.get(header, header) for header in headers]
+    kinds = {
+        f"`{header}`": table.columns.get(name, "string") for header, name in zip(headers, names)
+    }
+    typed = reader.schema(ddl(kinds)).csv(path).toDF(*names)
+    require_columns(typed, table.required, path)
+    return typed
 
 
 def read_downloads(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -32,7 +32,7 @@ ANSWERS = KeptTable(
 )
 
 
-@job
+@job(stores_result=True)
 def stream_zip_lookup(
     spark: SparkSession,
     data_dir: str,

@@ -36,7 +36,7 @@ _PRECEDENCE = (
 _VERSION = f"struct({', '.join(_PRECEDENCE)})"
 
 
-@job
+@job(stores_result=True)
 def lab_results_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_loads: int = 3
 ) -> DataFrame:
@@ -51,7 +51,7 @@ def lab_results_upsert(
     return tables.read(RESULTS)
 
 
-@job
+@job(stores_result=True)
 def daily_index_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_loads: int = 3
 ) -> DataFrame:
@@ -99,10 +99,10 @@ def upsert_results(tables: LoadedTables, load: DataFrame) -> dict[KeptTable, Dat
 def refresh_days(tables: LoadedTables, load: DataFrame) -> dict[KeptTable, DataFrame]:
     """A load's changes to the results, and to the index of each station-day that they touch."""
     changed = materialize(upsert_results(tables, load)[RESULTS])
-    entering, leaving = changed.where("NOT is_removed"), changed.where("is_removed")
-    touched = materialize(changed.select(*SITE_DAY).dropna().distinct())
-    staying = tables.read(RESULTS, matching=touched).join(leaving, "result_id", "left_anti")
-    current = staying.unionByName(entering.drop("is_removed"))
-    indexed = daily_site_index(materialize(portal.index_measurements(current)))
-    days = touched.join(indexed, list(SITE_DAY), "left")
-    return {RESULTS: changed, DAILY_INDEX: derive(days, is_removed="wqi IS NULL")}
+    stored = tables.changes(RESULTS, matching=changed.select(*SITE_DAY).distinct())
+    versions = stored.unionByName(changed, allowMissingColumns=True)
+    measurements = portal.index_measurements(RESULTS.current_rows(versions))
+    refreshed = derive(daily_site_index(measurements, sized_by=versions), is_removed="false")
+    # A day that a result leaves is removed, and stays only if it also has a refreshed row.
+    left = changed.where("is_removed").select(*SITE_DAY, "is_removed").dropna()
+    return {RESULTS: changed, DAILY_INDEX: refreshed.unionByName(left, allowMissingColumns=True)}

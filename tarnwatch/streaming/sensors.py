@@ -48,7 +48,7 @@ _ROUTES = {
 }
 
 
-@job
+@job(stores_result=True)
 def stream_validate_readings(
     spark: SparkSession,
     data_dir: str,
@@ -74,7 +74,7 @@ def stream_validate_readings(
     return accepted.unionByName(quarantined)
 
 
-@job
+@job(stores_result=True)
 def stream_daily_index(
     spark: SparkSession,
     data_dir: str,
@@ -90,7 +90,7 @@ def stream_daily_index(
     return tables.read(DAILY_INDEX)
 
 
-@job
+@job(stores_result=True)
 def stream_class_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -121,7 +121,7 @@ def _measurements(readings: DataFrame) -> DataFrame:
 
 def _revise_days(tables: LoadedTables, batch: DataFrame) -> dict[KeptTable, DataFrame]:
     """Keep the new measurements, and recompute their days together with the earlier ones."""
-    earlier = tables.read(MEASUREMENTS, matching=materialize(batch.select(*SITE_DAY).distinct()))
+    earlier = tables.read(MEASUREMENTS, matching=batch.select(*SITE_DAY).distinct())
     return {MEASUREMENTS: batch, DAILY_INDEX: daily_site_index(earlier.unionByName(batch))}
 
 

@@ -71,9 +71,8 @@ def test_curves_of_awkward_shapes_are_exact_whatever_fits_in_a_task(
 
 def test_the_calibration_curve(spark, rough_data, usable):
     curve = calibration.calibration_curve(spark, rough_data).toPandas()
-    assert dict(
-        zip(curve.predicted_wqi, curve.n_samples)
-    ) == usable.predicted_wqi.value_counts().to_dict()
+    sizes = usable.predicted_wqi.value_counts().to_dict()
+    assert dict(zip(curve.predicted_wqi, curve.n_samples)) == sizes
     assert list(curve.calibrated_wqi) == pytest.approx(list(calibrator(usable)(curve)))
 
 

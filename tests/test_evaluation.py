@@ -199,9 +199,8 @@ def test_statistics_without_variation_are_null(spark, data_with):
     data_dir = data_with(holdout_predictions=rows)
     [paired] = evaluation.paired_error_test(spark, data_dir).collect()
     assert paired[3:] == (None,) * 5
-    assert {
-        row[2:] for row in evaluation.residual_diagnostics(spark, data_dir).collect()
-    } == {(None,) * 6}
+    diagnostics = evaluation.residual_diagnostics(spark, data_dir)
+    assert {row[2:] for row in diagnostics.collect()} == {(None,) * 6}
     intervals = evaluation.bootstrap_metric_intervals(spark, data_dir).where("model_name = 'flat'")
     assert set(by_key(intervals, "metric")) == {
         "accuracy",

@@ -84,9 +84,8 @@ def three_stations(data_with) -> str:
     ],
 )
 def test_the_first_given_selector_chooses_the_stations(spark, three_stations, selection, expected):
-    assert set(
-        by_key(stations.extract_results(spark, three_stations, **selection), "site_id")
-    ) == expected
+    extract = stations.extract_results(spark, three_stations, **selection)
+    assert set(by_key(extract, "site_id")) == expected
 
 
 def test_an_extract_needs_a_selector(spark, three_stations):

@@ -57,9 +57,8 @@ def test_known_samples_get_their_known_index(spark, data_with):
 @pytest.mark.parametrize("name", LIMITS)
 def test_scores_on_and_beside_the_limits(spark, name):
     values = spark.createDataFrame([(float(value),) for value in LIMITS[name]], f"{name} double")
-    assert dict(
-        rows_of(project(values, name, score=index.score(name)))
-    ) == pytest.approx(LIMITS[name])
+    scores = project(values, name, score=index.score(name))
+    assert dict(rows_of(scores)) == pytest.approx(LIMITS[name])
 
 
 def test_class_follows_the_unrounded_mean_and_safety_the_rounded(spark, data_with):

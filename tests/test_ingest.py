@@ -45,10 +45,8 @@ def test_values_are_parsed_strictly_and_units_standardised(spark, data_with):
     ]
     found = by_key(ingest.lab_results_ingest(spark, data_with(lab_results=rows)), "result_id")
     for number, (*given, value, unit) in enumerate(CONVERSIONS):
-        assert (found[number].measured_value, found[number].unit_code) == (
-            pytest.approx(value),
-            unit,
-        ), given
+        assert found[number].measured_value == pytest.approx(value), given
+        assert found[number].unit_code == unit, given
 
 
 def test_the_strict_rule_also_converts_nitrate_as_no3(spark, data_with):

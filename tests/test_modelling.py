@@ -31,9 +31,8 @@ def steps(spark, labels: str = "IF(a > 5, 80, 40) + 2 * b + id % 7"):
 
 @pytest.fixture(scope="module")
 def inputs(spark) -> tuple[Preparation, Examples]:
-    return Preparation.learn(
-        steps(spark), ["a", "b", "constant"]
-    ), Examples.of(steps(spark), ["id"])
+    rows = steps(spark)
+    return Preparation.learn(rows, ["a", "b", "constant"]), Examples.of(rows, ["id"])
 
 
 def inputs_and_estimates(model, rows) -> tuple[np.ndarray, ...]:
@@ -167,9 +166,8 @@ def test_inner_folds_divide_the_other_nine_and_share_their_fits():
         assert len(holdouts) == 5 and all(outer in folds for folds in holdouts)
         inner = [fold for folds in holdouts for fold in folds - {outer}]
         assert sorted([outer, *inner]) == list(ten_fold.FOLDS)
-    assert len(
-        {folds for outer in ten_fold.FOLDS for folds in ten_fold.inner_holdouts(outer)}
-    ) == 25
+    fits = {folds for outer in ten_fold.FOLDS for folds in ten_fold.inner_holdouts(outer)}
+    assert len(fits) == 25
 
 
 def test_a_folds_labels_do_not_reach_its_estimates(spark):

@@ -45,9 +45,8 @@ def test_the_models_predict_samples_that_they_never_saw(rough_data, scores):
     features = defined_result("inference_features", rough_data).to_pandas().set_index("sample_id")
     assert set(scores.index) == set(features.index) and scores.notna().all(axis=None)
     complete = features.dropna(subset=list(MODEL_PARAMETERS)).index
-    truth = defined_result(
-        "sample_index", rough_data
-    ).to_pandas().set_index("sample_id").loc[complete]
+    indexed = defined_result("sample_index", rough_data).to_pandas()
+    truth = indexed.set_index("sample_id").loc[complete]
     assert brute_force.r2(truth.wqi, scores.predicted_wqi[complete]) > 0.6
     assert ((scores.safe_probability[complete] > 0.5) == truth.is_safe).mean() > 0.85
     assert scores.is_safe.equals(scores.predicted_wqi >= 70)
@@ -146,9 +145,8 @@ def test_the_monthly_outlook_moves_nothing_but_the_year(spark, models_dir, data_
     yearly = predictions.model_monthly_trend(
         spark, data_dir, models_dir=models_dir, periods=2, period="year"
     )
-    assert rows_of(
-        yearly.where("sample_id = 1"), "years_ahead", "year_value"
-    ) == [(0, 2004), (1, 2005)]
+    years = rows_of(yearly.where("sample_id = 1"), "years_ahead", "year_value")
+    assert years == [(0, 2004), (1, 2005)]
     with pytest.raises(InputError):
         predictions.model_monthly_trend(spark, data_dir, models_dir=models_dir, period="week")
 
@@ -161,6 +159,17 @@ def test_lookups_get_predictions_that_follow_their_index(spark, rough_data, mode
     assert found.wqi.corr(found.predicted_wqi) > 0.5
 
 
+def test_the_model_forecasts_the_requests_that_history_cannot(spark, rough_data, models_dir):
+    found = predictions.lookup_model_forecast(spark, rough_data, models_dir=models_dir).toPandas()
+    scored = predictions.zip_lookup_predictions(spark, rough_data, models_dir=models_dir)
+    estimates = dict(rows_of(scored.where("scored"), "request_id", "predicted_wqi"))
+    by_history = set(defined_result("lookup_forecast", rough_data)["request_id"].to_pylist())
+    assert found.request_id.value_counts().to_dict() == dict.fromkeys(
+        set(estimates) - by_history, 12
+    )
+    assert len(found) > 0 and found.forecast_wqi.equals(found.request_id.map(estimates))
+
+
 def test_lookups_are_still_answered_without_models(spark, tiny_data, tmp_path, caplog):
     found = predictions.zip_lookup_predictions(spark, tiny_data, models_dir=str(tmp_path))
     assert set(rows_of(found, "scored", "predicted_wqi")) == {(False, None)}
@@ -184,9 +193,8 @@ def test_every_answered_request_gets_a_complete_report(spark, tiny_data, models_
         assert [line[:10] for line in sections["RECENT DAYS"]] == latest[:30]
         warnings = " ".join(sections["WARNINGS"])
         assert "lead" in warnings
-        assert "no predictions" in warnings or len(
-            sections["FEATURE CONTRIBUTIONS: REGRESSOR"]
-        ) == 20
+        if "no predictions" not in warnings:
+            assert len(sections["FEATURE CONTRIBUTIONS: REGRESSOR"]) == 20
 
 
 def test_a_harvest_calibrator_is_attached_to_its_regressor(spark, tiny_data, models_dir, tmp_path):

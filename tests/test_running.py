@@ -33,16 +33,14 @@ def test_options_are_read_by_the_types_of_a_jobs_arguments():
 def test_the_help_and_the_readme_name_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     listing = cli.build_parser().format_help()
-    assert [
-        name for name in cli.all_jobs() if f"`{name}`" not in readme or name not in listing
-    ] == []
+    for name in cli.all_jobs():
+        assert f"`{name}`" in readme and name in listing, name
 
 
 def test_a_command_writes_its_result_under_the_jobs_name(spark, tiny_data, output_dir):
     assert run("site_recent_days", tiny_data, output_dir, "--days", "2") == 0
-    assert set(
-        rows_of(read_output(spark, output_dir, "site_recent_days"), "recency")
-    ) == {(1,), (2,)}
+    written = read_output(spark, output_dir, "site_recent_days")
+    assert set(rows_of(written, "recency")) == {(1,), (2,)}
 
 
 def test_a_command_fails_on_bad_input_or_a_missed_gate(tiny_data, data_with, output_dir):
@@ -71,6 +69,5 @@ def test_a_cluster_must_name_its_shared_folder():
     chosen = []
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
         runtime.shared_folder(session({}))
-    assert [
-        runtime.shared_folder(session({"spark.checkpoint.dir": "/shared"}))
-    ] == chosen == ["/shared"]
+    assert runtime.shared_folder(session({"spark.checkpoint.dir": "/shared"})) == "/shared"
+    assert chosen == ["/shared"]

@@ -1,5 +1,6 @@
 """Streams and loads end in the same tables however they are batched, stopped and resumed."""
 
+import random
 from datetime import date
 from functools import partial
 
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tarnwatch import files
 from tarnwatch.sources import loads
-from tarnwatch.sources.loads import LoadedTables
+from tarnwatch.sources.loads import KeptTable, LoadedTables
 from tarnwatch.sources.schemas import LAB_RESULTS
 from tarnwatch.sources.tables import read_table
 from tarnwatch.streaming import requests, results, sensors
@@ -135,13 +136,33 @@ def test_loads_may_come_in_any_order_and_again(spark, data_with, output_dir):
     assert_matches_definition(tables.read(results.RESULTS), "lab_results_upsert", data_dir)
 
 
-def test_a_refresh_rewrites_only_touched_days_also_across_snapshots(
+def test_a_refresh_rewrites_only_touched_days(
     spark, data_with, output_dir, monkeypatch
 ):
-    monkeypatch.setattr(loads, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(loads, "GATHER_EVERY", 2)
     data_dir = data_with(lab_results=REVISIONS)
     days = results.daily_index_refresh(spark, data_dir, output_dir)
     assert_matches_definition(days, "daily_index_refresh", data_dir)
     assert rows_of(days, "site_id", "ph") == [("A", 5.0), ("C", 8.0), ("untouched", 7.0)]
     last_load = spark.read.parquet(f"{output_dir}/station_days/daily_index/000000003-*")
-    assert rows_of(last_load, "site_id", "is_removed") == [("A", False), ("A", True), ("C", False)]
+    assert set(rows_of(last_load, "site_id")) == {("A",), ("C",)}
+
+
+def test_gathering_loads_changes_no_row_and_keeps_the_folders_few(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(loads, "GATHER_EVERY", 3)
+    table = KeptTable("things", {"id": "int", "shelf": "int"}, ("id",), clustered_by="id")
+    chance, shelves = random.Random(11), {}
+    for number in range(16):
+        touched = chance.sample(range(12), 5)
+        rows = [(key, shelves.pop(key), True) for key in touched if key in shelves]
+        shelves |= {key: chance.randrange(3) for key in touched[1:]}
+        rows += [(key, shelves[key], False) for key in touched[1:]]
+        change = {table: spark.createDataFrame(rows, "id int, shelf int, is_removed boolean")}
+        LoadedTables(spark, output_dir).apply(f"load-{number}", change.copy)
+
+    tables = LoadedTables(spark, output_dir)
+    assert dict(rows_of(tables.read(table))) == shelves
+    for shelf in range(3):
+        found = tables.read(table, matching=spark.createDataFrame([(shelf,)], "shelf int"))
+        assert rows_of(found) == sorted(entry for entry in shelves.items() if entry[1] == shelf)
+    assert len({path.rsplit("/", 1)[0] for path in tables.read(table).inputFiles()}) == 4

@@ -77,12 +77,10 @@ def test_training_needs_the_context_columns(spark, tmp_path):
 
 def test_an_empty_table_is_still_described(spark, data_with):
     data_dir = data_with(waterbody_records=[])
-    assert rows_of(
-        training.data_quality_report(spark, data_dir), "n_rows", "missing_pct"
-    ) == [(0, None)] * 6
-    assert rows_of(
-        training.iqr_outlier_report(spark, data_dir), "q1", "n_outliers"
-    ) == [(None, 0)] * 5
+    quality = training.data_quality_report(spark, data_dir)
+    assert rows_of(quality, "n_rows", "missing_pct") == [(0, None)] * 6
+    outliers = training.iqr_outlier_report(spark, data_dir)
+    assert rows_of(outliers, "q1", "n_outliers") == [(None, 0)] * 5
     assert training.label_distribution(spark, data_dir).isEmpty()
     assert training.training_table_full(spark, data_dir).isEmpty()
 
