@@ -42,11 +42,12 @@ def with_score_map(samples: DataFrame) -> DataFrame:
     return derive(samples, parameter_scores=scored)
 
 
-def daily_site_index(measurements: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """The index of every site and day that has a value, from the day's medians.
+def crowded_site_days(rows: DataFrame) -> DataFrame | None:
+    """The site-days too large for one task, from the cheapest table that has all their rows."""
+    return crowded_groups(rows, SITE_DAY)
 
-    ``sized_by`` is a cheaper table with at least the same site-days, for finding crowded ones.
-    """
-    crowded = crowded_groups(measurements if sized_by is None else sized_by, SITE_DAY)
+
+def daily_site_index(measurements: DataFrame, crowded: DataFrame | None) -> DataFrame:
+    """The index of every site and day that has a value, given the :func:`crowded_site_days`."""
     medians = parameter_medians(measurements, SITE_DAY, crowded)
     return project(with_index(medians.where("n_measurements > 0")), *DAILY_INDEX_COLUMNS)

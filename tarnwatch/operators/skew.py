@@ -24,10 +24,10 @@ _WITNESSES = 100
 _TASKS_PER_CORE = 4
 
 
-def widen(frame: DataFrame) -> DataFrame:
+def widen(frame: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly per-row work."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+    return frame.repartition(cores, *keys) if frame.rdd.getNumPartitions() < cores else frame
 
 
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:

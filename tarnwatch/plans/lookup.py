@@ -12,7 +12,7 @@ from tarnwatch.jobs import job
 from tarnwatch.operators import search, series
 from tarnwatch.operators.columns import derive, project
 from tarnwatch.operators.harvest import VALUED_PARAMETERS, harvest_daily_samples
-from tarnwatch.operators.lookup import SELECTION, Lookup, number_searches
+from tarnwatch.operators.lookup import SELECTION, Lookup
 from tarnwatch.operators.skew import spread
 from tarnwatch.operators.spatial import CENTRE
 from tarnwatch.parameters import PARAMETER_NAMES, PORTAL, SENSOR_NETWORK
@@ -68,12 +68,7 @@ _HARVEST_COLUMNS = (
 
 def open_lookup(spark: SparkSession, data_dir: str) -> Lookup:
     """The lookup of a data folder's requests against its measurements."""
-    requests, network = concurrently(
-        spark,
-        lambda: number_searches(read_requests(spark, data_dir)),
-        lambda: read_network(spark, data_dir),
-    )
-    return Lookup(requests, network)
+    return Lookup(read_requests(spark, data_dir), lambda: read_network(spark, data_dir))
 
 
 def _tries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,11 +239,12 @@ def harvest_zip_samples(
         codes = read_table(spark, data_dir, SEARCH_REQUESTS)
     else:
         codes = spark.createDataFrame([(code,) for code in zip_codes], "zip_code string")
+    start_date = end_date - timedelta(365 * history_years)
     asked = project(
         codes,
         "zip_code",
         radius_miles=literal(float(radius_miles)),
-        start_date=f"DATE '{end_date - timedelta(days=365 * history_years)}'",
+        start_date=f"DATE '{start_date}'",
         end_date=f"DATE '{end_date}'",
         include_groundwater="false",
     )
@@ -259,8 +255,9 @@ def harvest_zip_samples(
         ladder = search.plan_ladder(known, HARVEST_MAX_RADIUS_MILES)
         return materialize(search.describe_tries(ladder))
 
+    dates = (min(start_date, end_date - timedelta(search.EXTENDED_HISTORY_DAYS)), end_date)
     tries, network = concurrently(
-        spark, plan_tries, lambda: read_network(spark, data_dir, valued=VALUED_PARAMETERS)
+        spark, plan_tries, lambda: read_network(spark, data_dir, dates, valued=VALUED_PARAMETERS)
     )
     days = harvest_daily_samples(network, tries, HARVEST_MIN_PARAMETERS)
     samples = materialize(

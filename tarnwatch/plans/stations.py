@@ -11,10 +11,10 @@ from tarnwatch.functions.values import literal
 from tarnwatch.jobs import job
 from tarnwatch.operators import series
 from tarnwatch.operators.columns import derive, project, summarise, unfold
-from tarnwatch.operators.indexing import daily_site_index
+from tarnwatch.operators.indexing import SITE_DAY, crowded_site_days, daily_site_index
 from tarnwatch.operators.profiles import with_fences
 from tarnwatch.operators.selection import StationSelection
-from tarnwatch.operators.skew import fan_out_join, join_side
+from tarnwatch.operators.skew import fan_out_join, join_side, widen
 from tarnwatch.parameters import PARAMETER, PARAMETER_NAMES
 from tarnwatch.sources import portal
 from tarnwatch.sources.outputs import Outputs
@@ -29,7 +29,10 @@ _SKETCH_ACCURACY = 2_000
 
 def _daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, LAB_RESULTS)
-    return daily_site_index(portal.index_measurements(raw), sized_by=raw)
+    crowded = crowded_site_days(raw)
+    if crowded is None:
+        raw = widen(raw, *SITE_DAY)
+    return daily_site_index(portal.index_measurements(raw), crowded)
 
 
 @job(stores_result=True)

@@ -1,6 +1,9 @@
 """Both measurement sources of a data folder, ready to be searched."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnwatch.functions.values import literal, one_of
 from tarnwatch.operators.columns import project
@@ -33,8 +36,13 @@ def read_sensor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.distinct()
 
 
-def read_network(spark: SparkSession, data_dir: str, **per_day: str) -> Network:
-    """The portal's and the sensor network's sites and measurements; see :meth:`Network.build`."""
+def read_network(
+    spark: SparkSession, data_dir: str, dates: tuple[date, date] | None = None, **per_day: str
+) -> Network:
+    """Both sources' sites and measurements, if given only from the first to the last of ``dates``.
+
+    For ``per_day``, see :meth:`Network.build`.
+    """
     stations, positions, results, readings = concurrently(
         spark,
         lambda: portal.read_stations(spark, data_dir),
@@ -43,7 +51,10 @@ def read_network(spark: SparkSession, data_dir: str, **per_day: str) -> Network:
         lambda: sensors.to_measurements(read_table(spark, data_dir, SENSOR_READINGS)),
     )
     sites = _both_sources(stations, positions, _POSITION)
-    return Network.build(sites, _both_sources(results, readings, _MEASUREMENT), **per_day)
+    measurements = _both_sources(results, readings, _MEASUREMENT)
+    if dates:
+        measurements = measurements.where(F.col("sample_date").between(*dates))
+    return Network.build(sites, measurements, **per_day)
 
 
 def _both_sources(

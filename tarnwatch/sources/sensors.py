@@ -46,8 +46,11 @@ _SITE_FIELDS = {
 }
 
 
-def to_measurements(readings: DataFrame) -> DataFrame:
-    """Complete readings of the six parameters in the portal's long form, dated in UTC."""
+def to_measurements(readings: DataFrame, day: str | None = None) -> DataFrame:
+    """Complete readings of the six parameters in the portal's long form.
+
+    They are dated by the column ``day``, or else by their UTC day.
+    """
     complete = readings.where(
         f"site_code IS NOT NULL AND measured_at IS NOT NULL AND {is_finite('reading')}"
         f" AND {one_of('parameter_code', _PARAMETER_OF)}"
@@ -55,7 +58,7 @@ def to_measurements(readings: DataFrame) -> DataFrame:
     return project(
         complete,
         site_id="site_code",
-        sample_date=utc_day("measured_at"),
+        sample_date=day or utc_day("measured_at"),
         characteristic_name=recode("parameter_code", _CHARACTERISTIC_OF),
         parameter=recode("parameter_code", _PARAMETER_OF),
         measured_value="reading",

@@ -5,9 +5,9 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnwatch.jobs import job
-from tarnwatch.operators.lookup import Lookup, number_searches
+from tarnwatch.operators.lookup import Lookup
 from tarnwatch.operators.search import validate_requests
-from tarnwatch.runtime import concurrently, scratch_folder
+from tarnwatch.runtime import scratch_folder
 from tarnwatch.sources.gazetteer import read_gazetteer
 from tarnwatch.sources.loads import KeptTable, LoadedTables
 from tarnwatch.sources.monitoring import read_network
@@ -50,10 +50,7 @@ def stream_zip_lookup(
     shared_network = cache(partial(read_network, spark, data_dir))
 
     def answer(batch: DataFrame) -> dict[KeptTable, DataFrame]:
-        numbered, network = concurrently(
-            spark, lambda: number_searches(validate_requests(batch, gazetteer)), shared_network
-        )
-        return {ANSWERS: Lookup(numbered, network).answers()}
+        return {ANSWERS: Lookup(validate_requests(batch, gazetteer), shared_network).answers()}
 
     requests = stream_table(spark, data_dir, SEARCH_REQUESTS, files_per_batch)
     apply_batches(requests, tables, answer, poll_seconds)

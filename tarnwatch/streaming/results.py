@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnwatch.jobs import job
 from tarnwatch.operators.columns import derive, project, require_columns, summarise, unfold
-from tarnwatch.operators.indexing import DAILY_INDEX_COLUMNS, SITE_DAY, daily_site_index
+from tarnwatch.operators.indexing import (
+    DAILY_INDEX_COLUMNS,
+    SITE_DAY,
+    crowded_site_days,
+    daily_site_index,
+)
 from tarnwatch.runtime import materialize, scratch_folder
 from tarnwatch.sources import portal
 from tarnwatch.sources.loads import KeptTable, LoadedTables
@@ -102,7 +107,8 @@ def refresh_days(tables: LoadedTables, load: DataFrame) -> dict[KeptTable, DataF
     stored = tables.changes(RESULTS, matching=changed.select(*SITE_DAY).distinct())
     versions = stored.unionByName(changed, allowMissingColumns=True)
     measurements = portal.index_measurements(RESULTS.current_rows(versions))
-    refreshed = derive(daily_site_index(measurements, sized_by=versions), is_removed="false")
+    indexed = daily_site_index(measurements, crowded_site_days(versions))
+    refreshed = derive(indexed, is_removed="false")
     # A day that a result leaves is removed, and stays only if it also has a refreshed row.
     left = changed.where("is_removed").select(*SITE_DAY, "is_removed").dropna()
     return {RESULTS: changed, DAILY_INDEX: refreshed.unionByName(left, allowMissingColumns=True)}

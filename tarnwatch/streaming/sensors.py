@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnwatch.functions import index
 from tarnwatch.jobs import job
 from tarnwatch.operators.columns import derive, project
-from tarnwatch.operators.indexing import DAILY_INDEX_COLUMNS, SITE_DAY, daily_site_index
+from tarnwatch.operators.indexing import (
+    DAILY_INDEX_COLUMNS,
+    SITE_DAY,
+    crowded_site_days,
+    daily_site_index,
+)
 from tarnwatch.runtime import materialize, scratch_folder
 from tarnwatch.sources import sensors
 from tarnwatch.sources.loads import KeptTable, LoadedTables
@@ -122,7 +127,9 @@ def _measurements(readings: DataFrame) -> DataFrame:
 def _revise_days(tables: LoadedTables, batch: DataFrame) -> dict[KeptTable, DataFrame]:
     """Keep the new measurements, and recompute their days together with the earlier ones."""
     earlier = tables.read(MEASUREMENTS, matching=batch.select(*SITE_DAY).distinct())
-    return {MEASUREMENTS: batch, DAILY_INDEX: daily_site_index(earlier.unionByName(batch))}
+    whole_days = earlier.unionByName(batch)
+    indexed = daily_site_index(whole_days, crowded_site_days(whole_days))
+    return {MEASUREMENTS: batch, DAILY_INDEX: indexed}
 
 
 def _revise_alerts(tables: LoadedTables, revised_days: DataFrame) -> DataFrame:

@@ -50,6 +50,7 @@ def as_if_huge(monkeypatch) -> None:
     monkeypatch.setattr(skew, "TILE_ROWS", 40)
     monkeypatch.setattr(ranks, "SLICE_ROWS", 50)
     monkeypatch.setattr(medians, "CROWDED_ROWS", 12)
+    monkeypatch.setattr(lookup, "MANY_SEARCHES", 0)
     monkeypatch.setattr(lookup, "LARGE_SEARCH_ROWS", 10)
 
 

@@ -1,12 +1,14 @@
 """Station series, forecasts and archive profiles."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
+from tarnwatch.errors import InputError
 from tarnwatch.operators import series
-from tarnwatch.plans import stations
-from tests.support import by_key, defined_result, physical_plan, rows_of
+from tarnwatch.plans import sensor_archive, stations
+from tests.support import by_key, defined_result, moment, physical_plan, reading, rows_of
 
 LAST_DAY = date(2024, 1, 31)
 
@@ -51,6 +53,18 @@ def test_estimated_quartiles_miss_by_under_a_thousandth_of_the_values(spark, rou
         assert (lower_fence, upper_fence) == pytest.approx((4 * q1 - 3 * q3, 4 * q3 - 3 * q1))
 
 
+def test_a_sensor_extract_keeps_whole_utc_days_of_the_chosen_sites_and_parameters(spark, data_with):
+    edges = [moment(8, 23), moment(9, 0), moment(10, 23), moment(11, 0)]
+    rows = [reading("1", at, float(number)) for number, at in enumerate(edges)]
+    rows += [reading("2", moment(10), 9.0), reading("1", moment(10), 9.0, code="00300")]
+    extract = partial(sensor_archive.sensor_extract, spark, data_with(sensor_readings=rows))
+    found = extract(site_codes=["1"], parameters=["ph"], end_date=date(2024, 12, 10), days_back=1)
+    assert rows_of(found, "measured_value") == [(1.0,), (2.0,)]
+    assert "GreaterThanOrEqual(measured_at" in physical_plan(found)
+    with pytest.raises(InputError):
+        extract(parameters=["lead"])
+
+
 def test_the_archive_is_scanned_narrowly_and_filtered_at_the_source(spark, tiny_data):
     plan = physical_plan(stations.site_forecast(spark, tiny_data))
     assert "result_comment" not in plan and "loaded_at" not in plan
