@@ -168,7 +168,9 @@ def fit_model(kind: str, settings: Settings, preparation: Preparation, examples:
     else:
         label, weight = F.expr("wqi AS label"), "1D"
     rows = examples.rows.select(_vector(preparation), label, F.expr(f"{weight} AS weight"))
-    return Model(kind, settings, preparation, _learner(kind, settings, len(examples)).fit(rows))
+    # A fit runs hundreds of small stages, and each would otherwise carry the rows' whole plan.
+    ensemble = _learner(kind, settings, len(examples)).fit(materialize(rows))
+    return Model(kind, settings, preparation, ensemble)
 
 
 def ensemble_type(kind: str, settings: Settings) -> type[Transformer]:
