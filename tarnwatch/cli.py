@@ -46,6 +46,14 @@ def _option(annotation: object) -> dict:
     return {"type": {date: date.fromisoformat, Settings: settings}.get(annotation, annotation)}
 
 
+def _describe_default(value: object) -> str | None:
+    if value in (None, ()):
+        return None
+    if isinstance(value, tuple) and isinstance(value[0], Settings):
+        return f"each as TREES,DEPTH,LEAF_ROWS[,LEARNING_RATE]; default: all {len(value)}"
+    return f"default: {value}"
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser("tarnwatch", description="Water-quality jobs on Spark.")
@@ -58,9 +66,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder for tables and reports")
         for parameter in inspect.signature(job.run).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
-                flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(
-                    flag, default=argparse.SUPPRESS, **_option(parameter.annotation)
+                    "--" + parameter.name.replace("_", "-"),
+                    default=argparse.SUPPRESS,
+                    help=_describe_default(parameter.default),
+                    **_option(parameter.annotation),
                 )
     return parser
 

@@ -93,9 +93,11 @@ class Examples:
         cells = classed.groupBy("fold", "is_safe").count()
         census = pd.DataFrame(cells.collect(), columns=cells.columns)
         n_rows = int(census["count"].sum())
-        # Each partition sends a histogram per tree node, so their number grows slowly at first.
+        # Each partition sends a histogram per tree node, so their number grows slowly at first,
+        # the more so where the fits of several folds share the cores.
+        per_fold = n_rows // max(census["fold"].nunique(), 1)
         partitions = max(
-            1, math.isqrt(n_rows // _MIN_PARTITION_ROWS), n_rows // _MAX_PARTITION_ROWS
+            1, math.isqrt(per_fold // _MIN_PARTITION_ROWS), n_rows // _MAX_PARTITION_ROWS
         )
         laid_out = stored.repartition(partitions, *keys).sortWithinPartitions(*keys)
         return cls(materialize(laid_out), census)

@@ -18,7 +18,7 @@ from tarnwatch.operators.columns import derive, project, summarise
 from tarnwatch.operators.ranks import running_totals, store_with_cuts, with_slice
 from tarnwatch.operators.resampling import poisson_weights, replicate_blocks
 from tarnwatch.operators.splits import SEED
-from tarnwatch.runtime import materialize, materialize_measured
+from tarnwatch.runtime import materialize, materialize_measured, task_count
 
 # The most blocks that one task pools, and the most that are broadcast as finished curves.
 MAX_BLOCKS = 1_000_000
@@ -111,8 +111,7 @@ def resampled_errors(
     """One ``mae`` per bootstrap resample: fitted on a share of its draws, tested on the others."""
     tickets = {purpose: lottery_number([identity], SEED, purpose) for purpose in ("fit", "test")}
     cases = project(stored, **tickets, x=x, y=y)
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, stored.rdd.getNumPartitions())
+    partitions = max(task_count(stored.sparkSession), stored.rdd.getNumPartitions())
 
     def draw(batch: pd.DataFrame, purpose: str, share: float) -> Iterator[pd.DataFrame]:
         identities, xs, ys = (batch[name].to_numpy() for name in (purpose, "x", "y"))
@@ -212,8 +211,7 @@ def _pool_range(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _pool_across_ranges(blocks: DataFrame) -> Curves:
     blocks, size = materialize_measured(blocks)
     if size.n_rows <= MAX_BLOCKS:
-        cores = blocks.sparkSession.sparkContext.defaultParallelism
-        groups = derive(blocks, lot=f"curve % {cores}").groupBy("lot")
+        groups = derive(blocks, lot=f"curve % {task_count(blocks.sparkSession)}").groupBy("lot")
     else:
         groups = _independent_stretches(blocks).groupBy("curve", "stretch")
 

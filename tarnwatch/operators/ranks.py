@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 
 from tarnwatch.functions.values import finite, literal
 from tarnwatch.operators.columns import derive, summarise, unfold
-from tarnwatch.runtime import materialize_measured
+from tarnwatch.runtime import materialize_measured, task_count
 
-# A table is cut into slices of this many rows, but into no more than a few per core.
+# A table is cut into slices of this many rows, but into no more than a few per task.
 SLICE_ROWS = 50_000
-_SLICES_PER_CORE = 8
+_SLICES_PER_TASK = 8
 _MOST_SLICES = 16_384
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -30,8 +30,7 @@ def store_with_cuts(
 
     By default their number follows the table's size, so a table within one slice gets no cuts.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    most = n_slices or min(_SLICES_PER_CORE * cores, _MOST_SLICES)
+    most = n_slices or min(_SLICES_PER_TASK * task_count(frame.sparkSession), _MOST_SLICES)
     shares = ", ".join(literal(step / most) for step in range(1, most))
     sketch = f"percentile_approx({finite(f'double({value})')}, array({shares}), {4 * most})"
     stored, found = materialize_measured(frame, marks=sketch)

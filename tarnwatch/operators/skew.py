@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnwatch.operators.columns import project, summarise
-from tarnwatch.runtime import materialize, materialize_measured
+from tarnwatch.runtime import materialize, materialize_measured, task_count
 
 # The most rows of a narrow table that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
@@ -21,8 +21,6 @@ MAX_TILED_KEYS = 100_000
 # Sampled rows by which a group just at a size limit is expected to show itself.
 _WITNESSES = 100
 
-_TASKS_PER_CORE = 4
-
 
 def widen(frame: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores, ahead of costly per-row work."""
@@ -35,10 +33,7 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
 
     Left to itself, adaptive execution merges partitions by the size of what goes into them.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(cores, min(configured, _TASKS_PER_CORE * cores)), *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 def join_side(frame: DataFrame, n_rows: int) -> DataFrame:

@@ -200,10 +200,14 @@ def zip_lookup_predictions(
 
 @job()
 def feature_importance(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, models_dir: str | None = None, feature: str | None = None
 ) -> DataFrame:
-    """Rank the features of both models by importance and compare their ranks."""
-    return explain.importance_table(spark, models_for(spark, data_dir, models_dir))
+    """Rank the features of both models by importance and compare their ranks.
+
+    With ``feature``, only that one is shown.
+    """
+    importances = explain.importance_table(spark, models_for(spark, data_dir, models_dir))
+    return explain.compare_feature(importances, feature) if feature else importances
 
 
 @job()

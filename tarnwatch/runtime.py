@@ -19,6 +19,21 @@ from tarnwatch.errors import JobError
 MAX_CONCURRENT_ACTIONS = 12
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks to divide work that should use every core.
+
+    A cluster may still be adding executors, so its shuffle partitions count as well. On a single
+    machine, more than a few tasks per core would only add overhead.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(cores, min(configured, 2 * cores) if _is_single_machine(spark) else configured)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -28,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_single_machine(spark):
             raise JobError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tarnwatch-")
     if not in_use:

@@ -49,10 +49,12 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{table.name}.parquet"
-    # A file stream watches a folder or a pattern, so a single file is named by a pattern.
-    return reader.parquet(
-        f"{data_dir}/{{{table.name}}}.parquet" if files.is_file(spark, path) else path
-    )
+    if not files.exists(spark, path):
+        raise InputError(f"There is no {path} to watch.")
+    if files.is_file(spark, path):
+        # A file stream watches a folder or a pattern, so a single file is named by a pattern.
+        path = f"{data_dir}/{{{table.name}}}.parquet"
+    return reader.parquet(path)
 
 
 def conform(frame: DataFrame, table: Table) -> DataFrame:
@@ -61,11 +63,14 @@ def conform(frame: DataFrame, table: Table) -> DataFrame:
     found = dict(frame.dtypes)
     if list(found.items()) == list(table.columns.items()):
         return frame
-    typed = {
-        name: f"try_cast({name if name in found else 'NULL'} AS {kind})"
-        for name, kind in table.columns.items()
-    }
-    return project(frame, **typed)
+
+    def typed(name: str, kind: str) -> str:
+        if name not in found:
+            return f"CAST(NULL AS {kind})"
+        # A cast would match the fields of a struct by position; they are read by name instead.
+        return name if kind.startswith("struct") else f"try_cast({name} AS {kind})"
+
+    return project(frame, **{name: typed(name, kind) for name, kind in table.columns.items()})
 
 
 def warn_of_other_columns(frame: DataFrame, table: Table) -> None:

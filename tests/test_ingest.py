@@ -3,12 +3,14 @@
 import json
 from datetime import UTC, date, datetime
 
+import pyarrow as pa
 import pytest
 
 from tarnwatch.errors import InputError
+from tarnwatch.parameters import PARAMETER_NAMES
 from tarnwatch.plans import ingest
 from tarnwatch.sources.outputs import read_output
-from tests.support import by_key, lab_result, rows_of
+from tests.support import by_key, lab_result, rows_of, write_table
 
 PORTAL_HEADER = (
     "MonitoringLocationIdentifier,ActivityStartDate,ActivityMediaName,CharacteristicName,"
@@ -179,6 +181,22 @@ def test_coverage_documents_are_judged_record_by_record(spark, tmp_path, output_
     assert "malformed" in caplog.text
 
 
+def test_nested_fields_are_read_by_name_in_any_order(spark, tmp_path):
+    parameters = dict(zip(reversed(PARAMETER_NAMES), (600.0, 5.0, 4.0, 3.0, 2.0, 1.0)))
+    record = {
+        "survey_id": 1,
+        "wqi": {
+            "parameters": parameters,
+            "classification": "Good",
+            "parameter_count": 6,
+            "score": 80.0,
+        },
+    }
+    write_table(tmp_path, "coverage_results", pa.Table.from_pylist([record]))
+    found = ingest.coverage_ingest(spark, str(tmp_path))
+    assert rows_of(found, "status", "actual_wqi", "dissolved_oxygen") == [("no_prediction", 80, 2)]
+
+
 @pytest.mark.parametrize("text", ["", '{"results": [', '{"results": []}'])
 def test_an_empty_or_unreadable_coverage_file_fails(spark, tmp_path, text):
     folder = tmp_path / "coverage_results.json"

@@ -71,3 +71,10 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(session({}))
     assert runtime.shared_folder(session({"spark.checkpoint.dir": "/shared"})) == "/shared"
     assert chosen == ["/shared"]
+
+
+@pytest.mark.parametrize(("master", "tasks"), [("local[2]", 4), ("yarn", 4000)])
+def test_a_cluster_that_is_still_starting_gets_its_configured_tasks(master, tasks):
+    context = SimpleNamespace(master=master, defaultParallelism=2)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.shuffle.partitions": "4000"})
+    assert runtime.task_count(session) == tasks
