@@ -185,6 +185,7 @@ def test_nested_fields_are_read_by_name_in_any_order(spark, tmp_path):
     parameters = dict(zip(reversed(PARAMETER_NAMES), (600.0, 5.0, 4.0, 3.0, 2.0, 1.0)))
     record = {
         "survey_id": 1,
+        "zip_code": "00001",
         "wqi": {
             "parameters": parameters,
             "classification": "Good",
