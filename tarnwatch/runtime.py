@@ -81,7 +81,7 @@ def concurrently(
     spark: SparkSession, *actions: Callable[[], Any], limit: int = MAX_CONCURRENT_ACTIONS
 ) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(min(limit, MAX_CONCURRENT_ACTIONS)) as pool:
+    with ThreadPoolExecutor(limit) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [action.result() for action in running]
