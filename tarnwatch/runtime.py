@@ -1,6 +1,5 @@
 """How jobs use their Spark session: shared scratch space, lineage cuts and concurrent actions."""
 
-import json
 import re
 import tempfile
 import uuid
@@ -11,7 +10,6 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarnwatch import files
 from tarnwatch.errors import JobError
@@ -34,10 +32,15 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, min(configured, 2 * cores) if _is_single_machine(spark) else configured)
 
 
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    return files.make_temporary_folder(spark, parent, f"tarnwatch-{uuid.uuid4().hex}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset. It then gets a folder under
+    ``spark.local.dir``, which is removed when the application ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -45,7 +48,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not _is_single_machine(spark):
             raise JobError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tarnwatch-")
+        local_dirs = spark.conf.get("spark.local.dir", None) or tempfile.gettempdir()
+        folder = _new_folder(spark, local_dirs.split(",")[0])
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -53,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the shared space that lasts as long as this application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"tarnwatch-{uuid.uuid4().hex}")
+    return _new_folder(spark, shared_folder(spark))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -63,13 +67,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, SimpleNamespace]:
-    """As :func:`materialize`, with ``n_rows`` and further aggregates taken in the same pass."""
-    measures = {"n_rows": "count(*)", **aggregates}
-    watched = frame.observe("figures", *(F.expr(f"{sql} AS {n}") for n, sql in measures.items()))
-    stored = materialize(watched)
+    """As :func:`materialize`, with ``n_rows`` and further aggregates of the stored rows."""
+    stored = materialize(frame)
     # An Observation would wait for a listener event, and a busy cluster may drop those.
-    figures = watched._jdf.queryExecution().observedMetrics().apply("figures").json()
-    return stored, SimpleNamespace(**json.loads(figures))
+    measures = (f"{sql} AS {name}" for name, sql in {"n_rows": "count(*)", **aggregates}.items())
+    [figures] = stored.selectExpr(*measures).collect()
+    return stored, SimpleNamespace(**figures.asDict())
 
 
 def heap_bytes(spark: SparkSession) -> int:
