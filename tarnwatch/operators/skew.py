@@ -7,12 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tarnwatch.operators.columns import project, summarise
 from tarnwatch.runtime import materialize, materialize_measured, task_count
 
-# The most rows of a narrow table that are sent to every executor.
+# The most rows and bytes of a table that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 * 2**20
 
 # The busiest keys are joined in tiles of about this many rows from each side.
 TILE_ROWS = 5_000
@@ -37,10 +39,35 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def join_side(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a table of at most ``n_rows`` for broadcast if that is few; else Spark shuffles it."""
+    """Mark a narrow table of at most ``n_rows`` for broadcast if that is few."""
     return F.broadcast(frame) if n_rows <= BROADCAST_ROWS else frame
 
 
+def stored_side(frame: DataFrame) -> DataFrame:
+    """Store and measure one side of a join, and mark it for broadcast or else for a shuffle."""
+    stored, is_small = _store(frame)
+    return F.broadcast(stored) if is_small else stored.hint("merge")
+
+
+def _store(frame: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored frame, and whether its rows and its bytes are few enough to broadcast."""
+    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
+    stored, size = materialize_measured(frame, n_bytes=f"coalesce(sum({row_bytes}), 0)")
+    return stored, size.n_rows <= BROADCAST_ROWS and size.n_bytes <= BROADCAST_BYTES
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    """About how much room a value takes in one of Spark's rows."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        items = f"aggregate({value}, 0L, (n, item) -> n + {_bytes('item', kind.elementType)})"
+        return f"24L + coalesce({items}, 0)"
+    return "8L"
+
+
 def estimate_sizes(frame: DataFrame, keys: Sequence[str], around: int) -> DataFrame:
     """Group sizes ``n_rows`` from a sample just large enough to spot groups of ``around`` rows."""
     share = min(1.0, _WITNESSES / around)
@@ -52,7 +79,7 @@ def fan_out_join(
 ) -> DataFrame:
     """Inner join in which a key may have very many rows on either side, or on both.
 
-    ``links`` is stored and counted. If it is large, both sides are shuffled, and each busy key is
+    ``links`` is stored and measured. If it is large, both sides are shuffled, and each busy key is
     cut into tiles so that no task receives, or produces, more than its share. Finding those keys
     samples ``facts`` once more.
 
@@ -61,17 +88,33 @@ def fan_out_join(
     partner are then first dealt out to all tasks by that column.
     """
     keys = list(keys)
-    links, size = materialize_measured(links)
-    if size.n_rows <= BROADCAST_ROWS:
+    links, is_small = _store(links)
+    if is_small:
         if deal_by:
             partnered = facts.join(F.broadcast(links), keys, "left_semi")
             facts = spread(partnered, deal_by, F.spark_partition_id())
         return facts.join(F.broadcast(links), keys)
+    return _tiled_join(facts, links, keys, "inner")
+
+
+def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join with a ``table`` of one row per key, where a key may have very many facts.
+
+    The table is stored and measured. If it is too large to broadcast, the facts of each busy key
+    are dealt out to several tasks. Finding those keys samples ``facts`` once more.
+    """
+    table, is_small = _store(table)
+    if is_small:
+        return facts.join(F.broadcast(table), list(keys), "left")
+    return _tiled_join(facts, table, keys, "left")
+
+
+def _tiled_join(facts: DataFrame, links: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     tiling = F.broadcast(materialize(_busy_keys(facts, links, keys)))
     tile = [*keys, "_fact_piece", "_link_piece"]
     left = spread(_deal(facts, tiling, keys, "_fact", "_link"), *tile)
     right = spread(_deal(links, tiling, keys, "_link", "_fact"), *tile)
-    return left.join(right.hint("merge"), tile).drop("_fact_piece", "_link_piece")
+    return left.join(right.hint("merge"), tile, how).drop("_fact_piece", "_link_piece")
 
 
 def _busy_keys(facts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
