@@ -7,7 +7,7 @@ import logging
 import pkgutil
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -54,11 +54,11 @@ def _describe_default(value: object) -> str | None:
     return f"default: {value}"
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One command per job, with an option for each of its keyword arguments."""
-    parser = argparse.ArgumentParser("tarnwatch", description="Water-quality jobs on Spark.")
+    parser = argparse.ArgumentParser("tarnwatch", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job.run)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -75,9 +75,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status: 0 on success, 1 on a failure or a missed gate."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one job and return the exit status: 0 on success, 1 on a failure or a missed gate.
+
+    The water-quality jobs are offered unless other ``jobs`` are given.
+    """
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, output_dir = (options.pop(key) for key in ("job", "input", "output"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -87,7 +91,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
-    job = JOBS[name]
+    job = jobs[name]
     if "output_dir" in inspect.signature(job.run).parameters:
         options["output_dir"] = output_dir
     try:
