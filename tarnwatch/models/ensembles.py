@@ -1,6 +1,5 @@
 """Random forests and boosted trees that predict safety or the index."""
 
-import logging
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -15,24 +14,17 @@ from tarnwatch.errors import InputError
 from tarnwatch.functions.index import is_safe
 from tarnwatch.functions.values import TOLERANCE, clip, literal
 from tarnwatch.models.preparation import Preparation
-from tarnwatch.operators.columns import project, require_columns
+from tarnwatch.operators.columns import project, require_columns, summarise
 from tarnwatch.operators.isotonic import Curves
 from tarnwatch.operators.splits import SEED
 from tarnwatch.runtime import materialize
 
-log = logging.getLogger(__name__)
-
 CLASSIFIER = "classifier"
 REGRESSOR = "regressor"
 KINDS = (CLASSIFIER, REGRESSOR)
 
-# A model is sent to every executor, so it must not grow with the table without limit.
-MAX_MODEL_NODES = 8_000_000
-
-# A forest's tree sees as many distinct rows as a bootstrap would draw, but each only once, so the
-# least size of a leaf counts different rows. A tiny table is used whole, lest a tree get no row.
-_BAG_SHARE = 0.632
-_MIN_ROWS_TO_BAG = 30
+FOREST = "random_forest"
+BOOSTING = "gradient_boosting"
 
 # The index jumps at its limits, so trees need finely spaced thresholds to find them.
 _SPLIT_CANDIDATES = 64
@@ -73,6 +65,11 @@ class Settings:
         """Whether each tree corrects the ones before it."""
         return self.learning_rate is not None
 
+    @property
+    def model_type(self) -> str:
+        """:data:`BOOSTING` or :data:`FOREST`."""
+        return BOOSTING if self.is_boosted else FOREST
+
     def most_nodes(self, n_rows: int) -> int:
         """An upper bound on the ensemble's nodes when it is grown on ``n_rows`` rows."""
         return 2 * self.n_trees * min(2**self.max_depth, math.ceil(n_rows / self.min_leaf_rows))
@@ -89,8 +86,9 @@ class Examples:
     def of(cls, stored: DataFrame, keys: Sequence[str]) -> "Examples":
         """Lay rows out by their keys alone, so that the same rows always give the same model."""
         fold = "fold" if "fold" in stored.columns else "0"
-        classed = project(stored, fold=fold, is_safe=is_safe("wqi"))
-        cells = classed.groupBy("fold", "is_safe").count()
+        classed = project(stored, "wqi", fold=fold, is_safe=is_safe("wqi"))
+        figures = {"count": "count(*)", "lowest": "min(wqi)", "highest": "max(wqi)"}
+        cells = summarise(classed, ["fold", "is_safe"], **figures)
         census = pd.DataFrame(cells.collect(), columns=cells.columns)
         n_rows = int(census["count"].sum())
         # Each partition sends a histogram per tree node, so their number grows slowly at first,
@@ -123,12 +121,16 @@ class Examples:
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted ensemble with all that it needs to score raw features."""
+    """A fitted ensemble with all that it needs to score raw features.
+
+    A regressor's estimates are kept within ``bounds``.
+    """
 
     kind: str
     settings: Settings
     preparation: Preparation
     ensemble: Transformer
+    bounds: Sequence[float] = (0, 100)
     calibrator: Curves | None = None
 
     def predict(self, frame: DataFrame, output: str) -> DataFrame:
@@ -138,10 +140,23 @@ class Model:
         if self.kind == CLASSIFIER:
             estimate = vector_to_array("_probability")[1]
         else:
-            estimate = F.expr(clip("_prediction", 0, 100))
+            estimate = F.expr(clip("_prediction", *self.bounds))
         result = scored.withColumn(output, estimate).drop(*_WORKING_COLUMNS.values())
         return self.calibrator.read(result, output, output) if self.calibrator else result
 
+    def with_leaves(self, frame: DataFrame, output: str) -> DataFrame:
+        """Add ``output``: for each tree, the number of the leaf that the row reaches."""
+        inputs = frame.withColumn("_features", _vector(self.preparation))
+        # Without a name, an output is not computed.
+        names = dict.fromkeys(("predictionCol", "probabilityCol", "rawPredictionCol"), "")
+        options = {
+            self.ensemble.getParam(name): column
+            for name, column in {**names, "leafCol": output}.items()
+            if self.ensemble.hasParam(name)
+        }
+        routed = self.ensemble.transform(inputs, options)
+        return routed.withColumn(output, vector_to_array(output)).drop("_features")
+
     def importances(self) -> dict[str, float]:
         """Each feature's share, from 0 to 1, of the impurity that the splits remove."""
         shares = self.ensemble.featureImportances.toArray().tolist()
@@ -159,8 +174,15 @@ def _vector(preparation: Preparation) -> Column:
     return array_to_vector(model_inputs(preparation)).alias("_features", metadata=size)
 
 
-def fit_model(kind: str, settings: Settings, preparation: Preparation, examples: Examples) -> Model:
-    """Fit one ensemble on all of ``examples``. A forest classifier balances its classes."""
+def fit_model(
+    kind: str, settings: Settings, preparation: Preparation, examples: Examples, seed: int = SEED
+) -> Model:
+    """Fit one ensemble on all of ``examples``, with exactly these settings at any size.
+
+    Each tree of a forest learns from a full-size resample drawn with replacement. A regressor
+    considers all features at every split. A forest classifier considers the square root of their
+    number and balances its classes.
+    """
     if not examples:
         raise InputError(f"There are no rows to train the {kind} on.")
     if kind == CLASSIFIER:
@@ -171,8 +193,12 @@ def fit_model(kind: str, settings: Settings, preparation: Preparation, examples:
         label, weight = F.expr("wqi AS label"), "1D"
     rows = examples.rows.select(_vector(preparation), label, F.expr(f"{weight} AS weight"))
     # A fit runs hundreds of small stages, and each would otherwise carry the rows' whole plan.
-    ensemble = _learner(kind, settings, len(examples)).fit(materialize(rows))
-    return Model(kind, settings, preparation, ensemble)
+    ensemble = _learner(kind, settings, seed).fit(materialize(rows))
+    if settings.is_boosted:
+        return Model(kind, settings, preparation, ensemble)
+    # The resample of a handful of rows can be empty, and its tree then estimates zero.
+    labels = (float(examples.census["lowest"].min()), float(examples.census["highest"].max()))
+    return Model(kind, settings, preparation, ensemble, labels)
 
 
 def ensemble_type(kind: str, settings: Settings) -> type[Transformer]:
@@ -184,27 +210,21 @@ def ensemble_type(kind: str, settings: Settings) -> type[Transformer]:
     return type(fitted.__name__, (fitted,), {"trees": None, "__module__": fitted.__module__})
 
 
-def _learner(kind: str, settings: Settings, n_rows: int) -> Estimator:
-    min_leaf_rows = settings.min_leaf_rows
-    if settings.most_nodes(n_rows) > MAX_MODEL_NODES:
-        min_leaf_rows = math.ceil(2 * settings.n_trees * n_rows / MAX_MODEL_NODES)
-        log.warning("%s needs leaves of %d rows to stay servable.", settings, min_leaf_rows)
+def _learner(kind: str, settings: Settings, seed: int) -> Estimator:
     options = {
         "maxDepth": settings.max_depth,
-        "minInstancesPerNode": min_leaf_rows,
+        "minInstancesPerNode": settings.min_leaf_rows,
         "minInfoGain": TOLERANCE,
         "maxBins": _SPLIT_CANDIDATES,
         "weightCol": "weight",
-        "seed": SEED,
+        "seed": seed,
     }
     family, _ = _FAMILIES[kind, settings.is_boosted]
     if settings.is_boosted:
         learner = family(maxIter=settings.n_trees, stepSize=settings.learning_rate, **options)
     else:
-        share = _BAG_SHARE if n_rows >= _MIN_ROWS_TO_BAG else 1.0
-        learner = family(
-            numTrees=settings.n_trees, bootstrap=False, subsamplingRate=share, **options
-        )
+        features = "sqrt" if kind == CLASSIFIER else "all"
+        learner = family(numTrees=settings.n_trees, featureSubsetStrategy=features, **options)
         # With cached node ids, the growing trees need not travel with every task.
         learner.setCacheNodeIds(True).setCheckpointInterval(25)
     for name, column in _WORKING_COLUMNS.items():

@@ -1,7 +1,7 @@
-"""Follows rows down the trees of a fitted ensemble, for what ``transform`` does not reveal.
+"""What the nodes of a fitted ensemble tell beyond its prediction.
 
-The nodes on a row's path show which feature moved its prediction, and also what a smaller
-ensemble, with fewer or shallower trees, would have predicted.
+The nodes on a row's path show which feature moved its prediction, how far the trees disagree, and
+what a shallower tree would have predicted.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnwatch.models.ensembles import CLASSIFIER, Model, model_inputs
@@ -23,9 +23,57 @@ _NODES = """treeID int, nodeData struct<
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
+def node_table(spark: SparkSession, model: Model) -> DataFrame:
+    """The nodes of each ``tree`` in the model's saved form. A leaf is its own two children."""
+    path = f"{scratch_folder(spark)}/ensemble"
+    model.ensemble.save(path)
+    votes = model.kind == CLASSIFIER and not model.settings.is_boosted
+    safe_share = "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])"
+    return project(
+        spark.read.schema(_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*"),
+        tree="treeID",
+        id="id",
+        feature="greatest(split.featureIndex, 0)",
+        threshold="coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
+        left="IF(leftChild < 0, id, leftChild)",
+        right="IF(rightChild < 0, id, rightChild)",
+        value=f"coalesce({safe_share}, 0)" if votes else "prediction",
+        prediction="prediction",
+    )
+
+
+def leaf_outputs(nodes: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """For each ``tree`` and ``leaf``, the tree's ``outputs`` if it ended at each of some depths."""
+
+    def cut(tree: pa.Table) -> pa.Table:
+        columns = tree.sort_by("id").select(["left", "right", "value", "prediction"])
+        left, right, value, prediction = map(np.array, columns)
+        levels, level = [], np.array([0])
+        while len(splits := level[left[level] != level]):
+            levels.append((splits, left[splits], right[splits]))
+            level = np.append(left[splits], right[splits])
+
+        # Spark ML also drops a split whose two leaves predict the same class.
+        is_leaf = np.ones((len(value), len(depths)), bool)
+        for depth, (splits, low, high) in reversed(list(enumerate(levels))):
+            idle = is_leaf[low] & is_leaf[high] & (prediction[low] == prediction[high])[:, None]
+            is_leaf[splits] = idle | np.less_equal(depths, depth)
+        outputs = np.repeat(value[:, None], len(depths), axis=1)
+        for splits, *sides in levels:
+            for children in sides:
+                outputs[children] = np.where(is_leaf[splits], outputs[splits], outputs[children])
+        by_leaf = outputs[left == right]
+        numbers = np.arange(len(by_leaf), dtype=np.int32)
+        owner = tree["tree"][: len(numbers)]
+        return pa.table({"tree": owner, "leaf": numbers, "outputs": _as_lists(by_leaf)})
+
+    trees = nodes.drop("feature", "threshold").groupBy("tree")
+    return trees.applyInArrow(cut, "tree int, leaf int, outputs array<double>")
+
+
 @dataclass(frozen=True)
 class Trees:
-    """All nodes of an ensemble as parallel arrays. A leaf is its own left and right child."""
+    """All nodes of a served forest as parallel arrays."""
 
     roots: np.ndarray
     feature: np.ndarray
@@ -33,34 +81,15 @@ class Trees:
     left: np.ndarray
     right: np.ndarray
     value: np.ndarray
-    boosting_weights: np.ndarray | None
-    gives_log_odds: bool
 
     @classmethod
     def of(cls, spark: SparkSession, model: Model) -> "Trees":
-        """Read a model's nodes, whose number is bounded, through its saved form."""
-        path = f"{scratch_folder(spark)}/ensemble"
-        model.ensemble.save(path)
-        boosted, classifies = model.settings.is_boosted, model.kind == CLASSIFIER
-        safe_share = "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])"
-        table = project(
-            spark.read.schema(_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*"),
-            "treeID",
-            "id",
-            feature="greatest(split.featureIndex, 0)",
-            threshold="coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
-            left="IF(leftChild < 0, id, leftChild)",
-            right="IF(rightChild < 0, id, rightChild)",
-            value=f"coalesce({safe_share}, 0)" if classifies and not boosted else "prediction",
-        )
-        ordered = table.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-        tree, number, feature, threshold, left, right, value = (
-            c.to_numpy() for c in ordered.columns
-        )
+        """Read a forest's nodes, which take less room here than in the loaded model itself."""
+        table = node_table(spark, model).drop("prediction").toArrow()
+        ordered = table.sort_by([("tree", "ascending"), ("id", "ascending")])
+        tree, number, feature, threshold, left, right, value = map(np.array, ordered)
         roots = np.flatnonzero(number == 0).astype(np.int32)
-        weights = np.array(model.ensemble.treeWeights) if boosted else None
-        children = (left + roots[tree], right + roots[tree])
-        return cls(roots, feature, threshold, *children, value, weights, boosted and classifies)
+        return cls(roots, feature, threshold, left + roots[tree], right + roots[tree], value)
 
     def descend(self, rows: np.ndarray) -> Iterator[np.ndarray]:
         """The node of each row in each tree, level by level until all have reached a leaf."""
@@ -73,11 +102,11 @@ class Trees:
 
     @property
     def base_value(self) -> float:
-        """A forest's average output over the rows that its trees were grown on."""
+        """The average output over the rows that the trees were grown on, weighted as they were."""
         return float(self.value[self.roots].mean())
 
     def contributions(self, rows: np.ndarray) -> np.ndarray:
-        """Per row and feature, how far the splits on that feature moved a forest's output."""
+        """Per row and feature, how far the splits on that feature moved the forest's output."""
         moved = np.zeros(rows.size)
         first_cell = np.arange(0, rows.size, rows.shape[1])[:, None]
         for parents, children in pairwise(self.descend(rows)):
@@ -87,19 +116,11 @@ class Trees:
             )
         return moved.reshape(rows.shape) / len(self.roots)
 
-    def pruned_estimates(self, rows: np.ndarray, shapes: Sequence[tuple[int, int]]) -> np.ndarray:
-        """Per row, the output of the first so many trees cut at such a depth, for each shape."""
-        at_depth = dict.fromkeys(depth for _, depth in shapes)
-        for level, nodes in enumerate(self.descend(rows)):
-            at_depth |= {depth: nodes for depth in at_depth if depth >= level}
-        outputs = (self.value[at_depth[depth][:, :n_trees]] for n_trees, depth in shapes)
-        return np.column_stack([self._combine(output) for output in outputs])
-
-    def _combine(self, outputs: np.ndarray) -> np.ndarray:
-        if self.boosting_weights is None:
-            return outputs.mean(axis=1)
-        total = (outputs * self.boosting_weights[: outputs.shape[1]]).sum(axis=1)
-        return 1 / (1 + np.exp(-2 * total)) if self.gives_log_odds else total
+    def disagreement(self, rows: np.ndarray) -> np.ndarray:
+        """Per row, the mean, population variance, least and greatest of the trees' outputs."""
+        *_, leaves = self.descend(rows)
+        outputs = self.value[leaves]
+        return np.column_stack([of(outputs, axis=1) for of in (np.mean, np.var, np.min, np.max)])
 
 
 def per_row(
@@ -114,8 +135,11 @@ def per_row(
     @F.arrow_udf("array<double>")
     def follow_paths(inputs: pa.Array) -> pa.Array:
         rows = inputs.flatten().to_numpy().reshape(len(inputs), -1)
-        results = function(Trees(**arrays.value), rows)
-        offsets = np.arange(0, results.size + 1, results.shape[1], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, results.ravel())
+        return _as_lists(function(Trees(**arrays.value), rows))
 
     return follow_paths(model_inputs(model.preparation))
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -2,7 +2,7 @@
 
 A model folder holds entries named ``<kind>_<YYYYMMDD_HHMMSS>.model``. The newest of each kind is
 served, and anything in the subfolder ``production`` goes first. A calibrator carries the time stamp
-of its regressor and lies beside it.
+of its regressor and lies beside it, as does the metadata of the models that were tuned together.
 """
 
 from dataclasses import asdict
@@ -38,23 +38,39 @@ def new_stamp(spark: SparkSession, models_dir: str) -> str:
 
 
 def save_model(spark: SparkSession, model: Model, models_dir: str, stamp: str, **notes: Any) -> str:
-    """Save a model with its settings, feature names, fill values and scaling; return its path."""
+    """Save a model with its type, settings, features, fill values and scaling; return its path."""
     path = f"{models_dir}/{model.kind}_{stamp}.model"
     model.ensemble.save(f"{path}/ensemble")
-    parts = {"settings": asdict(model.settings), "preparation": asdict(model.preparation)}
+    parts = {
+        "model_type": model.settings.model_type,
+        "settings": asdict(model.settings),
+        "preparation": asdict(model.preparation),
+        "bounds": model.bounds,
+    }
     # The description is written last and marks the model as complete.
     files.write_json(spark, f"{path}/model.json", {"kind": model.kind, **parts, **notes})
     return path
 
 
+def describe_model(spark: SparkSession, path: str) -> dict[str, Any]:
+    """All that was saved with a model, its notes included."""
+    return files.read_json(spark, f"{path}/model.json")
+
+
+def metadata_path(models_dir: str, stamp: str) -> str:
+    """Where the JSON document on the models of one time stamp belongs."""
+    return f"{models_dir}/metadata_{stamp}.json"
+
+
 def load_model(spark: SparkSession, path: str, calibrated: bool = True) -> Model:
     """Load a saved model; a regressor comes with its calibrator, if it has one."""
-    description = files.read_json(spark, f"{path}/model.json")
+    description = describe_model(spark, path)
     kind, settings = description["kind"], Settings(**description["settings"])
     ensemble = ensemble_type(kind, settings).load(f"{path}/ensemble")
     wanted = calibrated and kind == REGRESSOR and has_output(spark, calibrator_path(path), "curve")
     calibrator = load_calibrator(spark, calibrator_path(path)) if wanted else None
-    return Model(kind, settings, Preparation(**description["preparation"]), ensemble, calibrator)
+    preparation, bounds = Preparation(**description["preparation"]), description.get("bounds")
+    return Model(kind, settings, preparation, ensemble, bounds or Model.bounds, calibrator)
 
 
 def newest_model_path(spark: SparkSession, models_dir: str, kind: str) -> str:

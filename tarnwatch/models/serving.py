@@ -13,7 +13,7 @@ from tarnwatch.models import registry
 from tarnwatch.models.ensembles import KINDS, Examples, Model, Settings, fit_model
 from tarnwatch.models.preparation import Preparation
 from tarnwatch.operators.columns import derive
-from tarnwatch.operators.training import BODY_YEAR, CORE_COLUMNS
+from tarnwatch.operators.training import BODY_YEAR
 from tarnwatch.runtime import concurrently, materialize
 
 # The untuned forests of a job that is given no model folder.
@@ -22,16 +22,22 @@ DEFAULT_FOREST = Settings(n_trees=30, max_depth=9, min_leaf_rows=2)
 SCORE_COLUMNS = ("predicted_wqi", "predicted_class", "is_safe", "safe_probability", "confidence")
 
 
-def fit_default_forests(labelled: DataFrame, kinds: Sequence[str] = KINDS) -> list[Model]:
-    """Fit untuned forests on all rows of the training table; equal rows give equal forests."""
-    spark = labelled.sparkSession
-    stored = materialize(labelled.select(*CORE_COLUMNS))
+def fit_forests(
+    rows: DataFrame,
+    kinds: Sequence[str] = KINDS,
+    settings: Settings = DEFAULT_FOREST,
+    features: Sequence[str] = CORE_FEATURES,
+    keys: Sequence[str] = BODY_YEAR,
+) -> list[Model]:
+    """Fit untuned forests on all rows of a training table; equal rows give equal forests."""
+    spark = rows.sparkSession
+    stored = materialize(rows.select(*dict.fromkeys([*keys, *features, "wqi"])))
     inputs = concurrently(
         spark,
-        partial(Preparation.learn, stored, CORE_FEATURES, scale=False),
-        partial(Examples.of, stored, BODY_YEAR),
+        partial(Preparation.learn, stored, features, scale=False),
+        partial(Examples.of, stored, keys),
     )
-    return concurrently(spark, *(partial(fit_model, k, DEFAULT_FOREST, *inputs) for k in kinds))
+    return concurrently(spark, *(partial(fit_model, kind, settings, *inputs) for kind in kinds))
 
 
 @dataclass(frozen=True)

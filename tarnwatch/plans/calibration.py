@@ -11,7 +11,7 @@ from tarnwatch.functions.values import count_present, finite, literal
 from tarnwatch.jobs import job
 from tarnwatch.models import registry
 from tarnwatch.models.ensembles import REGRESSOR, Model
-from tarnwatch.models.serving import fit_default_forests
+from tarnwatch.models.serving import fit_forests
 from tarnwatch.operators import calibration, inference, metrics, splits
 from tarnwatch.operators.calibration import (
     BEFORE_AND_AFTER,
@@ -130,7 +130,7 @@ def calibrate_from_harvest(
     def newest_regressor() -> tuple[Model, str]:
         folder = models_dir or outputs.models_dir
         if not models_dir:
-            [trained] = fit_default_forests(read_labelled(spark, data_dir), [REGRESSOR])
+            [trained] = fit_forests(read_labelled(spark, data_dir), [REGRESSOR])
             registry.save_model(spark, trained, folder, registry.new_stamp(spark, folder))
         path = registry.newest_model_path(spark, folder, REGRESSOR)
         return registry.load_model(spark, path, calibrated=False), registry.calibrator_path(path)

@@ -21,7 +21,7 @@ from tarnwatch.models import explain, projection, registry
 from tarnwatch.models.ensembles import KINDS, REGRESSOR, Model
 from tarnwatch.models.explain import Explainer
 from tarnwatch.models.preparation import Preparation
-from tarnwatch.models.serving import SCORE_COLUMNS, ModelPair, fit_default_forests
+from tarnwatch.models.serving import SCORE_COLUMNS, ModelPair, fit_forests
 from tarnwatch.operators import inference
 from tarnwatch.operators.columns import derive, project, summarise, unfold
 from tarnwatch.operators.skew import widen
@@ -46,7 +46,7 @@ def models_for(spark: SparkSession, data_dir: str, models_dir: str | None) -> Mo
     """The pair that a model folder serves, or without a folder a newly trained one."""
     if models_dir:
         return ModelPair.load(spark, models_dir)
-    return ModelPair(*fit_default_forests(read_labelled(spark, data_dir)))
+    return ModelPair(*fit_forests(read_labelled(spark, data_dir)))
 
 
 def _saved_models(
@@ -61,7 +61,7 @@ def _saved_models(
 def _regressor_for(spark: SparkSession, data_dir: str, models_dir: str | None) -> Model:
     if models_dir:
         return registry.load_model(spark, registry.newest_model_path(spark, models_dir, REGRESSOR))
-    return fit_default_forests(read_labelled(spark, data_dir), [REGRESSOR])[0]
+    return fit_forests(read_labelled(spark, data_dir), [REGRESSOR])[0]
 
 
 def _scorable_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Tuning, registering and cross-validating models. Small grids stand in for the default ones."""
 
+import inspect
+import json
 from dataclasses import replace
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,11 +13,11 @@ from tarnwatch import files
 from tarnwatch.errors import InputError, ModelError
 from tarnwatch.functions.features import CORE_FEATURES
 from tarnwatch.models import ensembles, registry, ten_fold, tuning
-from tarnwatch.models.ensembles import Examples, Settings, fit_model, model_inputs
+from tarnwatch.models.ensembles import BOOSTING, FOREST, Examples, Settings, fit_model, model_inputs
 from tarnwatch.models.paths import Trees
 from tarnwatch.models.preparation import Preparation
 from tarnwatch.models.serving import ModelPair
-from tarnwatch.plans import evaluation, local_model, modelling
+from tarnwatch.plans import evaluation, local_model, modelling, retraining
 from tarnwatch.sources.outputs import read_output, read_report
 from tests import brute_force
 from tests.support import by_key, defined_result, rows_of
@@ -40,31 +43,72 @@ def inputs_and_estimates(model, rows) -> tuple[np.ndarray, ...]:
     return tuple(map(np.array, zip(*scored.collect())))
 
 
+def shared_estimates(kind: str, inputs, family: list[Settings]) -> list[list[float]]:
+    """Each member's ascending estimates of the training rows, from the fit that they share."""
+    found = tuning.family_estimates(tuning.Holdout(kind, *inputs, inputs[1], ""), family).toPandas()
+    return [sorted(member.estimate) for _, member in found.groupby("member")]
+
+
+@pytest.fixture
+def small_shortlists(monkeypatch) -> None:
+    monkeypatch.setattr(retraining, "FOREST_SHORTLIST", SMALL_FORESTS)
+    monkeypatch.setattr(retraining, "BOOSTED_SHORTLIST", SMALL_BOOSTED)
+
+
 def test_the_default_grids_have_27_settings_and_contain_the_shortlists():
-    assert len(set(tuning.FOREST_GRID)) == len(set(tuning.BOOSTED_GRID)) == 27
-    assert set(modelling.FOREST_SHORTLIST) < set(tuning.FOREST_GRID)
-    assert set(modelling.BOOSTED_SHORTLIST) < set(tuning.BOOSTED_GRID)
+    assert len(set(tuning.grid_for(FOREST))) == len(set(tuning.grid_for(BOOSTING))) == 27
+    assert set(retraining.FOREST_SHORTLIST) < set(tuning.FOREST_GRID)
+    assert set(retraining.BOOSTED_SHORTLIST) < set(tuning.BOOSTED_GRID)
+    for name in ("train_and_register_models", "boosted_classifier", "boosted_regressor"):
+        assert len(inspect.signature(getattr(modelling, name)).parameters["grid"].default) == 27
 
 
 @pytest.mark.parametrize("kind", ensembles.KINDS)
 @pytest.mark.parametrize(
-    ("large", "small"),
-    [(Settings(4, 5), Settings(4, 2)), (Settings(4, 2, 1, 0.3), Settings(2, 2, 1, 0.3))],
+    "family", [[Settings(4, 5), Settings(4, 2)], [Settings(4, 2, 1, 0.3), Settings(2, 2, 1, 0.3)]]
 )
-def test_a_pruned_ensemble_predicts_like_one_grown_that_small(spark, inputs, kind, large, small):
-    model = fit_model(kind, large, *inputs)
-    rows, of_large = inputs_and_estimates(model, inputs[1].rows)
-    _, of_small = inputs_and_estimates(fit_model(kind, small, *inputs), inputs[1].rows)
-    trees = Trees.of(spark, model)
-    pruned = trees.pruned_estimates(rows, [(s.n_trees, s.max_depth) for s in (large, small)])
-    assert np.allclose(pruned.clip(0, 100), np.column_stack([of_large, of_small]))
-    assert not trees.contributions(rows)[:, 2].any()
-
-
-def test_a_model_cannot_outgrow_its_size_limit(inputs, monkeypatch, caplog):
-    monkeypatch.setattr(ensembles, "MAX_MODEL_NODES", 60)
-    assert fit_model("regressor", Settings(3, 30), *inputs).ensemble.totalNumNodes <= 60
-    assert "to stay servable" in caplog.text
+def test_a_pruned_ensemble_predicts_like_one_grown_that_small(inputs, kind, family):
+    for settings, shared in zip(family, shared_estimates(kind, inputs, family), strict=True):
+        _, alone = inputs_and_estimates(fit_model(kind, settings, *inputs), inputs[1].rows)
+        assert np.allclose(shared, sorted(alone))
+
+
+def test_a_forest_grown_in_batches_answers_for_its_first_trees(spark, inputs, monkeypatch):
+    monkeypatch.setattr(tuning, "BATCH_NODES", Settings(2, 4).most_nodes(600))
+    batches = []
+
+    def recorded_fit(*arguments):
+        batches.append(fit_model(*arguments))
+        return batches[-1]
+
+    monkeypatch.setattr(tuning, "fit_model", recorded_fit)
+    shared = shared_estimates("regressor", inputs, [Settings(n, 4) for n in (1, 3, 5)])
+    assert [batch.ensemble.getNumTrees for batch in batches] == [2, 2, 1]
+    rows, _ = inputs_and_estimates(batches[0], inputs[1].rows)
+    forests = [Trees.of(spark, batch) for batch in batches]
+    outputs = np.hstack([trees.value[list(trees.descend(rows))[-1]] for trees in forests])
+    assert np.allclose(shared, [sorted(outputs[:, :n].mean(axis=1)) for n in (1, 3, 5)])
+    assert np.unique(outputs, axis=1).shape[1] == 5
+    assert not forests[0].contributions(rows)[:, 2].any()
+
+
+def test_a_forest_is_fitted_with_the_leaf_size_that_it_reports(inputs, monkeypatch):
+    grid = [Settings(2, 30, leaf_rows) for leaf_rows in (1, 2, 4)]
+    for settings in grid:
+        forest = fit_model("regressor", settings, *inputs).ensemble
+        assert forest.getMinInstancesPerNode() == settings.min_leaf_rows
+        assert (forest.getBootstrap(), forest.getSubsamplingRate()) == (True, 1)
+        assert forest.getFeatureSubsetStrategy() == "all"
+    monkeypatch.setattr(tuning, "BATCH_NODES", 1)
+    holdout = tuning.Holdout("regressor", inputs[0], *inputs[1].split([1]), "mae")
+    [scores] = tuning.score_holdouts([holdout], {"regressor": grid})
+    assert len(set(scores.values())) == 3
+
+
+def test_a_forest_of_two_rows_stays_within_their_labels(spark, inputs):
+    two = Examples.of(steps(spark, labels="80 + id").where("id < 2"), ["id"])
+    model = fit_model("regressor", Settings(50, 3), inputs[0], two)
+    assert all(80 <= estimate <= 81 for estimate in inputs_and_estimates(model, two.rows)[1])
 
 
 def test_a_classifier_can_learn_from_a_single_class(spark, inputs):
@@ -96,12 +140,26 @@ def test_the_grid_search_marks_each_models_best_setting(spark, small_data):
         assert best.max_depth == 8
 
 
+def test_the_whole_grid_gives_54_rows_from_three_fits_per_fold(spark, tiny_data, monkeypatch):
+    families = []
+
+    def score_by_shape(holdout, family):
+        families.append(family)
+        return {s: s.n_trees / 1000 - abs(s.max_depth - 20) for s in family}
+
+    monkeypatch.setattr(tuning, "_score_family", score_by_shape)
+    found = modelling.forest_grid_search(spark, tiny_data)
+    shape = ("model", "n_trees", "max_depth", "min_leaf_rows")
+    expected = product(ensembles.KINDS, (100, 200, 300), (10, 20, 30), (1, 2, 4))
+    assert rows_of(found, *shape) == list(expected) and len(families) == 2 * 5 * 3
+    assert rows_of(found.where("is_best"), *shape) == [(k, 300, 20, 1) for k in ensembles.KINDS]
+
+
+@pytest.mark.usefixtures("small_shortlists")
 def test_trained_models_pass_their_gates_and_can_be_served_and_evaluated(
     spark, small_data, output_dir
 ):
-    summary = by_key(
-        modelling.train_models(spark, small_data, output_dir, grid=SMALL_FORESTS), "model"
-    )
+    summary = by_key(retraining.forests(spark, small_data, output_dir), "model")
     n_rows = read_output(spark, output_dir, "training_table").count()
     assert n_rows == defined_result("training_table_core", small_data).num_rows
     for model in ModelPair.load(spark, f"{output_dir}/models"):
@@ -118,19 +176,66 @@ def test_trained_models_pass_their_gates_and_can_be_served_and_evaluated(
     assert held_out.r2 == pytest.approx(summary["regressor"].test_score)
 
 
+def test_a_pair_of_mixed_types_is_served_and_keeps_its_figures(spark, small_data, output_dir):
+    grids = {"classifier_grid": SMALL_FORESTS[1:], "regressor_grid": SMALL_BOOSTED[1:]}
+    rows = modelling.register_model_pair(
+        spark, small_data, output_dir, regressor_type=BOOSTING, **grids
+    ).toPandas()
+    models_dir = Path(output_dir, "models")
+    served = ModelPair.load(spark, str(models_dir))
+    assert [model.settings.model_type for model in served] == [FOREST, BOOSTING]
+    assert len(rows) == defined_result("training_table_core", small_data).num_rows
+
+    report = modelling.registered_model_report(spark, str(models_dir)).toPandas()
+    figures = report.set_index(["split", "metric", "position"]).sort_index().metric_value
+    for split, part in rows.groupby("split"):
+        own, residuals = figures[split], part.wqi - part.predicted_wqi
+        safe, told = part.is_safe.to_numpy(), part.safe_probability.to_numpy()
+        assert own["n_cases"].sum() == len(part) == report[report.split == split].n_rows.max()
+        assert own["true_positives", 0] == (safe & (told > 0.5)).sum()
+        assert own["roc_auc", 0] == pytest.approx(brute_force.roc_area(safe, told))
+        assert own["brier", 0] == pytest.approx(((told - safe) ** 2).mean())
+        assert own["r2", 0] == pytest.approx(brute_force.r2(part.wqi, part.predicted_wqi))
+        assert list(own["observed"][[0, 99]]) == [residuals.min(), residuals.max()]
+    bounded = report.dropna(subset="ci_lower")
+    assert len(bounded) == 8 and set(bounded.split) == {"test"}
+    assert bounded.metric_value.between(bounded.ci_lower, bounded.ci_upper).all()
+
+    [metadata] = (json.loads(path.read_text()) for path in models_dir.glob("metadata_*.json"))
+    classifier, regressor = (metadata[kind]["test"] for kind in ensembles.KINDS)
+    assert tuple(metadata["feature_names"]) == CORE_FEATURES
+    assert (len(classifier["reliability_bins"]), len(regressor["quantile_points"])) == (10, 100)
+    assert classifier["ece"] == figures["test", "ece", 0] and "mae" in regressor["intervals"]
+    assert {regressor["is_normal"], regressor["is_heteroscedastic"]} <= {True, False}
+
+
+@pytest.mark.usefixtures("small_shortlists")
+def test_a_routine_retraining_reports_on_both_models(spark, tiny_data):
+    report = retraining.mixed_pair_report(spark, tiny_data)
+    assert len(set(rows_of(report, "model", "split"))) == 6
+
+
+@pytest.mark.parametrize(
+    "options", [{"classifier_type": "network"}, {"regressor_grid": SMALL_BOOSTED}]
+)
+def test_an_unknown_type_or_settings_of_the_other_type_fail(spark, tiny_data, options):
+    with pytest.raises(InputError):
+        modelling.register_model_pair(spark, tiny_data, **options)
+
+
+@pytest.mark.usefixtures("small_shortlists")
 def test_the_boosted_classifier_on_held_out_rows(spark, small_data):
-    rows = modelling.train_boosted_classifier(spark, small_data, grid=SMALL_BOOSTED).toPandas()
+    rows = retraining.classifier(spark, small_data).toPandas()
     unseen = rows[rows.split == "test"]
     assert (unseen.predicted_safe == unseen.is_safe).mean() > 0.8
     assert rows.safe_probability.between(0, 1).all()
 
 
+@pytest.mark.usefixtures("small_shortlists")
 def test_the_boosted_regressor_uses_the_full_features_and_is_not_served(
     spark, rough_data, output_dir
 ):
-    rows = modelling.train_boosted_regressor(
-        spark, rough_data, output_dir, grid=SMALL_BOOSTED
-    ).toPandas()
+    rows = retraining.regressor(spark, rough_data, output_dir).toPandas()
     unseen = rows[rows.split == "test"]
     assert brute_force.r2(unseen.wqi, unseen.predicted_wqi) > 0.6
     model = registry.load_model(
@@ -160,14 +265,15 @@ def test_production_models_go_first_and_unfinished_ones_never(spark, tmp_path):
     assert newest() == "production/regressor_20200101_000000.model"
 
 
-def test_inner_folds_divide_the_other_nine_and_share_their_fits():
-    for outer in ten_fold.FOLDS:
-        holdouts = ten_fold.inner_holdouts(outer)
-        assert len(holdouts) == 5 and all(outer in folds for folds in holdouts)
-        inner = [fold for folds in holdouts for fold in folds - {outer}]
-        assert sorted([outer, *inner]) == list(ten_fold.FOLDS)
-    fits = {folds for outer in ten_fold.FOLDS for folds in ten_fold.inner_holdouts(outer)}
-    assert len(fits) == 25
+def test_inner_folds_are_five_equal_parts_of_the_other_nine(spark):
+    holdouts = ten_fold.TenFoldStudy(steps(spark), "id", ["a", "b"]).inner_holdouts()
+    assert len(holdouts) == 50
+    assert {(len(each.training), len(each.held_out)) for each in holdouts.values()} == {(432, 108)}
+    others, scored = [(number,) for number in range(600) if number % 10 + 1 != 3], []
+    for holdout in (holdouts[3, inner] for inner in range(5)):
+        scored += (unseen := rows_of(holdout.held_out.rows, "id"))
+        assert sorted(unseen + rows_of(holdout.training.rows, "id")) == others
+    assert sorted(scored) == others
 
 
 def test_a_folds_labels_do_not_reach_its_estimates(spark):

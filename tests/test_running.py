@@ -25,7 +25,7 @@ def test_options_are_read_by_the_types_of_a_jobs_arguments():
     extract = parse("extract_results --circle 1 -2 3 --end-date 2024-05-06")
     assert (extract["circle"], extract["end_date"]) == ([1, -2, 3], date(2024, 5, 6))
     assert "states" not in extract
-    training = parse("train_models --full-features --grid 100,10,2 50,3,1,0.1")
+    training = parse("train_and_register_models --full-features --grid 100,10,2 50,3,1,0.1")
     assert training["full_features"] is True
     assert training["grid"] == [Settings(100, 10, 2), Settings(50, 3, 1, 0.1)]
 
