@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 # A computed value this close to a limit has reached it; the rest is floating-point noise.
 TOLERANCE = 1e-9
@@ -92,11 +93,22 @@ def utc_day(instant: str) -> str:
     return f"date_from_unix_date(int({midnight} DIV {_MICROS_PER_DAY}))"
 
 
+def day_number(day: date) -> int:
+    """The days since 1970, as ``unix_date`` counts them."""
+    return (day - date(1970, 1, 1)).days
+
+
 def clip(value: str, low: float, high: float) -> str:
     """A non-null ``value`` forced into a closed range."""
     return f"least(greatest({value}, {literal(float(low))}), {literal(float(high))})"
 
 
+def middle(ascending: str) -> str:
+    """The median of a sorted array, the mean of its middle two if need be; null if it is empty."""
+    low, high = (f"get({ascending}, shiftright(size({ascending}) - {less}, 1))" for less in (1, 0))
+    return f"{low} / 2 + {high} / 2"
+
+
 def round_half_up(value: str, digits: int) -> str:
     """``value`` rounded with halves going up, also halves that fall short by mere noise."""
     scale = literal(10.0**digits)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tarnwatch.functions.values import middle
 from tarnwatch.operators.columns import derive, summarise
 from tarnwatch.operators.ranks import exact_quantiles
 from tarnwatch.operators.skew import estimate_sizes, join_side
@@ -50,10 +51,7 @@ def _packed_medians(measurements: DataFrame, keys: Sequence[str]) -> DataFrame:
         name: f"sort_array(collect_list(IF(parameter = '{name}', measured_value, NULL)))"
         for name in PARAMETER_NAMES
     }
-    middles = {
-        name: f"get({name}, (size({name}) - 1) >> 1) / 2 + get({name}, size({name}) >> 1) / 2"
-        for name in PARAMETER_NAMES
-    }
+    middles = {name: middle(name) for name in PARAMETER_NAMES}
     n_sites = f"bigint(size(collect_set({_SITE_WITH_VALUE})))"
     return derive(summarise(measurements, keys, **_COUNTS, n_sites=n_sites, **values), **middles)
 

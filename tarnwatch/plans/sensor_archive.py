@@ -1,13 +1,13 @@
 """Batch jobs on the sensor network's stored readings."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnwatch.errors import InputError
-from tarnwatch.functions.values import one_of, utc_day
+from tarnwatch.functions.values import day_number, one_of
 from tarnwatch.jobs import job
 from tarnwatch.operators.indexing import crowded_site_days, daily_site_index
 from tarnwatch.operators.skew import widen
@@ -17,6 +17,8 @@ from tarnwatch.sources import sensors
 from tarnwatch.sources.schemas import SENSOR_READINGS, SENSOR_RESPONSES
 from tarnwatch.sources.tables import read_table
 
+_POINT = ("site_code", "parameter_code", "measured_at", "local_date", "reading")
+
 
 @job()
 def sensor_extract(
@@ -30,27 +32,33 @@ def sensor_extract(
 ) -> DataFrame:
     """Extract the recent measurements of chosen sensor sites and parameters.
 
-    By default these are all sites and parameters, from 30 days before the newest reading on.
+    By default these are all sites and parameters, up to the day of their newest measurement and
+    from 30 days before it. A reading that is dated after its own arrival cannot set that day.
     """
     if not parameters or not set(parameters) <= set(PARAMETER):
         raise InputError(f"Choose parameters among {', '.join(PARAMETER)}.")
     readings = read_table(spark, data_dir, SENSOR_READINGS)
-    if end_date is None:
-        end_date = readings.selectExpr(utc_day("max(measured_at)")).first()[0] or date.today()
-    last_day = datetime.combine(end_date, time(), UTC)
-    measured_at = F.col("measured_at")
-    recent = readings.where(
-        (measured_at >= last_day - timedelta(days_back)) & (measured_at < last_day + timedelta(1))
-    )
     if site_codes:
-        recent = recent.where(F.col("site_code").isin(list(site_codes)))
+        readings = readings.where(F.col("site_code").isin(list(site_codes)))
     codes = (PARAMETER[name].sensor_code for name in parameters)
-    return sensors.to_measurements(recent.where(one_of("parameter_code", codes)))
+    chosen = readings.where(one_of("parameter_code", codes))
+    if end_date is None:
+        believable = chosen.where("(measured_at > received_at) IS NOT TRUE")
+        [end_date] = sensors.to_measurements(believable).selectExpr("max(sample_date)").first()
+    if end_date is None:
+        return sensors.to_measurements(chosen).limit(0)
+    days = map(day_number, (end_date - timedelta(days_back), end_date))
+    return sensors.to_measurements(sensors.within_days(chosen, *days))
 
 
 @job()
 def archived_sensor_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every sensor site's daily index, by its local day, from the archived downloads."""
+    """Compute every sensor site's daily index, by its local day, from the archived downloads.
+
+    A point counts once however often it was downloaded, and the no-data code is no value.
+    """
     points = sensors.flatten_responses(widen(read_table(spark, data_dir, SENSOR_RESPONSES)))
-    measurements = materialize(sensors.to_measurements(points, day="local_date"))
+    valued = points.where(f"reading != {sensors.NO_DATA_CODE}")
+    distinct = valued.select(*_POINT).distinct()
+    measurements = materialize(sensors.to_measurements(distinct, day="local_date"))
     return daily_site_index(measurements, crowded_site_days(measurements))

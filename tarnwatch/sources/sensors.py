@@ -20,6 +20,11 @@ from tarnwatch.parameters import PARAMETER_NAMES, PARAMETERS
 # The network's codes for streams, lakes, springs and wetlands.
 SURFACE_SITE_TYPES = ("ST", "LK", "SP", "WE")
 
+# What the network reports in place of a reading that it does not have.
+NO_DATA_CODE = -999999
+
+_SECONDS_PER_DAY = 86_400
+
 _PARAMETER_OF = {p.sensor_code: p.name for p in PARAMETERS}
 _CHARACTERISTIC_OF = {p.sensor_code: p.characteristic for p in PARAMETERS}
 
@@ -65,6 +70,12 @@ def to_measurements(readings: DataFrame, day: str | None = None) -> DataFrame:
     )
 
 
+def within_days(readings: DataFrame, first: int, last: int) -> DataFrame:
+    """The readings of a range of UTC days, counted from 1970, by a test that reaches the scan."""
+    start, end = (f"timestamp_seconds({day * _SECONDS_PER_DAY}L)" for day in (first, last + 1))
+    return readings.where(f"measured_at >= {start} AND measured_at < {end}")
+
+
 def validate_readings(readings: DataFrame) -> DataFrame:
     """Every reading with its parameter and a ``status``: ``accepted``, or what is wrong."""
     named = project(
