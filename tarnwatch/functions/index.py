@@ -102,6 +102,21 @@ def mean_score(parameters: Sequence[Parameter]) -> str:
     return f"try_divide({earned}, {present_weight(parameters)})"
 
 
+def weakest_parameter(parameters: Sequence[Parameter]) -> str:
+    """The name of the parameter column that costs the index most; null if none costs anything.
+
+    Of equal losses the first name in the alphabet is given.
+    """
+    ordered = sorted(parameters, key=lambda parameter: parameter.name)
+    losses = [
+        f"IF({p.name} IS NULL, 0D, {literal(p.weight)} * (100 - coalesce({score(p.name)}, 0D)))"
+        for p in ordered
+    ]
+    worst = f"greatest(array_max(lost) - {TOLERANCE}, {TOLERANCE})"
+    first = first_label({p.name: f"lost[{slot}] >= {worst}" for slot, p in enumerate(ordered)})
+    return f"transform(array(array({', '.join(losses)})), lost -> {first})[0]"
+
+
 def index_class(value: str) -> str:
     """The class of an index or of a single score; ``Unknown`` for null."""
     reached = {

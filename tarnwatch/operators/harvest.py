@@ -6,9 +6,9 @@ from tarnwatch.functions.values import case, literal, recode
 from tarnwatch.operators import medians
 from tarnwatch.operators.columns import project, summarise
 from tarnwatch.operators.indexing import with_index
-from tarnwatch.operators.network import SITE, Network
+from tarnwatch.operators.network import DAY_BOUNDS, SITE, Network
 from tarnwatch.operators.search import SOURCES
-from tarnwatch.operators.skew import join_side
+from tarnwatch.operators.skew import stored_side
 from tarnwatch.parameters import PARAMETER_NAMES
 from tarnwatch.runtime import materialize_measured
 
@@ -30,14 +30,15 @@ def harvest_daily_samples(network: Network, tries: DataFrame, min_parameters: in
     chosen, sizes = materialize_measured(
         tries.join(_first_with_samples(finds, min_parameters), _TRY),
         busiest_day="coalesce(max(busiest_day), 0)",
+        **DAY_BOUNDS,
     )
     crowded = None
     if sizes.busiest_day > medians.CROWDED_ROWS:
         crowded = medians.over_the_limit(project(chosen, "zip_code", n_rows="busiest_day"))
-    winners = join_side(chosen, sizes.n_rows)
+    winners = stored_side(chosen)
     used = finds.join(winners, _CHOICE, "left_semi")
     links = project(used, "zip_code", *SITE, "first_date", "last_date").distinct()
-    gathered = network.gather(links, "zip_code")
+    gathered = network.gather(links, "zip_code", sizes.first_day, sizes.last_day)
     days = with_index(medians.parameter_medians(gathered, ["zip_code", "sample_date"], crowded))
     samples = days.where(f"n_params >= {min_parameters}")
     return samples.withColumnRenamed("first_site_id", "site_id").join(winners, "zip_code")

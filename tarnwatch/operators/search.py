@@ -15,7 +15,12 @@ from tarnwatch.functions.values import (
     trimmed,
 )
 from tarnwatch.operators.columns import derive, derive_once, project, records, summarise
-from tarnwatch.operators.spatial import CENTRE, MILES_FROM_CENTRE, points_near_areas
+from tarnwatch.operators.spatial import (
+    CENTRE,
+    MILES_FROM_CENTRE,
+    points_near_any,
+    points_near_areas,
+)
 from tarnwatch.parameters import PORTAL, SENSOR_NETWORK
 from tarnwatch.sources.gazetteer import is_zip_code, with_place
 
@@ -30,6 +35,9 @@ SOURCES = (PORTAL, SENSOR_NETWORK)
 # What decides which sites a search covers.
 AREA = (*CENTRE, "radius_miles", "include_groundwater", "data_source")
 
+_BY_CIRCLE = f"data_source = {literal(PORTAL)}"
+_IS_FRESH = "site_group IN ('surface', 'groundwater')"
+
 
 def validate_requests(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Give each request a ``status`` and, if that is ``ok``, its position and place."""
@@ -110,18 +118,26 @@ def sites_in_reach(
     Surface water always counts, groundwater on request, and seawater never. Sites have
     ``data_source``, ``site_group`` and a position; the pairs also get ``distance_miles``.
     """
-    by_circle = f"data_source = {literal(PORTAL)}"
+    near = points_near_areas(sites.where(_IS_FRESH), _areas(searches, sources), "data_source")
+    return (
+        derive(near, distance_miles=MILES_FROM_CENTRE)
+        .where("site_group = 'surface' OR include_groundwater")
+        .where(f"IF({_BY_CIRCLE}, distance_miles <= radius_miles, longitude BETWEEN west AND east)")
+        .drop("west", "east")
+    )
+
+
+def sites_near_any(sites: DataFrame, searches: DataFrame) -> DataFrame:
+    """The sites that some search may reach, found without pairing them with the searches."""
+    return points_near_any(sites.where(_IS_FRESH), _areas(searches, SOURCES))
+
+
+def _areas(searches: DataFrame, sources: Sequence[str]) -> DataFrame:
+    """Each search once per source, with its reach in degrees."""
     circle = geometry.circle_reach("centre_latitude", "radius_miles")
     box = geometry.box_reach("centre_latitude", "radius_miles")
-    reach = {axis: f"IF({by_circle}, {circle[axis]}, {box[axis]})" for axis in circle}
     asked = derive(searches, data_source=f"explode(array({', '.join(map(literal, sources))}))")
-    areas = derive_once(asked, **reach)
-    fresh = sites.where("site_group IN ('surface', 'groundwater')")
-    near = derive(points_near_areas(fresh, areas, "data_source"), distance_miles=MILES_FROM_CENTRE)
-    return near.where(
-        "(site_group = 'surface' OR include_groundwater)"
-        f" AND IF({by_circle}, distance_miles <= radius_miles, longitude BETWEEN west AND east)"
-    ).drop("west", "east")
+    return derive_once(asked, **{a: f"IF({_BY_CIRCLE}, {circle[a]}, {box[a]})" for a in circle})
 
 
 def with_pool(searches: DataFrame) -> DataFrame:

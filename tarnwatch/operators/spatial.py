@@ -7,6 +7,7 @@ that it touches, so an equi-join on the cell meets each nearby pair once and no
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarnwatch.functions import geometry
 from tarnwatch.functions.values import decimal_number, literal
@@ -51,13 +52,35 @@ def points_near_areas(
     ``north_south`` and ``east_west`` degrees. The pairs get the area's ``west`` and ``east`` edge,
     to six decimals; these may lie beyond the 180th meridian.
     """
+    near = fan_out_join(_in_cells(points, around), _over_cells(areas, around), ["_cell", *keys])
+    return near.where("latitude BETWEEN south AND north").drop("_cell", "south", "north")
+
+
+def points_near_any(points: DataFrame, areas: DataFrame) -> DataFrame:
+    """The points in the cells that some area touches; they include all points inside an area.
+
+    The globe has some 260,000 cells, so the touched ones are always safe to broadcast.
+    """
+    touched = _over_cells(areas, _CELLS_AROUND_THE_GLOBE).select("_cell").distinct()
+    located = _in_cells(points, _CELLS_AROUND_THE_GLOBE)
+    return located.join(F.broadcast(touched), "_cell", "left_semi").drop("_cell")
+
 
-    def line(degrees: str) -> str:
-        return f"floor({degrees} * {around} / 360)"
+def _line(degrees: str, around: int) -> str:
+    return f"floor({degrees} * {around} / 360)"
 
-    def cell(row: str, column: str) -> str:
-        return f"{row} * {around} + pmod({column}, {around})"
 
+def _cell(row: str, column: str, around: int) -> str:
+    return f"{row} * {around} + pmod({column}, {around})"
+
+
+def _in_cells(points: DataFrame, around: int) -> DataFrame:
+    row, column = (_line(axis, around) for axis in ("latitude", "longitude"))
+    return derive(points, _cell=_cell(row, column, around))
+
+
+def _over_cells(areas: DataFrame, around: int) -> DataFrame:
+    """Each area with its four edges, once for every cell that it touches."""
     edges = {
         "south": "centre_latitude - north_south",
         "north": "centre_latitude + north_south",
@@ -66,10 +89,7 @@ def points_near_areas(
     }
     rounded = derive_once(areas, **{name: f"round({edge}, 6)" for name, edge in edges.items()})
     boxes = rounded.drop("north_south", "east_west")
-    last_column = f"least({line('east')}, {line('west')} + {around - 1})"
-    rows = derive(boxes, _row=f"explode(sequence({line('south')}, {line('north')}))")
-    cells = derive(rows, _column=f"explode(sequence({line('west')}, {last_column}))")
-    covering = project(cells, *boxes.columns, _cell=cell("_row", "_column"))
-    located = derive(points, _cell=cell(line("latitude"), line("longitude")))
-    near = fan_out_join(located, covering, ["_cell", *keys])
-    return near.where("latitude BETWEEN south AND north").drop("_cell", "south", "north")
+    south, north, west, east = (_line(edge, around) for edge in edges)
+    rows = derive(boxes, _row=f"explode(sequence({south}, {north}))")
+    cells = derive(rows, _column=f"explode(sequence({west}, least({east}, {west} + {around - 1})))")
+    return project(cells, *boxes.columns, _cell=_cell("_row", "_column", around))

@@ -2,24 +2,27 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnwatch import files
+from tarnwatch.functions import index
 from tarnwatch.functions.values import literal, utc_day
 from tarnwatch.jobs import job
 from tarnwatch.operators import search, series
-from tarnwatch.operators.columns import derive, project
+from tarnwatch.operators.columns import derive, project, summarise
 from tarnwatch.operators.harvest import VALUED_PARAMETERS, harvest_daily_samples
 from tarnwatch.operators.lookup import SELECTION, Lookup
+from tarnwatch.operators.network import Network
 from tarnwatch.operators.skew import spread
 from tarnwatch.operators.spatial import CENTRE
-from tarnwatch.parameters import PARAMETER_NAMES, PORTAL, SENSOR_NETWORK
-from tarnwatch.runtime import concurrently, materialize
+from tarnwatch.parameters import PARAMETER_NAMES, PARAMETERS, PORTAL, SENSOR_NETWORK
+from tarnwatch.runtime import concurrently, materialize, materialize_measured
 from tarnwatch.sources import portal
 from tarnwatch.sources.gazetteer import read_gazetteer
-from tarnwatch.sources.monitoring import read_network, read_requests, read_sensor_positions
+from tarnwatch.sources.monitoring import read_archive, read_requests, read_sensor_positions
 from tarnwatch.sources.outputs import CSV_DIALECT, Outputs, current_path
 from tarnwatch.sources.schemas import HARVESTED_SAMPLES, SEARCH_REQUESTS, ddl
 from tarnwatch.sources.tables import read_table
@@ -68,7 +71,8 @@ _HARVEST_COLUMNS = (
 
 def open_lookup(spark: SparkSession, data_dir: str) -> Lookup:
     """The lookup of a data folder's requests against its measurements."""
-    return Lookup(read_requests(spark, data_dir), lambda: read_network(spark, data_dir))
+    readers = (partial(read, spark, data_dir) for read in (read_requests, read_archive))
+    return Lookup(*concurrently(spark, *readers))
 
 
 def _tries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +129,7 @@ def sensor_sites_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each request's first search that finds data, preferring the portal to the sensors."""
     lookup = open_lookup(spark, data_dir)
-    return lookup.for_requests(lookup.chosen.select("search_id", *SELECTION))
+    return lookup.for_requests(lookup.chosen.select("search_id", *SELECTION)).drop("search_id")
 
 
 @job(stores_result=True)
@@ -134,9 +138,9 @@ def lookup_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Writes ``lookup_export`` as CSV, from which :func:`read_exported_request` fetches one request.
     """
-    lookup = open_lookup(spark, data_dir)
-    rows = lookup.measurements().select(*_EXPORT_COLUMNS)
-    n_groups = min(1 + lookup.sizes.total // EXPORT_GROUP_ROWS, MAX_EXPORT_GROUPS)
+    measurements = open_lookup(spark, data_dir).measurements()
+    rows, size = materialize_measured(measurements.select(*_EXPORT_COLUMNS))
+    n_groups = min(1 + size.n_rows // EXPORT_GROUP_ROWS, MAX_EXPORT_GROUPS)
     grouped = derive(rows, request_group=f"concat(pmod(request_id, {n_groups}), '_of_{n_groups}')")
     balanced = grouped.hint("rebalance", "request_group")
     Outputs(spark, output_dir).csv("lookup_export", balanced, ["request_group"])
@@ -219,6 +223,65 @@ def lookup_forecast(
     return series.extend_trends(sloped.where("slope_per_day IS NOT NULL"), "request_id", months)
 
 
+def _same_search(codes: DataFrame, miles: float, start_date: date, end_date: date) -> DataFrame:
+    """One request for surface water around every ``zip_code``."""
+    return derive(
+        codes,
+        radius_miles=literal(float(miles)),
+        start_date=f"DATE '{start_date}'",
+        end_date=f"DATE '{end_date}'",
+        include_groundwater="false",
+    )
+
+
+@job(stores_result=True)
+def zip_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    zip_codes: Sequence[str] | None = None,
+    radius_miles: float = 25,
+    start_date: date = date(2024, 1, 1),
+    end_date: date = date(2024, 12, 31),
+) -> DataFrame:
+    """Rank ZIP codes by their water, in their state and overall, and name what drags each down.
+
+    All codes of the gazetteer, or the given ones among them, get the same search. Equal values
+    share a rank. Writes ``zip_comparison``.
+    """
+    gazetteer = read_gazetteer(spark, data_dir)
+    chosen = gazetteer if zip_codes is None else gazetteer.where(F.col("zip_code").isin(*zip_codes))
+    codes = project(
+        chosen,
+        "zip_code",
+        request_id="xxhash64(zip_code)",
+        listed_code="zip_code",
+        state="coalesce(state_code, 'Unknown')",
+    )
+    asked = _same_search(codes, radius_miles, start_date, end_date)
+    lookup = Lookup(search.validate_requests(asked, gazetteer), read_archive(spark, data_dir))
+    answers = materialize(lookup.answers())
+
+    # An index has two decimals, so at most 10,001 values are ranked here.
+    values = summarise(answers.where("wqi IS NOT NULL"), ["status", "wqi"], n="count(*)")
+    place = "int(sum(n) OVER (PARTITION BY status ORDER BY wqi DESC) - n + 1)"
+    ranked = answers.join(F.broadcast(project(values, "wqi", overall_rank=place)), "wqi", "left")
+    in_state = "OVER (PARTITION BY state)"
+    comparison = project(
+        ranked,
+        zip_code="listed_code",
+        state_code="state",
+        **{name: name for name in ("status", "step", "wqi")},
+        state_covered_pct=f"100 * count(wqi) {in_state} / count(*) {in_state}",
+        state_rank="IF(wqi IS NULL, NULL, rank() OVER (PARTITION BY state ORDER BY wqi DESC))",
+        overall_rank="overall_rank",
+        state_median_wqi=f"IF(wqi IS NULL, NULL, median(wqi) {in_state})",
+        weakest_parameter=index.weakest_parameter(PARAMETERS),
+    )
+    return Outputs(spark, output_dir).table("zip_comparison", comparison)
+
+
 @job(stores_result=True, gate=lambda samples: not samples.isEmpty())
 def harvest_zip_samples(
     spark: SparkSession,
@@ -240,14 +303,7 @@ def harvest_zip_samples(
     else:
         codes = spark.createDataFrame([(code,) for code in zip_codes], "zip_code string")
     start_date = end_date - timedelta(365 * history_years)
-    asked = project(
-        codes,
-        "zip_code",
-        radius_miles=literal(float(radius_miles)),
-        start_date=f"DATE '{start_date}'",
-        end_date=f"DATE '{end_date}'",
-        include_groundwater="false",
-    )
+    asked = _same_search(codes.select("zip_code"), radius_miles, start_date, end_date)
 
     def plan_tries() -> DataFrame:
         validated = search.validate_requests(asked, read_gazetteer(spark, data_dir))
@@ -255,14 +311,14 @@ def harvest_zip_samples(
         ladder = search.plan_ladder(known, HARVEST_MAX_RADIUS_MILES)
         return materialize(search.describe_tries(ladder))
 
-    dates = (min(start_date, end_date - timedelta(search.EXTENDED_HISTORY_DAYS)), end_date)
-    tries, network = concurrently(
-        spark, plan_tries, lambda: read_network(spark, data_dir, dates, valued=VALUED_PARAMETERS)
-    )
+    tries, archive = concurrently(spark, plan_tries, lambda: read_archive(spark, data_dir))
+    network = Network.build(archive, tries, valued=VALUED_PARAMETERS)
     days = harvest_daily_samples(network, tries, HARVEST_MIN_PARAMETERS)
     samples = materialize(
         project(days, *_HARVEST_COLUMNS, "description", sample_year="year(sample_date)")
     )
-    in_date_order = samples.sortWithinPartitions("zip_code", "sample_date")
+    # With one line per sample, a large file can be read by many tasks.
+    one_line = {name: rf"translate({name}, '\r\n', '  ')" for name in ("site_id", "state_code")}
+    in_date_order = derive(samples, **one_line).sortWithinPartitions("zip_code", "sample_date")
     Outputs(spark, output_dir).csv(HARVESTED_SAMPLES.name, in_date_order)
     return samples.drop("description", "sample_year")

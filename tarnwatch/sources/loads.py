@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarnwatch import files
 from tarnwatch.operators.columns import derive, project
@@ -27,17 +26,23 @@ GATHER_EVERY = 16
 _BOOKKEEPING = {"is_removed": "boolean", "load_no": "int"}
 
 
+def days_part(n_days: int) -> str:
+    """The ``part`` that puts so many consecutive days of ``sample_date`` into one folder."""
+    return f"int(floor(unix_date(sample_date) / {n_days}))"
+
+
 @dataclass(frozen=True, eq=False)
 class KeptTable:
     """A table's name, typed columns and key. One without a key only ever gains rows.
 
-    Files are sorted by ``clustered_by``, so that looking up a narrow range of it skips the rest.
+    ``part`` is an integer expression of few values by which every load is partitioned, so that
+    looking up some rows opens only the folders of their parts.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
-    clustered_by: str
+    part: str
 
     def current_rows(self, changes: DataFrame) -> DataFrame:
         """The rows that some changes leave. Changes without a ``load_no`` yet are the newest."""
@@ -84,8 +89,9 @@ class LoadedTables:
     ) -> DataFrame:
         """The stored rows behind :meth:`read`, with their ``load_no`` and ``is_removed``.
 
-        Matching happens before versions are compared. To match on columns outside the key, loads
-        must therefore remove a row, with its old values, whenever they replace it.
+        ``matching`` has the columns that make up the table's part, or else the ``part`` itself.
+        It applies before versions are compared. To match on columns outside the key, loads must
+        therefore remove a row, with its old values, whenever they replace it.
         """
         attempts, paths = list(self._attempts.values()), []
         number = len(attempts)
@@ -93,10 +99,20 @@ class LoadedTables:
             paths.append(f"{self.folder}/{table.name}/{attempts[number - 1]}")
             number -= _loads_held_by(number)
         schema = ddl({**table.columns, **_BOOKKEEPING})
+        if paths and matching is not None:
+            part = "part" if "part" in matching.columns else table.part
+            matching, size = materialize_measured(matching, parts=f"collect_set({part})")
+            wanted = {f"part={number}" for number in size.parts}
+            listed = ((path, files.list_names(self.spark, path)) for path in paths)
+            paths = [f"{path}/{name}" for path, names in listed for name in names if name in wanted]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if matching is None else _agreeing(rows, matching, table.clustered_by)
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        if matching is None:
+            return rows
+        side = join_side(matching, size.n_rows)
+        agreeing = derive(rows, part=table.part).join(side, matching.columns, "left_semi")
+        return agreeing.select(*rows.columns)
 
     def apply(self, name: str, load: Callable[[], Mapping[KeptTable, DataFrame]]) -> None:
         """Apply a load, unless one of that name is already recorded.
@@ -118,23 +134,11 @@ class LoadedTables:
         changes = project(rows, *table.columns, is_removed=is_removed, load_no=str(number))
         if _loads_held_by(number) > 1:
             earlier = self.changes(table, after_load=number - _loads_held_by(number))
-            gathered = table.net_changes(changes.unionByName(earlier))
-            changes = gathered.hint("rebalance", table.clustered_by)
-        in_order = changes.sortWithinPartitions(table.clustered_by)
-        in_order.write.parquet(f"{self.folder}/{table.name}/{attempt}")
+            changes = table.net_changes(changes.unionByName(earlier))
+        parted = derive(changes, part=table.part).hint("rebalance", "part")
+        parted.write.parquet(f"{self.folder}/{table.name}/{attempt}", partitionBy="part")
 
 
 def _loads_held_by(number: int) -> int:
     """How many loads, up to and including its own, the folder of a load holds."""
     return 1 if number % GATHER_EVERY else GATHER_EVERY * _loads_held_by(number // GATHER_EVERY)
-
-
-def _agreeing(rows: DataFrame, matching: DataFrame, clustered_by: str) -> DataFrame:
-    """The rows that equal some row of ``matching`` in its columns, read as narrowly as possible."""
-    bounded = clustered_by if clustered_by in matching.columns else matching.columns[0]
-    wanted, found = materialize_measured(
-        matching, low=f"string(min({bounded}))", high=f"string(max({bounded}))"
-    )
-    low, high = (F.lit(end).cast(rows.schema[bounded].dataType) for end in (found.low, found.high))
-    in_range = rows.where(F.col(bounded).between(low, high))
-    return in_range.join(join_side(wanted, found.n_rows), matching.columns, "left_semi")

@@ -1,13 +1,10 @@
 """Both measurement sources of a data folder, ready to be searched."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarnwatch.functions.values import literal, one_of
 from tarnwatch.operators.columns import project
-from tarnwatch.operators.network import Network
+from tarnwatch.operators.network import Archive
 from tarnwatch.operators.search import validate_requests
 from tarnwatch.parameters import PORTAL, SENSOR_NETWORK
 from tarnwatch.runtime import concurrently
@@ -36,25 +33,22 @@ def read_sensor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.distinct()
 
 
-def read_network(
-    spark: SparkSession, data_dir: str, dates: tuple[date, date] | None = None, **per_day: str
-) -> Network:
-    """Both sources' sites and measurements, if given only from the first to the last of ``dates``.
-
-    For ``per_day``, see :meth:`Network.build`.
-    """
+def read_archive(spark: SparkSession, data_dir: str) -> Archive:
+    """Both sources' sites and measurements."""
     stations, positions, results, readings = concurrently(
         spark,
         lambda: portal.read_stations(spark, data_dir),
         lambda: read_sensor_positions(spark, data_dir),
         lambda: portal.read_measurements(spark, data_dir),
-        lambda: sensors.to_measurements(read_table(spark, data_dir, SENSOR_READINGS)),
+        lambda: read_table(spark, data_dir, SENSOR_READINGS),
     )
-    sites = _both_sources(stations, positions, _POSITION)
-    measurements = _both_sources(results, readings, _MEASUREMENT)
-    if dates:
-        measurements = measurements.where(F.col("sample_date").between(*dates))
-    return Network.build(sites, measurements, **per_day)
+
+    def measurements(first_day: int, last_day: int) -> DataFrame:
+        days = f"date_from_unix_date({first_day}) AND date_from_unix_date({last_day})"
+        sensed = sensors.to_measurements(sensors.within_days(readings, first_day, last_day))
+        return _both_sources(results.where(f"sample_date BETWEEN {days}"), sensed, _MEASUREMENT)
+
+    return Archive(_both_sources(stations, positions, _POSITION), measurements)
 
 
 def _both_sources(

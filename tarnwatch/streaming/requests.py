@@ -1,16 +1,16 @@
 """The job that answers search requests as they arrive."""
 
-from functools import cache, partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnwatch.jobs import job
 from tarnwatch.operators.lookup import Lookup
 from tarnwatch.operators.search import validate_requests
-from tarnwatch.runtime import scratch_folder
+from tarnwatch.runtime import materialize, scratch_folder
 from tarnwatch.sources.gazetteer import read_gazetteer
 from tarnwatch.sources.loads import KeptTable, LoadedTables
-from tarnwatch.sources.monitoring import read_network
+from tarnwatch.sources.monitoring import read_archive
 from tarnwatch.sources.schemas import SEARCH_REQUESTS
 from tarnwatch.sources.tables import stream_table
 from tarnwatch.streaming.running import apply_batches
@@ -28,7 +28,7 @@ ANSWERS = KeptTable(
         "wqi_class": "string",
     },
     key=(),
-    clustered_by="request_id",
+    part="int(pmod(request_id DIV 4000000, 1024))",
 )
 
 
@@ -43,14 +43,15 @@ def stream_zip_lookup(
 ) -> DataFrame:
     """Answer each arriving search request once, and append the answer to ``live_lookups``.
 
-    The sites and their calendars are prepared once per run and serve all of its batches.
+    The site lists are prepared once per run. A batch reads only its own places and dates.
     """
     tables = LoadedTables(spark, f"{output_dir or scratch_folder(spark)}/live_lookups")
     gazetteer = read_gazetteer(spark, data_dir)
-    shared_network = cache(partial(read_network, spark, data_dir))
+    archive = read_archive(spark, data_dir)
+    archive = replace(archive, sites=materialize(archive.sites))
 
     def answer(batch: DataFrame) -> dict[KeptTable, DataFrame]:
-        return {ANSWERS: Lookup(validate_requests(batch, gazetteer), shared_network).answers()}
+        return {ANSWERS: Lookup(validate_requests(batch, gazetteer), archive).answers()}
 
     requests = stream_table(spark, data_dir, SEARCH_REQUESTS, files_per_batch)
     apply_batches(requests, tables, answer, poll_seconds)

@@ -1,6 +1,7 @@
 """Jobs that apply overlapping downloads of portal results to stored tables, load by load."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +16,22 @@ from tarnwatch.operators.indexing import (
 )
 from tarnwatch.runtime import materialize, scratch_folder
 from tarnwatch.sources import portal
-from tarnwatch.sources.loads import KeptTable, LoadedTables
+from tarnwatch.sources.loads import KeptTable, LoadedTables, days_part
 from tarnwatch.sources.schemas import LAB_RESULTS
 from tarnwatch.sources.tables import conform, open_table
 
+# Ids are handed out in ascending order, so new results and their revisions share few ranges of ids.
 RESULTS = KeptTable(
     "results",
     {name: kind for name, kind in LAB_RESULTS.columns.items() if name != "result_comment"},
     key=("result_id",),
-    clustered_by="result_id",
+    part="int(pmod(result_id DIV 4000000, 4096))",
 )
-DAILY_INDEX = KeptTable("daily_index", DAILY_INDEX_COLUMNS, SITE_DAY, clustered_by="site_id")
+RESULTS_BY_DAY = replace(RESULTS, name="results_by_day", part=days_part(91))
+DAILY_INDEX = KeptTable("daily_index", DAILY_INDEX_COLUMNS, SITE_DAY, days_part(91))
+
+# The span of arrival time in one load. This suits a first import; a daily run would take one day.
+LOAD_DAYS = 1000
 
 # Of two rows for one result, the greater by these columns in turn is the current one. As this order
 # is total, the outcome does not depend on how rows are cut into loads or on the loads' order.
@@ -43,22 +49,23 @@ _VERSION = f"struct({', '.join(_PRECEDENCE)})"
 
 @job(stores_result=True)
 def lab_results_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_loads: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, load_days: int = LOAD_DAYS
 ) -> DataFrame:
     """Keep the current form of every portal result in ``current_results``.
 
-    The delivery in the data folder is applied in loads by arrival time. Loads that the output
-    folder has already seen are skipped, so running the job again finishes an interrupted run.
+    The delivery in the data folder is applied in loads of ``load_days`` of arrival time. Loads that
+    the output folder has already seen are skipped, so running the job again finishes an interrupted
+    run, or applies just the spans in which rows were added.
     """
     tables = LoadedTables(spark, f"{output_dir or scratch_folder(spark)}/current_results")
-    for name, rows in cut_into_loads(_delivery(spark, data_dir), n_loads):
+    for name, rows in cut_into_loads(_delivery(spark, data_dir), load_days):
         tables.apply(name, partial(upsert_results, tables, rows))
     return tables.read(RESULTS)
 
 
 @job(stores_result=True)
 def daily_index_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_loads: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, load_days: int = LOAD_DAYS
 ) -> DataFrame:
     """Keep the daily station index in ``station_days`` current as late and revised results arrive.
 
@@ -66,7 +73,7 @@ def daily_index_refresh(
     resumed as in ``lab_results_upsert``.
     """
     tables = LoadedTables(spark, f"{output_dir or scratch_folder(spark)}/station_days")
-    for name, rows in cut_into_loads(_delivery(spark, data_dir), n_loads):
+    for name, rows in cut_into_loads(_delivery(spark, data_dir), load_days):
         tables.apply(name, partial(refresh_days, tables, rows))
     return tables.read(DAILY_INDEX)
 
@@ -77,17 +84,15 @@ def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(conform(delivered, LAB_RESULTS), *RESULTS.columns)
 
 
-def cut_into_loads(delivery: DataFrame, n_loads: int) -> Iterator[tuple[str, DataFrame]]:
-    """Equal spans of arrival time, oldest first, each under a name that identifies its content."""
-    [(first, last, n_rows, checksum)] = delivery.selectExpr(
-        "unix_micros(min(loaded_at))",
-        "unix_micros(max(loaded_at))",
-        "count(*)",
-        "hex(sum(hash(*)))",
-    ).collect()
-    for number in range(n_loads if n_rows else 0):
-        start, end = (first + (last + 1 - first) * part // n_loads for part in (number, number + 1))
-        within = f"loaded_at >= timestamp_micros({start}) AND loaded_at < timestamp_micros({end})"
+def cut_into_loads(delivery: DataFrame, load_days: int) -> Iterator[tuple[str, DataFrame]]:
+    """Fixed spans of arrival time, oldest first, each named by its own content alone."""
+    seconds = 86_400 * load_days
+    started = f"unix_seconds(loaded_at) - pmod(unix_seconds(loaded_at), {seconds})"
+    hashed = project(delivery.where("loaded_at IS NOT NULL"), start=started, content="hash(*)")
+    spans = summarise(hashed, ["start"], n_rows="count(*)", checksum="hex(sum(content))")
+    for start, n_rows, checksum in sorted(spans.collect()):
+        end = start + seconds
+        within = f"loaded_at >= timestamp_seconds({start}) AND loaded_at < timestamp_seconds({end})"
         yield f"{start}_to_{end}_of_{n_rows}_rows_{checksum}", delivery.where(within)
 
 
@@ -104,11 +109,12 @@ def upsert_results(tables: LoadedTables, load: DataFrame) -> dict[KeptTable, Dat
 def refresh_days(tables: LoadedTables, load: DataFrame) -> dict[KeptTable, DataFrame]:
     """A load's changes to the results, and to the index of each station-day that they touch."""
     changed = materialize(upsert_results(tables, load)[RESULTS])
-    stored = tables.changes(RESULTS, matching=changed.select(*SITE_DAY).distinct())
+    stored = tables.changes(RESULTS_BY_DAY, matching=changed.select(*SITE_DAY).distinct())
     versions = stored.unionByName(changed, allowMissingColumns=True)
     measurements = portal.index_measurements(RESULTS.current_rows(versions))
     indexed = daily_site_index(measurements, crowded_site_days(versions))
     refreshed = derive(indexed, is_removed="false")
     # A day that a result leaves is removed, and stays only if it also has a refreshed row.
-    left = changed.where("is_removed").select(*SITE_DAY, "is_removed").dropna()
-    return {RESULTS: changed, DAILY_INDEX: refreshed.unionByName(left, allowMissingColumns=True)}
+    left = changed.where("is_removed").select(*SITE_DAY, "is_removed").dropna().distinct()
+    days = refreshed.unionByName(left, allowMissingColumns=True)
+    return {RESULTS: changed, RESULTS_BY_DAY: changed, DAILY_INDEX: days}

@@ -19,18 +19,20 @@ from tarnwatch.operators.indexing import (
 )
 from tarnwatch.runtime import materialize, scratch_folder
 from tarnwatch.sources import sensors
-from tarnwatch.sources.loads import KeptTable, LoadedTables
+from tarnwatch.sources.loads import KeptTable, LoadedTables, days_part
 from tarnwatch.sources.schemas import SENSOR_READINGS
 from tarnwatch.sources.tables import stream_table
 from tarnwatch.streaming.running import apply_batches, run_streams
 
+_WEEK = days_part(7)
+
 MEASUREMENTS = KeptTable(
     "measurements",
     {"site_id": "string", "sample_date": "date", "parameter": "string", "measured_value": "double"},
     key=(),
-    clustered_by="sample_date",
+    part=_WEEK,
 )
-DAILY_INDEX = KeptTable("daily_index", DAILY_INDEX_COLUMNS, SITE_DAY, clustered_by="site_id")
+DAILY_INDEX = KeptTable("daily_index", DAILY_INDEX_COLUMNS, SITE_DAY, _WEEK)
 ALERTS = KeptTable(
     "alerts",
     {
@@ -44,7 +46,12 @@ ALERTS = KeptTable(
         "became_unsafe": "boolean",
     },
     SITE_DAY,
-    clustered_by="site_id",
+    _WEEK,
+)
+
+# The weeks in which each site has data, which lead from a day to its neighbours across any gap.
+SITE_WEEKS = KeptTable(
+    "site_weeks", {"site_id": "string", "week": "int"}, key=(), part="pmod(hash(site_id), 16)"
 )
 
 _ROUTES = {
@@ -113,7 +120,7 @@ def stream_class_alerts(
     def revise(batch: DataFrame) -> dict[KeptTable, DataFrame]:
         revised = _revise_days(tables, batch)
         days = materialize(revised[DAILY_INDEX])
-        return {**revised, DAILY_INDEX: days, ALERTS: _revise_alerts(tables, days)}
+        return {**revised, DAILY_INDEX: days, **_revise_alerts(tables, days)}
 
     readings = stream_table(spark, data_dir, SENSOR_READINGS, files_per_batch)
     apply_batches(_measurements(readings), tables, revise, poll_seconds)
@@ -132,9 +139,23 @@ def _revise_days(tables: LoadedTables, batch: DataFrame) -> dict[KeptTable, Data
     return {MEASUREMENTS: batch, DAILY_INDEX: indexed}
 
 
-def _revise_alerts(tables: LoadedTables, revised_days: DataFrame) -> DataFrame:
+def _revise_alerts(tables: LoadedTables, revised_days: DataFrame) -> dict[KeptTable, DataFrame]:
+    """The alerts to raise, alter or withdraw, from the revised weeks and those next to them."""
+    touched = project(revised_days, "site_id", week=_WEEK, is_touched="true").distinct()
+    known = tables.read(SITE_WEEKS, matching=touched.select("site_id").distinct())
+    weeks = touched.join(derive(known, is_known="true"), ["site_id", "week"], "full")
+    around = "OVER (PARTITION BY site_id ORDER BY week ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)"
+    needed = derive(weeks, is_needed=f"bool_or(is_touched) {around}").where("is_needed")
+    stored = tables.read(DAILY_INDEX, matching=project(needed, "site_id", part="week"))
+
+    judged = materialize(_judge_days(stored, revised_days))
+    withdrawn = tables.read(ALERTS, matching=judged.where("is_removed").select(*SITE_DAY))
+    alerts = judged.where("NOT is_removed").unionByName(derive(withdrawn, is_removed="true"))
+    return {ALERTS: alerts, SITE_WEEKS: weeks.where("is_known IS NULL")}
+
+
+def _judge_days(stored: DataFrame, revised_days: DataFrame) -> DataFrame:
     """Judge each revised day anew, and the day that follows it at its site."""
-    stored = tables.read(DAILY_INDEX, matching=revised_days.select("site_id").distinct())
     unchanged = stored.join(revised_days, list(SITE_DAY), "left_anti")
     series = derive(unchanged, revised="false").unionByName(derive(revised_days, revised="true"))
     day = "struct(sample_date, wqi, wqi_class, revised)"

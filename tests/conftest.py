@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tarnwatch.operators import lookup, medians, ranks, skew
+from tarnwatch.sources.outputs import Outputs
 from tests.roughen import roughened_copy
-from tests.support import write_table
+from tests.support import physical_plan, write_table
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +55,23 @@ def as_if_huge(monkeypatch) -> None:
     monkeypatch.setattr(lookup, "LARGE_SEARCH_ROWS", 10)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """Gathers the physical plan of every frame that is checkpointed or written as a table."""
+    plans, frames = [], type(spark.range(0))
+    checkpoint, write = frames.checkpoint, Outputs.table
+
+    def recorded(frame):
+        plans.append(physical_plan(frame))
+        return frame
+
+    monkeypatch.setattr(frames, "checkpoint", lambda frame: checkpoint(recorded(frame)))
+    monkeypatch.setattr(
+        Outputs, "table", lambda self, name, frame, *more: write(self, name, recorded(frame), *more)
+    )
+    return plans
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")

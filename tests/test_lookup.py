@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tarnwatch.plans import lookup
+from tarnwatch.plans import geography, lookup
 from tarnwatch.sources.outputs import current_path, read_output
 from tests.support import (
     NAN,
@@ -12,6 +12,7 @@ from tests.support import (
     by_key,
     lab_result,
     moment,
+    physical_plan,
     place,
     reading,
     request,
@@ -102,6 +103,61 @@ def test_every_request_is_answered_or_told_why_not(spark, world, output_dir):
     assert [len(unanswered[number].searches_tried) for number in (5, 10)] == [1, 0]
 
 
+def test_every_scan_of_measurements_is_limited_to_the_dates_and_sites_in_reach(
+    spark, data_with, stored_plans
+):
+    data_dir = data_with(**WORLD | {"search_requests": [request(1, "00001")]})
+    opened = lookup.open_lookup(spark, data_dir)
+    assert set(by_key(opened.network.sites, "site_id")) == {"near", "also near", "well"}
+    assert rows_of(opened.answers(), "n_measurements", "ph") == [(8, 7.0)]
+    calendars, medians = (plan for plan in stored_plans if "lab_results" in plan)
+    for plan, first_day in ((calendars, "2021-01-01"), (medians, "2024-01-01")):
+        pushed = " ".join(line for line in plan.splitlines() if line.startswith("PushedFilters"))
+        assert f"GreaterThanOrEqual(sample_date,{first_day})" in pushed
+        assert f"GreaterThanOrEqual(measured_at,{first_day}" in pushed
+        assert "LessThanOrEqual(sample_date,2024-12-31)" in pushed and "LeftSemi" in plan
+
+
+def test_a_day_pools_the_values_of_all_sites(spark, world):
+    days = lookup.lookup_daily_index(spark, world).where("request_id IN (1, 5)")
+    # On the first day pH 6 scores 90, nitrate 9 scores 70 and turbidity 9 scores 80.
+    assert rows_of(days) == [
+        (1, date(2024, 6, 1), 5, 2, 3, round((9.9 + 7 + 6.4) / 0.29, 2), "Good"),
+        (1, date(2024, 7, 1), 1, 1, 1, 90.0, "Excellent"),
+        (1, date(2024, 8, 1), 1, 1, 1, 100.0, "Excellent"),
+    ]
+
+
+def test_only_surface_stations_with_values_count_as_monitoring(spark, world):
+    half_a_degree = pytest.approx(34.55, abs=0.01)
+    assert rows_of(geography.zip_monitoring_gaps(spark, world)) == [
+        ("00001", 2, 7, date(2024, 8, 1), "near", 0.0),
+        ("00002", 0, 0, None, "beyond the sensor", half_a_degree),
+        ("00003", 0, 0, None, "35 miles off", half_a_degree),
+        ("00004", 1, 1, date(2021, 6, 1), "closed", 0.0),
+        ("00005", 0, 0, None, None, None),
+        ("00006", 0, 0, None, None, None),
+    ]
+
+
+def test_zip_codes_are_ranked_with_shared_places_and_their_weakest_parameter(spark, data_with):
+    tied = [lab_result("tied", name, "12") for name in ("Temperature, water", "Turbidity")]
+    tied += [lab_result("tied", "Temperature, water", "-10"), lab_result("tied", "Nitrate", "20")]
+    sites = [station("tied", 0, 70)]
+    data_with(zip_places=[place("00007", 0, 70)], stations=sites, lab_results=tied)
+    covered = pytest.approx(100 * 4 / 6)
+    # At the last code, temperature 1 and nitrate 20 both score 40 with the same weight.
+    assert rows_of(lookup.zip_comparison(spark, data_with(**WORLD))) == [
+        ("00001", "AA", "ok", 1, 84.14, covered, 4, 4, 95.0, "nitrate"),
+        ("00002", "AA", "ok", 1, 90.0, covered, 3, 3, 95.0, "ph"),
+        ("00003", "AA", "ok", 2, 100.0, covered, 1, 1, 95.0, None),
+        ("00004", "AA", "ok", 3, 100.0, covered, 1, 1, 95.0, None),
+        ("00005", "AA", "no_values", 1, None, covered, None, None, None, None),
+        ("00006", "AA", "no_data", None, None, covered, None, None, None, None),
+        ("00007", "Unknown", "ok", 1, 51.43, 100.0, 1, 5, 51.43, "nitrate"),
+    ]
+
+
 def test_the_ladder_clamps_rounds_and_skips_repeats(spark, data_with):
     requests = [
         request(1, "00001", radius_miles=0.1, start_date=date(2024, 12, 31)),
@@ -126,6 +182,7 @@ def test_one_request_can_be_fetched_from_the_export(spark, world, output_dir):
     fetched = lookup.read_exported_request(spark, output_dir, 7)
     assert fetched.count() == 8
     assert rows_of(fetched) == rows_of(exported.where("request_id = 7"))
+    assert "Join" not in physical_plan(exported)
 
 
 def test_requests_without_a_trend_are_listed_for_the_model(spark, world, output_dir):

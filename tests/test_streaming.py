@@ -3,11 +3,13 @@
 import random
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tarnwatch import files
+from tarnwatch.functions.values import day_number
 from tarnwatch.sources import loads
 from tarnwatch.sources.loads import KeptTable, LoadedTables
 from tarnwatch.sources.schemas import LAB_RESULTS
@@ -29,6 +31,19 @@ REVISIONS = [
     lab_result("untouched", "pH", "7", result_id=5, loaded_at=moment(1)),
 ]
 
+# This span cuts those results into three loads, on 5 and 17 December.
+LOAD_DAYS = 12
+
+
+def spoil_other_parts(table: Path, n_days: int, *spared: date) -> dict[Path, bytes]:
+    """Corrupt, for the test, the files of all but some days' parts; return what they held."""
+    kept = {f"part={day_number(day) // n_days}" for day in spared}
+    paths = (path for path in table.glob("*/part=*/*.parquet") if path.parent.name not in kept)
+    originals = {path: path.read_bytes() for path in paths}
+    for path in originals:
+        path.write_bytes(b"not Parquet")
+    return originals
+
 
 @pytest.fixture
 def stop_once(monkeypatch):
@@ -111,9 +126,10 @@ def test_a_stopped_load_stays_unseen_until_a_restart_finishes_it(
     spark, data_with, output_dir, stop_once
 ):
     data_dir, store = data_with(lab_results=REVISIONS), f"{output_dir}/current_results"
+    run = partial(results.lab_results_upsert, spark, data_dir, output_dir, load_days=LOAD_DAYS)
     stop_once(1, after_recording=False)
     with pytest.raises(OSError, match="stopped for the test"):
-        results.lab_results_upsert(spark, data_dir, output_dir)
+        run()
     first_load = LoadedTables(spark, store).read(results.RESULTS)
     assert rows_of(first_load, "result_id", "result_value") == [
         (1, "7"),
@@ -122,35 +138,68 @@ def test_a_stopped_load_stays_unseen_until_a_restart_finishes_it(
         (5, "7"),
     ]
     for _ in range(2):
-        assert_matches_definition(
-            results.lab_results_upsert(spark, data_dir, output_dir), "lab_results_upsert", data_dir
-        )
+        assert_matches_definition(run(), "lab_results_upsert", data_dir)
         assert len(LoadedTables(spark, store).applied) == 3
 
 
 def test_loads_may_come_in_any_order_and_again(spark, data_with, output_dir):
     data_dir, tables = data_with(lab_results=REVISIONS), LoadedTables(spark, output_dir)
-    cut = [rows for _, rows in results.cut_into_loads(read_table(spark, data_dir, LAB_RESULTS), 3)]
+    delivery = read_table(spark, data_dir, LAB_RESULTS)
+    cut = [rows for _, rows in results.cut_into_loads(delivery, LOAD_DAYS)]
     for number, which in enumerate([2, 0, 1, 0]):
         tables.apply(f"load-{number}", partial(results.upsert_results, tables, cut[which]))
     assert_matches_definition(tables.read(results.RESULTS), "lab_results_upsert", data_dir)
 
 
-def test_a_refresh_rewrites_only_touched_days(
-    spark, data_with, output_dir, monkeypatch
-):
+def test_a_refresh_rewrites_only_touched_days(spark, data_with, output_dir, monkeypatch):
     monkeypatch.setattr(loads, "GATHER_EVERY", 2)
     data_dir = data_with(lab_results=REVISIONS)
-    days = results.daily_index_refresh(spark, data_dir, output_dir)
+    days = results.daily_index_refresh(spark, data_dir, output_dir, load_days=LOAD_DAYS)
     assert_matches_definition(days, "daily_index_refresh", data_dir)
     assert rows_of(days, "site_id", "ph") == [("A", 5.0), ("C", 8.0), ("untouched", 7.0)]
     last_load = spark.read.parquet(f"{output_dir}/station_days/daily_index/000000003-*")
     assert set(rows_of(last_load, "site_id")) == {("A",), ("C",)}
 
 
+def test_a_new_file_is_one_load_that_reads_only_its_own_folders(spark, data_with, output_dir):
+    busy_day, store = date(2020, 3, 1), Path(output_dir, "station_days")
+    run = partial(results.daily_index_refresh, spark, output_dir=output_dir, load_days=1)
+
+    def on_busy_day(value: str, arrival: int) -> list[dict]:
+        changes = {"sample_date": busy_day, "loaded_at": moment(arrival)}
+        return [lab_result("A", "pH", value, result_id=n, **changes) for n in range(50)]
+
+    years = range(2015, 2020)
+    history = [lab_result("A", "pH", "7", result_id=y, sample_date=date(y, 6, 1)) for y in years]
+    run(data_with(lab_results=history + on_busy_day("7", 1)))
+    originals = spoil_other_parts(store / "results_by_day", 91, busy_day)
+    days = run(data_dir := data_with(lab_results=on_busy_day("5", 2)))
+
+    assert len(originals) == len(years) and len(LoadedTables(spark, str(store)).applied) == 2
+    assert_matches_definition(days, "daily_index_refresh", data_dir)
+    written = spark.read.parquet(f"{store}/daily_index/000000002-*")
+    assert rows_of(written, "sample_date", "is_removed") == [(busy_day, False), (busy_day, True)]
+
+
+def test_a_late_reading_opens_only_its_week_and_the_two_next_to_it(spark, data_with, output_dir):
+    store = Path(output_dir, "sensor_alerts")
+    history = [reading("1", moment(1, month=month), 7.0) for month in range(1, 13)]
+    sensors.stream_class_alerts(spark, data_with(sensor_readings=history), output_dir)
+    assert not list(store.glob("alerts/*/part=*"))
+    assert len(spoil_other_parts(store / "measurements", 7)) == 12
+    neighbours = (date(2024, 5, 1), date(2024, 6, 1))
+    assert len(spoil_other_parts(store / "daily_index", 7, *neighbours)) == 10
+
+    late = data_with(sensor_readings=[reading("1", moment(15, month=5), 4.0)])
+    assert rows_of(sensors.stream_class_alerts(spark, late, output_dir), "sample_date") == [
+        (date(2024, 5, 15),),
+        (date(2024, 6, 1),),
+    ]
+
+
 def test_gathering_loads_changes_no_row_and_keeps_the_folders_few(spark, output_dir, monkeypatch):
     monkeypatch.setattr(loads, "GATHER_EVERY", 3)
-    table = KeptTable("things", {"id": "int", "shelf": "int"}, ("id",), clustered_by="id")
+    table = KeptTable("things", {"id": "int", "shelf": "int"}, ("id",), part="shelf % 2")
     chance, shelves = random.Random(11), {}
     for number in range(16):
         touched = chance.sample(range(12), 5)
@@ -165,4 +214,4 @@ def test_gathering_loads_changes_no_row_and_keeps_the_folders_few(spark, output_
     for shelf in range(3):
         found = tables.read(table, matching=spark.createDataFrame([(shelf,)], "shelf int"))
         assert rows_of(found) == sorted(entry for entry in shelves.items() if entry[1] == shelf)
-    assert len({path.rsplit("/", 1)[0] for path in tables.read(table).inputFiles()}) == 4
+    assert len({path.rsplit("/", 2)[0] for path in tables.read(table).inputFiles()}) == 4
