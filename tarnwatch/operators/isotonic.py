@@ -17,6 +17,7 @@ from tarnwatch.functions.values import lottery_number
 from tarnwatch.operators.columns import derive, project, summarise
 from tarnwatch.operators.ranks import running_totals, store_with_cuts, with_slice
 from tarnwatch.operators.resampling import poisson_weights, replicate_blocks
+from tarnwatch.operators.skew import spread
 from tarnwatch.operators.splits import SEED
 from tarnwatch.runtime import materialize, materialize_measured, task_count
 
@@ -27,6 +28,7 @@ MAX_BLOCKS = 1_000_000
 _LEAST_RISE = 1e-11
 
 _BLOCKS = "curve int, low double, high double, weight double, total double"
+_ERROR_SUMS = "curve int, error double, weight double"
 
 
 class Curves:
@@ -108,7 +110,10 @@ def fit_curves(rows: DataFrame, x: str, y: str, curves: str = "array(0)") -> Cur
 def resampled_errors(
     stored: DataFrame, identity: str, x: str, y: str, n_resamples: int, fit_share: float = 0.8
 ) -> DataFrame:
-    """One ``mae`` per bootstrap resample: fitted on a share of its draws, tested on the others."""
+    """One ``mae`` per bootstrap resample: fitted on a share of its draws, tested on the others.
+
+    A task takes one range of ``x`` and returns only each resample's blocks, or its sum of errors.
+    """
     tickets = {purpose: lottery_number([identity], SEED, purpose) for purpose in ("fit", "test")}
     cases = project(stored, **tickets, x=x, y=y)
     partitions = max(task_count(stored.sparkSession), stored.rdd.getNumPartitions())
@@ -132,18 +137,38 @@ def resampled_errors(
     def fit_range(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return _pool_range(map(fitted, batches))
 
-    def held_out(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield from draw(batch, "test", 1 - fit_share)
+    def tested(own: pd.DataFrame, knots: pd.DataFrame) -> pd.DataFrame:
+        by_curve = knots.sort_values("x").groupby("curve")
+        lines = {number: (k["x"].to_numpy(), k["y"].to_numpy()) for number, k in by_curve}
+        identities, xs, ys = (own[name].to_numpy() for name in ("test", "x", "y"))
+        sums = np.zeros((2, n_resamples))
+        for block in replicate_blocks(n_resamples, len(own)):
+            for number, weights in zip(block, poisson_weights(identities, block, 1 - fit_share).T):
+                if number in lines:
+                    drawn = np.flatnonzero(weights)
+                    errors = np.abs(ys[drawn] - np.interp(xs[drawn], *lines[number]))
+                    sums[:, number] = weights[drawn] @ errors, weights[drawn].sum()
+        return pd.DataFrame({"curve": range(n_resamples), "error": sums[0], "weight": sums[1]})
 
     # The random number lets a range end in the middle of equal estimates, however many there are.
-    ordered = cases.repartitionByRange(partitions, "x", "fit").sortWithinPartitions("x")
+    ranged = cases.repartitionByRange(partitions, "x", "fit").sortWithinPartitions("x")
+    ordered = materialize(derive(ranged, part="spark_partition_id()"))
     curves = _pool_across_ranges(ordered.mapInPandas(fit_range, _BLOCKS))
-    tests = cases.repartition(partitions, "test").mapInPandas(
-        held_out, "curve int, x double, y double, weight double"
-    )
-    read = curves.read(tests, "x", "estimate", "curve")
-    return summarise(read, ["curve"], mae="sum(weight * abs(y - estimate)) / sum(weight)")
+    sides = (ordered, _knots_by_part(curves, ordered, n_resamples))
+    own_cases, own_knots = (spread(side, "part").groupBy("part") for side in sides)
+    sums = own_cases.cogroup(own_knots).applyInPandas(tested, _ERROR_SUMS)
+    return summarise(sums.where("weight > 0"), ["curve"], mae="sum(error) / sum(weight)")
+
+
+def _knots_by_part(curves: Curves, ordered: DataFrame, n_curves: int) -> DataFrame:
+    """For each ``part``, a range of ``x``: every curve's knots in it and values at its two ends."""
+    ranges = materialize(summarise(ordered, ["part"], low="min(x)", high="max(x)"))
+    ends = project(ranges, "part", x="explode(array(low, high))")
+    asked = derive(ends, curve=f"explode(sequence(0, {n_curves - 1}))")
+    last_from = dict(sorted(ranges.select("low", "part").collect()))
+    part = f"int(get(array({', '.join(map(str, last_from.values()))}), slice - 1))"
+    inner = derive(with_slice(curves.knots, "x", list(last_from)), part=part).drop("slice")
+    return materialize(inner.unionByName(curves.read(asked, "x", "y", "curve")).dropna())
 
 
 def _pool(blocks: pd.DataFrame, open_ends: tuple[float, ...] = ()) -> pd.DataFrame:

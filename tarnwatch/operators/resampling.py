@@ -71,9 +71,10 @@ def replicate_sums(
     terms: Mapping[str, str],
     weigher: Weigher,
     n_replicates: int,
+    n_bundles: int = N_BUNDLES,
 ) -> DataFrame:
     """One row per text ``key`` and ``replicate`` with the reweighted sum of each named term."""
-    bundle = f"pmod({lottery_number([identity], SEED, 'bundle')}, {N_BUNDLES})"
+    bundle = f"pmod({lottery_number([identity], SEED, 'bundle')}, {n_bundles})"
     bundles = summarise(
         derive(rows, bundle=bundle),
         [key, "bundle"],

@@ -6,6 +6,7 @@ from tarnwatch.functions.values import literal
 from tarnwatch.jobs import job
 from tarnwatch.operators import intervals, metrics, paired
 from tarnwatch.operators.columns import derive, project, summarise, unfold
+from tarnwatch.operators.resampling import N_BUNDLES
 from tarnwatch.runtime import concurrently, materialize
 from tarnwatch.sources.schemas import HOLDOUT_PREDICTIONS
 from tarnwatch.sources.tables import read_table
@@ -106,12 +107,23 @@ def residual_qq(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job()
-def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give 95% resampling intervals for each model's classification and regression metrics."""
+def bootstrap_metric_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_bundles: int = N_BUNDLES,
+    roc_steps: int = intervals.ROC_STEPS,
+) -> DataFrame:
+    """Give 95% resampling intervals for each model's classification and regression metrics.
+
+    Every case counts. Resamples draw from ``n_bundles`` random bundles of cases, or from
+    ``roc_steps`` steps of the ROC curve per class; more of either refine the intervals a little.
+    """
+    probabilities, estimates = _probabilities(spark, data_dir), _estimates(spark, data_dir)
     of_probabilities, of_estimates = concurrently(
         spark,
-        lambda: intervals.classification_intervals(_probabilities(spark, data_dir), "model_name"),
-        lambda: materialize(intervals.regression_intervals(_estimates(spark, data_dir), *_CASE)),
+        lambda: intervals.classification_intervals(probabilities, "model_name", roc_steps),
+        lambda: materialize(intervals.regression_intervals(estimates, *_CASE, n_bundles)),
     )
     return of_probabilities.unionByName(of_estimates)
 

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tarnwatch.operators.intervals import classification_intervals
 from tarnwatch.plans import evaluation
 from tests import brute_force
 from tests.support import INF, NAN, assert_same_rows, by_key, rows_of, write_table
@@ -210,3 +211,21 @@ def test_statistics_without_variation_are_null(spark, data_with):
         "mae",
         "rmse",
     }
+
+
+def test_merged_steps_of_the_roc_curve_keep_its_area_and_its_interval(spark):
+    chance = np.random.default_rng(12)
+    safe = chance.random(1500) < 0.6
+    told = 1 / (1 + np.exp(-chance.normal(safe - 0.5)))
+    columns = {"model": "m", "actual_wqi": np.where(safe, 80.0, 40.0), "safe_probability": told}
+    found = classification_intervals(spark.createDataFrame(pd.DataFrame(columns)), "model", 32)
+
+    def area(rows: np.ndarray) -> float:
+        ranks, n_safe = pd.Series(told[rows]).rank().to_numpy(), safe[rows].sum()
+        return (ranks[safe[rows]].mean() - (n_safe + 1) / 2) / (len(rows) - n_safe)
+
+    areas = [area(chance.integers(1500, size=1500)) for _ in range(3000)]
+    low, high = np.percentile(areas, [2.5, 97.5])
+    row = by_key(found, "metric")["roc_auc"]
+    assert row.estimate == pytest.approx(area(np.arange(1500)))
+    assert (row.ci_lower, row.ci_upper) == pytest.approx((low, high), abs=0.1 * (high - low))
