@@ -11,7 +11,8 @@ class Table:
     """An input table: its columns and types, and the form in which its publisher delivers it.
 
     ``optional`` columns may be absent and then read as null. ``published_names`` maps the headers
-    of the publisher's own files to column names.
+    of the publisher's own files to column names. Its texts may hold line breaks unless
+    ``has_line_breaks`` is false.
     """
 
     name: str
@@ -19,6 +20,7 @@ class Table:
     optional: tuple[str, ...] = ()
     landing_format: str | None = "csv"
     published_names: Mapping[str, str] = field(default_factory=dict)
+    has_line_breaks: bool = True
 
     @property
     def required(self) -> list[str]:
@@ -241,4 +243,5 @@ HARVESTED_SAMPLES = Table(
         **_PARAMETER_COLUMNS,
         "wqi": "double",
     },
+    has_line_breaks=False,
 )

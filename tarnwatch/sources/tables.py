@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnwatch import files
 from tarnwatch.errors import InputError
 from tarnwatch.operators.columns import derive, project, require_columns
+from tarnwatch.operators.ranks import running_totals
+from tarnwatch.runtime import materialize_measured
 from tarnwatch.sources.outputs import CSV_DIALECT, has_output, read_output
 from tarnwatch.sources.schemas import Table, ddl
 
@@ -86,10 +88,10 @@ def warn_of_other_columns(frame: DataFrame, table: Table) -> None:
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read CSV files by header name, with the table's declared types; nothing is inferred.
 
-    Quoted fields may span lines, and a field of the wrong type becomes null. Files whose headers
-    disagree with each other fail the read.
+    A field of the wrong type becomes null. Files whose headers disagree with each other fail the
+    read. A file is split between tasks unless the table's quoted fields may span lines.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=table.has_line_breaks, enforceSchema=False)
     headers = reader.csv(path).columns
     names = [table.published_names.get(header, header) for header in headers]
     kinds = {
@@ -120,10 +122,12 @@ def read_result_documents(spark: SparkSession, path: str, table: Table) -> DataF
     documents = spark.read.schema("results array<string>").json(path, multiLine=True)
     n_files = len(documents.inputFiles())
     readable = project(documents, "results", file="_metadata.file_path").where("size(results) > 0")
-    names = sorted(row.file for row in readable.select("file").distinct().collect())
-    if not names or len(names) < n_files:
+    in_order = readable.select("file").distinct().orderBy("file")
+    names, size = materialize_measured(derive(in_order, place="monotonically_increasing_id()"))
+    if not size.n_rows or size.n_rows < n_files:
         raise InputError(f"{path} holds files that are empty, unreadable or without results.")
-    numbers = spark.createDataFrame(list(enumerate(names)), "file_no bigint, file string")
+    counted = running_totals(derive(names, everything="0", n="1L"), ["everything"], ["place"])
+    numbers = project(counted, "file", file_no="n_before")
     entries = readable.join(numbers, "file").selectExpr("file_no", "posexplode(results)")
     records = entries.selectExpr(
         f"file_no * {_RECORDS_PER_DOCUMENT} + pos + 1 AS place",
