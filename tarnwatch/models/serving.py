@@ -58,10 +58,14 @@ class ModelPair:
         return iter((self.classifier, self.regressor))
 
     @classmethod
-    def load(cls, spark: SparkSession, models_dir: str) -> "ModelPair":
-        """Load the pair that a model folder serves."""
+    def load(cls, spark: SparkSession, models_dir: str, calibrated: bool = False) -> "ModelPair":
+        """Load the pair that a model folder serves; if ``calibrated``, with its calibrator."""
         paths = [registry.newest_model_path(spark, models_dir, kind) for kind in KINDS]
-        return cls(*concurrently(spark, *(partial(registry.load_model, spark, p) for p in paths)))
+        loads = (partial(registry.load_model, spark, path, calibrated) for path in paths)
+        pair = cls(*concurrently(spark, *loads))
+        if calibrated and pair.regressor.calibrator is None:
+            raise ModelError(f"The regressor that {models_dir} serves has no calibrator.")
+        return pair
 
     def save(self, spark: SparkSession, models_dir: str) -> None:
         """Save both models under one time stamp."""

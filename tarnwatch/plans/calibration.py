@@ -87,18 +87,15 @@ def calibrate_from_coverage(
     output_dir: str | None = None,
     *,
     validation_share: float = 0.2,
-    models_dir: str | None = None,
 ) -> DataFrame:
     """Fit, validate and save a calibrator from the coverage records' scores and estimates.
 
-    It is saved beside the newest regressor of ``models_dir``, or else as ``calibrator`` in the
-    output folder. Writes ``calibrated_cases`` and the report ``calibration``. The command fails
+    It corrects only the earlier model that made those estimates, so it is saved on its own, as
+    ``calibrator``. Writes ``calibrated_cases`` and the report ``calibration``. The command fails
     unless the validation MAE is under 10.
     """
     outputs = Outputs(spark, output_dir)
     path = f"{outputs.folder}/calibrator"
-    if models_dir:
-        path = registry.calibrator_path(registry.newest_model_path(spark, models_dir, REGRESSOR))
     return _fit_and_save(_cases(spark, data_dir), ["survey_id"], validation_share, path, outputs)
 
 
@@ -116,8 +113,8 @@ def calibrate_from_harvest(
     """Correct the regressor for a new region by calibrating it to harvested samples.
 
     Without ``samples_path`` the job harvests first, and without ``models_dir`` it trains a
-    regressor. The calibrator is saved beside the regressor, which from then on loads with it.
-    Writes ``calibrated_cases`` and the report ``calibration``.
+    regressor. The calibrator is saved beside the regressor and loads with it; the scoring jobs
+    apply it when asked to. Writes ``calibrated_cases`` and the report ``calibration``.
     """
     outputs = Outputs(spark, output_dir)
 

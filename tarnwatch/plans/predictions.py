@@ -1,7 +1,8 @@
 """Jobs that prepare samples for the models, score them and explain the scores.
 
 A job that needs models takes ``models_dir``. Without one, it first trains untuned forests on the
-water-body records of its data folder.
+water-body records of its data folder. A saved calibrator changes safety verdicts, so it applies
+only where a job is told to be ``calibrated``.
 """
 
 import logging
@@ -11,18 +12,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnwatch.errors import InputError, ModelError
+from tarnwatch.errors import ModelError
 from tarnwatch.functions import index
 from tarnwatch.functions.features import CORE_FEATURES, availability, feature_group
 from tarnwatch.functions.ranges import SUSPECT_NITRATE
-from tarnwatch.functions.values import literal, utc_day
+from tarnwatch.functions.values import TOLERANCE, literal, utc_day
 from tarnwatch.jobs import job
 from tarnwatch.models import explain, projection, registry
-from tarnwatch.models.ensembles import KINDS, REGRESSOR, Model
+from tarnwatch.models.ensembles import KINDS, REGRESSOR, Model, Settings
 from tarnwatch.models.explain import Explainer
 from tarnwatch.models.preparation import Preparation
-from tarnwatch.models.serving import SCORE_COLUMNS, ModelPair, fit_forests
-from tarnwatch.operators import inference
+from tarnwatch.models.serving import DEFAULT_FOREST, SCORE_COLUMNS, ModelPair, fit_forests
+from tarnwatch.operators import inference, series
 from tarnwatch.operators.columns import derive, project, summarise, unfold
 from tarnwatch.operators.skew import widen
 from tarnwatch.parameters import MODEL_PARAMETERS
@@ -41,6 +42,9 @@ _LOOKUP_PREDICTIONS = {
     "confidence": "double",
 }
 
+_OUTLOOK_MONTHS = 12
+_IS_FLAT = f"max(abs(forecast_wqi - baseline_wqi)) OVER (PARTITION BY request_id) <= {TOLERANCE}"
+
 
 def models_for(spark: SparkSession, data_dir: str, models_dir: str | None) -> ModelPair:
     """The pair that a model folder serves, or without a folder a newly trained one."""
@@ -50,17 +54,24 @@ def models_for(spark: SparkSession, data_dir: str, models_dir: str | None) -> Mo
 
 
 def _saved_models(
-    spark: SparkSession, data_dir: str, models_dir: str | None, outputs: Outputs
+    data_dir: str,
+    models_dir: str | None,
+    outputs: Outputs,
+    calibrated: bool,
+    forest: Settings = DEFAULT_FOREST,
 ) -> ModelPair:
     """As :func:`models_for`, but new models are saved with the outputs and loaded from there."""
+    spark = outputs.spark
     if not models_dir:
-        models_for(spark, data_dir, None).save(spark, outputs.models_dir)
-    return ModelPair.load(spark, models_dir or outputs.models_dir)
+        trained = fit_forests(read_labelled(spark, data_dir), settings=forest)
+        ModelPair(*trained).save(spark, outputs.models_dir)
+    return ModelPair.load(spark, models_dir or outputs.models_dir, calibrated)
 
 
 def _regressor_for(spark: SparkSession, data_dir: str, models_dir: str | None) -> Model:
     if models_dir:
-        return registry.load_model(spark, registry.newest_model_path(spark, models_dir, REGRESSOR))
+        path = registry.newest_model_path(spark, models_dir, REGRESSOR)
+        return registry.load_model(spark, path, calibrated=False)
     return fit_forests(read_labelled(spark, data_dir), [REGRESSOR])[0]
 
 
@@ -146,14 +157,16 @@ def score_samples(
     output_dir: str | None = None,
     *,
     models_dir: str | None = None,
+    calibrated: bool = False,
+    forest: Settings = DEFAULT_FOREST,
 ) -> DataFrame:
     """Score every valid sample with the saved safety classifier and index regressor.
 
-    Writes ``sample_scores``, which also has each score's margins and colour, and
-    ``rejected_samples`` with the reasons for each.
+    ``forest`` shapes the models that the job trains itself. Writes ``sample_scores``, which also
+    has each score's margins and colour, and ``rejected_samples`` with the reasons for each.
     """
     outputs = Outputs(spark, output_dir)
-    models = _saved_models(spark, data_dir, models_dir, outputs)
+    models = _saved_models(data_dir, models_dir, outputs, calibrated, forest)
     scored = models.score(_scorable_samples(spark, data_dir))
     context = {**index.margins("predicted_wqi"), "colour": index.class_colour("predicted_class")}
     scores, _ = outputs.tables(
@@ -170,18 +183,20 @@ def zip_lookup_predictions(
     output_dir: str | None = None,
     *,
     models_dir: str | None = None,
+    calibrated: bool = False,
 ) -> DataFrame:
     """Complete each answered lookup with the models' index, class, safety flag and confidence.
 
-    If a model is missing or expects other features, the job warns and gives the index alone.
-    Models that it trains itself are saved under ``models``.
+    ``scored`` tells whether a request's medians lie where the models apply. If a model is missing
+    or expects other features, the job warns and gives no predictions. Models that it trains itself
+    are saved under ``models``.
     """
     outputs = Outputs(spark, output_dir)
 
     def usable_models() -> ModelPair | None:
         try:
-            return _saved_models(spark, data_dir, models_dir, outputs)
-        except (InputError, ModelError) as problem:
+            return _saved_models(data_dir, models_dir, outputs, calibrated)
+        except ModelError as problem:
             log.warning("Answering without predictions. %s", problem)
             return None
 
@@ -194,7 +209,7 @@ def zip_lookup_predictions(
         rows = derive(models.score(rows), **where_scored)
     else:
         unknown = {name: f"{kind}(NULL)" for name, kind in _LOOKUP_PREDICTIONS.items()}
-        rows = derive(rows, scored="false", **unknown)
+        rows = derive(rows, **unknown)
     return project(rows, "request_id", "wqi", "scored", *_LOOKUP_PREDICTIONS)
 
 
@@ -307,16 +322,75 @@ def model_monthly_trend(
     return projection.sample_outlook(regressor, features, "sample_id", periods, period)
 
 
+def _model_forecasts(sloped: DataFrame, regressor: Model) -> DataFrame:
+    """Twelve months for each request without a trend, or the reasons why the model gives none."""
+    without_trend = derive(sloped.where("slope_per_day IS NULL"), sample_date="forecast_start")
+    features = inference.accepted_samples(without_trend)
+    forecasts = projection.sample_outlook(regressor, features, "request_id", _OUTLOOK_MONTHS)
+    refused = project(
+        inference.rejected_samples(without_trend),
+        "request_id",
+        "reasons",
+        months_ahead=f"explode(sequence(0, {_OUTLOOK_MONTHS - 1}))",
+    )
+    first = "max(IF(months_ahead = 0, forecast_wqi, NULL)) OVER (PARTITION BY request_id)"
+    return derive(
+        forecasts.unionByName(refused, allowMissingColumns=True),
+        method="IF(reasons IS NULL, 'model', 'out_of_range')",
+        baseline_wqi=first,
+    )
+
+
 @job()
 def lookup_model_forecast(
     spark: SparkSession, data_dir: str, *, models_dir: str | None = None
 ) -> DataFrame:
-    """Forecast with the regressor for the answered requests whose history gives no trend."""
+    """Forecast with the regressor for the answered requests whose history gives no trend.
+
+    Where the medians lie outside the model's ranges, ``method`` is ``out_of_range`` and there are
+    ``reasons`` instead of forecasts. A forecast ``is_flat`` after the last year of training.
+    """
     sloped, regressor = concurrently(
         spark,
         lambda: answers_with_slopes(open_lookup(spark, data_dir)),
         lambda: _regressor_for(spark, data_dir, models_dir),
     )
-    without_trend = derive(sloped.where("slope_per_day IS NULL"), sample_date="forecast_start")
-    features = inference.accepted_samples(without_trend)
-    return projection.sample_outlook(regressor, features, "request_id")
+    return derive(_model_forecasts(sloped, regressor), is_flat=_IS_FLAT)
+
+
+@job(stores_result=True)
+def lookup_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Give every answered request a twelve-month outlook, from its history or else the regressor.
+
+    ``method`` tells which; it is ``out_of_range``, without forecasts, if neither applies. Writes
+    ``outlooks``.
+    """
+    outputs = Outputs(spark, output_dir)
+    sloped, models = concurrently(
+        spark,
+        lambda: answers_with_slopes(open_lookup(spark, data_dir)),
+        lambda: _saved_models(data_dir, models_dir, outputs, calibrated=False),
+    )
+    trends = sloped.where("slope_per_day IS NOT NULL")
+    by_history = derive(
+        series.extend_trends(trends, "request_id", _OUTLOOK_MONTHS),
+        method="'historical_linear'",
+        period="months_ahead",
+    )
+    by_model = derive(_model_forecasts(sloped, models.regressor), period="months_ahead + 1")
+    outlooks = by_history.unionByName(by_model, allowMissingColumns=True)
+    last = f"max(IF(period = {_OUTLOOK_MONTHS}, forecast_wqi, NULL)) OVER (PARTITION BY request_id)"
+    table = project(
+        outlooks.join(project(sloped, "request_id", wqi="baseline_wqi"), "request_id"),
+        *("request_id", "period", "wqi", "method", "forecast_date", "forecast_wqi", "baseline_wqi"),
+        wqi_change=f"{last} - baseline_wqi",
+        trend="trend",
+        is_flat=_IS_FLAT,
+    )
+    return outputs.table("outlooks", table)

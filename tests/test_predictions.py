@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -10,14 +11,17 @@ import pytest
 from tarnwatch.errors import InputError, ModelError
 from tarnwatch.functions.features import CORE_FEATURES, TIME_FEATURES
 from tarnwatch.models import explain, registry
+from tarnwatch.models.serving import ModelPair
 from tarnwatch.operators.inference import accepted_samples
 from tarnwatch.parameters import MODEL_PARAMETERS
 from tarnwatch.plans import audit, calibration, predictions, report
 from tarnwatch.sources.outputs import current_path, read_output, read_report
 from tarnwatch.sources.samples import read_samples
 from tarnwatch.sources.schemas import HARVESTED_SAMPLES
+from tarnwatch.sources.waterbodies import read_labelled
 from tests import brute_force
-from tests.support import by_key, defined_result, rows_of
+from tests.support import by_key, defined_result, lab_result, rows_of
+from tests.test_lookup import WORLD
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +87,17 @@ def test_contributions_add_up_to_the_scores_and_are_ranked(contributions, scores
     assert contributions.filled_value.notna().all()
 
 
+def test_a_base_value_is_the_mean_output_weighted_as_in_training(
+    spark, rough_data, models_dir, contributions
+):
+    labelled = read_labelled(spark, rough_data).withColumnRenamed("is_safe", "label")
+    rows = ModelPair.load(spark, models_dir).score(labelled).toPandas()
+    base = contributions.groupby("model").base_value.first()
+    balanced = rows.groupby("label").safe_probability.mean().mean()
+    assert base["classifier"] == pytest.approx(balanced, abs=0.02) and 0.45 < balanced < 0.55
+    assert base["regressor"] == pytest.approx(rows.predicted_wqi.mean(), abs=0.3)
+
+
 def test_decision_factors_are_the_strongest_that_agree(
     spark, rough_data, models_dir, contributions, output_dir
 ):
@@ -106,7 +121,8 @@ def test_importances_are_shares_in_which_time_plays_a_small_part(spark, rough_da
         assert rows.cumulative_pct.iloc[-1] == pytest.approx(100)
         assert rows.importance_pct[list(TIME_FEATURES)].sum() < 25
         assert list(found.loc[model].other_rank) == list(found.loc[other].importance_rank)
-    summary = by_key(explain.importance_summary(table), "model")["regressor"]
+    summaries = predictions.feature_importance_summary(spark, rough_data, models_dir=models_dir)
+    summary = by_key(summaries, "model")["regressor"]
     assert (summary.top_feature, summary.leading_features_pct) == (
         rows.index[0],
         pytest.approx(rows.cumulative_pct.iloc[9]),
@@ -162,17 +178,39 @@ def test_lookups_get_predictions_that_follow_their_index(spark, rough_data, mode
 def test_the_model_forecasts_the_requests_that_history_cannot(spark, rough_data, models_dir):
     found = predictions.lookup_model_forecast(spark, rough_data, models_dir=models_dir).toPandas()
     scored = predictions.zip_lookup_predictions(spark, rough_data, models_dir=models_dir)
-    estimates = dict(rows_of(scored.where("scored"), "request_id", "predicted_wqi"))
+    estimates = dict(rows_of(scored, "request_id", "predicted_wqi"))
     by_history = set(defined_result("lookup_forecast", rough_data)["request_id"].to_pylist())
     assert found.request_id.value_counts().to_dict() == dict.fromkeys(
         set(estimates) - by_history, 12
     )
     assert len(found) > 0 and found.forecast_wqi.equals(found.request_id.map(estimates))
-
-
-def test_lookups_are_still_answered_without_models(spark, tiny_data, tmp_path, caplog):
-    found = predictions.zip_lookup_predictions(spark, tiny_data, models_dir=str(tmp_path))
-    assert set(rows_of(found, "scored", "predicted_wqi")) == {(False, None)}
+    assert found.forecast_wqi.isna().equals(found.reasons.notna()) and found.is_flat.all()
+
+
+def test_every_answered_request_gets_an_outlook_or_a_reason(spark, data_with, models_dir):
+    salty = lab_result("closed", "Specific conductance", "5001", sample_date=date(2021, 6, 1))
+    data_with(lab_results=[salty])
+    data_dir = data_with(**WORLD)
+    outlooks = predictions.lookup_outlook(spark, data_dir, models_dir=models_dir).toPandas()
+    methods = dict.fromkeys((1, 7, 8), "historical_linear") | dict.fromkeys((2, 3, 9), "model")
+    assert dict(zip(outlooks.request_id, outlooks.method)) == methods | {4: "out_of_range"}
+    rows = outlooks.set_index(["request_id", "period"]).sort_index()
+    assert list(rows.index) == [(n, k) for n in sorted([*methods, 4]) for k in range(1, 13)]
+
+    history = defined_result("lookup_forecast", data_dir).to_pandas().query("request_id == 1")
+    assert list(rows.forecast_wqi[1]) == pytest.approx(sorted(history.forecast_wqi))
+    assert set(rows.wqi_change[1]) == {100 - 84.14} and not rows.is_flat[1].any()
+    assert rows.forecast_date[2, 1] == date(2024, 12, 31) and rows.is_flat[2].all()
+    assert set(rows.baseline_wqi[2]) == set(rows.forecast_wqi[2]) != set(rows.wqi[2]) == {90}
+    assert rows.loc[4, "forecast_date":].isna().all(axis=None)
+
+
+def test_lookups_are_still_answered_without_models(spark, data_with, tmp_path, caplog):
+    data_with(lab_results=[lab_result("35 miles off", "Nitrate", "51")])
+    found = predictions.zip_lookup_predictions(spark, data_with(**WORLD), models_dir=str(tmp_path))
+    assert rows_of(found, "request_id", "scored", "predicted_wqi") == [
+        (number, number != 3, None) for number in (1, 2, 3, 4, 7, 8, 9)
+    ]
     assert "no saved classifier" in caplog.text
 
 
@@ -197,7 +235,7 @@ def test_every_answered_request_gets_a_complete_report(spark, tiny_data, models_
             assert len(sections["FEATURE CONTRIBUTIONS: REGRESSOR"]) == 20
 
 
-def test_a_harvest_calibrator_is_attached_to_its_regressor(spark, tiny_data, models_dir, tmp_path):
+def test_a_harvest_calibrator_applies_only_when_asked_for(spark, tiny_data, models_dir, tmp_path):
     own_models = str(shutil.copytree(models_dir, tmp_path / "models"))
     cases = calibration.calibrate_from_harvest(spark, tiny_data, models_dir=own_models).toPandas()
     curve = brute_force.calibrator(cases[cases.split == "train"])
@@ -209,6 +247,13 @@ def test_a_harvest_calibrator_is_attached_to_its_regressor(spark, tiny_data, mod
     both = registry.load_model(spark, path).predict(raw, "served").toPandas()
     assert list(both.served) == pytest.approx(list(curve(both)))
 
+    score = partial(predictions.score_samples, spark, tiny_data)
+    assert rows_of(score(models_dir=own_models)) == rows_of(score(models_dir=models_dir))
+    asked = rows_of(score(models_dir=own_models, calibrated=True), "sample_id", "predicted_wqi")
+    assert dict(asked) == dict(zip(both.sample_id, both.served))
+    with pytest.raises(ModelError, match="no calibrator"):
+        score(models_dir=models_dir, calibrated=True)
+
 
 @pytest.mark.parametrize(
     ("header", "problem"),
