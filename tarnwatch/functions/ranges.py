@@ -82,3 +82,6 @@ INDEX = RangeProfile(
         "conductance": (0, None),
     }
 )
+
+# What the local model is used to. A value beyond these limits earns a warning when it is served.
+USUAL = RangeProfile({**TRAINING.limits, "ph": (4, 10)})
