@@ -5,9 +5,9 @@ A series has one row per ``key`` and ``sample_date``, so the calendar bounds eve
 
 from pyspark.sql import DataFrame
 
-from tarnwatch.functions import index
-from tarnwatch.functions.values import TOLERANCE, clip
-from tarnwatch.operators.columns import derive, project, summarise
+from tarnwatch.functions import index, statistics
+from tarnwatch.functions.values import TOLERANCE, clip, middle
+from tarnwatch.operators.columns import derive, derive_once, project, summarise
 
 MIN_POINTS = 3
 
@@ -93,3 +93,52 @@ def extend_trends(trends: DataFrame, key: str, months: int = 12) -> DataFrame:
         forecast_wqi=index_after("months_ahead"),
         trend="trend",
     )
+
+
+def seasonal_trends(daily: DataFrame, key: str) -> DataFrame:
+    """The seasonal Kendall test of each series, with the median of its changes per year.
+
+    A month's median is compared only with the same month of other years, which takes the seasons
+    out. A series that has no month in two years gives no row.
+    """
+    months = summarise(
+        derive(daily, year="year(sample_date)", month="month(sample_date)"),
+        [key, "month", "year"],
+        wqi="median(wqi)",
+    )
+    seasons = summarise(months, [key, "month"], years="sort_array(collect_list(struct(year, wqi)))")
+    is_tie = f"abs(b.wqi - a.wqi) <= {TOLERANCE}"
+    slope = f"IF({is_tie}, 0, (b.wqi - a.wqi) / (b.year - a.year))"
+    from_each = f"transform(slice(years, i + 2, size(years)), b -> {slope})"
+    # A group of t equal values is met t times, so each of them takes off a t-th of its term.
+    n_equal = f"transform(years, a -> size(filter(years, b -> {is_tie})))"
+    untied = "(size(years) - 1L) * (2 * size(years) + 5)"
+    compared = derive_once(
+        seasons,
+        slopes=f"flatten(transform(years, (a, i) -> {from_each}))",
+        variance=f"aggregate({n_equal}, 0L, (sum, t) -> sum + {untied} - (t - 1) * (2 * t + 5))",
+    )
+    totals = summarise(
+        compared,
+        [key],
+        n_months="sum(size(years))",
+        slopes="sort_array(flatten(collect_list(slopes)))",
+        s_variance="sum(variance) / 18",
+    )
+    signed = derive_once(
+        totals.where("size(slopes) > 0"),
+        slope=middle("slopes"),
+        kendall_s="aggregate(slopes, 0L, (sum, slope) -> sum + bigint(sign(slope)))",
+    )
+    p_value = statistics.normal_p("try_divide(abs(kendall_s) - 1, sqrt(s_variance))")
+    return project(
+        derive(signed, p_value=f"IF(kendall_s = 0, 1D, {p_value})"),
+        key,
+        "n_months",
+        n_pairs="bigint(size(slopes))",
+        slope_per_year=f"IF(abs(slope) < {TOLERANCE}, 0D, slope)",
+        kendall_s="kendall_s",
+        s_variance="s_variance",
+        p_value="p_value",
+        trend=index.trend(f"IF(p_value < {statistics.SIGNIFICANCE}, kendall_s, 0)", 0),
+    )

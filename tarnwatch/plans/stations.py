@@ -65,6 +65,12 @@ def site_forecast(spark: SparkSession, data_dir: str, *, months: int = 12) -> Da
     return series.extend_trends(trends, "site_id", months)
 
 
+@job()
+def site_long_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which stations improve or decline over all their years, with the seasons taken out."""
+    return series.seasonal_trends(_daily_index(spark, data_dir), "site_id")
+
+
 @job()
 def marine_station_filter(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
