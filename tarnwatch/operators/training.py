@@ -7,9 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnwatch.errors import InputError
 from tarnwatch.functions import ranges
-from tarnwatch.functions.features import CORE_FEATURES, nitrate_level, training_features
+from tarnwatch.functions.features import (
+    CORE_FEATURES,
+    DERIVED_FEATURES,
+    TIME_FEATURES,
+    nitrate_level,
+    training_features,
+)
 from tarnwatch.functions.units import NITROGEN_PER_NITRATE
 from tarnwatch.functions.values import TOLERANCE, count_present, is_finite, literal, one_of
 from tarnwatch.operators.columns import derive, summarise
@@ -27,7 +32,19 @@ DESCRIPTION = ("country", "category", *CONTEXT_COLUMNS)
 MOSTLY_MISSING_PCT = 95
 NAMED_COUNTRIES = 10
 OTHER_COUNTRY = "Other"
-MAX_CATEGORIES = 1_000
+
+# Whether a field sample has the features of each category, has some, or only training data do.
+CATEGORY_AVAILABILITY = {
+    "water_quality": "available",
+    "derived_water_quality": "available",
+    "missing_indicators": "available",
+    "temporal": "partial",
+    "water_body_type": "partial",
+    "environmental_demographic": "training_only",
+    "waste_management": "training_only",
+    "geographic_country": "training_only",
+    "derived_economic": "training_only",
+}
 
 
 def widen_records(records: DataFrame) -> DataFrame:
@@ -72,7 +89,7 @@ class Vocabulary:
     def learn(cls, stored: DataFrame) -> "Vocabulary":
         """Profile a stored table of labelled rows."""
         counts = stored.selectExpr("count(*)", *(f"count({name})" for name in MODEL_PARAMETERS))
-        categories = stored.select("category").distinct().limit(MAX_CATEGORIES + 1)
+        categories = stored.select("category").distinct()
         by_size = stored.groupBy("country").count().orderBy(F.desc("count"), "country")
         [(n_rows, *n_values)], kinds, largest = concurrently(
             stored.sparkSession,
@@ -80,8 +97,6 @@ class Vocabulary:
             categories.collect,
             by_size.limit(NAMED_COUNTRIES + 1).collect,
         )
-        if len(kinds) > MAX_CATEGORIES:
-            raise InputError(f"Over {MAX_CATEGORIES} categories cannot each have a column.")
         groups = {row.country for row in largest[:NAMED_COUNTRIES]}
         if len(largest) > NAMED_COUNTRIES:
             groups.add(OTHER_COUNTRY)
@@ -107,6 +122,23 @@ class Vocabulary:
         """The inputs of a model that uses the full feature set."""
         return (*CORE_FEATURES, *CONTEXT_COLUMNS, *self.indicators, "gdp_per_capita_proxy")
 
+    @property
+    def feature_categories(self) -> dict[str, str]:
+        """The category of every input and of every missing-value indicator that is filled."""
+        first_waste = CONTEXT_COLUMNS.index("gdp") + 1
+        members = {
+            "water_quality": MODEL_PARAMETERS,
+            "derived_water_quality": DERIVED_FEATURES,
+            "missing_indicators": (*(f"{p}_missing" for p in self.flagged), "n_params_available"),
+            "temporal": TIME_FEATURES,
+            "water_body_type": _indicators("category", self.categories),
+            "environmental_demographic": CONTEXT_COLUMNS[:first_waste],
+            "waste_management": CONTEXT_COLUMNS[first_waste:],
+            "geographic_country": _indicators("country_group", self.countries),
+            "derived_economic": ("gdp_per_capita_proxy",),
+        }
+        return {name: category for category, names in members.items() for name in names}
+
     def apply(self, labelled: DataFrame) -> DataFrame:
         """Add the features beyond the core set."""
         flags = {

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnwatch.functions.features import feature_group
+from tarnwatch.functions.features import CORE_FEATURES
 from tarnwatch.functions.values import finite, literal
 from tarnwatch.jobs import job
 from tarnwatch.operators import profiles
@@ -11,6 +11,7 @@ from tarnwatch.operators.profiles import Fences
 from tarnwatch.operators.splits import SEED, with_stratified_split
 from tarnwatch.operators.training import (
     BODY_YEAR,
+    CATEGORY_AVAILABILITY,
     CORE_COLUMNS,
     Vocabulary,
     is_plausible,
@@ -181,17 +182,29 @@ def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = SEED) ->
 
 @job()
 def feature_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the full feature set: where each feature comes from and how often training has it."""
+    """List the full feature set: each feature's category, availability and presence in training.
+
+    Missing-value indicators and the nitrate level are listed too, though no model takes them.
+    """
     full, vocabulary = build_full_table(read_labelled(spark, data_dir))
-    counts = {name: f"count({finite(name)})" for name in vocabulary.features}
+    flags = {f"{name}_missing": "missing_indicators" for name in MODEL_PARAMETERS}
+    categories = vocabulary.feature_categories | flags | {"nitrate_level": "derived_water_quality"}
+    counts = {name: f"count({finite(name)})" for name in categories}
+    counts["nitrate_level"] = "count(nitrate_level)"
+    inputs = set(vocabulary.features)
     entries = (
         {
             "feature": literal(name),
-            "feature_group": literal(feature_group(name)),
-            "known_when_scoring": literal(feature_group(name) != "training_only"),
+            "feature_category": literal(category),
+            "availability": literal(CATEGORY_AVAILABILITY[category]),
+            "is_model_input": literal(name in inputs),
+            "is_core_input": literal(name in CORE_FEATURES),
             "n_values": name,
             "present_pct": f"try_divide(100 * {name}, n_rows)",
         }
-        for name in vocabulary.features
+        for name, category in categories.items()
+    )
+    return derive(
+        unfold(summarise(full, [], n_rows="count(*)", **counts), [], entries),
+        availability_features="int(count(*) OVER (PARTITION BY availability))",
     )
-    return unfold(summarise(full, [], n_rows="count(*)", **counts), [], entries)
