@@ -24,6 +24,7 @@ _SIGNS = (1, -1, 1, -1)
 _TABLE_BLOCKS = 64
 _TASKS_PER_CORE = 4
 _WORDS_AT_ONCE = 8192
+_ECHO_REACH = 2
 
 
 @dataclass(frozen=True)
@@ -56,21 +57,26 @@ class WordVectors:
     def pool(self, texts: Sequence[bytes]) -> np.ndarray:
         """One row of features for each whole text; all are zero for a text without words.
 
-        They are the mean word vector, its squared length, the mean cosine of neighbouring words,
-        and the logarithm of how many words these means rest on.
+        They are the mean word vector, its squared length, the logarithm of the number of words,
+        and how alike the vectors are that stand one and two words apart: their mean cosine, and
+        the mean of a high power of it, to which only nearly equal vectors contribute.
         """
         words, rows = self.index.rows_of(texts)
         totals = np.zeros((len(texts), self.index.dimensions))
-        echoes = np.zeros(len(texts))
+        echoes = np.zeros((len(texts), _ECHO_REACH, 2))
         for number, own in enumerate(np.split(rows, words.bounds[1:-1])):
             for start in range(0, len(own), _WORDS_AT_ONCE):
-                part = self.vectors.take(own[start : start + _WORDS_AT_ONCE + 1], axis=0)
+                part = self.vectors.take(own[start : start + _WORDS_AT_ONCE + _ECHO_REACH], axis=0)
                 totals[number] += np.einsum("ij->j", part[:_WORDS_AT_ONCE])
-                echoes[number] += np.einsum("ij,ij->", part[:-1], part[1:])
-        counts = np.diff(words.bounds)
-        means = totals / np.maximum(counts, 1)[:, None]
-        figures = [(means**2).sum(axis=1), echoes / np.maximum(counts - 1, 1), np.log1p(counts)]
-        return np.column_stack([means, *figures]).astype(np.float32)
+                for distance, echo in enumerate(echoes[number], 1):
+                    later = part[distance : distance + _WORDS_AT_ONCE]
+                    cosines = np.einsum("ij,ij->i", part[: len(later)], later)
+                    echo += cosines.sum(), (((cosines**2) ** 2) ** 2).sum()
+        counts = np.diff(words.bounds)[:, None]
+        means = totals / np.maximum(counts, 1)
+        alike = echoes.reshape(len(texts), -1) / np.maximum(counts, 1)
+        features = [means, (means**2).sum(axis=1), np.log1p(counts), alike]
+        return np.column_stack(features).astype(np.float32)
 
 
 def fit_word_vectors(docs: DataFrame, index: RandomIndex = RandomIndex()) -> WordVectors:

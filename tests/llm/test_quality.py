@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tarnwatch.llm import jobs
+from tarnwatch.llm import jobs, word_vectors
 from tarnwatch.llm.network import fit_network, fit_temperature
 from tarnwatch.llm.quality import QualityModel, drop_low_quality, train_quality_model
 from tarnwatch.llm.word_vectors import RandomIndex, fit_word_vectors
@@ -86,6 +86,15 @@ def test_junk_behind_a_long_clean_opening_is_noticed(spark, small_data, model):
     assert rows_of(drop_low_quality(docs, model), "doc_id") == [(1,)]
 
 
+def test_a_long_text_is_pooled_in_parts_as_it_would_be_at_once(model, monkeypatch):
+    texts = [sentence(100, 1).encode(), b"again " * 50, b""]
+    at_once = model.words.pool(texts)
+    monkeypatch.setattr(word_vectors, "_WORDS_AT_ONCE", 7)
+    assert model.words.pool(texts) == pytest.approx(at_once, abs=1e-5)
+    assert at_once[1, -4:] == pytest.approx([0.98, 0.98, 0.96, 0.96], abs=1e-4)
+    assert not at_once[2].any()
+
+
 def test_a_saved_model_scores_as_before(spark, model, tmp_path):
     model.save(path := str(tmp_path / "quality.npz"))
     docs = table(spark, [(seed, sentence(20, seed)) for seed in range(5)])
