@@ -54,9 +54,10 @@ def rewritten(attached: DataFrame) -> DataFrame:
 def merged_spans(spans: DataFrame, **aggregates: str) -> DataFrame:
     """Per document, the union of its ranges ``start`` to ``end`` as sorted, disjoint ``spans``.
 
-    Further ``aggregates`` are taken over the same rows.
+    Further ``aggregates`` are taken over the same rows, also over those without a ``start``.
     """
-    gathered = summarise(spans, IDENTITY, ranges="collect_set(struct(start, end))", **aggregates)
+    ranges = "collect_set(IF(start IS NULL, NULL, struct(start, end)))"
+    gathered = summarise(spans, IDENTITY, ranges=ranges, **aggregates)
     ordered = derive_once(
         gathered, starts="sort_array(ranges.start)", ends="sort_array(ranges.end)"
     )

@@ -76,6 +76,7 @@ def substring_dedup(
         "doc_id",
         "text",
         "removed",
+        "has_repeats",
         n_removed="bigint(size(removed))",
         removed_bytes="aggregate(removed, 0L, (n, cut) -> n + cut.end - cut.start)",
     )

@@ -1,7 +1,7 @@
-"""Removes repeated paragraphs and passages from inside documents, keeping the first of each.
+"""Removes the paragraphs and passages that an earlier document already has.
 
 Paragraphs are matched by MinHash banding of their word shingles. Those that collide are verified
-by their exact Jaccard similarity, and each connected component keeps its first member.
+by their exact Jaccard similarity, and each connected component stays only in its first document.
 
 A passage that is pasted into the middle of different paragraphs leaves them dissimilar, so no
 banding can find it. Such passages are found as verbatim windows, whose places are chosen by their
@@ -24,7 +24,7 @@ from tarnwatch.llm.documents import IDENTITY, attach, identified, join_results,
 from tarnwatch.llm.minhash import Banding, colliding, verified_links
 from tarnwatch.llm.repeats import repeated_rows
 from tarnwatch.llm.texts import NON_SPACE, Words, map_texts
-from tarnwatch.operators.columns import project, summarise
+from tarnwatch.operators.columns import derive, project, summarise
 from tarnwatch.operators.skew import fan_out_join
 from tarnwatch.sources.outputs import Outputs
 
@@ -60,9 +60,9 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Every occurrence of a repeated paragraph or passage in the whole texts.
 
     Gives ``doc_id``, ``text_hash``, the UTF-8 bytes ``start`` to ``end``, the ``kind``
-    (``paragraph`` or ``passage``), a ``class_id`` that its repeats share, and ``is_first``. The
-    first is the topmost in the document of the least id, a null id being the least. Paragraphs may
-    repeat within a document, passages only across documents.
+    (``paragraph`` or ``passage``), a ``class_id`` that its repeats share, and ``is_first``. That
+    marks the occurrences in the class's document of the least id, a null id being the least; so a
+    document that merely repeats itself loses nothing.
 
     Null and empty texts hold nothing, repeated rows count as one document, other columns are not
     read, and an empty table gives no rows.
@@ -89,7 +89,7 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
         *place,
         kind="'paragraph'",
         class_id="xxhash64(leader)",
-        is_first="is_leader",
+        is_first="doc_id <=> leader.doc_id AND text_hash = leader.text_hash",
     )
     verbatim = project(
         repeated_rows(windows, ["node"], IDENTITY),
@@ -102,22 +102,26 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Cut all but the first occurrences of :func:`find_repeats` out of the texts.
+    """Cut the occurrences of :func:`find_repeats` out of all but their first documents.
 
-    Gives for each row ``doc_id``, the remaining ``text``, and the ``removed`` ranges of the
-    original's UTF-8 bytes. A cut takes the white space on one side along, so a paragraph goes with
-    its line break. A text without cuts is unchanged, also a null one.
+    Gives for each row ``doc_id``, the remaining ``text``, the ``removed`` ranges of the original's
+    UTF-8 bytes, and ``has_repeats``, which also holds for a first document. A cut takes the white
+    space on one side along, so a paragraph goes with its line break. A text without cuts is
+    unchanged, also a null one.
     """
-    cuts = merged_spans(find_repeats(docs, matching).where("NOT is_first"))
+    repeats = derive(find_repeats(docs, matching), start="IF(is_first, NULL, start)")
+    cuts = merged_spans(repeats)
     marked = project(
         attach(docs.select("doc_id", "text"), cuts),
         "doc_id",
         removed="coalesce(spans, array())",
+        has_repeats="spans IS NOT NULL",
         is_null="doc.text IS NULL",
         text="doc.text",
     )
     cut = map_texts(marked, _cut_out, "rest binary", "removed")
-    return project(cut, "doc_id", "IF(is_null, NULL, string(rest)) AS text", "removed")
+    rest = derive(cut, text="IF(is_null, NULL, string(rest))")
+    return rest.select("doc_id", "text", "removed", "has_repeats")
 
 
 def _shingle_sets(rows: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:

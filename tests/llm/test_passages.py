@@ -63,7 +63,7 @@ def test_paragraph_classes_are_exact_in_small_and_in_crowded_buckets(spark, monk
     for row in repeats:
         classes[row.class_id].add((row.doc_id, row.start))
     assert set(map(frozenset, classes.values())) == similar_paragraphs(texts)
-    assert {(r.doc_id, r.start) for r in repeats if r.is_first} == set(map(min, classes.values()))
+    assert all(row.is_first == (row.doc_id == min(classes[row.class_id])[0]) for row in repeats)
 
 
 def test_later_occurrences_are_cut_and_everything_else_stays(spark, tmp_path):
@@ -79,6 +79,7 @@ def test_later_occurrences_are_cut_and_everything_else_stays(spark, tmp_path):
     result = by_key(jobs.substring_dedup(spark, str(tmp_path)), "doc_id")
     assert [result[n].text for n in range(5)] == [texts[0], "first\nlast", "", *texts[3:5]]
     assert (result[1].n_removed, result[1].removed_bytes) == (1, len(shared.encode()))
+    assert [number for number, row in sorted(result.items()) if not row.has_repeats] == [3, 4]
     for number in range(5, len(texts), 2):
         assert result[number].text == texts[number]
         seed, rest = number + 6, result[number + 1].text
