@@ -19,6 +19,7 @@ from tarnwatch.errors import InputError
 from tarnwatch.functions.values import is_finite
 from tarnwatch.llm.arrays import GOLDEN, lists, mix, running_sums
 from tarnwatch.llm.components import union_find, with_leader
+from tarnwatch.llm.samples import lowest_draws
 from tarnwatch.llm.tiles import compare_in_tiles
 from tarnwatch.operators.columns import derive, project, require_columns, summarise
 from tarnwatch.operators.skew import fan_out_join, lookup_join
@@ -120,7 +121,8 @@ def embedding_groups(
 
     copies = summarise(usable, ["content"], embedding="first(embedding)", n_copies="count(*)")
     distinct, size = materialize_measured(derive(copies, node="monotonically_increasing_id()"))
-    sample = distinct.orderBy("content").limit(SAMPLE_ROWS).toArrow()["embedding"].combine_chunks()
+    drawn = lowest_draws(project(distinct, "embedding", draw="content.high"), SAMPLE_ROWS)
+    sample = drawn.toArrow()["embedding"].combine_chunks()
     forest = plan_forest(sample, size.n_rows, min_cosine, recall, leaf_rows, seed)
     found = materialize(_compare_leaves(distinct, forest, min_cosine))
 

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from tarnwatch.functions.values import lottery_number
 from tarnwatch.llm.arrays import matrix_rows
 from tarnwatch.llm.network import Network, fit_network
+from tarnwatch.llm.samples import lowest_draws
 from tarnwatch.llm.texts import map_texts, text_slices
 from tarnwatch.llm.word_vectors import RandomIndex, WordVectors, fit_word_vectors
 from tarnwatch.operators.columns import derive, summarise
 from tarnwatch.operators.skew import join_side
+from tarnwatch.runtime import materialize
 
 MIN_SCORE = 0.3
 MAX_EXAMPLES = 20_000
@@ -80,7 +82,7 @@ def train_quality_model(
     targets = summarise(labels.where("quality IN (0, 1)"), ["doc_id"], target="avg(quality)")
     usable = targets.join(texts.select("doc_id"), "doc_id", "left_semi")
     drawn = derive(usable, draw=lottery_number(["doc_id"], index.seed, "quality examples"))
-    chosen = join_side(drawn.orderBy("draw", "doc_id").limit(max_examples), max_examples)
+    chosen = join_side(lowest_draws(materialize(drawn), max_examples), max_examples)
     pooled = map_texts(
         texts.join(chosen, "doc_id"),
         lambda part: [matrix_rows(words.pool(part))],

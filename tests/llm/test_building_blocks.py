@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tarnwatch.llm import components, tiles
 from tarnwatch.llm.arrays import mix, slices
 from tarnwatch.llm.repeats import repeated_rows
+from tarnwatch.llm.samples import lowest_draws
 from tarnwatch.llm.texts import NON_SPACE, Words
 from tests.llm.support import least_reachable, table
 from tests.support import rows_of
@@ -40,6 +41,11 @@ def test_slices_cover_everything_and_end_with_an_oversized_entry():
     assert slices(np.array([], int), 10) == []
 
 
+def test_a_sample_holds_the_distinct_rows_with_the_lowest_draws(spark):
+    rows = spark.range(6000).selectExpr("xxhash64(id % 2000) AS draw")
+    assert rows_of(lowest_draws(rows, 50)) == sorted(set(rows_of(rows)))[:50]
+
+
 @pytest.mark.usefixtures("tiny_batches")
 @pytest.mark.parametrize("min_owners", [1, 4])
 def test_repeated_keys_are_found_across_batches_and_partitions(spark, min_owners):
