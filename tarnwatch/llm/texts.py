@@ -14,7 +14,11 @@ from tarnwatch.llm.arrays import GOLDEN, mix, running_sums, slices, unroll
 from tarnwatch.operators.columns import derive
 
 # How much text is worked on at once. A longer text is never cut; it ends its slice.
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2**19
+
+# Spark's own batches hold up to 64 MB, of which each task keeps several copies outside the heap.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 2**20
 
 
 def byte_classes(*patterns: bytes) -> bytes:
@@ -79,7 +83,12 @@ class Words:
 
 
 def as_bytes(rows: DataFrame) -> DataFrame:
-    """``rows`` with their ``text`` in UTF-8; a null text becomes an empty one."""
+    """``rows`` with their ``text`` in UTF-8, ready for Python; a null text becomes an empty one.
+
+    Unless the session has its own limit for Arrow batches, it is given one that suits texts.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return derive(rows, text="binary(coalesce(string(text), ''))")
 
 
