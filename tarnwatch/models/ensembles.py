@@ -26,8 +26,14 @@ KINDS = (CLASSIFIER, REGRESSOR)
 FOREST = "random_forest"
 BOOSTING = "gradient_boosting"
 
-# The index jumps at its limits, so trees need finely spaced thresholds to find them.
-_SPLIT_CANDIDATES = 64
+# The index jumps at its limits, which finely spaced thresholds find best. Each one is tried at
+# every node, and a forest has about a hundred times the nodes of a boosted ensemble.
+_SPLIT_CANDIDATES = {FOREST: 32, BOOSTING: 64}
+
+# The megabytes of histograms that a task fills in one pass. Passes over few rows are cheap, so a
+# small fit takes the lower figure and leaves room for others beside it.
+_LEAST_HISTOGRAM_MB = 32
+_MOST_HISTOGRAM_MB = 256
 
 _MIN_PARTITION_ROWS = 2_000
 _MAX_PARTITION_ROWS = 200_000
@@ -193,7 +199,7 @@ def fit_model(
         label, weight = F.expr("wqi AS label"), "1D"
     rows = examples.rows.select(_vector(preparation), label, F.expr(f"{weight} AS weight"))
     # A fit runs hundreds of small stages, and each would otherwise carry the rows' whole plan.
-    ensemble = _learner(kind, settings, seed).fit(materialize(rows))
+    ensemble = _learner(kind, settings, seed, len(examples)).fit(materialize(rows))
     if settings.is_boosted:
         return Model(kind, settings, preparation, ensemble)
     # The resample of a handful of rows can be empty, and its tree then estimates zero.
@@ -210,12 +216,13 @@ def ensemble_type(kind: str, settings: Settings) -> type[Transformer]:
     return type(fitted.__name__, (fitted,), {"trees": None, "__module__": fitted.__module__})
 
 
-def _learner(kind: str, settings: Settings, seed: int) -> Estimator:
+def _learner(kind: str, settings: Settings, seed: int, n_rows: int) -> Estimator:
     options = {
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf_rows,
         "minInfoGain": TOLERANCE,
-        "maxBins": _SPLIT_CANDIDATES,
+        "maxBins": _SPLIT_CANDIDATES[settings.model_type],
+        "maxMemoryInMB": min(max(n_rows // 100, _LEAST_HISTOGRAM_MB), _MOST_HISTOGRAM_MB),
         "weightCol": "weight",
         "seed": seed,
     }
