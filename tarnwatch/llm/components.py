@@ -1,9 +1,9 @@
 """Connected components of links between 64-bit nodes, by randomised contraction.
 
-In each round every node merges into the one of its neighbours, itself included, that draws the
+In each step every node merges into the one of its neighbours, itself included, that draws the
 lowest number (Bögeholz, Brand and Todor, 2020). Chains and stars alike lose a constant share of
-their nodes, so the rounds are logarithmic in number. A union-find ends the work once the links
-that remain have been counted and are few. Every round is stored in the shared folder.
+their nodes, so the steps are logarithmic in number. A union-find ends the work once the links
+that remain have been counted and are few. Every step is stored in the shared folder.
 """
 
 from collections.abc import Iterator
@@ -38,7 +38,7 @@ def union_find(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
 def spanning_links(neighbourhoods: DataFrame) -> DataFrame:
     """Few links ``a``, ``b`` that connect what the rows ``node``, ``neighbours`` connect."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             neighbours = batch["neighbours"]
             own = np.repeat(batch["node"].to_numpy(), neighbours.value_lengths().to_numpy())
@@ -46,10 +46,10 @@ def spanning_links(neighbourhoods: DataFrame) -> DataFrame:
             yield pa.record_batch({"a": nodes, "b": roots})
 
     linked = neighbourhoods.select("node", "neighbours").where("size(neighbours) > 0")
-    return linked.mapInArrow(contract, "a bigint, b bigint")
+    return linked.mapInArrow(thin_out, "a bigint, b bigint")
 
 
-def connected_components(links: DataFrame, round_no: int = 0) -> DataFrame:
+def connected_components(links: DataFrame, step: int = 0) -> DataFrame:
     """Each ``node`` that the links ``a``, ``b`` join to another, with its ``component``.
 
     A component is named after one of its own nodes.
@@ -59,12 +59,12 @@ def connected_components(links: DataFrame, round_no: int = 0) -> DataFrame:
         return links.repartition(1).mapInArrow(_finish, "node bigint, component bigint")
 
     choices = unfold(links, [], ({"node": x, "choice": y} for x in "ab" for y in "ab"))
-    draw = lottery_number(["choice"], round_no, "contraction")
+    draw = lottery_number(["choice"], step, "contraction")
     targets = materialize(summarise(choices, ["node"], target=f"min_by(choice, {draw})"))
     for end in "ab":
         moved = lookup_join(links, targets.withColumnRenamed("node", end), [end])
         links = materialize(derive(moved, **{end: "target"}).select("a", "b").distinct())
-    merged = connected_components(links, round_no + 1).withColumnRenamed("node", "target")
+    merged = connected_components(links, step + 1).withColumnRenamed("node", "target")
     labelled = lookup_join(targets, merged, ["target"])
     return project(labelled, "node", component="coalesce(component, target)")
 
