@@ -185,6 +185,7 @@ def feature_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the full feature set: each feature's category, availability and presence in training.
 
     Missing-value indicators and the nitrate level are listed too, though no model takes them.
+    ``known_when_scoring`` marks the features that are built for a field sample.
     """
     full, vocabulary = build_full_table(read_labelled(spark, data_dir))
     flags = {f"{name}_missing": "missing_indicators" for name in MODEL_PARAMETERS}
@@ -198,7 +199,7 @@ def feature_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
             "feature_category": literal(category),
             "availability": literal(CATEGORY_AVAILABILITY[category]),
             "is_model_input": literal(name in inputs),
-            "is_core_input": literal(name in CORE_FEATURES),
+            "known_when_scoring": literal(name in CORE_FEATURES),
             "n_values": name,
             "present_pct": f"try_divide(100 * {name}, n_rows)",
         }

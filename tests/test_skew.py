@@ -9,11 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tarnwatch.operators import skew
 from tarnwatch.operators.medians import crowded_groups, parameter_medians
 from tarnwatch.operators.range_medians import range_medians
 from tarnwatch.operators.ranks import exact_quantiles, value_runs
-from tarnwatch.operators.skew import fan_out_join
-from tests.support import by_key, rows_of
+from tarnwatch.operators.skew import fan_out_join, lookup_join, stored_side
+from tests.support import by_key, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -32,6 +33,23 @@ def test_a_key_that_is_busy_on_both_sides_is_joined_whole_by_many_tasks(spark):
     assert max(Counter(row[3] for row in found).values()) < len(found) / 4
 
 
+def test_a_lookup_deals_out_a_busy_key_and_keeps_rows_without_a_partner(spark):
+    facts = spark.range(1500).selectExpr("IF(id < 1400, 0, id) AS key", "id AS fact")
+    table = spark.createDataFrame([(0, "hot"), (1400, "cold")], "key bigint, name string")
+    found = rows_of(lookup_join(facts, table, ["key"]).withColumn("task", F.spark_partition_id()))
+    assert [row[1] for row in found] == list(range(1500))
+    assert Counter(row[2] for row in found) == {"hot": 1400, "cold": 1, None: 99}
+    assert max(Counter(row[3] for row in found).values()) < len(found) / 3
+
+
+def test_few_rows_of_many_bytes_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 100)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10_000)
+    for length, join in ((10, "BroadcastHashJoin"), (10_000, "SortMergeJoin")):
+        side = spark.range(3).selectExpr("id", f"array(struct(repeat('x', {length}))) AS notes")
+        assert join in physical_plan(spark.range(5).join(stored_side(side), "id"))
+
+
 def test_ranks_and_quantiles_are_exact_across_slices(spark):
     chance = np.random.default_rng(1)
     values = [*chance.normal(size=900).round(2), *[0.0, -0.0] * 250, 1e300, -1e300]
