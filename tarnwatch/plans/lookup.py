@@ -71,8 +71,7 @@ _HARVEST_COLUMNS = (
 
 def open_lookup(spark: SparkSession, data_dir: str) -> Lookup:
     """The lookup of a data folder's requests against its measurements."""
-    readers = (partial(read, spark, data_dir) for read in (read_requests, read_archive))
-    return Lookup(*concurrently(spark, *readers))
+    return Lookup(read_requests(spark, data_dir), partial(read_archive, spark, data_dir))
 
 
 def _tries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,8 +259,8 @@ def zip_comparison(
         state="coalesce(state_code, 'Unknown')",
     )
     asked = _same_search(codes, radius_miles, start_date, end_date)
-    lookup = Lookup(search.validate_requests(asked, gazetteer), read_archive(spark, data_dir))
-    answers = materialize(lookup.answers())
+    requests = search.validate_requests(asked, gazetteer)
+    answers = materialize(Lookup(requests, partial(read_archive, spark, data_dir)).answers())
 
     # An index has two decimals, so at most 10,001 values are ranked here.
     values = summarise(answers.where("wqi IS NOT NULL"), ["status", "wqi"], n="count(*)")

@@ -7,7 +7,7 @@ from tarnwatch.operators.columns import project
 from tarnwatch.operators.network import Archive
 from tarnwatch.operators.search import validate_requests
 from tarnwatch.parameters import PORTAL, SENSOR_NETWORK
-from tarnwatch.runtime import concurrently
+from tarnwatch.runtime import concurrently, materialize
 from tarnwatch.sources import portal, sensors
 from tarnwatch.sources.gazetteer import read_gazetteer
 from tarnwatch.sources.schemas import SEARCH_REQUESTS, SENSOR_READINGS, SENSOR_SITE_FILES
@@ -34,7 +34,7 @@ def read_sensor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> Archive:
-    """Both sources' sites and measurements."""
+    """Both sources' sites, parsed once and stored, and their measurements."""
     stations, positions, results, readings = concurrently(
         spark,
         lambda: portal.read_stations(spark, data_dir),
@@ -48,7 +48,7 @@ def read_archive(spark: SparkSession, data_dir: str) -> Archive:
         sensed = sensors.to_measurements(sensors.within_days(readings, first_day, last_day))
         return _both_sources(results.where(f"sample_date BETWEEN {days}"), sensed, _MEASUREMENT)
 
-    return Archive(_both_sources(stations, positions, _POSITION), measurements)
+    return Archive(materialize(_both_sources(stations, positions, _POSITION)), measurements)
 
 
 def _both_sources(

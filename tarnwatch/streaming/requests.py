@@ -1,13 +1,11 @@
 """The job that answers search requests as they arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnwatch.jobs import job
 from tarnwatch.operators.lookup import Lookup
 from tarnwatch.operators.search import validate_requests
-from tarnwatch.runtime import materialize, scratch_folder
+from tarnwatch.runtime import scratch_folder
 from tarnwatch.sources.gazetteer import read_gazetteer
 from tarnwatch.sources.loads import KeptTable, LoadedTables
 from tarnwatch.sources.monitoring import read_archive
@@ -48,10 +46,9 @@ def stream_zip_lookup(
     tables = LoadedTables(spark, f"{output_dir or scratch_folder(spark)}/live_lookups")
     gazetteer = read_gazetteer(spark, data_dir)
     archive = read_archive(spark, data_dir)
-    archive = replace(archive, sites=materialize(archive.sites))
 
     def answer(batch: DataFrame) -> dict[KeptTable, DataFrame]:
-        return {ANSWERS: Lookup(validate_requests(batch, gazetteer), archive).answers()}
+        return {ANSWERS: Lookup(validate_requests(batch, gazetteer), lambda: archive).answers()}
 
     requests = stream_table(spark, data_dir, SEARCH_REQUESTS, files_per_batch)
     apply_batches(requests, tables, answer, poll_seconds)
