@@ -267,11 +267,15 @@ def test_production_models_go_first_and_unfinished_ones_never(spark, tmp_path):
 
 def test_inner_folds_are_five_equal_parts_of_the_other_nine(spark):
     holdouts = ten_fold.TenFoldStudy(steps(spark), "id", ["a", "b"]).inner_holdouts()
-    assert len(holdouts) == 50
-    assert {(len(each.training), len(each.held_out)) for each in holdouts.values()} == {(432, 108)}
+    assert [len(holdout.training) for holdout in holdouts] == [432] * 25
+    for outer in ten_fold.FOLDS:
+        inner = [holdout.parts[outer] for holdout in holdouts if outer in holdout.parts]
+        assert [len(fifths) for fifths in inner] == [9] * 5
+        assert sorted(sum(inner, [])) == [fifth for fifth in range(5, 55) if fifth // 5 != outer]
     others, scored = [(number,) for number in range(600) if number % 10 + 1 != 3], []
-    for holdout in (holdouts[3, inner] for inner in range(5)):
-        scored += (unseen := rows_of(holdout.held_out.rows, "id"))
+    for holdout in (each for each in holdouts if 3 in each.parts):
+        scored += (unseen := rows_of(holdout.held_out.split(holdout.parts[3])[1].rows, "id"))
+        assert len(unseen) == 108
         assert sorted(unseen + rows_of(holdout.training.rows, "id")) == others
     assert sorted(scored) == others
 
