@@ -145,7 +145,7 @@ def test_the_whole_grid_gives_54_rows_from_three_fits_per_fold(spark, tiny_data,
 
     def score_by_shape(holdout, family):
         families.append(family)
-        return {s: s.n_trees / 1000 - abs(s.max_depth - 20) for s in family}
+        return {(s, 0): s.n_trees / 1000 - abs(s.max_depth - 20) for s in family}
 
     monkeypatch.setattr(tuning, "_score_family", score_by_shape)
     found = modelling.forest_grid_search(spark, tiny_data)
