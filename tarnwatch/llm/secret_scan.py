@@ -17,8 +17,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from tarnwatch.functions.values import first_label, literal, lottery_number
+from tarnwatch.llm.samples import lowest_draws
 from tarnwatch.operators.columns import derive, derive_once, project, summarise
-from tarnwatch.runtime import materialize_measured
+from tarnwatch.runtime import materialize, materialize_measured
 
 MAX_EXAMPLES = 20_000
 MIN_PROBABILITY = 0.5
@@ -192,7 +193,7 @@ def train_secret_model(
     """
     labelled = _complete(findings.where("is_secret IS NOT NULL"), label="double(is_secret)")
     draw = lottery_number(labelled.columns, seed, "secret examples")
-    chosen = derive(labelled.distinct(), draw=draw).orderBy("draw").limit(max_examples)
+    chosen = lowest_draws(materialize(derive(labelled, draw=draw)), max_examples)
     dealt = chosen.repartition(_TRAINING_TASKS).sortWithinPartitions("draw")
     examples, size = materialize_measured(
         with_features(dealt, dictionary), has_both="min(label) < max(label)"
