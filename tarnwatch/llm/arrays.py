@@ -52,3 +52,16 @@ def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long columns as one column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def units_by_length(embeddings: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the numbers of its vectors and those vectors scaled to length 1."""
+    lengths = embeddings.value_lengths().to_numpy()
+    groups = []
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        matrix = embeddings.take(rows).flatten().to_numpy().astype(float).reshape(-1, length)
+        # Dividing by the largest part first keeps the squares from overflowing or vanishing.
+        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+        groups.append((rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)))
+    return groups

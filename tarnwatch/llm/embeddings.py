@@ -3,7 +3,8 @@
 Each node of a tree splits the directions by a random hyperplane, and a vector close to that plane
 spills to both sides. The planes follow from a seed, so no tree is ever stored. Vectors that share
 a leaf are compared exactly. A pair counts only in the least leaf that it shares, so that each
-vector's links can be counted without listing any pairs.
+vector's links can be counted without listing any pairs. A tight cloud of near copies is known to
+link throughout (:mod:`tarnwatch.llm.cliques`), so it is compared only with the rest of its leaves.
 """
 
 import math
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from tarnwatch.errors import InputError
 from tarnwatch.functions.values import is_finite
-from tarnwatch.llm.arrays import GOLDEN, lists, mix, running_sums
+from tarnwatch.llm.arrays import GOLDEN, lists, mix, running_sums, units_by_length
+from tarnwatch.llm.cliques import NO_CLIQUE, Cliques, links_within
 from tarnwatch.llm.components import union_find, with_leader
 from tarnwatch.llm.samples import lowest_draws
-from tarnwatch.llm.tiles import compare_in_tiles
+from tarnwatch.llm.tiles import compare_in_tiles, largest_groups
 from tarnwatch.operators.columns import derive, project, require_columns, summarise
 from tarnwatch.operators.skew import fan_out_join, lookup_join
 from tarnwatch.runtime import materialize, materialize_measured
@@ -39,6 +41,8 @@ _N_PLANES = 512
 # How far from a plane vectors spill, as a share of the distance between barely linked vectors.
 _SPILL = 0.25
 
+_FOUND = "node bigint, root bigint, n_near bigint"
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -52,7 +56,7 @@ class Forest:
     def leaves(self, embeddings: pa.ListArray) -> pa.ListArray:
         """The leaves of each vector in all trees. Vectors of different lengths share none."""
         owners, found = [np.empty(0, int)], [np.empty(0, np.uint64)]
-        for rows, units in _by_length(embeddings):
+        for rows, units in units_by_length(embeddings):
             draws = np.random.default_rng([self.seed, units.shape[1]])
             heights = units @ draws.standard_normal((units.shape[1], _N_PLANES))
             row = np.repeat(np.arange(len(rows)), self.n_trees)
@@ -77,7 +81,7 @@ def plan_forest(
     There are enough of them for a pair at exactly ``min_cosine`` to meet with the probability
     ``recall``, whatever the size and shape of the data. Closer pairs meet more surely.
     """
-    cosines = np.concatenate([[], *((u @ u.T).ravel() for _, u in _by_length(sample))])
+    cosines = np.concatenate([[], *((u @ u.T).ravel() for _, u in units_by_length(sample))])
     same_side = 1 - np.arccos(np.maximum(cosines[cosines < min_cosine], -1)) / np.pi
     allowed = leaf_rows * len(sample) ** 2
     depth = next((d for d in _DEPTHS if n_rows * (same_side**d).sum() <= allowed), _DEPTHS[-1])
@@ -143,17 +147,30 @@ def _compare_leaves(distinct: DataFrame, forest: Forest, min_cosine: float) -> D
         return forest.leaves(embeddings)
 
     placed = materialize(distinct.drop("content").withColumn("leaves", leaves("embedding")))
-    return compare_in_tiles(
-        derive(placed, bucket="explode(leaves)"),
-        partial(_compare_tile, min_cosine=min_cosine),
-        "node bigint, root bigint, n_near bigint",
-    )
+    members = derive(placed, bucket="explode(leaves)")
+    compare = partial(_compare_tile, min_cosine=min_cosine)
+    cliques = Cliques.find(members, min_cosine)
+    if not cliques.centres:
+        return compare_in_tiles(derive(members, clique=str(NO_CLIQUE)), compare, _FOUND)
+
+    @F.arrow_udf("int")
+    def clique(embeddings: pa.Array) -> pa.Array:
+        return cliques.numbers(embeddings)
+
+    marked = materialize(placed.withColumn("clique", clique("embedding")))
+    members = derive(marked, bucket="explode(leaves)")
+    leading = largest_groups(members.where(f"clique != {NO_CLIQUE}"), "clique")
+    members = lookup_join(members, leading.select("bucket", "largest"), ["bucket"])
+    between = compare_in_tiles(members, compare, _FOUND, settled="clique <=> largest")
+    return between.union(links_within(marked))
 
 
 def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """For each vector with links that count here: their number, and a vector that they lead to."""
-    [(_, units)] = _by_length(tile["embedding"].chunk(0))
+    [(_, units)] = units_by_length(tile["embedding"].chunk(0))
     linked = np.triu(units @ units.T >= min_cosine, 1)
+    clique = tile["clique"].to_numpy()
+    linked &= (clique[:, None] != clique) | (clique == NO_CLIQUE)
     if tile["low_block"][0] != tile["high_block"][0]:
         block = tile["block"].to_numpy()
         linked &= block[:, None] != block
@@ -175,16 +192,3 @@ def _met_before(leaves: pa.ListArray, leaf: int) -> np.ndarray:
     membership = np.zeros((len(leaves), len(earlier)), np.float32)
     membership[owner[values < leaf], column] = 1
     return membership @ membership.T > 0
-
-
-def _by_length(embeddings: pa.ListArray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the numbers of its vectors and those vectors scaled to length 1."""
-    lengths = embeddings.value_lengths().to_numpy()
-    groups = []
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix = embeddings.take(rows).flatten().to_numpy().astype(float).reshape(-1, length)
-        # Dividing by the largest part first keeps the squares from overflowing or vanishing.
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-        groups.append((rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)))
-    return groups

@@ -17,6 +17,13 @@ BLOCK_ROWS = 768
 _TILE = ("bucket", "low_block", "high_block")
 
 
+def largest_groups(members: DataFrame, group: str) -> DataFrame:
+    """Per ``bucket``, the ``largest`` of its members' groups, and the ``n_open`` other members."""
+    sizes = summarise(members, ["bucket", group], n="count(*)")
+    largest = f"max(struct(n, {group})).{group}"
+    return summarise(sizes, ["bucket"], largest=largest, n_open="sum(n) - max(n)")
+
+
 def compare_in_tiles(
     members: DataFrame,
     compare: Callable[[pa.Table], pa.Table],

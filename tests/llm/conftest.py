@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnwatch.llm import tiles
 from tarnwatch.operators import skew
 from tests.llm.support import CLASHING, ODD_ROWS, table
 
@@ -28,6 +29,19 @@ def no_broadcasts(monkeypatch) -> None:
     monkeypatch.setattr(skew, "TILE_ROWS", 40)
 
 
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """Gathers how many rows each comparison in tiles shuffles."""
+    counts = []
+
+    def counted(frame: DataFrame, *keys: str) -> DataFrame:
+        counts.append(frame.count())
+        return skew.spread(frame, *keys)
+
+    monkeypatch.setattr(tiles, "spread", counted)
+    return counts
+
+
 @pytest.fixture
 def tiny_batches(spark):
     """Makes runs of equal keys cross the edges of many Arrow batches."""

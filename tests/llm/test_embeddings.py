@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tarnwatch.llm import embeddings, jobs, tiles
+from tarnwatch.llm import cliques, embeddings, jobs, tiles
 from tarnwatch.llm.arrays import matrix_rows
 from tests.llm.support import least_reachable, table
 from tests.support import INF, NAN, rows_of
@@ -25,6 +25,15 @@ def partners(vectors: np.ndarray, cosine: float, chance: np.random.Generator) ->
     return cosine * vectors + math.sqrt(1 - cosine**2) * across
 
 
+def assert_as_by_brute_force(spark, vectors: np.ndarray, **settings) -> None:
+    linked = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+    least = least_reachable(range(len(vectors)), np.argwhere(linked).tolist())
+    frame = table(spark, enumerate(vectors.tolist()), VECTORS)
+    assert rows_of(embeddings.embedding_groups(frame, **settings)) == [
+        (number, linked[number].sum(), root, number == root) for number, root in least.items()
+    ]
+
+
 def test_recall_is_high_just_above_the_limit_and_nothing_below_it_links(spark, tmp_path):
     chance = np.random.default_rng(0)
     near, far = unit(chance.normal(size=(1000, 64))), unit(chance.normal(size=(500, 64)))
@@ -53,12 +62,28 @@ def test_crowded_leaves_and_copies_give_exact_counts_and_components(spark, monke
     chance = np.random.default_rng(2)
     cloud = chance.normal(size=16) + chance.normal(0, 0.22, (150, 16))
     vectors = np.vstack([cloud, np.repeat(cloud[:2], 40, axis=0), chance.normal(size=(200, 16))])
-    linked = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
-    least = least_reachable(range(len(vectors)), np.argwhere(linked).tolist())
-    frame = table(spark, enumerate(vectors.tolist()), VECTORS)
-    assert rows_of(embeddings.embedding_groups(frame, recall=1 - 1e-9, leaf_rows=30)) == [
-        (number, linked[number].sum(), root, number == root) for number, root in least.items()
-    ]
+    assert_as_by_brute_force(spark, vectors, recall=1 - 1e-9, leaf_rows=30)
+
+
+@pytest.mark.parametrize("max_centres", [1, cliques.MAX_CENTRES])
+def test_touching_clouds_and_their_rims_give_exact_counts(spark, monkeypatch, max_centres):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(cliques, "MAX_CENTRES", max_centres)
+    chance = np.random.default_rng(3)
+    centre = unit(chance.normal(size=(1, 16)))
+    middles = (centre, partners(centre, 0.95, chance), -centre)
+    clouds = [middle + chance.normal(0, 0.02, (120, 16)) for middle in middles]
+    rim = centre + chance.normal(0, 0.06, (40, 16))
+    vectors = np.vstack([*clouds, rim, clouds[0][:10], chance.normal(size=(100, 16))])
+    assert_as_by_brute_force(spark, vectors, recall=1 - 1e-9)
+
+
+def test_a_tight_cloud_is_counted_without_comparing_its_members(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 40)
+    chance = np.random.default_rng(4)
+    cloud = unit(chance.normal(size=(1, 32))) + chance.normal(0, 0.01, (600, 32))
+    assert_as_by_brute_force(spark, cloud)
+    assert sum(tile_rows) < len(cloud)
 
 
 def test_odd_rows_and_an_empty_table(spark):
