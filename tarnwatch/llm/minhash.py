@@ -13,14 +13,15 @@ from tarnwatch.functions.values import literal
 from tarnwatch.llm.arrays import GOLDEN, mix
 from tarnwatch.llm.components import union_find, with_component
 from tarnwatch.llm.repeats import repeated_rows
-from tarnwatch.llm.tiles import compare_in_tiles
-from tarnwatch.operators.columns import derive, derive_once, project, summarise
-from tarnwatch.operators.skew import fan_out_join, stored_side
+from tarnwatch.llm.tiles import compare_in_tiles, largest_groups
+from tarnwatch.operators.columns import derive_once, project, summarise
+from tarnwatch.operators.skew import fan_out_join, lookup_join, stored_side
 from tarnwatch.runtime import materialize, materialize_measured
 
 MAX_HASHES = 64
 
-# A bucket with more open members than this is first cleared of those that cannot link at all.
+# A bucket with more members than this is a crowd. If as many are still open, it is first cleared of
+# those that cannot link at all.
 CROWDED_ROWS = 256
 
 _SHINGLES_AT_ONCE = 4096
@@ -71,12 +72,10 @@ def verified_links(members: DataFrame, sets: DataFrame, similarity: float) -> Da
     """Links ``a``, ``b`` that connect all members of a bucket that are similar enough.
 
     ``sets`` is a stored table of each ``node`` and its distinct ``shingles``. Every member is first
-    compared with the smallest set of its bucket, which settles a group of near copies in linear
-    time. Whoever is not connected with that set by then is compared with the whole bucket.
+    compared with the most typical set of its bucket, which settles a group of near copies in linear
+    time. Whoever is outside the bucket's largest component by then is compared with all of it.
     """
-    sized = fan_out_join(members, project(sets, "node", size="size(shingles)"), ["node"])
-    hubs = summarise(sized, ["bucket"], hub="min(struct(size, node)).node", n_members="count(*)")
-    spokes = materialize(fan_out_join(members, hubs, ["bucket"]))
+    spokes = materialize(fan_out_join(members, _hubs(members, sets), ["bucket"]))
     pairs = project(spokes.where("node != hub"), a="hub", b="node").distinct()
     to_hubs = materialize(_similar_pairs(materialize(pairs), sets, similarity))
 
@@ -88,6 +87,21 @@ def verified_links(members: DataFrame, sets: DataFrame, similarity: float) -> Da
     return to_hubs.union(compare_in_tiles(contenders, compare, "a bigint, b bigint", "settled"))
 
 
+def _hubs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each bucket's ``n_members`` and its ``hub``: the smallest of its sets that meet most others.
+
+    A set at the heart of a crowd shares all its bands with it. An excerpt that links with none of
+    the crowd may be smaller, but shares only some.
+    """
+    sizes = summarise(members, ["bucket"], n_members="count(*)")
+    in_crowds = fan_out_join(members, sizes.where(f"n_members > {CROWDED_ROWS}"), ["bucket"])
+    company = summarise(in_crowds, ["node"], n_met="sum(n_members)")
+    nodes = lookup_join(project(sets, "node", size="size(shingles)"), company, ["node"])
+    hub = "min(struct(-coalesce(n_met, 0), size, node)).node"
+    ranked = fan_out_join(members, nodes, ["node"])
+    return summarise(ranked, ["bucket"], hub=hub, n_members="count(*)")
+
+
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     # A node has at most one hub per band, while a hub may have any number of spokes.
     spokes = pairs.join(project(sets, b="node", other="shingles").hint("merge"), "b")
@@ -98,13 +112,11 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> Data
 
 
 def _undecided(spokes: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of buckets that are not yet connected, ``settled`` if joined with their hub."""
-    labelled = materialize(with_component(spokes, links))
-    hubs = project(labelled.where("node = hub"), "bucket", hub_component="component")
-    marked = derive(fan_out_join(labelled, hubs, ["bucket"]), settled="component = hub_component")
-    buckets = summarise(marked.where("NOT settled"), ["bucket"], n_open="count(*)")
-    members = marked.select("bucket", "node", "settled")
-    return materialize(fan_out_join(members, buckets, ["bucket"]))
+    """The members of buckets that are not yet connected, ``settled`` if in the largest part."""
+    labelled = materialize(with_component(spokes.select("bucket", "node"), links))
+    divided = largest_groups(labelled, "component").where("n_open > 0")
+    members = fan_out_join(labelled, divided, ["bucket"])
+    return materialize(project(members, "bucket", "node", "n_open", settled="component = largest"))
 
 
 def _without_loners(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

@@ -66,6 +66,16 @@ def test_paragraph_classes_are_exact_in_small_and_in_crowded_buckets(spark, monk
     assert all(row.is_first == (row.doc_id == min(classes[row.class_id])[0]) for row in repeats)
 
 
+def test_excerpts_do_not_make_a_crowd_of_near_copies_meet_in_pairs(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 50)
+    words = prose(120, 1)
+    copies = [" ".join([*words, f"own{number}"]) for number in range(600)]
+    excerpts = [" ".join(words[start : start + 88]) for start in range(32)]
+    repeats = find_repeats(table(spark, enumerate(copies + excerpts))).where("kind = 'paragraph'")
+    assert rows_of(repeats.groupBy("class_id").count(), "count") == [(32,), (600,)]
+    assert sum(tile_rows) < 2 * len(copies) * Banding.tuned(0.8, 0.999).n_bands
+
+
 def test_later_occurrences_are_cut_and_everything_else_stays(spark, tmp_path):
     shared, too_short = sentence(40, 1), sentence(25, 2)
     texts = [f"top\n{shared}\nbottom", f"first\n{shared}\nlast", shared]
