@@ -97,18 +97,27 @@ def fan_out_join(
     return _tiled_join(facts, links, keys, "inner")
 
 
-def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], key_part: str | None = None
+) -> DataFrame:
     """Left join with a ``table`` of one row per key, where a key may have very many facts.
 
     The table is stored and measured. If it is too large to broadcast, the facts of each busy key
-    are dealt out to several tasks. Finding those keys samples ``facts`` once more.
+    are dealt out to several tasks. Finding those keys samples ``facts`` once more. If the keys are
+    costly to read, name a cheap ``key_part``: they are then sampled only if that column is busy.
     """
     table, is_small = _store(table)
     if is_small:
         return facts.join(F.broadcast(table), list(keys), "left")
+    if key_part and not _has_busy_value(facts, key_part):
+        return facts.join(table.hint("merge"), list(keys), "left")
     return _tiled_join(facts, table, keys, "left")
 
 
+def _has_busy_value(frame: DataFrame, column: str) -> bool:
+    return not estimate_sizes(frame, [column], TILE_ROWS).where(f"n_rows > {TILE_ROWS}").isEmpty()
+
+
 def _tiled_join(facts: DataFrame, links: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     tiling = F.broadcast(materialize(_busy_keys(facts, links, keys)))
     tile = [*keys, "_fact_piece", "_link_piece"]
@@ -135,8 +144,9 @@ def _deal(
     side: DataFrame, tiling: DataFrame, keys: Sequence[str], own: str, other: str
 ) -> DataFrame:
     """Put each row in one piece of its own side, and copy it to every piece of the other."""
+    hashable = (name for name, kind in side.dtypes if "map<" not in kind and "variant" not in kind)
     # The partition number parts exact copies, and unlike chance it is the same on a retry.
-    salt = f"xxhash64(spark_partition_id(), {', '.join(side.columns)})"
+    salt = f"xxhash64({', '.join(['spark_partition_id()', *hashable])})"
     return project(
         side.join(tiling, list(keys), "left"),
         *side.columns,
