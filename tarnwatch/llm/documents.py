@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnwatch.operators.columns import derive, derive_once, project, require_columns, summarise
-from tarnwatch.operators.skew import stored_side
+from tarnwatch.operators.skew import lookup_join
 
 IDENTITY = ("doc_id", "text_hash")
 
@@ -25,10 +25,14 @@ def identified(docs: DataFrame) -> DataFrame:
 
 
 def join_results(rows: DataFrame, results: DataFrame) -> DataFrame:
-    """Add ``results``, at most one per document, to ``rows`` that carry the identity."""
-    identity = f"struct({', '.join(IDENTITY)})"
-    side = stored_side(derive(results, identity=identity).drop(*IDENTITY))
-    return derive(rows, identity=identity).join(side, "identity", "left").drop("identity")
+    """Add ``results``, at most one per document, to ``rows`` that carry the identity.
+
+    If the results are too many to broadcast, a row that is repeated very often is dealt out to
+    several tasks. Whether there may be one is told from the ids, without reading the texts.
+    """
+    keyed, table = (derive(s, identity=f"struct({', '.join(IDENTITY)})") for s in (rows, results))
+    joined = lookup_join(keyed, table.drop(*IDENTITY), ["identity"], key_part="doc_id")
+    return joined.drop("identity")
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
