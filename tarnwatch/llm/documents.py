@@ -17,6 +17,9 @@ SENIORITY = "doc_id IS NULL AS unnamed, doc_id, text_hash"
 
 _OWN_IDENTITY = ("bigint(doc_id) AS doc_id", "xxhash64(string(text)) AS text_hash")
 
+# The size, in 64-bit words, of the bitmap by which rows are narrowed ahead of a shuffle.
+FILTER_WORDS = 2**19
+
 
 def identified(docs: DataFrame) -> DataFrame:
     """Only ``doc_id``, ``text_hash`` and ``text``, so that no other column can clash."""
@@ -24,6 +27,17 @@ def identified(docs: DataFrame) -> DataFrame:
     return project(docs, *_OWN_IDENTITY, text="string(text)")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``doc_id``, null included, is in ``wanted``, and few of the others.
+
+    The ids are broadcast as a bitmap of bounded size. The fuller it is, the more others pass.
+    """
+    word = f"pmod(xxhash64(doc_id), {FILTER_WORDS})"
+    bit = "shiftleft(1L, int(shiftrightunsigned(xxhash64(doc_id), 58)))"
+    bitmap = summarise(project(wanted, word=word, bit=bit), ["word"], bits="bit_or(bit)")
+    return rows.join(F.broadcast(bitmap), F.expr(f"word = {word} AND bits & {bit} != 0"), "semi")
+
+
 def join_results(rows: DataFrame, results: DataFrame) -> DataFrame:
     """Add ``results``, at most one per document, to ``rows`` that carry the identity.
 

@@ -20,12 +20,20 @@ from pyspark.sql import DataFrame
 from tarnwatch.errors import InputError
 from tarnwatch.llm.arrays import GOLDEN, lists, matrix_rows, mix, running_sums, structs
 from tarnwatch.llm.components import with_leader
-from tarnwatch.llm.documents import IDENTITY, attach, identified, join_results, merged_spans
+from tarnwatch.llm.documents import (
+    IDENTITY,
+    attach,
+    identified,
+    join_results,
+    merged_spans,
+    narrowed,
+)
 from tarnwatch.llm.minhash import Banding, colliding, verified_links
 from tarnwatch.llm.repeats import repeated_rows
 from tarnwatch.llm.texts import NON_SPACE, Words, map_texts
 from tarnwatch.operators.columns import derive, project, summarise
 from tarnwatch.operators.skew import fan_out_join
+from tarnwatch.runtime import materialize
 from tarnwatch.sources.outputs import Outputs
 
 _PLACE = "doc_id, text_hash, start"
@@ -127,9 +135,8 @@ def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
 def _shingle_sets(rows: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
     """The distinct shingles of each candidate ``node``, read from one of its occurrences."""
     chosen = summarise(candidates, ["node"], place=f"min(struct({_PLACE}, end))")
-    wanted = summarise(
-        chosen.select("node", "place.*"), IDENTITY, parts="collect_list(struct(node, start, end))"
-    )
+    listed = "collect_list(struct(node, start, end))"
+    wanted = materialize(summarise(chosen.select("node", "place.*"), IDENTITY, parts=listed))
 
     def distinct_shingles(texts: Sequence[bytes], parts: pa.ListArray) -> list[pa.Array]:
         owned = zip(texts, parts.to_pylist())
@@ -139,9 +146,9 @@ def _shingle_sets(rows: DataFrame, candidates: DataFrame, shingle_words: int) ->
         found = structs(node=parts.flatten().field("node"), shingles=pa.array(sets))
         return [lists(running_sums(parts.value_lengths().to_numpy()), found)]
 
-    holders = join_results(rows, wanted).where("parts IS NOT NULL").select("text", "parts")
+    holders = join_results(narrowed(rows, wanted), wanted).where("parts IS NOT NULL")
     returns = "sets array<struct<node: bigint, shingles: array<bigint>>>"
-    read = map_texts(holders, distinct_shingles, returns, "parts")
+    read = map_texts(holders.select("text", "parts"), distinct_shingles, returns, "parts")
     return read.selectExpr("inline(sets)").dropDuplicates(["node"])
 
 

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tarnwatch.llm.documents import attach, identified
+from tarnwatch.llm import documents
+from tarnwatch.llm.documents import attach, identified, narrowed
 from tarnwatch.operators.columns import project
 from tests.support import physical_plan
 
@@ -39,3 +40,12 @@ def test_distinct_ids_are_joined_without_tiles(spark, no_broadcasts):
     plan = physical_plan(result)
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
     assert result.where("n = length(doc.text)").count() == 500
+
+
+@pytest.mark.parametrize(("n_words", "most"), [(1, 5000), (64, 1200), (2**19, 505)])
+def test_narrowing_keeps_wanted_rows_however_full_the_bitmap(spark, monkeypatch, n_words, most):
+    monkeypatch.setattr(documents, "FILTER_WORDS", n_words)
+    rows = project(spark.range(5000), doc_id="nullif(id, 0)")
+    kept = [row.doc_id for row in narrowed(rows, rows.where("nvl(doc_id, 0) < 500")).collect()]
+    assert {None, *range(1, 500)} <= set(kept)
+    assert len(set(kept)) == len(kept) <= most
