@@ -45,11 +45,11 @@ def join_side(frame: DataFrame, n_rows: int) -> DataFrame:
 
 def stored_side(frame: DataFrame) -> DataFrame:
     """Store and measure one side of a join, and mark it for broadcast or else for a shuffle."""
-    stored, is_small = _store(frame)
+    stored, is_small = measure_side(frame)
     return F.broadcast(stored) if is_small else stored.hint("merge")
 
 
-def _store(frame: DataFrame) -> tuple[DataFrame, bool]:
+def measure_side(frame: DataFrame) -> tuple[DataFrame, bool]:
     """The stored frame, and whether its rows and its bytes are few enough to broadcast."""
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
     stored, size = materialize_measured(frame, n_bytes=f"coalesce(sum({row_bytes}), 0)")
@@ -88,7 +88,7 @@ def fan_out_join(
     partner are then first dealt out to all tasks by that column.
     """
     keys = list(keys)
-    links, is_small = _store(links)
+    links, is_small = measure_side(links)
     if is_small:
         if deal_by:
             partnered = facts.join(F.broadcast(links), keys, "left_semi")
@@ -102,13 +102,23 @@ def lookup_join(
 ) -> DataFrame:
     """Left join with a ``table`` of one row per key, where a key may have very many facts.
 
-    The table is stored and measured. If it is too large to broadcast, the facts of each busy key
-    are dealt out to several tasks. Finding those keys samples ``facts`` once more. If the keys are
-    costly to read, name a cheap ``key_part``: they are then sampled only if that column is busy.
+    The table is stored and measured, and then broadcast or joined by :func:`shuffled_lookup`.
     """
-    table, is_small = _store(table)
+    table, is_small = measure_side(table)
     if is_small:
         return facts.join(F.broadcast(table), list(keys), "left")
+    return shuffled_lookup(facts, table, keys, key_part)
+
+
+def shuffled_lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], key_part: str | None = None
+) -> DataFrame:
+    """Left join with a stored ``table`` of one row per key that is too large to broadcast.
+
+    The facts of each busy key are dealt out to several tasks. Finding those keys samples ``facts``
+    once more. If the keys are costly to read, name a cheap ``key_part``: they are then sampled
+    only if that column is busy.
+    """
     if key_part and not _has_busy_value(facts, key_part):
         return facts.join(table.hint("merge"), list(keys), "left")
     return _tiled_join(facts, table, keys, "left")
