@@ -4,11 +4,12 @@ A document is known by its ``doc_id`` together with a hash of its text. So repea
 document and get the same result, while rows that merely share an id, or have none, stay apart.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnwatch.operators.columns import derive, derive_once, project, require_columns, summarise
-from tarnwatch.operators.skew import lookup_join
+from tarnwatch.operators.skew import measure_side, shuffled_lookup
+from tarnwatch.runtime import materialize
 
 IDENTITY = ("doc_id", "text_hash")
 
@@ -20,6 +21,9 @@ _OWN_IDENTITY = ("bigint(doc_id) AS doc_id", "xxhash64(string(text)) AS text_has
 # The size, in 64-bit words, of the bitmap by which rows are narrowed ahead of a shuffle.
 FILTER_WORDS = 2**19
 
+# Sparing rows a shuffle costs a second scan, which pays if no more than this share is shuffled.
+MAX_SHUFFLED_SHARE = 0.5
+
 
 def identified(docs: DataFrame) -> DataFrame:
     """Only ``doc_id``, ``text_hash`` and ``text``, so that no other column can clash."""
@@ -32,21 +36,45 @@ def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The ids are broadcast as a bitmap of bounded size. The fuller it is, the more others pass.
     """
-    word = f"pmod(xxhash64(doc_id), {FILTER_WORDS})"
-    bit = "shiftleft(1L, int(shiftrightunsigned(xxhash64(doc_id), 58)))"
-    bitmap = summarise(project(wanted, word=word, bit=bit), ["word"], bits="bit_or(bit)")
-    return rows.join(F.broadcast(bitmap), F.expr(f"word = {word} AND bits & {bit} != 0"), "semi")
+    return rows.join(F.broadcast(_bitmap(wanted)), _is_marked(), "semi")
+
+
+def _place_in_bitmap() -> dict[str, str]:
+    return {
+        "word": f"pmod(xxhash64(doc_id), {FILTER_WORDS})",
+        "bit": "shiftleft(1L, int(shiftrightunsigned(xxhash64(doc_id), 58)))",
+    }
+
+
+def _bitmap(wanted: DataFrame) -> DataFrame:
+    return summarise(project(wanted, **_place_in_bitmap()), ["word"], bits="bit_or(bit)")
+
+
+def _is_marked() -> Column:
+    return F.expr("word = {word} AND bits & {bit} != 0".format_map(_place_in_bitmap()))
 
 
 def join_results(rows: DataFrame, results: DataFrame) -> DataFrame:
     """Add ``results``, at most one per document, to ``rows`` that carry the identity.
 
-    If the results are too many to broadcast, a row that is repeated very often is dealt out to
-    several tasks. Whether there may be one is told from the ids, without reading the texts.
+    If the results are too many to broadcast but most rows have none, only the rows that may have
+    one are shuffled. A row that is repeated very often is dealt out to several tasks. Both are
+    told from the ids, without reading the texts.
     """
     keyed, table = (derive(s, identity=f"struct({', '.join(IDENTITY)})") for s in (rows, results))
-    joined = lookup_join(keyed, table.drop(*IDENTITY), ["identity"], key_part="doc_id")
-    return joined.drop("identity")
+    table, is_small = measure_side(table.drop(*IDENTITY))
+    if is_small:
+        return keyed.join(F.broadcast(table), ["identity"], "left").drop("identity")
+
+    def joined(part: DataFrame) -> DataFrame:
+        return shuffled_lookup(part, table, ["identity"], key_part="doc_id").drop("identity")
+
+    bitmap = F.broadcast(materialize(_bitmap(table.select("identity.doc_id"))))
+    marked = keyed.join(bitmap, _is_marked(), "semi")
+    if marked.count() > MAX_SHUFFLED_SHARE * rows.count():
+        return joined(keyed)
+    spared = rows.join(bitmap, _is_marked(), "anti")
+    return joined(marked).unionByName(spared, allowMissingColumns=True)
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:

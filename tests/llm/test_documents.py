@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnwatch.llm import documents
-from tarnwatch.llm.documents import attach, identified, narrowed
+from tarnwatch.llm.documents import attach, identified, narrowed, without
 from tarnwatch.operators.columns import project
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of
 
 
 def attached_lengths(docs):
@@ -42,6 +42,26 @@ def test_distinct_ids_are_joined_without_tiles(spark, no_broadcasts):
     assert result.where("n = length(doc.text)").count() == 500
 
 
+@pytest.mark.parametrize(("n_words", "most_moved"), [(1, 2000), (16, 700), (2**19, 202)])
+def test_rows_without_a_result_stay_in_their_partition(
+    spark, monkeypatch, no_broadcasts, n_words, most_moved
+):
+    monkeypatch.setattr(documents, "FILTER_WORDS", n_words)
+    docs = project(spark.range(2000, numPartitions=3), doc_id="nullif(id, 0)", text="string(id)")
+    tenths = project(identified(docs), "doc_id", "text_hash", n="int(text)").where("n % 10 = 0")
+    rows = attach(docs, tenths).selectExpr("int(doc.text)", "n", "spark_partition_id()").collect()
+    assert sorted(row[:2] for row in rows) == [(n, None if n % 10 else n) for n in range(2000)]
+    joining_tasks = {task for _, n, task in rows if n is not None}
+    assert sum(task in joining_tasks for *_, task in rows) <= most_moved
+
+
+def test_odd_rows_that_are_spared_the_shuffle_keep_all_columns(odd_docs, no_broadcasts):
+    unwanted = "doc_id IS NULL AND text IS NULL"
+    kept = without(odd_docs, identified(odd_docs).where(unwanted))
+    assert "LeftAnti" in physical_plan(kept) and kept.dtypes == odd_docs.dtypes
+    assert rows_of(kept) == rows_of(odd_docs.where(f"NOT ({unwanted})"))
+
+
 @pytest.mark.parametrize(("n_words", "most"), [(1, 5000), (64, 1200), (2**19, 505)])
 def test_narrowing_keeps_wanted_rows_however_full_the_bitmap(spark, monkeypatch, n_words, most):
     monkeypatch.setattr(documents, "FILTER_WORDS", n_words)
