@@ -97,9 +97,7 @@ def fan_out_join(
     return _tiled_join(facts, links, keys, "inner")
 
 
-def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], key_part: str | None = None
-) -> DataFrame:
+def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join with a ``table`` of one row per key, where a key may have very many facts.
 
     The table is stored and measured, and then broadcast or joined by :func:`shuffled_lookup`.
@@ -107,7 +105,7 @@ def lookup_join(
     table, is_small = measure_side(table)
     if is_small:
         return facts.join(F.broadcast(table), list(keys), "left")
-    return shuffled_lookup(facts, table, keys, key_part)
+    return shuffled_lookup(facts, table, keys)
 
 
 def shuffled_lookup(
