@@ -6,10 +6,11 @@ by their exact Jaccard similarity, and each connected component stays only in it
 A passage that is pasted into the middle of different paragraphs leaves them dissimilar, so no
 banding can find it. Such passages are found as verbatim windows, whose places are chosen by their
 content (winnowing: Schleimer, Wilkerson and Aiken, 2003) and so agree wherever a passage stands.
+They are only seeds: a match is grown word by word, as far as any earlier document agrees with it.
 Shingles, paragraphs and windows are compared by 64-bit hashes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tarnwatch.errors import InputError
-from tarnwatch.llm.arrays import GOLDEN, lists, matrix_rows, mix, running_sums, structs
+from tarnwatch.llm.agreement import longest_agreements, sort_key
+from tarnwatch.llm.arrays import GOLDEN, lists, matrix_rows, mix, running_sums, structs, unroll
 from tarnwatch.llm.components import with_leader
 from tarnwatch.llm.documents import (
     IDENTITY,
@@ -39,8 +41,13 @@ from tarnwatch.sources.outputs import Outputs
 _PLACE = "doc_id, text_hash, start"
 _UNITS = (
     "paragraphs array<struct<node: bigint, start: int, end: int, bands: array<bigint>>>, "
-    "windows array<struct<node: bigint, start: int, end: int>>"
+    "windows array<struct<node: bigint, start: int, end: int, word: int>>"
 )
+_CONTEXTS = (
+    "contexts array<struct<"
+    "node: bigint, start: int, end: int, side: int, context: binary, sort_key: binary>>"
+)
+_OWNER = f"struct({', '.join(IDENTITY)})"
 
 
 @dataclass(frozen=True)
@@ -50,7 +57,7 @@ class Matching:
     A paragraph is a line of at least ``min_words``. Two paragraphs link if their sets of
     ``shingle_words``-word shingles have the Jaccard ``similarity``; a pair just at that limit is
     found with the probability ``recall``. A verbatim passage is always found from
-    ``passage_words`` on, save for some words at its ends, and never below ``min_words``.
+    ``passage_words`` on, and never below ``min_words``. One that is found is found to its ends.
     """
 
     shingle_words: int = 5
@@ -63,6 +70,11 @@ class Matching:
         if not 1 <= self.shingle_words <= self.min_words <= self.passage_words < 2 * self.min_words:
             raise InputError("Need shingle_words <= min_words <= passage_words < 2 * min_words.")
 
+    @property
+    def reach(self) -> int:
+        """By how many words a passage can go on beyond its outermost window."""
+        return self.passage_words - self.min_words
+
 
 def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Every occurrence of a repeated paragraph or passage in the whole texts.
@@ -70,7 +82,8 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     Gives ``doc_id``, ``text_hash``, the UTF-8 bytes ``start`` to ``end``, the ``kind``
     (``paragraph`` or ``passage``), a ``class_id`` that its repeats share, and ``is_first``. That
     marks the occurrences in the class's document of the least id, a null id being the least; so a
-    document that merely repeats itself loses nothing.
+    document that merely repeats itself loses nothing. A passage comes as overlapping windows that
+    together cover it.
 
     Null and empty texts hold nothing, repeated rows count as one document, other columns are not
     read, and an empty table gives no rows.
@@ -80,16 +93,14 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     sketched = map_texts(rows, partial(_sketch, matching=matching, banding=banding), _UNITS)
     units = scratch.table("passage_sketches", sketched)
 
-    def unit_rows(name: str, *fields: str) -> DataFrame:
-        arrays = project(units, *IDENTITY, **{field: f"{name}.{field}" for field in fields})
-        return arrays.selectExpr(*IDENTITY, f"inline(arrays_zip({', '.join(fields)}))")
-
-    paragraphs = unit_rows("paragraphs", "node", "start", "end")
-    members = colliding(unit_rows("paragraphs", "node", "bands"))
+    paragraphs = _unit_rows(units, "paragraphs", "node", "start", "end")
+    members = colliding(_unit_rows(units, "paragraphs", "node", "bands"))
     candidates = fan_out_join(paragraphs, members.select("node").distinct(), ["node"])
     sets = scratch.table("shingle_sets", _shingle_sets(rows, candidates, matching.shingle_words))
     grouped = with_leader(paragraphs, verified_links(members, sets, matching.similarity), _PLACE)
-    windows = unit_rows("windows", "node", "start", "end")
+
+    windows = _unit_rows(units, "windows", "node", "start", "end", "word")
+    seeds = repeated_rows(windows, ["node"], IDENTITY)
 
     place = (*IDENTITY, "start", "end")
     near = project(
@@ -100,7 +111,7 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
         is_first="doc_id <=> leader.doc_id AND text_hash = leader.text_hash",
     )
     verbatim = project(
-        repeated_rows(windows, ["node"], IDENTITY),
+        seeds.drop("word", "first_place").unionByName(_grown(rows, seeds, matching)),
         *place,
         kind="'passage'",
         class_id="node",
@@ -132,6 +143,63 @@ def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFram
     return rest.select("doc_id", "text", "removed", "has_repeats")
 
 
+def _unit_rows(units: DataFrame, name: str, *fields: str) -> DataFrame:
+    arrays = project(units, *IDENTITY, **{field: f"{name}.{field}" for field in fields})
+    return arrays.selectExpr(*IDENTITY, f"inline(arrays_zip({', '.join(fields)}))")
+
+
+def _open_sides(seeds: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``node`` and ``side`` (-1 or 1) on which a passage may go on beyond the repeated seeds.
+
+    ``latest`` is the last document in which it may.
+    """
+    later = seeds.where("NOT first_owner").select(*IDENTITY, "node", "word").distinct()
+    sided = derive(derive(later, side="explode(array(-1, 1))"), depth="-side * word")
+    inwards = f"OVER (PARTITION BY {', '.join(IDENTITY)}, side ORDER BY depth)"
+    is_joined = f"depth - lag(depth) {inwards} <= {matching.min_words}"
+    edged = derive(sided, edge=f"IF({is_joined}, NULL, depth)")
+    outer = derive(edged, is_outer=f"depth - max(edge) {inwards} < {matching.reach}")
+    return summarise(outer.where("is_outer"), ["node", "side"], latest=f"max({_OWNER})")
+
+
+def _grown(rows: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
+    """The later seeds, each lengthened on an open side by the words that are repeated with it.
+
+    All earlier occurrences count, since the one that agrees longest need not be the first.
+    """
+    sides = fan_out_join(seeds, _open_sides(seeds, matching), ["node"]).where(f"{_OWNER} <= latest")
+    listed = "collect_set(2 * word + int(side > 0))"
+    wanted = materialize(summarise(sides, IDENTITY, parts=listed))
+    holders = join_results(narrowed(rows, wanted), wanted).where("parts IS NOT NULL")
+    read = map_texts(holders, partial(_contexts, matching=matching), _CONTEXTS, "parts")
+    return project(
+        longest_agreements(read.selectExpr(*IDENTITY, "inline(contexts)")),
+        *IDENTITY,
+        "node",
+        start="IF(side < 0, start - n_bytes, start)",
+        end="IF(side > 0, end + n_bytes, end)",
+        first_owner="false",
+    )
+
+
+def _contexts(texts: Sequence[bytes], parts: pa.ListArray, matching: Matching) -> list[pa.Array]:
+    """The wanted windows with the text within reach on one side, read away from the window."""
+    words = Words.find(texts, NON_SPACE)
+    text, _ = unroll(parts.value_lengths().to_numpy())
+    word, is_right = np.divmod(parts.flatten().to_numpy(), 2)
+    first = words.bounds[text] + word
+    last = first + matching.min_words - 1
+    leftmost = np.maximum(first - matching.reach, words.bounds[text])
+    rightmost = np.minimum(last + matching.reach, words.bounds[text + 1] - 1)
+    starts = np.where(is_right, words.ends[last], words.starts[leftmost]).tolist()
+    ends = np.where(is_right, words.ends[rightmost], words.starts[first]).tolist()
+    sides = 2 * is_right - 1
+    beside = [words.data[start:end][::side] for start, end, side in zip(starts, ends, sides)]
+    context, keys = (pa.array(each, pa.binary()) for each in (beside, map(sort_key, beside)))
+    units = _unit_lister(words, _shingles(words, matching.shingle_words), matching.shingle_words)
+    return [units(first, last + 1, side=sides, context=context, sort_key=keys)]
+
+
 def _shingle_sets(rows: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
     """The distinct shingles of each candidate ``node``, read from one of its occurrences."""
     chosen = summarise(candidates, ["node"], place=f"min(struct({_PLACE}, end))")
@@ -161,13 +229,11 @@ def _shingles(words: Words, shingle_words: int) -> np.ndarray:
     return mix(shingles)
 
 
-def _sketch(texts: Sequence[bytes], matching: Matching, banding: Banding) -> list[pa.Array]:
-    """The paragraphs, with their bands, and the windows of each text."""
-    words = Words.find(texts, NON_SPACE)
-    shingles = _shingles(words, matching.shingle_words)
+def _unit_lister(words: Words, shingles: np.ndarray, shingle_words: int) -> Callable[..., pa.Array]:
+    """A function that lists the hashes and bytes of word ranges, which come text by text."""
     sums = running_sums(shingles, np.uint64)
     text_numbers = words.text_numbers()
-    overhang = matching.shingle_words - 1
+    overhang = shingle_words - 1
 
     def units(first: np.ndarray, stop: np.ndarray, **more: pa.Array) -> pa.Array:
         offsets = words.offsets[text_numbers[first]]
@@ -177,7 +243,17 @@ def _sketch(texts: Sequence[bytes], matching: Matching, banding: Banding) -> lis
             end=(words.ends[stop - 1] - offsets).astype(np.int32),
             **more,
         )
-        return lists(np.searchsorted(first, words.bounds), found)
+        return lists(np.searchsorted(offsets, words.offsets), found)
+
+    return units
+
+
+def _sketch(texts: Sequence[bytes], matching: Matching, banding: Banding) -> list[pa.Array]:
+    """The paragraphs, with their bands, and the windows of each text."""
+    words = Words.find(texts, NON_SPACE)
+    shingles = _shingles(words, matching.shingle_words)
+    units = _unit_lister(words, shingles, matching.shingle_words)
+    overhang = matching.shingle_words - 1
 
     breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
     lines = np.searchsorted(words.starts, breaks)
@@ -185,7 +261,9 @@ def _sketch(texts: Sequence[bytes], matching: Matching, banding: Banding) -> lis
     first, stop = lines[:-1][is_long], lines[1:][is_long]
     bands = matrix_rows(banding.keys(shingles, first, stop - overhang))
     anchors = _anchors(words, shingles, matching)
-    return [units(first, stop, bands=bands), units(anchors, anchors + matching.min_words)]
+    word = (anchors - words.bounds[words.text_numbers()[anchors]]).astype(np.int32)
+    windows = units(anchors, anchors + matching.min_words, word=word)
+    return [units(first, stop, bands=bands), windows]
 
 
 def _anchors(words: Words, shingles: np.ndarray, matching: Matching) -> np.ndarray:

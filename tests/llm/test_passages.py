@@ -93,18 +93,41 @@ def test_later_occurrences_are_cut_and_everything_else_stays(spark, tmp_path):
     for number in range(5, len(texts), 2):
         assert result[number].text == texts[number]
         seed, rest = number + 6, result[number + 1].text
-        assert 26 <= len(texts[number + 1].split()) - len(rest.split()) <= 50
+        assert len(texts[number + 1].split()) - len(rest.split()) == 50
         assert rest.startswith(sentence(seed + 30, seed + 100))
         assert rest.endswith(sentence(70, seed + 200))
 
 
+@pytest.fixture
+def tiny_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_a_passage_goes_whole_though_the_first_document_has_only_part_of_it(spark, tiny_batches):
+    chance, texts, passages = random.Random(5), [], {}
+    for seed in range(30):
+        words = prose(chance.randint(50, 120), seed)
+        starts = [chance.randrange(len(words) - 30) for _ in range(3)]
+        for part in [*(words[s : s + chance.randint(30, 60)] for s in starts), words, words]:
+            lead, tail = (sentence(150, 1000 * side + len(texts)) for side in (1, 2))
+            texts.append(" ".join([lead, *part, tail]))
+        passages[len(texts) - 1] = " ".join(words).encode()
+
+    result = by_key(remove_repeats(table(spark, enumerate(texts))), "doc_id")
+    for number, passage in passages.items():
+        text = texts[number].encode()
+        assert [text[cut["start"] : cut["end"]] for cut in result[number].removed] == [passage]
+
+
 def test_odd_rows_stay_whole_and_the_end_of_a_long_text_counts(spark, odd_docs):
     ending = " ".join(ODD_ROWS[3][1].split()[-60:])
     late = table(spark, [(9, ending)])
     result = remove_repeats(odd_docs.unionByName(late, allowMissingColumns=True))
     *odd, (_, rest) = rows_of(result, "doc_id", "text")
     assert odd == rows_of(odd_docs, "doc_id", "text")
-    assert len(rest.split()) <= 60 - 26
+    assert rest == ""
 
 
 def test_an_empty_table_and_impossible_settings(no_docs):
