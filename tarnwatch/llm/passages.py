@@ -2,6 +2,7 @@
 
 Paragraphs are matched by MinHash banding of their word shingles. Those that collide are verified
 by their exact Jaccard similarity, and each connected component stays only in its first document.
+A paragraph that is shorter than a shingle matches those that have the same words.
 
 A passage that is pasted into the middle of different paragraphs leaves them dissimilar, so no
 banding can find it. Such passages are found as verbatim windows, whose places are chosen by their
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from tarnwatch.errors import InputError
 from tarnwatch.llm.agreement import longest_agreements, sort_key
-from tarnwatch.llm.arrays import GOLDEN, lists, matrix_rows, mix, running_sums, structs, unroll
+from tarnwatch.llm.arrays import GOLDEN, lists, mix, running_sums, structs, unroll
 from tarnwatch.llm.components import with_leader
 from tarnwatch.llm.documents import (
     IDENTITY,
@@ -38,7 +39,7 @@ from tarnwatch.operators.skew import fan_out_join
 from tarnwatch.runtime import materialize
 from tarnwatch.sources.outputs import Outputs
 
-_PLACE = "doc_id, text_hash, start"
+_PLACE = "doc_id, text_hash, start, end"
 _UNITS = (
     "paragraphs array<struct<node: bigint, start: int, end: int, bands: array<bigint>>>, "
     "windows array<struct<node: bigint, start: int, end: int, word: int>>"
@@ -54,7 +55,8 @@ _OWNER = f"struct({', '.join(IDENTITY)})"
 class Matching:
     """What counts as a repeat. Words are parted by ASCII white space, with A to Z lowered.
 
-    A paragraph is a line of at least ``min_words``. Two paragraphs link if their sets of
+    Every line with a word is a paragraph, and so is a run of lines that each have fewer than
+    ``min_words``, such as a wrapped text. Two paragraphs link if their sets of
     ``shingle_words``-word shingles have the Jaccard ``similarity``; a pair just at that limit is
     found with the probability ``recall``. A verbatim passage is always found from
     ``passage_words`` on, and never below ``min_words``. One that is found is found to its ends.
@@ -196,20 +198,22 @@ def _contexts(texts: Sequence[bytes], parts: pa.ListArray, matching: Matching) -
     sides = 2 * is_right - 1
     beside = [words.data[start:end][::side] for start, end, side in zip(starts, ends, sides)]
     context, keys = (pa.array(each, pa.binary()) for each in (beside, map(sort_key, beside)))
-    units = _unit_lister(words, _shingles(words, matching.shingle_words), matching.shingle_words)
+    hashes = words.hashes()
+    shingles = _shingles(hashes, matching.shingle_words)
+    units = _unit_lister(words, hashes, shingles, matching.shingle_words)
     return [units(first, last + 1, side=sides, context=context, sort_key=keys)]
 
 
 def _shingle_sets(rows: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
     """The distinct shingles of each candidate ``node``, read from one of its occurrences."""
-    chosen = summarise(candidates, ["node"], place=f"min(struct({_PLACE}, end))")
+    chosen = summarise(candidates, ["node"], place=f"min(struct({_PLACE}))")
     listed = "collect_list(struct(node, start, end))"
     wanted = materialize(summarise(chosen.select("node", "place.*"), IDENTITY, parts=listed))
 
     def distinct_shingles(texts: Sequence[bytes], parts: pa.ListArray) -> list[pa.Array]:
         owned = zip(texts, parts.to_pylist())
         words = Words.find([t[p["start"] : p["end"]] for t, own in owned for p in own], NON_SPACE)
-        each = np.split(_shingles(words, shingle_words).view(np.int64), words.bounds[1:-1])
+        each = np.split(_shingles(words.hashes(), shingle_words).view(np.int64), words.bounds[1:-1])
         sets = [np.unique(own[: len(own) - shingle_words + 1]) for own in each]
         found = structs(node=parts.flatten().field("node"), shingles=pa.array(sets))
         return [lists(running_sums(parts.value_lengths().to_numpy()), found)]
@@ -220,16 +224,25 @@ def _shingle_sets(rows: DataFrame, candidates: DataFrame, shingle_words: int) ->
     return read.selectExpr("inline(sets)").dropDuplicates(["node"])
 
 
-def _shingles(words: Words, shingle_words: int) -> np.ndarray:
+def _shingles(hashes: np.ndarray, shingle_words: int) -> np.ndarray:
     """The hash of the shingle that starts at each word, whether or not it ends in the same text."""
-    hashes = np.append(words.hashes(), np.zeros(shingle_words, np.uint64))
-    shingles = np.zeros(len(words), np.uint64)
+    padded = np.append(hashes, np.zeros(shingle_words, np.uint64))
+    shingles = np.zeros(len(hashes), np.uint64)
     for offset in range(shingle_words):
-        shingles = shingles * GOLDEN + hashes[offset : offset + len(words)]
+        shingles = shingles * GOLDEN + padded[offset : offset + len(hashes)]
     return mix(shingles)
 
 
-def _unit_lister(words: Words, shingles: np.ndarray, shingle_words: int) -> Callable[..., pa.Array]:
+def _phrase_hashes(hashes: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of the words of each range, in their order."""
+    phrase, place = unroll(stop - first)
+    terms = mix(hashes[first[phrase] + place] + place.view(np.uint64) * GOLDEN)
+    return np.diff(running_sums(terms, np.uint64)[running_sums(stop - first)])
+
+
+def _unit_lister(
+    words: Words, hashes: np.ndarray, shingles: np.ndarray, shingle_words: int
+) -> Callable[..., pa.Array]:
     """A function that lists the hashes and bytes of word ranges, which come text by text."""
     sums = running_sums(shingles, np.uint64)
     text_numbers = words.text_numbers()
@@ -237,8 +250,11 @@ def _unit_lister(words: Words, shingles: np.ndarray, shingle_words: int) -> Call
 
     def units(first: np.ndarray, stop: np.ndarray, **more: pa.Array) -> pa.Array:
         offsets = words.offsets[text_numbers[first]]
+        nodes = sums[np.maximum(stop - overhang, first)] - sums[first]
+        is_tiny = stop - first < shingle_words
+        nodes[is_tiny] = _phrase_hashes(hashes, first[is_tiny], stop[is_tiny])
         found = structs(
-            node=(sums[stop - overhang] - sums[first]).view(np.int64),
+            node=nodes.view(np.int64),
             start=(words.starts[first] - offsets).astype(np.int32),
             end=(words.ends[stop - 1] - offsets).astype(np.int32),
             **more,
@@ -251,21 +267,38 @@ def _unit_lister(words: Words, shingles: np.ndarray, shingle_words: int) -> Call
 def _sketch(texts: Sequence[bytes], matching: Matching, banding: Banding) -> list[pa.Array]:
     """The paragraphs, with their bands, and the windows of each text."""
     words = Words.find(texts, NON_SPACE)
-    shingles = _shingles(words, matching.shingle_words)
-    units = _unit_lister(words, shingles, matching.shingle_words)
+    hashes = words.hashes()
+    shingles = _shingles(hashes, matching.shingle_words)
+    units = _unit_lister(words, hashes, shingles, matching.shingle_words)
     overhang = matching.shingle_words - 1
 
-    breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
-    lines = np.searchsorted(words.starts, breaks)
-    is_long = np.diff(lines) >= matching.min_words
-    first, stop = lines[:-1][is_long], lines[1:][is_long]
-    bands = matrix_rows(banding.keys(shingles, first, stop - overhang))
+    first, stop = _paragraphs(words, matching)
+    has_shingles = stop - first > overhang
+    keys = banding.keys(shingles, first[has_shingles], stop[has_shingles] - overhang)
+    bands = lists(running_sums(has_shingles) * banding.n_bands, keys.ravel())
     anchors = _anchors(words, shingles, matching)
     word = (anchors - words.bounds[words.text_numbers()[anchors]]).astype(np.int32)
     windows = units(anchors, anchors + matching.min_words, word=word)
     return [units(first, stop, bands=bands), windows]
 
 
+def _paragraphs(words: Words, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """The word ranges of all lines and of the runs of short lines, in the order of their starts."""
+    breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
+    lines = np.unique(np.searchsorted(words.starts, breaks))
+    sizes, overhang = np.diff(lines), matching.shingle_words - 1
+    is_long = sizes >= matching.min_words
+    runs = np.unique(np.concatenate([words.bounds, lines[:-1][is_long], lines[1:][is_long]]))
+    longest = np.maximum.reduceat(sizes, np.searchsorted(lines, runs[:-1]))
+    # A line that is nearly all of its run stands for it, or the two would count as a repeat.
+    share = (longest - overhang) / np.maximum(np.diff(runs) - overhang, 1)
+    is_own = (longest < np.diff(runs)) & (share < matching.similarity)
+    first = np.concatenate([lines[:-1], runs[:-1][is_own]])
+    stop = np.concatenate([lines[1:], runs[1:][is_own]])
+    order = np.argsort(first, kind="stable")
+    return first[order], stop[order]
+
+
 def _anchors(words: Words, shingles: np.ndarray, matching: Matching) -> np.ndarray:
     """Where windows start: in every passage, at the least shingle that leaves room for one."""
     keyed = (shingles >> 32 << 32 | np.arange(len(words), dtype=np.uint64)).view(np.int64)

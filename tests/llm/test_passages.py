@@ -25,8 +25,8 @@ def similar_paragraphs(texts: list[str]) -> set[frozenset]:
     for number, text in enumerate(texts):
         start = 0
         for line in text.encode().lower().split(b"\n"):
-            if len(words := line.split()) >= Matching.min_words:
-                sets[number, start] = set(zip(*(words[i:] for i in range(5))))
+            if words := line.split():
+                sets[number, start] = set(zip(*(words[i:] for i in range(5)))) or {tuple(words)}
             start += len(line) + 1
     pairs = combinations(sets.items(), 2)
     links = [(a, b) for (a, x), (b, y) in pairs if 5 * len(x & y) >= 4 * len(x | y)]
@@ -121,6 +121,33 @@ def test_a_passage_goes_whole_though_the_first_document_has_only_part_of_it(spar
         assert [text[cut["start"] : cut["end"]] for cut in result[number].removed] == [passage]
 
 
+def test_short_lines_and_short_texts_are_cut_however_they_are_wrapped(spark):
+    def wrapped(words: list[str], width: int) -> str:
+        return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+    # An earlier text, a later one, and what stays of the later one.
+    cases = [
+        (wrapped(prose(37, 31), 9), wrapped(prose(37, 31), 9), ""),
+        (wrapped(prose(40, 32), 7), wrapped([*prose(39, 32), "other"], 11), ""),
+        (sentence(30, 33), wrapped(prose(30, 33), 4), ""),
+        (sentence(20, 34), f"{sentence(19, 34)} other", ""),
+        (f"top\n{sentence(24, 35)}\nbottom", f"first\n{sentence(24, 35)}\nlast", "first\nlast"),
+        ("Thank you", "thank  YOU", ""),
+        ("dog bites man", "man bites dog", "man bites dog"),
+    ]
+    for size in (1, 4, 5, 12, 25):
+        a, b, c, d = (sentence(30, 100 * size + number) for number in range(4))
+        line = sentence(size, size)
+        cases.append((f"{a}\n{line}\n{b}", f"{c}\n{line}\n{d}", f"{c}\n{d}"))
+    texts = [*(text for case in cases for text in case[:2]), f"title\n{sentence(24, 36)}"]
+
+    result = by_key(remove_repeats(table(spark, enumerate(texts))), "doc_id")
+    for number, (earlier, later, rest) in enumerate(cases):
+        assert (result[2 * number].text, result[2 * number + 1].text) == (earlier, rest)
+        assert result[2 * number].has_repeats == (rest != later)
+    assert not result[len(texts) - 1].has_repeats
+
+
 def test_odd_rows_stay_whole_and_the_end_of_a_long_text_counts(spark, odd_docs):
     ending = " ".join(ODD_ROWS[3][1].split()[-60:])
     late = table(spark, [(9, ending)])
