@@ -42,10 +42,17 @@ _CANDIDATE = literal(
             r"""(?<=[=:"'])(?:(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
             r"""|(?<==)[^\s"'=,;]{8,}+"""
             r"|(?<=://[^\s:/@]{1,64}:)[^\s:/@]{4,}+(?=@))",
+            # A bare value behind a colon or spaces, as in YAML and INI files. URLs, calls and
+            # further keys are passed over, so that the values inside or behind them are found.
+            rf"(?<=[: \t])(?<=:|[=: \t][ \t])(?=\S)(?<=[=:][ \t]{{0,{_CONTEXT_CHARS}}})"
+            r"""(?!//|[\w+.-]++://)[^\s"'=,;]{8,}+(?<![:(\[])"""
+            r"""(?![ \t]*+=[ \t]*+["']?[^\s"'=,;]{8})""",
         )
     )
 )
 
+_IS_ASSIGNED = "before RLIKE " + literal(r"""[=:][ \t]*["']?$""")
+
 # Words that names, placeholders and examples are commonly made of.
 DICTIONARY = tuple(
     """
@@ -131,7 +138,7 @@ def _measures(dictionary: Sequence[str]) -> dict[str, str]:
         "dictionary_coverage": per_char(
             f"length(lower(value)) - length(regexp_replace(lower(value), {known}, ''))"
         ),
-        "is_assigned": r"""int(before RLIKE '[=:] ?["\']?$')""",
+        "is_assigned": f"int({_IS_ASSIGNED})",
         "is_url_password": "int(startswith(after, '@'))",
         "credential_cue": _has_any("words_before", _CREDENTIAL_CUES),
         "harmless_cue": _has_any("words_before", _HARMLESS_CUES),
@@ -233,7 +240,7 @@ def scan_secrets(
             "private_key": "startswith(value, '-----BEGIN')",
             "web_token": r"value RLIKE r'^eyJ[^.]*\.'",
             "url_password": "endswith(before, ':') AND startswith(after, '@')",
-            "assigned_value": r"""before RLIKE '[=:] ?["\']?$'""",
+            "assigned_value": _IS_ASSIGNED,
         },
         "bare_token",
     )
