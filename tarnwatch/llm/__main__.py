@@ -19,6 +19,9 @@ COMMANDS = {
         jobs.embedding_dedup,
         jobs.token_counts,
         jobs.piece_encoding,
+        jobs.suffix_array_dedup,
+        jobs.lexical_search,
+        jobs.tokenizer_alignment,
     )
 }
 

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnwatch.functions.values import literal
-from tarnwatch.llm import embeddings, lines, pieces, quality, secret_scan, simhash
+from tarnwatch.llm import embeddings, lines, pieces, quality, ranked_search, secret_scan, simhash
+from tarnwatch.llm.alignment import align_documents
 from tarnwatch.llm.decontamination import contamination_report
 from tarnwatch.llm.passages import Matching, remove_repeats
 from tarnwatch.llm.phrase_index import WINDOW_WORDS, build_index
+from tarnwatch.llm.suffix_dedup import MIN_BYTES, remove_repeated_spans
 from tarnwatch.llm.tables import (
     BENCHMARK,
     DOCUMENTS,
@@ -20,6 +22,7 @@ from tarnwatch.llm.tables import (
     tokenizer_path,
 )
 from tarnwatch.llm.token_counts import prefix_counts
+from tarnwatch.llm.tokenizer_pair import TokenizerPair
 from tarnwatch.llm.urls import judge_urls
 from tarnwatch.operators.columns import project
 from tarnwatch.sources.tables import open_table, read_table
@@ -175,3 +178,47 @@ def piece_encoding(
     """Encode every document in SentencePiece ids with merge dropout, and decode it as a check."""
     docs = read_documents(spark, data_dir)
     return pieces.encode_documents(docs, tokenizer_path(tokenizer), dropout=dropout, seed=seed)
+
+
+def suffix_array_dedup(
+    spark: SparkSession, data_dir: str, *, min_bytes: int = MIN_BYTES
+) -> DataFrame:
+    """Count the bytes of every document that lie in long repeats, with a checksum of the rest."""
+    return project(
+        remove_repeated_spans(read_documents(spark, data_dir), min_bytes),
+        "doc_id",
+        "n_bytes",
+        n_removed="n_bytes - length(kept)",
+        n_spans="bigint(size(removed))",
+        kept_sha256="sha2(kept, 256)",
+    )
+
+
+def lexical_search(
+    spark: SparkSession, data_dir: str, *, top: int = ranked_search.TOP
+) -> DataFrame:
+    """Rank all documents by BM25 for every item of the benchmark, and list the best."""
+    index = ranked_search.build_impact_index(read_documents(spark, data_dir))
+    return ranked_search.search(index, open_table(spark, data_dir, BENCHMARK), top)
+
+
+def tokenizer_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    byte_tokenizer: str = BYTE_TOKENIZER,
+    piece_tokenizer: str = PIECE_TOKENIZER,
+) -> DataFrame:
+    """Line up two tokenizers on every document, and tell how usual the pairs that meet there are."""
+    pair = TokenizerPair.load(tokenizer_path(byte_tokenizer), tokenizer_path(piece_tokenizer))
+    return project(
+        align_documents(read_documents(spark, data_dir), pair),
+        "doc_id",
+        "n_a",
+        "n_b",
+        n_groups="bigint(size(link_counts))",
+        n_links="bigint(size(link_counts))",
+        n_best="bigint(size(array_remove(link_is_best, false)))",
+        count_sum="aggregate(link_counts, 0L, (total, n) -> total + n)",
+        groups_sha256="IF(n_a = 0, '', sha2(groups, 256))",
+    )
