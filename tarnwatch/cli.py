@@ -30,9 +30,10 @@ def all_jobs() -> dict[str, Job]:
 
 
 def settings(text: str) -> Settings:
-    """Read ``TREES,DEPTH,LEAF_ROWS`` for a forest, followed by ``,LEARNING_RATE`` for boosting."""
-    numbers = text.split(",")
-    return Settings(*map(int, numbers[:3]), *map(float, numbers[3:]))
+    """Read ``TREES,DEPTH,LEAF_ROWS``, then ``,LEARNING_RATE`` to boost, then ``/THRESHOLDS``."""
+    shape, _, thresholds = text.partition("/")
+    numbers, n_thresholds = shape.split(","), int(thresholds or Settings.n_thresholds)
+    return Settings(*map(int, numbers[:3]), *map(float, numbers[3:]), n_thresholds=n_thresholds)
 
 
 def _option(annotation: object) -> dict:
@@ -50,7 +51,8 @@ def _describe_default(value: object) -> str | None:
     if value in (None, ()):
         return None
     if isinstance(value, tuple) and isinstance(value[0], Settings):
-        return f"each as TREES,DEPTH,LEAF_ROWS[,LEARNING_RATE]; default: all {len(value)}"
+        form = "TREES,DEPTH,LEAF_ROWS[,LEARNING_RATE][/THRESHOLDS]"
+        return f"each as {form}; default: all {len(value)}"
     return f"default: {value}"
 
 

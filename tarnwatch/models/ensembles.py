@@ -1,8 +1,9 @@
 """Random forests and boosted trees that predict safety or the index."""
 
 import math
+import threading
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.ml import Estimator, Transformer, classification, regression
@@ -26,15 +27,14 @@ KINDS = (CLASSIFIER, REGRESSOR)
 FOREST = "random_forest"
 BOOSTING = "gradient_boosting"
 
-# The index jumps at its limits, which finely spaced thresholds find best. Each one is tried at
-# every node, and a forest has about a hundred times the nodes of a boosted ensemble.
-_SPLIT_CANDIDATES = {FOREST: 32, BOOSTING: 64}
-
 # The megabytes of histograms that a task fills in one pass. Passes over few rows are cheap, so a
 # small fit takes the lower figure and leaves room for others beside it.
 _LEAST_HISTOGRAM_MB = 32
 _MOST_HISTOGRAM_MB = 256
 
+# Spark ML's boosted classifier votes with half the log-odds.
+_LOG_ODDS_PER_VOTE = 2
+
 _MIN_PARTITION_ROWS = 2_000
 _MAX_PARTITION_ROWS = 200_000
 
@@ -59,12 +59,17 @@ _WORKING_COLUMNS = {
 
 @dataclass(frozen=True, order=True)
 class Settings:
-    """The shape of an ensemble. With a learning rate it is boosted, without one a forest."""
+    """The shape of an ensemble. With a learning rate it is boosted, without one a forest.
+
+    Each split chooses among about ``n_thresholds`` quantiles of a feature. The index jumps at its
+    limits, which finely spaced thresholds find best.
+    """
 
     n_trees: int
     max_depth: int
     min_leaf_rows: int = 1
     learning_rate: float | None = None
+    n_thresholds: int = 64
 
     @property
     def is_boosted(self) -> bool:
@@ -87,6 +92,8 @@ class Examples:
 
     rows: DataFrame
     census: pd.DataFrame
+    _vectors: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
     def of(cls, stored: DataFrame, keys: Sequence[str]) -> "Examples":
@@ -124,6 +131,16 @@ class Examples:
         safe, unsafe = (literal(float(weights.get(label, 1))) for label in (True, False))
         return f"IF({is_safe('wqi')}, {safe}, {unsafe})"
 
+    def vectors(self, preparation: Preparation) -> DataFrame:
+        """The rows as ``_features`` and ``wqi``, stored once for all fits that use them.
+
+        A fit runs hundreds of small stages, and each would otherwise carry the rows' whole plan.
+        """
+        with self._lock:
+            if (key := repr(preparation)) not in self._vectors:
+                self._vectors[key] = materialize(self.rows.select(_vector(preparation), "wqi"))
+            return self._vectors[key]
+
 
 @dataclass(frozen=True)
 class Model:
@@ -141,15 +158,38 @@ class Model:
 
     def predict(self, frame: DataFrame, output: str) -> DataFrame:
         """Add ``output``: the probability of safe water, or the index from 0 to 100."""
-        require_columns(frame, self.preparation.features, "The table to score")
-        scored = self.ensemble.transform(frame.withColumn("_features", _vector(self.preparation)))
         if self.kind == CLASSIFIER:
             estimate = vector_to_array("_probability")[1]
         else:
             estimate = F.expr(clip("_prediction", *self.bounds))
-        result = scored.withColumn(output, estimate).drop(*_WORKING_COLUMNS.values())
+        result = self._scored(frame, output, estimate)
         return self.calibrator.read(result, output, output) if self.calibrator else result
 
+    def predict_raw(self, frame: DataFrame, output: str) -> DataFrame:
+        """Add ``output``, to which the trees add up.
+
+        That is a regressor's estimate before clipping and calibration, a forest classifier's
+        probability of safe water, and a boosted one's log-odds of it.
+        """
+        if self.kind == REGRESSOR:
+            return self._scored(frame, output, F.col("_prediction"))
+        if self.settings.is_boosted:
+            return self._scored(frame, output, _LOG_ODDS_PER_VOTE * vector_to_array("_votes")[1])
+        return self._scored(frame, output, vector_to_array("_probability")[1])
+
+    def tree_weights(self) -> list[float]:
+        """What each tree's value counts in :meth:`predict_raw`."""
+        weights = self.ensemble.treeWeights
+        if not self.settings.is_boosted:
+            return [1 / len(weights)] * len(weights)
+        scale = _LOG_ODDS_PER_VOTE if self.kind == CLASSIFIER else 1
+        return [scale * weight for weight in weights]
+
+    def _scored(self, frame: DataFrame, output: str, result: Column) -> DataFrame:
+        require_columns(frame, self.preparation.features, "The table to score")
+        scored = self.ensemble.transform(frame.withColumn("_features", _vector(self.preparation)))
+        return scored.withColumn(output, result).drop(*_WORKING_COLUMNS.values())
+
     def with_leaves(self, frame: DataFrame, output: str) -> DataFrame:
         """Add ``output``: for each tree, the number of the leaf that the row reaches."""
         inputs = frame.withColumn("_features", _vector(self.preparation))
@@ -169,10 +209,14 @@ class Model:
         return dict(zip(self.preparation.features, shares))
 
 
+def input_values(preparation: Preparation) -> list[str]:
+    """The values that the trees see. Single precision hides the rounding noise of earlier sums."""
+    return [f"double(float({value}))" for value in preparation.scaled().values()]
+
+
 def model_inputs(preparation: Preparation) -> Column:
-    """The array that the trees see. Single precision hides the rounding noise of earlier sums."""
-    inputs = ", ".join(f"double(float({value}))" for value in preparation.scaled().values())
-    return F.expr(f"array({inputs})")
+    """The :func:`input_values` as an array."""
+    return F.expr(f"array({', '.join(input_values(preparation))})")
 
 
 def _vector(preparation: Preparation) -> Column:
@@ -197,9 +241,8 @@ def fit_model(
         weight = "1D" if settings.is_boosted else examples.balancing_weight()
     else:
         label, weight = F.expr("wqi AS label"), "1D"
-    rows = examples.rows.select(_vector(preparation), label, F.expr(f"{weight} AS weight"))
-    # A fit runs hundreds of small stages, and each would otherwise carry the rows' whole plan.
-    ensemble = _learner(kind, settings, seed, len(examples)).fit(materialize(rows))
+    rows = examples.vectors(preparation).select("_features", label, F.expr(f"{weight} AS weight"))
+    ensemble = _learner(kind, settings, seed, len(examples)).fit(rows)
     if settings.is_boosted:
         return Model(kind, settings, preparation, ensemble)
     # The resample of a handful of rows can be empty, and its tree then estimates zero.
@@ -221,7 +264,7 @@ def _learner(kind: str, settings: Settings, seed: int, n_rows: int) -> Estimator
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf_rows,
         "minInfoGain": TOLERANCE,
-        "maxBins": _SPLIT_CANDIDATES[settings.model_type],
+        "maxBins": settings.n_thresholds,
         "maxMemoryInMB": min(max(n_rows // 100, _LEAST_HISTOGRAM_MB), _MOST_HISTOGRAM_MB),
         "weightCol": "weight",
         "seed": seed,

@@ -7,16 +7,23 @@ what a shallower tree would have predicted.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnwatch.errors import ModelError
 from tarnwatch.models.ensembles import CLASSIFIER, Model, model_inputs
 from tarnwatch.operators.columns import project
 from tarnwatch.runtime import scratch_folder
 
+# The most nodes, at 36 bytes each, that are sent to every task together.
+BROADCAST_NODES = 4_000_000
+
+Shared = TypeVar("Shared")
+
 # The part of Spark ML's saved tree table that is needed here.
 _NODES = """treeID int, nodeData struct<
     id: int, prediction: double, impurityStats: array<double>, leftChild: int, rightChild: int,
@@ -24,11 +31,15 @@ _NODES = """treeID int, nodeData struct<
 
 
 def node_table(spark: SparkSession, model: Model) -> DataFrame:
-    """The nodes of each ``tree`` in the model's saved form. A leaf is its own two children."""
+    """The nodes of each ``tree`` in the model's saved form. A leaf is its own two children.
+
+    A node's ``cover`` is the training weight that reached it.
+    """
     path = f"{scratch_folder(spark)}/ensemble"
     model.ensemble.save(path)
     votes = model.kind == CLASSIFIER and not model.settings.is_boosted
-    safe_share = "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])"
+    cover = "impurityStats[0] + impurityStats[1]" if votes else "impurityStats[0]"
+    safe_share = f"try_divide(impurityStats[1], {cover})"
     return project(
         spark.read.schema(_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*"),
         tree="treeID",
@@ -38,6 +49,7 @@ def node_table(spark: SparkSession, model: Model) -> DataFrame:
         left="IF(leftChild < 0, id, leftChild)",
         right="IF(rightChild < 0, id, rightChild)",
         value=f"coalesce({safe_share}, 0)" if votes else "prediction",
+        cover=cover,
         prediction="prediction",
     )
 
@@ -67,29 +79,42 @@ def leaf_outputs(nodes: DataFrame, depths: Sequence[int]) -> DataFrame:
         owner = tree["tree"][: len(numbers)]
         return pa.table({"tree": owner, "leaf": numbers, "outputs": _as_lists(by_leaf)})
 
-    trees = nodes.drop("feature", "threshold").groupBy("tree")
+    trees = nodes.drop("feature", "threshold", "cover").groupBy("tree")
     return trees.applyInArrow(cut, "tree int, leaf int, outputs array<double>")
 
 
 @dataclass(frozen=True)
 class Trees:
-    """All nodes of a served forest as parallel arrays."""
+    """The nodes of some trees as parallel arrays, with each tree's root and weight."""
 
     roots: np.ndarray
+    weights: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
     right: np.ndarray
     value: np.ndarray
+    cover: np.ndarray
 
     @classmethod
     def of(cls, spark: SparkSession, model: Model) -> "Trees":
-        """Read a forest's nodes, which take less room here than in the loaded model itself."""
-        table = node_table(spark, model).drop("prediction").toArrow()
+        """All trees of a model that is small enough to be sent to every task."""
+        if (n_nodes := model.ensemble.totalNumNodes) > BROADCAST_NODES:
+            raise ModelError(
+                f"The {model.kind} has {n_nodes} nodes, and this job takes {BROADCAST_NODES}."
+                " Give it less depth or larger leaves."
+            )
+        return cls.gather(node_table(spark, model), model.tree_weights())
+
+    @classmethod
+    def gather(cls, nodes: DataFrame, all_weights: Sequence[float]) -> "Trees":
+        """Fetch a counted part of a :func:`node_table` that consists of consecutive trees."""
+        table = nodes.drop("prediction").toArrow()
         ordered = table.sort_by([("tree", "ascending"), ("id", "ascending")])
-        tree, number, feature, threshold, left, right, value = map(np.array, ordered)
+        tree, number, feature, threshold, left, right, value, cover = map(np.array, ordered)
         roots = np.flatnonzero(number == 0).astype(np.int32)
-        return cls(roots, feature, threshold, left + roots[tree], right + roots[tree], value)
+        weights, shift = np.array(all_weights)[tree[roots]], roots[tree - tree[0]]
+        return cls(roots, weights, feature, threshold, left + shift, right + shift, value, cover)
 
     def descend(self, rows: np.ndarray) -> Iterator[np.ndarray]:
         """The node of each row in each tree, level by level until all have reached a leaf."""
@@ -123,6 +148,20 @@ class Trees:
         return np.column_stack([of(outputs, axis=1) for of in (np.mean, np.var, np.min, np.max)])
 
 
+def tree_groups(spark: SparkSession, model: Model) -> Iterator[Trees]:
+    """A model's trees, as many at a time as stay within :data:`BROADCAST_NODES`, or else one."""
+    nodes, weights = node_table(spark, model), model.tree_weights()
+    starts, n_held = [0], 0
+    if model.ensemble.totalNumNodes > BROADCAST_NODES:
+        for tree, n_nodes in sorted(nodes.groupBy("tree").count().collect()):
+            if n_held and n_held + n_nodes > BROADCAST_NODES:
+                starts.append(tree)
+                n_held = 0
+            n_held += n_nodes
+    for start, stop in pairwise([*starts, len(weights)]):
+        yield Trees.gather(nodes.where(f"tree >= {start} AND tree < {stop}"), weights)
+
+
 def per_row(
     spark: SparkSession,
     model: Model,
@@ -130,14 +169,24 @@ def per_row(
     function: Callable[[Trees, np.ndarray], np.ndarray],
 ) -> Column:
     """An array column from a function of the model's trees and a batch of its input rows."""
-    arrays = spark.sparkContext.broadcast(vars(trees))
+    return map_arrays(spark, model_inputs(model.preparation), trees, function)
+
+
+def map_arrays(
+    spark: SparkSession,
+    arrays: Column,
+    shared: Shared,
+    function: Callable[[Shared, np.ndarray], np.ndarray],
+) -> Column:
+    """An array column from a function of a broadcast value and a matrix of equally long arrays."""
+    sent = spark.sparkContext.broadcast(shared)
 
     @F.arrow_udf("array<double>")
     def follow_paths(inputs: pa.Array) -> pa.Array:
         rows = inputs.flatten().to_numpy().reshape(len(inputs), -1)
-        return _as_lists(function(Trees(**arrays.value), rows))
+        return _as_lists(function(sent.value, rows))
 
-    return follow_paths(model_inputs(model.preparation))
+    return follow_paths(arrays)
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:
