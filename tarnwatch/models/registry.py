@@ -3,6 +3,8 @@
 A model folder holds entries named ``<kind>_<YYYYMMDD_HHMMSS>.model``. The newest of each kind is
 served, and anything in the subfolder ``production`` goes first. A calibrator carries the time stamp
 of its regressor and lies beside it, as does the metadata of the models that were tuned together.
+
+Each entry is also a plain Spark ML pipeline (:mod:`tarnwatch.models.portable`).
 """
 
 from dataclasses import asdict
@@ -16,6 +18,7 @@ from tarnwatch.errors import ModelError
 from tarnwatch.functions.features import CORE_FEATURES
 from tarnwatch.functions.values import first_label, literal
 from tarnwatch.models.ensembles import CLASSIFIER, KINDS, REGRESSOR, Model, Settings, ensemble_type
+from tarnwatch.models.portable import save_pipeline
 from tarnwatch.models.preparation import Preparation
 from tarnwatch.operators.columns import derive, project, summarise
 from tarnwatch.operators.isotonic import Curves
@@ -40,8 +43,8 @@ def new_stamp(spark: SparkSession, models_dir: str) -> str:
 def save_model(spark: SparkSession, model: Model, models_dir: str, stamp: str, **notes: Any) -> str:
     """Save a model with its type, settings, features, fill values and scaling; return its path."""
     path = f"{models_dir}/{model.kind}_{stamp}.model"
-    model.ensemble.save(f"{path}/ensemble")
     parts = {
+        "ensemble_folder": save_pipeline(model, path),
         "model_type": model.settings.model_type,
         "settings": asdict(model.settings),
         "preparation": asdict(model.preparation),
@@ -66,7 +69,8 @@ def load_model(spark: SparkSession, path: str, calibrated: bool = True) -> Model
     """Load a saved model; a regressor comes with its calibrator, if it has one."""
     description = describe_model(spark, path)
     kind, settings = description["kind"], Settings(**description["settings"])
-    ensemble = ensemble_type(kind, settings).load(f"{path}/ensemble")
+    folder = description.get("ensemble_folder", "ensemble")
+    ensemble = ensemble_type(kind, settings).load(f"{path}/{folder}")
     wanted = calibrated and kind == REGRESSOR and has_output(spark, calibrator_path(path), "curve")
     calibrator = load_calibrator(spark, calibrator_path(path)) if wanted else None
     preparation, bounds = Preparation(**description["preparation"]), description.get("bounds")

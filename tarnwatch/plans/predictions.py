@@ -248,21 +248,7 @@ def prediction_contributions(
     models = models_for(spark, data_dir, models_dir)
     explained = explain_with_both(spark, models, _scorable_samples(spark, data_dir))
     explanations = ({"model": literal(kind), "explanation": kind} for kind in KINDS)
-    by_model = unfold(explained, ["sample_id"], explanations).select(
-        "sample_id", "model", "explanation.*"
-    )
-    return project(
-        by_model.selectExpr("*", "posexplode(parts) AS (place, part)"),
-        "sample_id",
-        "model",
-        "part.feature",
-        "part.feature_value",
-        "part.filled_value",
-        "part.contribution",
-        contribution_rank="place + 1",
-        base_value="base_value",
-        prediction="prediction",
-    )
+    return explain.contribution_rows(unfold(explained, ["sample_id"], explanations))
 
 
 @job(stores_result=True)
