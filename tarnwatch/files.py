@@ -31,6 +31,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in store.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    store, location = _locate(spark, target)
+    if store.exists(location) or not store.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Cannot move {source} to {target}.")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create a new folder that is removed again when this application ends."""
     path = f"{parent.rstrip('/')}/{name}"

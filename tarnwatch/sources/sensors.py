@@ -76,12 +76,13 @@ def within_days(readings: DataFrame, first: int, last: int) -> DataFrame:
     return readings.where(f"measured_at >= {start} AND measured_at < {end}")
 
 
-def validate_readings(readings: DataFrame) -> DataFrame:
+def validate_readings(readings: DataFrame, *kept: str) -> DataFrame:
     """Every reading with its parameter and a ``status``: ``accepted``, or what is wrong."""
     named = project(
         readings,
         "site_code",
         "measured_at",
+        *kept,
         parameter=recode("parameter_code", _PARAMETER_OF),
         reading=finite("reading"),
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tarnwatch import files
 from tarnwatch.sources.loads import KeptTable, LoadedTables
 
 _WATCH_SECONDS = 1
@@ -32,16 +33,40 @@ def run_streams(
             query.stop()
 
 
-def apply_batches(
+def appending(stream: DataFrame, path: str) -> DataStreamWriter:
+    """A writer that appends each row exactly once to the Parquet table at ``path``."""
+    return stream.writeStream.format("parquet").option("path", path)
+
+
+def appended_rows(stream: DataFrame, path: str) -> DataFrame:
+    """What a writer from :func:`appending` has appended so far."""
+    spark = stream.sparkSession
+    if not files.exists(spark, path):
+        return spark.createDataFrame([], stream.schema).limit(0)
+    return spark.read.schema(stream.schema).parquet(path)
+
+
+def applying(
     stream: DataFrame,
     tables: LoadedTables,
     changes_for: Callable[[DataFrame], Mapping[KeptTable, DataFrame]],
-    poll_seconds: int | None,
-) -> None:
-    """Apply each batch as one load. A batch replayed after a stop is recognised and skipped."""
+) -> DataStreamWriter:
+    """A writer that applies each batch as one load, unless it is replayed after a stop."""
 
     def apply_batch(batch: DataFrame, number: int) -> None:
+        if f"batch-{number}" in tables.applied:
+            # A stream's state only moves on if the batch is computed.
+            batch.write.format("noop").mode("append").save()
         tables.apply(f"batch-{number}", lambda: changes_for(batch))
 
-    writer = stream.writeStream.foreachBatch(apply_batch)
-    run_streams({"batches": writer}, tables.folder, poll_seconds)
+    return stream.writeStream.foreachBatch(apply_batch)
+
+
+def apply_batches(
+    stream: DataFrame,
+    tables: LoadedTables,
+    changes_for: Callable[[DataFrame], Mapping[KeptTable, DataFrame]],
+    poll_seconds: int | None,
+) -> None:
+    """Run a stream that is :func:`applying` its batches."""
+    run_streams({"batches": applying(stream, tables, changes_for)}, tables.folder, poll_seconds)

@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tarnwatch import files
 from tarnwatch.functions.values import day_number
 from tarnwatch.sources import loads
 from tarnwatch.sources.loads import KeptTable, LoadedTables
@@ -45,26 +44,6 @@ def spoil_other_parts(table: Path, n_days: int, *spared: date) -> dict[Path, byt
     return originals
 
 
-@pytest.fixture
-def stop_once(monkeypatch):
-    """Arms a made-up failure while the next load but ``skipped`` records itself."""
-    write_text = files.write_text
-
-    def arm(skipped: int, after_recording: bool) -> None:
-        countdown = iter(range(skipped, -1, -1))
-
-        def failing(*arguments) -> None:
-            stops = next(countdown, None) == 0
-            if after_recording or not stops:
-                write_text(*arguments)
-            if stops:
-                raise OSError("stopped for the test")
-
-        monkeypatch.setattr(files, "write_text", failing)
-
-    return arm
-
-
 def test_validated_readings_are_neither_lost_nor_doubled_by_a_restart(spark, data_with, output_dir):
     good = reading("1", moment(1), 7.0)
     data_dir = data_with(sensor_readings=[good, good])
