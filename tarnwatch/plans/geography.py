@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnwatch.jobs import job
 from tarnwatch.operators.columns import project, summarise
+from tarnwatch.operators.nearest import nearest_points
 from tarnwatch.operators.search import MAX_RADIUS_MILES, centred
 from tarnwatch.operators.skew import widen
 from tarnwatch.operators.spatial import points_within
+from tarnwatch.plans.stations import site_series_summary
 from tarnwatch.runtime import concurrently, materialize
 from tarnwatch.sources import portal
 from tarnwatch.sources.gazetteer import read_gazetteer
@@ -66,6 +68,21 @@ def zip_monitoring_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job()
+def nearest_stations(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """Find every ZIP code's nearest monitored surface stations, however far, with their last index.
+
+    Stations that are equally far go by their ids.
+    """
+    latest = ("last_date", "latest_wqi", "latest_class")
+    surface = portal.read_stations(spark, data_dir).where("site_group = 'surface'")
+    series = site_series_summary(spark, data_dir).select("site_id", *latest)
+    stations = surface.select("site_id", "latitude", "longitude").join(series, "site_id")
+    codes = read_gazetteer(spark, data_dir).select("zip_code", "latitude", "longitude")
+    nearest = nearest_points(stations, centred(codes), count, "site_id")
+    return nearest.select("zip_code", "nearness_rank", "site_id", "distance_miles", *latest)
+
+
 def _monitored_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surface stations that have values, with those at the same position taken together."""
     activity = summarise(
