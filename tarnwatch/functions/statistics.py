@@ -18,7 +18,8 @@ def _special(family: str, function: str, *arguments: str) -> str:
     return f"double(try_reflect('{owner}', '{function}', {doubles}))"
 
 
-def _reported(p_value: str) -> str:
+def reported(p_value: str) -> str:
+    """A p-value as it is given out."""
     return f"IF({p_value} < {_SMALLEST_P}, 0D, {p_value})"
 
 
@@ -29,13 +30,18 @@ def normal_quantile(probability: str) -> str:
 
 def normal_p(z_score: str) -> str:
     """The two-sided p-value of a standard normal statistic."""
-    return _reported(_special("Erf", "erfc", f"abs({z_score}) / sqrt(2)"))
+    return reported(_special("Erf", "erfc", f"abs({z_score}) / sqrt(2)"))
+
+
+def normal_tail(z_score: str) -> str:
+    """The one-sided p-value of a standard normal statistic of which more is further from chance."""
+    return reported(f"{_special('Erf', 'erfc', f'({z_score}) / sqrt(2)')} / 2")
 
 
 def student_p(t_statistic: str, degrees: str) -> str:
     """The two-sided p-value of a t statistic with ``degrees`` degrees of freedom."""
     share = f"try_divide({degrees}, {degrees} + pow({t_statistic}, 2))"
-    exact = _reported(_special("Beta", "regularizedBeta", share, f"({degrees}) / 2", "0.5"))
+    exact = reported(_special("Beta", "regularizedBeta", share, f"({degrees}) / 2", "0.5"))
     return f"IF({degrees} < {_NORMAL_FROM}, {exact}, {normal_p(t_statistic)})"
 
 
@@ -47,4 +53,4 @@ def jarque_bera(value: str) -> str:
 
 def normality_p(statistic: str) -> str:
     """The p-value of a :func:`jarque_bera` statistic."""
-    return _reported(f"exp(-({statistic}) / 2)")
+    return reported(f"exp(-({statistic}) / 2)")

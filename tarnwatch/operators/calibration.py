@@ -34,6 +34,14 @@ BEFORE_AND_AFTER = {
     "improvement_pct": f"100 - try_divide(100 * avg({ERROR_AFTER}), avg({ERROR_BEFORE}))",
 }
 
+OXYGEN_LEVEL = first_label(
+    {
+        "low": "dissolved_oxygen > 0 AND dissolved_oxygen <= 6",
+        "medium": "dissolved_oxygen > 6 AND dissolved_oxygen <= 8",
+        "high": "dissolved_oxygen > 8 AND dissolved_oxygen <= 100",
+    }
+)
+
 _MIN_ROWS_TO_RESAMPLE = 5
 _NARROW_INTERVAL = 3
 _PLATEAU_RANGE = 1
@@ -151,14 +159,9 @@ def pooled_holdout_error(states: DataFrame) -> DataFrame:
 
 def error_strata(calibrated: DataFrame) -> DataFrame:
     """Errors before and after calibration by class, oxygen level and state, worst ranked first."""
-    levels = {
-        "low": "dissolved_oxygen > 0 AND dissolved_oxygen <= 6",
-        "medium": "dissolved_oxygen > 6 AND dissolved_oxygen <= 8",
-        "high": "dissolved_oxygen > 8 AND dissolved_oxygen <= 100",
-    }
     strata = {
         "class": f"IF({one_of('classification', CLASSES[:-1])}, classification, NULL)",
-        "oxygen": first_label(levels),
+        "oxygen": OXYGEN_LEVEL,
         "state": "state_code",
     }
     members = unfold(

@@ -13,6 +13,7 @@ from tarnwatch.functions import statistics
 from tarnwatch.functions.index import CUTOFFS, SAFE_FROM
 from tarnwatch.functions.statistics import SIGNIFICANCE
 from tarnwatch.functions.values import case, is_finite, literal
+from tarnwatch.operators.bootstrap import OfSums, Quantile
 from tarnwatch.operators.columns import derive, project, summarise
 from tarnwatch.operators.ranks import running_totals, value_runs
 from tarnwatch.runtime import materialize
@@ -140,17 +141,33 @@ def classification_summary(runs: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _probability_bin(n_bins: int) -> str:
+    width = 1 / n_bins
+    below = (
+        (f"safe_probability < {literal(edge * width)}", str(edge - 1)) for edge in range(1, n_bins)
+    )
+    return case(below, str(n_bins - 1))
+
+
+def median_error() -> Quantile:
+    """The median size of the residuals, as a metric to resample."""
+    return Quantile(f"abs({RESIDUAL})")
+
+
+def calibration_error(n_bins: int = 10) -> OfSums:
+    """The expected calibration error of :func:`reliability`, as a metric to resample."""
+    own_bin, gap = _probability_bin(n_bins), f"int({_SAFE}) - safe_probability"
+    gaps = {f"gap_{number}": f"IF({own_bin} = {number}, {gap}, 0)" for number in range(n_bins)}
+    return OfSums(gaps, f"({' + '.join(f'abs({name})' for name in gaps)}) / n_cases")
+
+
 def reliability(cases: DataFrame, key: str, n_bins: int = 10) -> DataFrame:
     """Predicted against observed safety in equal bins, with the expected calibration error.
 
     An empty bin is listed with its midpoint.
     """
-    width = 1 / n_bins
-    below = (
-        (f"safe_probability < {literal(edge * width)}", str(edge - 1)) for edge in range(1, n_bins)
-    )
     filled = summarise(
-        derive(cases, bin=case(below, str(n_bins - 1))),
+        derive(cases, bin=_probability_bin(n_bins)),
         [key, "bin"],
         figures=f"struct(count(*) AS n, avg(safe_probability) AS told, avg(int({_SAFE})) AS seen)",
     )

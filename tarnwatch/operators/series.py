@@ -95,6 +95,56 @@ def extend_trends(trends: DataFrame, key: str, months: int = 12) -> DataFrame:
     )
 
 
+def past_trends(daily: DataFrame, key: str) -> DataFrame:
+    """What :func:`fit_trends` would have given on each day of each series. No later day counts."""
+    so_far = f"PARTITION BY {key} ORDER BY day"
+    numbered = derive(daily, day="unix_date(sample_date)")
+    counted = derive(numbered, n_points=f"row_number() OVER ({so_far})")
+
+    def over_frame(aggregate: str) -> str:
+        whole = f"{aggregate} OVER ({so_far} ROWS UNBOUNDED PRECEDING)"
+        recent = f"{aggregate} OVER ({so_far} RANGE {RECENT_FRAME_DAYS} PRECEDING)"
+        return f"IF(n_points <= {LONG_SERIES_POINTS}, {whole}, {recent})"
+
+    fitted = derive(
+        counted,
+        varies=f"{over_frame('min(wqi)')} < {over_frame('max(wqi)')}",
+        slope=over_frame("regr_slope(wqi, day)"),
+    )
+    return project(
+        fitted.where(f"n_points >= {MIN_POINTS} AND varies"),
+        key,
+        slope_per_day=_without_noise("slope"),
+        forecast_start="sample_date",
+        baseline_wqi="wqi",
+    )
+
+
+def backtest(daily: DataFrame, key: str, months: int = 12) -> DataFrame:
+    """How far the forecasts from all days of a stored series missed, by ``months_ahead``.
+
+    A forecast is held against the median of its month, if that has any day. ``no_change_mae`` is
+    the error of simply expecting the last index again.
+    """
+    by_month = derive(daily, month="trunc(sample_date, 'month')")
+    outcomes = summarise(by_month, [key, "month"], outcome="median(wqi)")
+    forecasts = extend_trends(past_trends(daily, key), key, months)
+    aimed = derive(forecasts, month="trunc(forecast_date, 'month')")
+    errors = summarise(
+        aimed.join(outcomes, [key, "month"]),
+        [key, "months_ahead"],
+        n_forecasts="count(*)",
+        bias=_without_noise("avg(forecast_wqi - outcome)"),
+        mae=_without_noise("avg(abs(forecast_wqi - outcome))"),
+        no_change_mae=_without_noise("avg(abs(baseline_wqi - outcome))"),
+    )
+    return derive(errors, beats_no_change=f"no_change_mae - mae > {TOLERANCE}")
+
+
+def _without_noise(value: str) -> str:
+    return f"IF(abs({value}) < {TOLERANCE}, 0D, {value})"
+
+
 def seasonal_trends(daily: DataFrame, key: str) -> DataFrame:
     """The seasonal Kendall test of each series, with the median of its changes per year.
 

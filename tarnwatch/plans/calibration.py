@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnwatch.errors import InputError, ModelError
-from tarnwatch.functions.values import count_present, finite, literal
+from tarnwatch.functions.statistics import SIGNIFICANCE
+from tarnwatch.functions.values import TOLERANCE, count_present, finite, first_label, literal
 from tarnwatch.jobs import job
 from tarnwatch.models import registry
 from tarnwatch.models.ensembles import REGRESSOR, Model
@@ -16,11 +17,13 @@ from tarnwatch.operators import calibration, inference, metrics, splits
 from tarnwatch.operators.calibration import (
     BEFORE_AND_AFTER,
     ERROR_AFTER,
+    ERROR_BEFORE,
     HIGH_ERROR,
     calibrate,
     fit_calibrator,
 )
 from tarnwatch.operators.columns import derive, project, summarise, unfold
+from tarnwatch.operators.signed_ranks import MAX_EXACT, signed_rank_tests
 from tarnwatch.parameters import PARAMETER_NAMES
 from tarnwatch.plans.lookup import harvest_zip_samples
 from tarnwatch.runtime import concurrently, materialize
@@ -224,6 +227,32 @@ def calibration_error_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.error_strata(_calibrated_cases(spark, data_dir))
 
 
+@job()
+def calibration_significance(
+    spark: SparkSession, data_dir: str, *, max_exact: int = MAX_EXACT
+) -> DataFrame:
+    """Test where calibration really lowers the held-out error, by state and oxygen level.
+
+    Each record is calibrated by a curve of the records whose id differs from its own modulo 5. The
+    signed-rank p-value is exact for groups of up to ``max_exact`` records.
+    """
+    cases = _cases(spark, data_dir, _DESCRIBED_CASE)
+    folded = derive(cases, fold=f"int(pmod(survey_id, {CALIBRATOR_FOLDS})) + 1")
+    curves = fit_calibrator(folded, splits.other_folds(CALIBRATOR_FOLDS))
+    gains = project(
+        calibrate(folded, curves, "fold"),
+        "state_code",
+        gain=f"{ERROR_BEFORE} - {ERROR_AFTER}",
+        oxygen_level=f"explode(array_compact(array('all', {calibration.OXYGEN_LEVEL})))",
+    )
+    verdicts = {
+        "unclear": f"p_value >= {SIGNIFICANCE}",
+        "better": "positive_rank_sum > negative_rank_sum",
+    }
+    tests = signed_rank_tests(gains, ["state_code", "oxygen_level"], max_exact, TOLERANCE)
+    return derive(tests, verdict=first_label(verdicts, "worse"))
+
+
 @job()
 def calibration_worst_cases(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """List the coverage records that remain worst after calibration."""

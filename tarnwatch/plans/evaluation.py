@@ -1,12 +1,21 @@
 """Jobs that judge several models by their predictions for held-out cases."""
 
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnwatch.errors import InputError
+from tarnwatch.functions.statistics import SIGNIFICANCE
 from tarnwatch.functions.values import literal
 from tarnwatch.jobs import job
 from tarnwatch.operators import intervals, metrics, paired
+from tarnwatch.operators.bootstrap import CONFIDENCE_PCT, Metric, Weighted, bootstrap_intervals
 from tarnwatch.operators.columns import derive, project, summarise, unfold
-from tarnwatch.operators.resampling import N_BUNDLES
+from tarnwatch.operators.normality import shapiro_wilk
+from tarnwatch.operators.resampling import N_BUNDLES, N_RESAMPLES
+from tarnwatch.operators.splits import SEED
 from tarnwatch.runtime import concurrently, materialize
 from tarnwatch.sources.schemas import HOLDOUT_PREDICTIONS
 from tarnwatch.sources.tables import read_table
@@ -128,6 +137,71 @@ def bootstrap_metric_intervals(
     return of_probabilities.unionByName(of_estimates)
 
 
+@job()
+def bootstrap_any_metric(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    confidence_pcts: Sequence[int] = (90, 95, 99),
+    n_resamples: int = N_RESAMPLES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Give resampling intervals, at several levels, for each model's median error and its ECE."""
+
+    def intervals_of(name: str, cases: DataFrame, metric: Metric) -> DataFrame:
+        named, keys = derive(cases, metric=literal(name)), ["model_name", "metric"]
+        return bootstrap_intervals(named, keys, metric, confidence_pcts, n_resamples, seed)
+
+    of_errors, of_probabilities = concurrently(
+        spark,
+        partial(intervals_of, "median_error", _estimates(spark, data_dir), metrics.median_error()),
+        partial(intervals_of, "ece", _probabilities(spark, data_dir), metrics.calibration_error()),
+    )
+    return of_errors.union(of_probabilities)
+
+
+@job()
+def bootstrap_own_metric(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    aggregate: str = "percentile(predicted_wqi - actual_wqi, 0.95, weight)",
+    confidence_pct: float = CONFIDENCE_PCT,
+    n_resamples: int = N_RESAMPLES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Give each model a resampling interval for a metric of your own, written as an SQL aggregate.
+
+    It may use ``actual_wqi`` and ``predicted_wqi``, and must count each row ``weight`` times. The
+    default is the overestimate that only one case in twenty exceeds.
+    """
+    metric = Weighted({name: name for name in ("actual_wqi", "predicted_wqi")}, aggregate)
+    cases, levels = _estimates(spark, data_dir), [float(confidence_pct)]
+    try:
+        return bootstrap_intervals(cases, ["model_name"], metric, levels, n_resamples, seed)
+    except AnalysisException as error:
+        raise InputError(f"{aggregate} is not a usable aggregate: {error.getMessage()}") from error
+
+
+@job()
+def shapiro_wilk_test(
+    spark: SparkSession, data_dir: str, *, baseline: str = BASELINE_MODEL
+) -> DataFrame:
+    """Test each model's residuals, and its gains over the baseline, for normality by Shapiro-Wilk.
+
+    The paired t-test counts only where the gains are normal. Beyond 5,000 values the p-value is
+    extrapolated, and marked so.
+    """
+    cases = materialize(_estimates(spark, data_dir))
+    residuals = project(cases, "model_name", series="'residual'", value=metrics.RESIDUAL)
+    pairs = paired.pair_with_baseline(cases, baseline)
+    gains = project(pairs, "model_name", series="'gain'", value="gain")
+    return derive(
+        shapiro_wilk(residuals.union(gains), ["model_name", "series"], "value"),
+        is_normal=f"IF(series = 'gain', p_value >= {SIGNIFICANCE}, p_value > {SIGNIFICANCE})",
+    )
+
+
 @job()
 def paired_error_test(
     spark: SparkSession, data_dir: str, *, baseline: str = BASELINE_MODEL

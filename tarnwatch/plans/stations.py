@@ -16,6 +16,7 @@ from tarnwatch.operators.profiles import with_fences
 from tarnwatch.operators.selection import StationSelection
 from tarnwatch.operators.skew import fan_out_join, join_side, widen
 from tarnwatch.parameters import PARAMETER, PARAMETER_NAMES
+from tarnwatch.runtime import materialize
 from tarnwatch.sources import portal
 from tarnwatch.sources.outputs import Outputs
 from tarnwatch.sources.schemas import LAB_RESULTS
@@ -65,6 +66,13 @@ def site_forecast(spark: SparkSession, data_dir: str, *, months: int = 12) -> Da
     return series.extend_trends(trends, "site_id", months)
 
 
+@job()
+def forecast_backtest(spark: SparkSession, data_dir: str, *, months: int = 12) -> DataFrame:
+    """Replay every station's forecast from each day of its history, and measure how it missed."""
+    daily = materialize(_daily_index(spark, data_dir).select(*SITE_DAY, "wqi"))
+    return series.backtest(daily, "site_id", months)
+
+
 @job()
 def site_long_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which stations improve or decline over all their years, with the seasons taken out."""
