@@ -1,6 +1,8 @@
 """Small-file access through Hadoop, so that paths work on any store that Spark can reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -55,6 +57,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Create a new folder that is removed again at the end of the block."""
+    path = make_temporary_folder(spark, parent, name)
+    try:
+        yield path
+    finally:
+        store, location = _locate(spark, path)
+        store.delete(location, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file; fail if it already exists."""
     store, location = _locate(spark, path)

@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from types import SimpleNamespace
 from typing import Any
 
@@ -32,8 +33,12 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, min(configured, 2 * cores) if _is_single_machine(spark) else configured)
 
 
+def _new_name() -> str:
+    return f"tarnwatch-{uuid.uuid4().hex}"
+
+
 def _new_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_temporary_folder(spark, parent, f"tarnwatch-{uuid.uuid4().hex}")
+    return files.make_temporary_folder(spark, parent, _new_name())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,6 +80,18 @@ def materialize_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame
     return stored, SimpleNamespace(**figures.asDict())
 
 
+@contextmanager
+def passing_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a large step as Parquet in the shared folder, but only until the end of the block.
+
+    Whatever is derived from it must be stored by then.
+    """
+    spark = frame.sparkSession
+    with files.passing_folder(spark, shared_folder(spark), _new_name()) as folder:
+        frame.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def heap_bytes(spark: SparkSession) -> int:
     """The memory of the JVM that runs the session, in which fitted models are assembled."""
     return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from tarnwatch import cli, runtime
+from tarnwatch import cli, files, runtime
 from tarnwatch.errors import JobError
 from tarnwatch.models.ensembles import Settings
 from tarnwatch.sources.outputs import Outputs, read_output
@@ -78,3 +78,10 @@ def test_a_cluster_that_is_still_starting_gets_its_configured_tasks(master, task
     context = SimpleNamespace(master=master, defaultParallelism=2)
     session = SimpleNamespace(sparkContext=context, conf={"spark.sql.shuffle.partitions": "4000"})
     assert runtime.task_count(session) == tasks
+
+
+def test_a_passing_table_is_removed_at_the_end_of_its_block(spark):
+    with runtime.passing_table(spark.range(5)) as stored:
+        paths, total = stored.inputFiles(), runtime.materialize(stored.selectExpr("sum(id)"))
+    assert total.first()[0] == 10
+    assert paths and not any(files.exists(spark, path) for path in paths)
