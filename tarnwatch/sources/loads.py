@@ -1,9 +1,9 @@
-"""Parquet tables that are kept current load by load.
+"""Partitioned Parquet tables that are kept current load by load.
 
-A load writes only the rows that it changes, into a new folder, and then records itself with one
-empty marker file. Readers take the recorded folders and keep each key's latest row. A load that
-stops half-way has no marker, so nobody sees it and it is simply applied again. Several tables share
-one record of loads and therefore change together. There must be one writer at a time.
+A load lets Spark write the partitions that it touches anew, into a folder of its own, and then
+records itself with one marker file, which names the load that each partition now comes from. A load
+that stops half-way has no marker, so nobody sees it and it is simply applied again. Several tables
+share the markers and therefore change together. There must be one writer at a time.
 """
 
 import uuid
@@ -12,31 +12,27 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnwatch import files
-from tarnwatch.operators.columns import derive, project
+from tarnwatch.operators.columns import derive
 from tarnwatch.operators.skew import join_side
 from tarnwatch.runtime import concurrently, materialize_measured
 from tarnwatch.sources.schemas import ddl
 
-# Every 16th load takes the changes of the last 16 into its own folder, every 256th those of the
-# last 256, and so on. Readers thus open few folders, and a row is rewritten only a few times.
-GATHER_EVERY = 16
-
-_BOOKKEEPING = {"is_removed": "boolean", "load_no": "int"}
+_UNDATED_PART = -(2**31) + 1
 
 
 def days_part(n_days: int) -> str:
-    """The ``part`` that puts so many consecutive days of ``sample_date`` into one folder."""
-    return f"int(floor(unix_date(sample_date) / {n_days}))"
+    """The ``part`` that puts so many consecutive days of ``sample_date`` into one partition."""
+    return f"coalesce(int(floor(unix_date(sample_date) / {n_days})), {_UNDATED_PART})"
 
 
 @dataclass(frozen=True, eq=False)
 class KeptTable:
-    """A table's name, typed columns and key. One without a key only ever gains rows.
+    """A table's name, typed columns and key. One without a key is only ever appended to.
 
-    ``part`` is an integer expression of few values by which every load is partitioned, so that
-    looking up some rows opens only the folders of their parts.
+    ``part`` is the integer expression, never null and of few values, that partitions the table.
     """
 
     name: str
@@ -44,26 +40,6 @@ class KeptTable:
     key: tuple[str, ...]
     part: str
 
-    def current_rows(self, changes: DataFrame) -> DataFrame:
-        """The rows that some changes leave. Changes without a ``load_no`` yet are the newest."""
-        if self.key:
-            changes = derive(changes, is_last=self._is_last()).where("is_last AND NOT is_removed")
-        return project(changes, *self.columns)
-
-    def net_changes(self, changes: DataFrame) -> DataFrame:
-        """Of several loads' changes, each key's last, and its first if that is a removal."""
-        if not self.key:
-            return changes
-        is_first = self._comes_first("load_no, is_removed DESC")
-        marked = derive(changes, matters=f"{self._is_last()} OR is_removed AND {is_first}")
-        return marked.where("matters").drop("matters")
-
-    def _is_last(self) -> str:
-        return self._comes_first("load_no DESC NULLS FIRST, is_removed")
-
-    def _comes_first(self, order: str) -> str:
-        return f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {order}) = 1"
-
 
 class LoadedTables:
     """The kept tables in one folder, and the record of the loads applied to them."""
@@ -72,8 +48,9 @@ class LoadedTables:
         self.spark = spark
         self.folder = folder
         # Markers are named <sequence number>-<attempt>.<name of the load>.
-        markers = [name.split(".", 1) for name in files.list_names(spark, f"{folder}/_loads")]
-        self._attempts = {name: attempt for attempt, name in markers}
+        markers = files.list_names(spark, f"{folder}/_loads")
+        self._attempts = dict(marker.split(".", 1)[::-1] for marker in markers)
+        self._sources = files.read_json(spark, f"{folder}/_loads/{markers[-1]}") if markers else {}
 
     @property
     def applied(self) -> list[str]:
@@ -81,64 +58,61 @@ class LoadedTables:
         return list(self._attempts)
 
     def read(self, table: KeptTable, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or only those that agree with some row of ``matching``."""
-        return table.current_rows(self.changes(table, matching))
-
-    def changes(
-        self, table: KeptTable, matching: DataFrame | None = None, after_load: int = 0
-    ) -> DataFrame:
-        """The stored rows behind :meth:`read`, with their ``load_no`` and ``is_removed``.
+        """The table's current rows, or only those that agree with some row of ``matching``.
 
         ``matching`` has the columns that make up the table's part, or else the ``part`` itself.
-        It applies before versions are compared. To match on columns outside the key, loads must
-        therefore remove a row, with its old values, whenever they replace it.
         """
-        attempts, paths = list(self._attempts.values()), []
-        number = len(attempts)
-        while number > after_load:
-            paths.append(f"{self.folder}/{table.name}/{attempts[number - 1]}")
-            number -= _loads_held_by(number)
-        schema = ddl({**table.columns, **_BOOKKEEPING})
-        if paths and matching is not None:
+        rows = self._partitioned(table)
+        if matching is not None and self._attempts:
             part = "part" if "part" in matching.columns else table.part
             matching, size = materialize_measured(matching, parts=f"collect_set({part})")
-            wanted = {f"part={number}" for number in size.parts}
-            listed = ((path, files.list_names(self.spark, path)) for path in paths)
-            paths = [f"{path}/{name}" for path, names in listed for name in names if name in wanted]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-        if matching is None:
-            return rows
-        side = join_side(matching, size.n_rows)
-        agreeing = derive(rows, part=table.part).join(side, matching.columns, "left_semi")
-        return agreeing.select(*rows.columns)
+            side = join_side(matching, size.n_rows)
+            rows = rows.where(F.col("part").isin(size.parts)).join(side, matching.columns, "semi")
+        return rows.select(*table.columns)
 
     def apply(self, name: str, load: Callable[[], Mapping[KeptTable, DataFrame]]) -> None:
         """Apply a load, unless one of that name is already recorded.
 
-        ``load`` gives the new rows of every table of the folder. Where a row has a true
-        ``is_removed``, it removes its key, unless the same load also brings a new row for it.
+        ``load`` gives the new rows of every table of the folder. Each replaces the row of its key
+        in its own partition; one with a true ``is_removed`` only removes that row.
         """
         if name in self._attempts:
             return
-        number = len(self._attempts) + 1
-        attempt = f"{number:09d}-{uuid.uuid4().hex[:12]}"
-        writes = (partial(self._write, *change, attempt, number) for change in load().items())
-        concurrently(self.spark, *writes)
-        files.write_text(self.spark, f"{self.folder}/_loads/{attempt}.{name}", "")
-        self._attempts[name] = attempt
-
-    def _write(self, table: KeptTable, rows: DataFrame, attempt: str, number: int) -> None:
-        is_removed = "is_removed" if "is_removed" in rows.columns else "false"
-        changes = project(rows, *table.columns, is_removed=is_removed, load_no=str(number))
-        if _loads_held_by(number) > 1:
-            earlier = self.changes(table, after_load=number - _loads_held_by(number))
-            changes = table.net_changes(changes.unionByName(earlier))
-        parted = derive(changes, part=table.part).hint("rebalance", "part")
-        parted.write.parquet(f"{self.folder}/{table.name}/{attempt}", partitionBy="part")
-
-
-def _loads_held_by(number: int) -> int:
-    """How many loads, up to and including its own, the folder of a load holds."""
-    return 1 if number % GATHER_EVERY else GATHER_EVERY * _loads_held_by(number // GATHER_EVERY)
+        attempt = f"{len(self._attempts) + 1:09d}-{uuid.uuid4().hex[:12]}"
+        changes = load()
+        writes = (partial(self._write, *change, attempt) for change in changes.items())
+        sources = dict(zip((table.name for table in changes), concurrently(self.spark, *writes)))
+
+        draft = f"{self.folder}/_drafts/{attempt}"
+        files.write_json(self.spark, draft, sources)
+        files.make_folder(self.spark, f"{self.folder}/_loads")
+        files.move(self.spark, draft, f"{self.folder}/_loads/{attempt}.{name}")
+        self._attempts[name], self._sources = attempt, sources
+
+    def _partitioned(self, table: KeptTable) -> DataFrame:
+        """The current rows with the partition columns ``load`` and ``part``."""
+        root, sources = f"{self.folder}/{table.name}", self._sources.get(table.name, {})
+        schema = ddl({**table.columns, "load": "string", "part": "int"})
+        attempts = sorted(set((sources if table.key else self._attempts).values()))
+        if not attempts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        paths = (f"{root}/load={attempt}" for attempt in attempts)
+        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+        if not table.key:
+            return rows
+        current = ", ".join(f"'{attempt}/{part}'" for part, attempt in sources.items())
+        return rows.where(f"concat_ws('/', load, part) IN ({current})")
+
+    def _write(self, table: KeptTable, rows: DataFrame, attempt: str) -> dict[str, str]:
+        """Write a load's partitions, and tell by part which load each of a keyed table's is from."""
+        touched = []
+        if table.key:
+            rows = rows if "is_removed" in rows.columns else derive(rows, is_removed="false")
+            changes, size = materialize_measured(rows, parts=f"collect_set({table.part})")
+            touched, keys = size.parts, join_side(changes.select(*table.key), size.n_rows)
+            earlier = self._partitioned(table).where(F.col("part").isin(touched))
+            staying = earlier.join(keys, list(table.key), "anti").select(*table.columns)
+            rows = staying.union(changes.where("NOT is_removed").select(*table.columns))
+        parted = derive(rows.select(*table.columns), part=table.part).hint("rebalance", "part")
+        parted.write.parquet(f"{self.folder}/{table.name}/load={attempt}", partitionBy="part")
+        return self._sources.get(table.name, {}) | {str(part): attempt for part in touched}

@@ -1,11 +1,13 @@
 """Jobs that apply overlapping downloads of portal results to stored tables, load by load."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnwatch.functions.values import literal
 from tarnwatch.jobs import job
 from tarnwatch.operators.columns import derive, project, require_columns, summarise, unfold
 from tarnwatch.operators.indexing import (
@@ -14,7 +16,7 @@ from tarnwatch.operators.indexing import (
     crowded_site_days,
     daily_site_index,
 )
-from tarnwatch.runtime import materialize, scratch_folder
+from tarnwatch.runtime import materialize, materialize_measured, scratch_folder
 from tarnwatch.sources import portal
 from tarnwatch.sources.loads import KeptTable, LoadedTables, days_part
 from tarnwatch.sources.schemas import LAB_RESULTS
@@ -29,9 +31,16 @@ RESULTS = KeptTable(
 )
 RESULTS_BY_DAY = replace(RESULTS, name="results_by_day", part=days_part(91))
 DAILY_INDEX = KeptTable("daily_index", DAILY_INDEX_COLUMNS, SITE_DAY, days_part(91))
+APPLIED_FILES = KeptTable(
+    "applied_files",
+    {"file_path": "string", "file_size": "bigint", "file_modification_time": "timestamp"},
+    key=(),
+    part="0",
+)
 
-# The span of arrival time in one load. This suits a first import; a daily run would take one day.
+# A load spans at most so many days of arrival time, and at most a third of its delivery's.
 LOAD_DAYS = 1000
+MIN_LOADS = 3
 
 # Of two rows for one result, the greater by these columns in turn is the current one. As this order
 # is total, the outcome does not depend on how rows are cut into loads or on the loads' order.
@@ -53,13 +62,12 @@ def lab_results_upsert(
 ) -> DataFrame:
     """Keep the current form of every portal result in ``current_results``.
 
-    The delivery in the data folder is applied in loads of ``load_days`` of arrival time. Loads that
-    the output folder has already seen are skipped, so running the job again finishes an interrupted
-    run, or applies just the spans in which rows were added.
+    The data folder's new or changed files are applied in loads by arrival time, each of at most
+    ``load_days``. Other files are not opened and recorded loads are skipped, so running the job
+    again finishes an interrupted run, or applies just what was added.
     """
     tables = LoadedTables(spark, f"{output_dir or scratch_folder(spark)}/current_results")
-    for name, rows in cut_into_loads(_delivery(spark, data_dir), load_days):
-        tables.apply(name, partial(upsert_results, tables, rows))
+    _apply_new_files(tables, data_dir, upsert_results, load_days)
     return tables.read(RESULTS)
 
 
@@ -73,27 +81,51 @@ def daily_index_refresh(
     resumed as in ``lab_results_upsert``.
     """
     tables = LoadedTables(spark, f"{output_dir or scratch_folder(spark)}/station_days")
-    for name, rows in cut_into_loads(_delivery(spark, data_dir), load_days):
-        tables.apply(name, partial(refresh_days, tables, rows))
+    _apply_new_files(tables, data_dir, refresh_days, load_days)
     return tables.read(DAILY_INDEX)
 
 
-def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    delivered = open_table(spark, data_dir, LAB_RESULTS)
+def _apply_new_files(
+    tables: LoadedTables,
+    data_dir: str,
+    changes_for: Callable[[LoadedTables, DataFrame], dict[KeptTable, DataFrame]],
+    load_days: int,
+) -> None:
+    """Apply the files that are not yet recorded; the last of their loads records them."""
+    delivered = open_table(tables.spark, data_dir, LAB_RESULTS)
     require_columns(delivered, ("result_id", "loaded_at"), LAB_RESULTS.name)
-    return project(conform(delivered, LAB_RESULTS), *RESULTS.columns)
+    listed = tables.spark.read.format("binaryFile").load([*map(unquote, delivered.inputFiles())])
+    described = listed.select("_metadata.*").select(*APPLIED_FILES.columns)
+    new_files, new = materialize_measured(
+        described.subtract(tables.read(APPLIED_FILES)),
+        paths="collect_list(file_path)",
+        checksum="hex(bit_xor(xxhash64(*)))",
+    )
+    if not new.paths:
+        return
+
+    def changes(rows: DataFrame, is_last: bool) -> dict[KeptTable, DataFrame]:
+        recorded = new_files if is_last else new_files.limit(0)
+        return {**changes_for(tables, rows), APPLIED_FILES: recorded}
+
+    fresh = delivered.where(f"_metadata.file_path IN ({', '.join(map(literal, new.paths))})")
+    loads = list(cut_into_loads(conform(fresh, LAB_RESULTS).select(*RESULTS.columns), load_days))
+    for number, (span, rows) in enumerate(loads, 1):
+        tables.apply(f"{span}_of_{new.checksum}", partial(changes, rows, number == len(loads)))
 
 
 def cut_into_loads(delivery: DataFrame, load_days: int) -> Iterator[tuple[str, DataFrame]]:
-    """Fixed spans of arrival time, oldest first, each named by its own content alone."""
-    seconds = 86_400 * load_days
-    started = f"unix_seconds(loaded_at) - pmod(unix_seconds(loaded_at), {seconds})"
-    hashed = project(delivery.where("loaded_at IS NOT NULL"), start=started, content="hash(*)")
-    spans = summarise(hashed, ["start"], n_rows="count(*)", checksum="hex(sum(content))")
-    for start, n_rows, checksum in sorted(spans.collect()):
-        end = start + seconds
-        within = f"loaded_at >= timestamp_seconds({start}) AND loaded_at < timestamp_seconds({end})"
-        yield f"{start}_to_{end}_of_{n_rows}_rows_{checksum}", delivery.where(within)
+    """The equal spans of arrival time that have rows, oldest first, each with its name."""
+    arrivals = project(delivery, instant="unix_micros(loaded_at)").dropna()
+    first, last = arrivals.selectExpr("min(instant)", "max(instant)").first()
+    if first is None:
+        return
+    micros = min(86_400 * 10**6 * load_days, (last - first) // MIN_LOADS + 1)
+    starts = arrivals.selectExpr(f"instant - (instant - {first}L) % {micros}L").distinct()
+    for (start,) in sorted(starts.collect()):
+        end = start + micros
+        within = f"loaded_at >= timestamp_micros({start}) AND loaded_at < timestamp_micros({end})"
+        yield f"{start}_to_{end}", delivery.where(within)
 
 
 def upsert_results(tables: LoadedTables, load: DataFrame) -> dict[KeptTable, DataFrame]:
@@ -109,10 +141,10 @@ def upsert_results(tables: LoadedTables, load: DataFrame) -> dict[KeptTable, Dat
 def refresh_days(tables: LoadedTables, load: DataFrame) -> dict[KeptTable, DataFrame]:
     """A load's changes to the results, and to the index of each station-day that they touch."""
     changed = materialize(upsert_results(tables, load)[RESULTS])
-    stored = tables.changes(RESULTS_BY_DAY, matching=changed.select(*SITE_DAY).distinct())
-    versions = stored.unionByName(changed, allowMissingColumns=True)
-    measurements = portal.index_measurements(RESULTS.current_rows(versions))
-    indexed = daily_site_index(measurements, crowded_site_days(versions))
+    stored = tables.read(RESULTS_BY_DAY, matching=changed.select(*SITE_DAY).distinct())
+    staying = stored.join(changed.where("is_removed"), "result_id", "anti")
+    current = staying.unionByName(changed.where("NOT is_removed").drop("is_removed"))
+    indexed = daily_site_index(portal.index_measurements(current), crowded_site_days(current))
     refreshed = derive(indexed, is_removed="false")
     # A day that a result leaves is removed, and stays only if it also has a refreshed row.
     left = changed.where("is_removed").select(*SITE_DAY, "is_removed").dropna().distinct()

@@ -93,18 +93,18 @@ def data_with(spark, tmp_path) -> Callable[..., str]:
 @pytest.fixture
 def stop_once(monkeypatch):
     """Arms a made-up failure while the next load but ``skipped`` records itself."""
-    write_text = files.write_text
+    move = files.move
 
     def arm(skipped: int, after_recording: bool) -> None:
         countdown = iter(range(skipped, -1, -1))
 
-        def failing(*arguments) -> None:
-            stops = next(countdown, None) == 0
+        def failing(spark, source: str, target: str) -> None:
+            stops = "/_loads/" in target and next(countdown, None) == 0
             if after_recording or not stops:
-                write_text(*arguments)
+                move(spark, source, target)
             if stops:
                 raise OSError("stopped for the test")
 
-        monkeypatch.setattr(files, "write_text", failing)
+        monkeypatch.setattr(files, "move", failing)
 
     return arm

@@ -1,6 +1,8 @@
 """Streams and loads end in the same tables however they are batched, stopped and resumed."""
 
+import os
 import random
+import re
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -9,12 +11,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tarnwatch.functions.values import day_number
-from tarnwatch.sources import loads
 from tarnwatch.sources.loads import KeptTable, LoadedTables
 from tarnwatch.sources.schemas import LAB_RESULTS
 from tarnwatch.sources.tables import read_table
 from tarnwatch.streaming import requests, results, sensors
-from tests.support import NAN, assert_matches_definition, lab_result, moment, reading, rows_of
+from tests.support import (
+    NAN,
+    assert_matches_definition,
+    lab_result,
+    moment,
+    physical_plan,
+    reading,
+    rows_of,
+)
 
 # Results that are revised, moved to another day or site, spoilt, and revised within one instant.
 REVISIONS = [
@@ -30,7 +39,7 @@ REVISIONS = [
     lab_result("untouched", "pH", "7", result_id=5, loaded_at=moment(1)),
 ]
 
-# This span cuts those results into three loads, on 5 and 17 December.
+# Longer than a third of those results' span, so they are cut on 10 and 19 December.
 LOAD_DAYS = 12
 
 
@@ -130,14 +139,40 @@ def test_loads_may_come_in_any_order_and_again(spark, data_with, output_dir):
     assert_matches_definition(tables.read(results.RESULTS), "lab_results_upsert", data_dir)
 
 
-def test_a_refresh_rewrites_only_touched_days(spark, data_with, output_dir, monkeypatch):
-    monkeypatch.setattr(loads, "GATHER_EVERY", 2)
+def test_a_refresh_recomputes_only_touched_days(spark, data_with, output_dir, monkeypatch):
+    refresh, touched = results.refresh_days, []
+
+    def recorded(*arguments) -> dict:
+        changes = refresh(*arguments)
+        touched.append(set(rows_of(changes[results.DAILY_INDEX], "site_id")))
+        return changes
+
+    monkeypatch.setattr(results, "refresh_days", recorded)
     data_dir = data_with(lab_results=REVISIONS)
     days = results.daily_index_refresh(spark, data_dir, output_dir, load_days=LOAD_DAYS)
     assert_matches_definition(days, "daily_index_refresh", data_dir)
     assert rows_of(days, "site_id", "ph") == [("A", 5.0), ("C", 8.0), ("untouched", 7.0)]
-    last_load = spark.read.parquet(f"{output_dir}/station_days/daily_index/000000003-*")
-    assert set(rows_of(last_load, "site_id")) == {("A",), ("C",)}
+    assert touched[-1] == {("A",), ("C",)}
+
+
+def test_a_year_makes_three_loads_and_applied_files_are_never_opened_again(
+    spark, data_with, output_dir
+):
+    year = [lab_result("A", "pH", "7", result_id=n, loaded_at=moment(1, month=n)) for n in (1, 6, 12)]
+    data_dir, store = data_with(lab_results=year), f"{output_dir}/current_results"
+    run = partial(results.lab_results_upsert, spark, data_dir, output_dir)
+    assert run().count() == len(LoadedTables(spark, store).applied) == 3
+
+    # The file's rows are corrupted for the test; its size, time and footer stay.
+    [path] = Path(data_dir, "lab_results.parquet").iterdir()
+    content, status = path.read_bytes(), path.stat()
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    path.write_bytes(content[:4] + bytes(footer - 4) + content[footer:])
+    os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert run().count() == len(LoadedTables(spark, store).applied) == 3
+
+    data_with(lab_results=[lab_result("A", "pH", "6", result_id=2, loaded_at=moment(1, month=2))])
+    assert run().count() == len(LoadedTables(spark, store).applied) == 4
 
 
 def test_a_new_file_is_one_load_that_reads_only_its_own_folders(spark, data_with, output_dir):
@@ -156,8 +191,8 @@ def test_a_new_file_is_one_load_that_reads_only_its_own_folders(spark, data_with
 
     assert len(originals) == len(years) and len(LoadedTables(spark, str(store)).applied) == 2
     assert_matches_definition(days, "daily_index_refresh", data_dir)
-    written = spark.read.parquet(f"{store}/daily_index/000000002-*")
-    assert rows_of(written, "sample_date", "is_removed") == [(busy_day, False), (busy_day, True)]
+    written = spark.read.parquet(f"{store}/daily_index/load=000000002-*")
+    assert rows_of(written, "sample_date", "ph") == [(busy_day, 5.0)]
 
 
 def test_a_late_reading_opens_only_its_week_and_the_two_next_to_it(spark, data_with, output_dir):
@@ -176,8 +211,7 @@ def test_a_late_reading_opens_only_its_week_and_the_two_next_to_it(spark, data_w
     ]
 
 
-def test_gathering_loads_changes_no_row_and_keeps_the_folders_few(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(loads, "GATHER_EVERY", 3)
+def test_rows_move_between_partitions_that_spark_prunes_and_reads_as_they_are(spark, output_dir):
     table = KeptTable("things", {"id": "int", "shelf": "int"}, ("id",), part="shelf % 2")
     chance, shelves = random.Random(11), {}
     for number in range(16):
@@ -193,4 +227,6 @@ def test_gathering_loads_changes_no_row_and_keeps_the_folders_few(spark, output_
     for shelf in range(3):
         found = tables.read(table, matching=spark.createDataFrame([(shelf,)], "shelf int"))
         assert rows_of(found) == sorted(entry for entry in shelves.items() if entry[1] == shelf)
-    assert len({path.rsplit("/", 2)[0] for path in tables.read(table).inputFiles()}) == 4
+    assert len({path.rsplit("/", 2)[0] for path in tables.read(table).inputFiles()}) <= 2
+    assert re.search(r"PartitionFilters: \[[^\]]*part#", physical_plan(found))
+    assert not re.search("Exchange|Window", physical_plan(tables.read(table)))
