@@ -28,9 +28,20 @@ _CONTEXT_CHARS = 80
 _CONTEXT_VOCABULARY = 96
 _TRAINING_TASKS = 8
 
+# The last words of names whose every value is proposed.
+CREDENTIAL_NAMES = ("credential", "key", "pass", "passphrase", "passwd", "password", "pin", "pwd")
+CREDENTIAL_NAMES += ("secret", "token")
+
+# A match is a value, except for its first group, which leads from a name to the value.
 _CANDIDATE = literal(
     "|".join(
         (
+            # A quoted or bare value of any length, however far behind the name of a credential.
+            r"""(?<=\w)(?=["']?[ \t]*+[=:])"""
+            rf"(?<=(?i:{'|'.join(CREDENTIAL_NAMES)})[sS]?\d{{0,2}})"
+            r"""(["']?[ \t]*+(?>=>|:=|[=:])[ \t]*+["']?+)(?!-----BEGIN |//|[\w+.-]++://)"""
+            r"""(?:(?<=")(?:[^"\\\r\n]++|\\.)++(?=")|(?<=')[^'\r\n]++(?=')"""
+            r"""|(?<!["'])[^\s"'=,;]++(?<![:(\[])=*+)""",
             # A private key block, a JSON web token, and any long token that is not a plain word.
             r"(?<![\w+/-])(?:"
             r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+[A-Za-z0-9+/=]++(?=[\r\n-]|$))*+"
@@ -39,7 +50,7 @@ _CANDIDATE = literal(
             r"|(?=[\w+/-]{16})(?!(?:[A-Z]?[a-z]++|[A-Z]++)(?![\w+/-]))"
             r"[\w+/-]++(?:={1,2}+(?![\w\x22']\w))?)",
             # A quoted or bare value that is assigned to something, and the password in a URL.
-            r"""(?<=[=:"'])(?:(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
+            rf"""(?<=[=:"'])(?:(?<=[=:][ \t]{{0,{_CONTEXT_CHARS}}}["'])[^\s"']{{8,}}+(?=["'])"""
             r"""|(?<==)[^\s"'=,;]{8,}+"""
             r"|(?<=://[^\s:/@]{1,64}:)[^\s:/@]{4,}+(?=@))",
             # A bare value behind a colon or spaces, as in YAML and INI files. URLs, calls and
@@ -51,7 +62,8 @@ _CANDIDATE = literal(
     )
 )
 
-_IS_ASSIGNED = "before RLIKE " + literal(r"""[=:][ \t]*["']?$""")
+_IS_ASSIGNED = "before RLIKE " + literal(r"""(?:[=:]|=>)[ \t]*["']?$""")
+_IS_IN_LINK = "before || left(value, 2) RLIKE " + literal(r"(?:https?://|www\.|data:)\S*$")
 
 # Words that names, placeholders and examples are commonly made of.
 DICTIONARY = tuple(
@@ -68,7 +80,7 @@ DICTIONARY = tuple(
 )
 
 # Words near a candidate that speak for a credential, and words that speak against one.
-_CREDENTIAL_CUES = "api apikey auth authorization bearer credential key password pwd secret token"
+_CREDENTIAL_CUES = " ".join(["api apikey auth authorization bearer", *CREDENTIAL_NAMES])
 _HARMLESS_CUES = "card checksum commit digest etag example hash id integrity md order sha uuid"
 
 # Words in the paths of files that hold settings, and of files that hold made-up or public values.
@@ -84,7 +96,11 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
     Gives ``doc_id``, ``path``, the ``value``, its characters ``start`` to ``end`` (from 0, the end
     excluded), and the text on its line ``before`` and ``after`` it, up to the next candidate. The
     column ``path`` names the file; null counts as empty. Null and empty texts have no candidates,
-    repeated rows give theirs once, a null id is passed on, and other columns are not read.
+    a very long one is scanned whole, repeated rows give theirs once, a null id is passed on, and
+    other columns are not read.
+
+    A value of one of the :data:`CREDENTIAL_NAMES` is proposed whatever its length and spacing. That
+    of any other name needs eight characters, and a token without a name sixteen.
     """
     rows = project(
         docs, "doc_id", path=f"coalesce(string(`{path}`), '')", text="string(text)"
@@ -93,11 +109,14 @@ def find_candidates(docs: DataFrame, path: str = "path") -> DataFrame:
         rows,
         text_hash="xxhash64(text)",
         found=f"regexp_extract_all(text, {_CANDIDATE}, 0)",
+        openings=f"regexp_extract_all(text, {_CANDIDATE}, 1)",
         gaps=f"split(text, {_CANDIDATE})",
     )
-    each = rf"""transform(found, (value, i) -> named_struct(
-        'number', i, 'value', value, 'advance', length(gaps[i]) + length(value),
-        'before', substring_index(right(gaps[i], {_CONTEXT_CHARS}), '\n', -1),
+    lead = rf"right(gaps[i], {_CONTEXT_CHARS}) || regexp_replace(openings[i], r'\s+', ' ')"
+    each = rf"""transform(found, (whole, i) -> named_struct(
+        'number', i, 'value', substr(whole, length(openings[i]) + 1),
+        'advance', length(gaps[i]) + length(whole),
+        'before', substring_index(right({lead}, {_CONTEXT_CHARS}), '\n', -1),
         'after', substring_index(left(gaps[i + 1], {_CONTEXT_CHARS}), '\n', 1)))"""
     candidates = parted.selectExpr("doc_id", "text_hash", "path", f"inline({each})").distinct()
     end = "sum(advance) OVER (PARTITION BY doc_id, text_hash, path ORDER BY number)"
@@ -139,6 +158,8 @@ def _measures(dictionary: Sequence[str]) -> dict[str, str]:
             f"length(lower(value)) - length(regexp_replace(lower(value), {known}, ''))"
         ),
         "is_assigned": f"int({_IS_ASSIGNED})",
+        "is_quoted": "int(right(before, 1) IN (chr(34), chr(39)))",
+        "is_in_link": f"int({_IS_IN_LINK} OR endswith(before, 'base64,'))",
         "is_url_password": "int(startswith(after, '@'))",
         "credential_cue": _has_any("words_before", _CREDENTIAL_CUES),
         "harmless_cue": _has_any("words_before", _HARMLESS_CUES),
