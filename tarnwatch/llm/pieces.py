@@ -10,7 +10,7 @@ into short runs, and the agendas of all runs of a slice advance together as arra
 """
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +29,10 @@ from tarnwatch.operators.columns import project
 
 DROPOUT = 0.1
 
+# A longer text is encoded in portions of about this size, which are cut between runs.
+PORTION_BYTES = 2**19
+_LOOK_AHEAD_BYTES = 2**10
+
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _PROBE = "  Tokenizers differ on ﬁne  naïve\ttexts, ２０ 𝔘nusual and unbelievably long ones. "
 
@@ -99,15 +103,49 @@ class PieceModel:
     ) -> pa.ListArray:
         """The ids of each valid UTF-8 text; its 64-bit key decides which merges are dropped."""
         spaced = [b" " + text if text else text for text in texts]
+        keys = np.zeros(len(texts), np.uint64) if keys is None else keys.view(np.uint64)
+        if all(len(text) <= PORTION_BYTES for text in spaced):
+            return self._encode_at_once(spaced, keys, dropout)
+        ids, sizes = [], np.zeros(len(texts), np.int64)
+        for number, (text, key) in enumerate(zip(spaced, keys.tolist())):
+            for portion in self._portions(text):
+                encoded = self._encode_at_once([portion], np.array([key], np.uint64), dropout)
+                ids.append(encoded.flatten())
+                sizes[number] += len(ids[-1])
+                # A run's key depends on its place in the whole text.
+                key = key + len(portion.decode()) * GOLDEN & LOW_64_BITS
+        return lists(running_sums(sizes), pa.concat_arrays(ids))
+
+    def _portions(self, text: bytes) -> Iterator[bytes]:
+        """Parts of a text that end at the first border of runs beyond :data:`PORTION_BYTES`."""
+        start, at = 0, PORTION_BYTES
+        while at < len(text):
+            while text[at] & 0xC0 == 0x80:
+                at -= 1
+            ahead = text[at : at + _LOOK_AHEAD_BYTES].decode(errors="ignore")
+            symbols = self._symbols(ahead)
+            borders = np.flatnonzero(self._look_up(symbols[:-1], symbols[1:]) < 0)
+            if len(borders):
+                end = at + len(ahead[: borders[0] + 1].encode())
+                yield text[start:end]
+                start, at = end, end + PORTION_BYTES
+            else:
+                at += _LOOK_AHEAD_BYTES
+        yield text[start:]
+
+    def _symbols(self, text: str) -> np.ndarray:
+        return self._character_ids.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
+
+    def _encode_at_once(
+        self, spaced: Sequence[bytes], keys: np.ndarray, dropout: float
+    ) -> pa.ListArray:
         joined = b"".join(spaced)
         data = np.frombuffer(joined, np.uint8)
         is_first_byte = data & 0xC0 != 0x80
         byte_bounds = running_sums(np.array([len(text) for text in spaced], int))
         characters_before = running_sums(is_first_byte)
 
-        points = np.frombuffer(joined.decode().encode("utf-32-le"), "<u4")
-        symbols = self._character_ids.take(points, mode="clip")
-        keys = np.zeros(len(texts), np.uint64) if keys is None else keys.view(np.uint64)
+        symbols = self._symbols(joined.decode())
         self._merge(symbols, characters_before[byte_bounds], keys, dropout)
 
         by_byte = symbols[characters_before[1:] - 1]
@@ -227,7 +265,8 @@ def encode_documents(
 
     The ids depend only on the ``seed``, the id and the text, so repeated rows agree; take another
     seed for each epoch. A null or empty text has no ids, a null id is passed on, other columns are
-    not read, and an empty table gives no rows.
+    not read, and an empty table gives no rows. A very long text is encoded in portions, with the
+    same ids; only a single run, such as one character repeated, is never cut.
     """
     if not 0 <= dropout <= 1:
         raise InputError("The dropout must lie between 0 and 1.")

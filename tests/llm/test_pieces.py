@@ -1,5 +1,8 @@
 """SentencePiece encoding equals the library's without dropout, and is lossless with any."""
 
+import tracemalloc
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from hypothesis import example, given, settings
@@ -9,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tarnwatch.errors import InputError
 from tarnwatch.llm import jobs, pieces
+from tarnwatch.llm.arrays import GOLDEN, LOW_64_BITS, mix
 from tarnwatch.llm.pieces import PieceModel, decoded, encode_documents
 from tarnwatch.llm.tables import tokenizer_path
 from tests.llm.support import sentence, table, texts_in
@@ -49,6 +53,53 @@ def test_runs_that_advance_together_end_as_they_do_on_their_own_heaps(monkeypatc
     assert encode(texts, 0.3) == together
 
 
+def plain_dropout(text: str, key: int, dropout: float) -> list[int]:
+    """Merge the best neighbours of the whole text that the hash lets pass, until none are left."""
+    size, ids = LIBRARY.get_piece_size(), LIBRARY.piece_to_id
+    vocabulary = {LIBRARY.id_to_piece(i) for i in range(3, size) if not LIBRARY.is_byte(i)}
+    touching = {pair for piece in vocabulary for pair in pairwise(piece)}
+    spelled = f" {text}".replace(" ", "▁")
+    borders = [0, *(at for at, pair in enumerate(pairwise(spelled), 1) if pair not in touching)]
+
+    def passes(at: int, left: str, right: str) -> bool:
+        run = max(border for border in borders if border <= at)
+        pair = MODEL._pairs.get_loc(ids(left) * size + ids(right))
+        run_key = mix(key + run * GOLDEN & LOW_64_BITS)
+        return not pieces._is_dropped(run_key, at - run + 1, pair, dropout)
+
+    symbols = dict(enumerate(spelled))
+    while merges := [
+        (-LIBRARY.get_score(ids(left + right)), at, following)
+        for (at, left), (following, right) in pairwise(symbols.items())
+        if left + right in vocabulary and passes(at, left, right)
+    ]:
+        _, at, following = min(merges)
+        symbols[at] += symbols.pop(following)
+    return [ids(symbol) for symbol in symbols.values()]
+
+
+def test_dropout_matches_merging_strings_one_by_one():
+    texts = [f"{sentence(12, seed)} the unbelievable   internationalization" for seed in range(4)]
+    assert encode(texts, 0.3) == [plain_dropout(text, key, 0.3) for key, text in enumerate(texts)]
+
+
+def test_portions_change_no_id(monkeypatch):
+    texts = [sentence(400, 1), "", "short", "日本語😀 " * 90 + "=" * 3000 + " the end"]
+    whole = encode(texts, 0.2)
+    monkeypatch.setattr(pieces, "PORTION_BYTES", 101)
+    assert encode(texts, 0.2) == whole
+
+
+def test_a_long_text_needs_little_more_memory_than_its_ids(monkeypatch):
+    monkeypatch.setattr(pieces, "PORTION_BYTES", 2**15)
+    text = (sentence(1000, 2) * 400).encode()
+    tracemalloc.start()
+    MODEL.encode([text], dropout=0.1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * len(text)
+
+
 def test_each_occurrence_of_a_merge_is_skipped_with_the_given_probability():
     [ids] = encode(["a" + " a" * 19_999], 0.25)
     assert len(ids) - 20_000 == pytest.approx(5000, rel=0.05)
