@@ -3,7 +3,7 @@
 Five stages run in order: quality filter, line deduplication, near-duplicate removal, benchmark
 decontamination and encoding. Each is written as Parquet and read again by the next, so a lost
 executor costs no earlier stage. All but the last return the columns that they were given, extra
-ones included, and an empty table passes through as an empty table.
+ones included. Every stage takes very long texts whole, and passes an empty table on as one.
 
     spark-submit corpus_pipeline.py run --input DATA --output OUT
 """
@@ -37,10 +37,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents have, and bring ``n_chars`` up to date.
 
-    Every row stays, even if its text becomes empty. Null texts stay null, and repeated rows count
-    as one document.
+    A row that is left with only white space goes, as do all copies of a text that ten documents
+    have. Null and empty texts stay as they are, and repeated rows count as one document.
     """
-    return rewritten(apply_bitmaps(docs, keep_bitmaps(docs)))
+    cleaned = apply_bitmaps(docs, keep_bitmaps(docs))
+    return rewritten(cleaned.where(r"n_dropped = 0 OR text RLIKE r'\S'"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import corpus_pipeline
 from tarnwatch.llm.jobs import PIECE_TOKENIZER
 from tarnwatch.llm.tables import tokenizer_path
 from tarnwatch.sources.outputs import read_output
-from tests.llm.support import ODD_ROWS
+from tests.llm.support import ODD_ROWS, table
 from tests.support import by_key, rows_of
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -56,6 +56,12 @@ def test_a_filtering_stage_passes_on_odd_rows_with_all_columns(spark, tiny_data,
     assert name not in expected or len(rows) == expected[name]
 
 
+def test_a_row_of_nothing_but_boilerplate_goes(spark, tiny_data):
+    rows = [(number, f"Menu\nstory {number}") for number in range(9)] + [(9, "menu\n \nMENU")]
+    kept = STAGES["line_dedup"](spark, table(spark, rows), tiny_data)
+    assert rows_of(kept) == [(number, f"story {number}") for number in range(9)]
+
+
 def test_the_last_stage_encodes_every_odd_row(spark, tiny_data, odd_docs):
     encoded = STAGES["piece_encoding"](spark, odd_docs, tiny_data)
     assert rows_of(encoded, "round_trip") == [(True,)] * len(ODD_ROWS)
