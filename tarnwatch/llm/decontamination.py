@@ -15,7 +15,8 @@ def contamination_report(
     Gives ``doc_id``, ``n_words``, ``n_hit``, ``contaminated``, the ``item_ids`` that occur, sorted
     as text, and the ranges of hit words as ``spans``. A word counts once however many matches
     cover it. Items without an id count as one item, listed as null. Null and empty texts are
-    clean, repeated rows get equal results, and an empty benchmark hits nothing.
+    clean, very long ones are searched whole, and repeated rows get equal results. An empty
+    benchmark hits nothing, an empty index gives no rows, and other columns are not read.
     """
     matches = find_matches(index, benchmark, window=window, slop=slop)
     hits = merged_spans(matches, item_ids="sort_array(collect_set(struct(item_id)).item_id)")

@@ -184,7 +184,8 @@ def prefix_counts(docs: DataFrame, tokenizer_path: str, keep: Sequence[str] = ()
     Gives for each row ``doc_id``, the columns named in ``keep``, ``n_bytes``, ``n_tokens`` and the
     table as ``token_steps``. No special tokens are added, and a special string inside a text counts
     as one token. A null text counts as empty and has no tokens. Each row is counted alone,
-    repeated or without an id, and other columns are not read.
+    repeated or without an id, and however long. Other columns are not read, and an empty table
+    gives no rows.
     """
     counter = PrefixCounter.from_file(tokenizer_path)
 

@@ -53,7 +53,7 @@ def judge_urls(
     ``rule`` is null and the verdict is the ``default``.
 
     A null URL, or one without ``://``, has an empty host and path. Each row is judged alone,
-    repeated or not, and other columns are not read.
+    repeated or not and however long. Other columns are not read, and an empty table gives no rows.
     """
     if default not in VERDICTS:
         raise InputError(f"The default verdict must be one of {VERDICTS}.")
