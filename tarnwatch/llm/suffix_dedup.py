@@ -11,8 +11,8 @@ Neither changes the result, and every repeat is established by comparing bytes,
   have equal minimizers, so each is a core of whole phrases between two short margins.
 
 A prefix that is still shared when it passes the threshold is a repeat. That leaves the strings at
-the ends of repeats. They get one more sort, byte by byte: by the two overlapping ranks that name
-their core, and by their margins.
+the ends of repeats. They get one more sort, by the two overlapping ranks that name their core, and
+their margins are compared byte by byte (:mod:`tarnwatch.llm.string_margins`).
 """
 
 from collections.abc import Sequence
@@ -24,14 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tarnwatch.errors import InputError
-from tarnwatch.llm.arrays import running_sums
 from tarnwatch.llm.documents import IDENTITY, attach, identified, join_results, merged_spans
 from tarnwatch.llm.doubling import doubled_ranks, shared_ranks
 from tarnwatch.llm.minimizers import ByteTexts, runs
+from tarnwatch.llm.string_margins import CORE, repeated_around
 from tarnwatch.llm.texts import as_bytes, map_texts
 from tarnwatch.operators.columns import derive, project, summarise
 from tarnwatch.operators.skew import fan_out_join, spread
-from tarnwatch.runtime import materialize_measured
 from tarnwatch.sources.outputs import Outputs
 
 MIN_BYTES = 400
@@ -40,7 +39,6 @@ MIN_BYTES = 400
 BLOCK_BYTES = 2**17
 
 _LEAST_MIN_BYTES = 16
-_CORE = ["n_phrases", "first_rank", "last_rank"]
 _HALVES = "halves array<struct<half: bigint, start: int, end: int>>"
 _PHRASES = "phrases array<struct<place: int, symbol: binary>>"
 _VERDICTS = (
@@ -147,29 +145,21 @@ def _spans_within(sequences: DataFrame, strings: "_Strings", scratch: Outputs) -
 
 
 def _spans_around(cores: DataFrame, texts: DataFrame, strings: "_Strings") -> DataFrame:
-    """Sort every string around a core that is asked about anywhere, and keep the repeated ones."""
-    asked = cores.where("is_asked").select(*_CORE).distinct()
-    wanted = fan_out_join(cores.drop("is_asked"), asked, _CORE)
+    """The repeated strings around the cores that are asked about, told by all their occurrences."""
+    asked = cores.where("is_asked").select(*CORE).distinct()
+    read = fan_out_join(cores, asked, CORE).join(texts.hint("merge"), "sequence")
     before = "substring(text, first_start + 1, core_start - first_start)"
     after = f"substring(text, core_end + 1, last_start + {strings.length} - core_end)"
-    read = derive(wanted.join(texts.hint("merge"), "sequence"), beside=f"concat({before}, {after})")
-    stored, size = materialize_measured(
-        read.drop("text"), n_strings="coalesce(sum(last_start - first_start + 1), 0)"
+    occurrences = project(
+        read,
+        *CORE,
+        beside=f"concat({before}, {after})",
+        lead="core_start - first_start",
+        n_strings="last_start - first_start + 1",
+        sequence="IF(is_asked, sequence, NULL)",
+        start="IF(is_asked, first_start, NULL)",
     )
-    margin_bytes = f"{strings.length} - core_end + core_start"
-    each = project(
-        derive(stored, start="explode(sequence(first_start, last_start))"),
-        *_CORE,
-        "sequence",
-        "start",
-        lead="core_start - start",
-        margins=f"substring(beside, start - first_start + 1, {margin_bytes})",
-    )
-    repeated = shared_ranks(each, [*_CORE[::-1], "lead", "margins"], size.n_strings)
-    # Strings that start less than their length apart overlap, so their extremes tell their union.
-    nearby = derive(repeated, part=f"start DIV {strings.length}")
-    extremes = {"start": "min(start)", "end": f"max(start) + {strings.length}"}
-    return summarise(nearby, ["sequence", "part"], **extremes).drop("part")
+    return repeated_around(occurrences.distinct(), strings.length)
 
 
 def _total(stored: DataFrame, column: str) -> int:
@@ -184,8 +174,8 @@ class _Strings:
 
     @property
     def reach(self) -> int:
-        """Among how many neighbouring places one begins a phrase."""
-        return self.length // 4
+        """Among how many places one begins a phrase; few enough for every string to hold one."""
+        return (self.length - 8) // 2
 
     @property
     def _seed_bytes(self) -> int:
