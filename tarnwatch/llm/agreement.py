@@ -2,21 +2,28 @@
 
 Once these contexts are sorted by their words, the earlier one that agrees longest is the nearest
 earlier one above or below. The sort is range-partitioned, so a very frequent match is spread over
-many tasks. The few rows whose search reaches the edge of a batch stay open and meet again.
+many tasks. Rows outside a batch can share only the beginnings of its first and its last context.
+So a batch names just the earliest document of each of those, and a small aggregate settles them.
 """
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import takewhile
 from operator import eq
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tarnwatch.llm.documents import IDENTITY
-from tarnwatch.operators.columns import derive
-from tarnwatch.runtime import materialize
+from tarnwatch.operators.columns import derive, project, summarise
+from tarnwatch.operators.skew import fan_out_join
+from tarnwatch.runtime import passing_table
+from tarnwatch.sources.outputs import Outputs
+
+OWNER = f"struct({', '.join(IDENTITY)})"
+
+_PASSED_ON = [*IDENTITY, "node", "side", "start", "end"]
 
 
 def sort_key(context: bytes) -> bytes:
@@ -25,41 +32,40 @@ def sort_key(context: bytes) -> bytes:
 
 
 def longest_agreements(contexts: DataFrame) -> DataFrame:
-    """The rows whose ``context`` begins with the words of one of an earlier document.
+    """The rows with ``is_asked`` whose context begins with the words of one of an earlier document.
 
-    Rows are compared within their ``node`` and ``side``, and bring their ``sort_key``. In place of
-    that and the context they get ``n_bytes``, up to the end of the last word that agrees. A row
-    may come once more with a shorter agreement.
+    Rows are compared within their ``node`` and ``side``, by their ``sort_key``. They need to bring
+    the ``context`` itself only if that has another length. In place of both they get ``n_bytes``,
+    up to the end of the last word that agrees. A row may come again with a shorter agreement.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_compared, filter(len, batches))
 
-    def settle(group: pa.Table) -> pa.Table:
-        keys = [sort_key(context) for context in group["context"].to_pylist()]
-        return _compared(group.take(sorted(range(len(keys)), key=keys.__getitem__)))
+    order = ["node", "side", "sort_key"]
+    with passing_table(contexts) as stored:
+        stream = stored.repartitionByRange(*order, *IDENTITY, "start").sortWithinPartitions(*order)
+        schema = project(stream, *_PASSED_ON, n_bytes="int(NULL)", beginning="binary(NULL)").schema
+        judged = Outputs(contexts.sparkSession).table("agreements", stream.mapInArrow(judge, schema))
 
-    # Equal contexts stand in a random order; in that of their documents, all would stay open.
-    drawn = derive(contexts, draw=f"xxhash64({', '.join(IDENTITY)}, spark_partition_id())")
-    order = ("node", "side", "sort_key", "draw")
-    stream = drawn.repartitionByRange(*order).sortWithinPartitions(*order).drop("sort_key", "draw")
-    schema = derive(stream, n_bytes="int(NULL)", is_open="boolean(NULL)").schema
-    compared = stream.mapInArrow(judge, schema)
-    judged = materialize(derive(compared, context="IF(is_open, context, NULL)"))
+    edges, shared = judged.where("beginning IS NOT NULL"), ["node", "side", "beginning"]
+    earliest = summarise(edges, shared, earliest=f"min({OWNER})")
+    settled = fan_out_join(edges, earliest, shared).where(f"{OWNER} > earliest").drop("earliest")
+    agreeing = judged.where("beginning IS NULL").unionByName(settled)
+    return agreeing.where("n_bytes > 0").drop("beginning")
 
-    edges = judged.where("is_open").select(*stream.columns).distinct()
-    settled = edges.groupBy("node", "side").applyInArrow(settle, schema)
-    return judged.unionByName(settled).where("n_bytes > 0").drop("context", "is_open")
 
-
-def _compared(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
-    """Of sorted rows, those that agree for ``n_bytes`` with an earlier one or have ``is_open``."""
+def _compared(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The agreements among sorted rows, and each ``beginning`` that only other batches can tell."""
     keys = list(zip(rows["node"].to_pylist(), rows["side"].to_pylist()))
     identities = zip(*(rows[name].to_pylist() for name in IDENTITY))
     owners = [(doc_id is not None, doc_id or 0, text_hash) for doc_id, text_hash in identities]
-    contexts = rows["context"].to_pylist()
-    words = [context.split() for context in contexts]
-    n_words, is_open = [0] * len(keys), np.zeros(len(keys), bool)
+    words = [key.split() for key in rows["sort_key"].to_pylist()]
+
+    def agreeing(row: int, other: int) -> int:
+        return sum(takewhile(bool, map(eq, words[row], words[other])))
+
+    n_words, n_open = [0] * len(keys), [0] * len(keys)
     for order in (range(len(keys)), range(len(keys))[::-1]):
         earlier = []
         for row in order:
@@ -68,12 +74,24 @@ def _compared(rows: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
             while earlier and owners[earlier[-1]] >= owners[row]:
                 earlier.pop()
             if earlier:
-                agreeing = sum(takewhile(bool, map(eq, words[row], words[earlier[-1]])))
-                n_words[row] = max(n_words[row], agreeing)
+                n_words[row] = max(n_words[row], agreeing(row, earlier[-1]))
             elif keys[row] == keys[order[0]]:
-                is_open[row] = True
+                n_open[row] = max(n_open[row], agreeing(row, order[0]))
             earlier.append(row)
-    ends = (re.match(rb"(?:\s*+\S++){%d}" % n, text).end() for n, text in zip(n_words, contexts))
-    n_bytes = np.fromiter(ends, np.int32)
-    flagged = rows.append_column("n_bytes", pa.array(n_bytes))
-    return flagged.append_column("is_open", pa.array(is_open)).filter(is_open | (n_bytes > 0))
+
+    contexts, is_asked = rows["context"].to_pylist(), rows["is_asked"].to_pylist()
+
+    def bytes_of(row: int, n: int) -> int:
+        if contexts[row]:
+            return re.match(rb"(?:\s*+\S++){%d}" % n, contexts[row]).end()
+        return n + sum(map(len, words[row][:n]))
+
+    found = [(row, bytes_of(row, n), None) for row, n in enumerate(n_words) if n and is_asked[row]]
+    for row, (n_settled, n_shared) in enumerate(zip(n_words, n_open)):
+        for n in range(n_settled + 1, n_shared + 1):
+            beginning = blake2b(b" ".join(words[row][:n]), digest_size=16).digest()
+            found.append((row, bytes_of(row, n) if is_asked[row] else 0, beginning))
+    numbers, n_bytes, beginnings = zip(*found) if found else ((), (), ())
+    kept = rows.select(_PASSED_ON).take(pa.array(numbers, pa.int32()))
+    measured = kept.append_column("n_bytes", pa.array(n_bytes, pa.int32()))
+    return measured.append_column("beginning", pa.array(beginnings, pa.binary()))

@@ -77,6 +77,18 @@ def join_results(rows: DataFrame, results: DataFrame) -> DataFrame:
     return joined(marked).unionByName(spared, allowMissingColumns=True)
 
 
+def holders_of(rows: DataFrame, results: DataFrame) -> DataFrame:
+    """Each document that has one of some stored, bulky ``results``, once and with that result.
+
+    Repeated rows are collapsed ahead of the shuffle, which serves the join as well.
+    """
+    identity = f"struct({', '.join(IDENTITY)})"
+    documents = project(narrowed(rows, results), identity=identity, text="text")
+    distinct = summarise(documents, ["identity"], text="collect_set(text)[0]")
+    table = derive(results, identity=identity).hint("merge")
+    return distinct.join(table, "identity").drop("identity")
+
+
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Each row of ``docs`` as the struct ``doc``, beside its identity and its result, if any."""
     return join_results(docs.selectExpr("struct(*) AS doc", *_OWN_IDENTITY), results)

@@ -15,7 +15,7 @@ from tarnwatch.llm.components import union_find, with_component
 from tarnwatch.llm.repeats import repeated_rows
 from tarnwatch.llm.tiles import compare_in_tiles, largest_groups
 from tarnwatch.operators.columns import derive_once, project, summarise
-from tarnwatch.operators.skew import fan_out_join, lookup_join, stored_side
+from tarnwatch.operators.skew import fan_out_join, lookup_join, shuffled_lookup, stored_side
 from tarnwatch.runtime import materialize, materialize_measured
 
 MAX_HASHES = 64
@@ -104,8 +104,9 @@ def _hubs(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     # A node has at most one hub per band, while a hub may have any number of spokes.
-    spokes = pairs.join(project(sets, b="node", other="shingles").hint("merge"), "b")
-    both = fan_out_join(spokes, project(sets, "shingles", a="node"), ["a"])
+    spokes = project(sets, b="node", other="shingles").join(stored_side(pairs), "b")
+    hubs = project(sets, "shingles", a="node").join(stored_side(pairs.select("a").distinct()), "a")
+    both = shuffled_lookup(spokes, hubs, ["a"])
     compared = derive_once(both, shared="size(array_intersect(shingles, other))")
     jaccard = "shared / (size(shingles) + size(other) - shared)"
     return compared.where(f"{jaccard} >= {literal(float(similarity))}").select("a", "b")

@@ -17,15 +17,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tarnwatch.errors import InputError
-from tarnwatch.llm.agreement import longest_agreements, sort_key
+from tarnwatch.llm.agreement import OWNER, longest_agreements, sort_key
 from tarnwatch.llm.arrays import GOLDEN, lists, mix, running_sums, structs, unroll
 from tarnwatch.llm.components import with_leader
 from tarnwatch.llm.documents import (
     IDENTITY,
     attach,
+    holders_of,
     identified,
     join_results,
     merged_spans,
@@ -36,7 +38,7 @@ from tarnwatch.llm.repeats import repeated_rows
 from tarnwatch.llm.texts import NON_SPACE, Words, map_texts
 from tarnwatch.operators.columns import derive, project, summarise
 from tarnwatch.operators.skew import fan_out_join
-from tarnwatch.runtime import materialize
+from tarnwatch.runtime import materialize, passing_table
 from tarnwatch.sources.outputs import Outputs
 
 _PLACE = "doc_id, text_hash, start, end"
@@ -45,10 +47,9 @@ _UNITS = (
     "windows array<struct<node: bigint, start: int, end: int, word: int>>"
 )
 _CONTEXTS = (
-    "contexts array<struct<"
-    "node: bigint, start: int, end: int, side: int, context: binary, sort_key: binary>>"
+    "contexts array<struct<node: bigint, start: int, end: int,"
+    " side: int, is_asked: boolean, context: binary, sort_key: binary>>"
 )
-_OWNER = f"struct({', '.join(IDENTITY)})"
 
 
 @dataclass(frozen=True)
@@ -93,16 +94,16 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     rows, scratch = identified(docs), Outputs(docs.sparkSession)
     banding = Banding.tuned(matching.similarity, matching.recall)
     sketched = map_texts(rows, partial(_sketch, matching=matching, banding=banding), _UNITS)
-    units = scratch.table("passage_sketches", sketched)
+    with passing_table(sketched) as units:
+        windows = _unit_rows(units, "windows", "node", "start", "end", "word")
+        seeds = repeated_rows(windows, ["node"], IDENTITY)
+        members = colliding(_unit_rows(units, "paragraphs", "node", "bands"))
+        suspects = scratch.table("suspects", _suspects(units, members))
 
-    paragraphs = _unit_rows(units, "paragraphs", "node", "start", "end")
-    members = colliding(_unit_rows(units, "paragraphs", "node", "bands"))
-    candidates = fan_out_join(paragraphs, members.select("node").distinct(), ["node"])
-    sets = scratch.table("shingle_sets", _shingle_sets(rows, candidates, matching.shingle_words))
-    grouped = with_leader(paragraphs, verified_links(members, sets, matching.similarity), _PLACE)
-
-    windows = _unit_rows(units, "windows", "node", "start", "end", "word")
-    seeds = repeated_rows(windows, ["node"], IDENTITY)
+    candidates = suspects.where("collides")
+    with passing_table(_shingle_sets(rows, candidates, matching.shingle_words)) as sets:
+        links = materialize(verified_links(members, sets, matching.similarity))
+    grouped = with_leader(suspects, links, _PLACE)
 
     place = (*IDENTITY, "start", "end")
     near = project(
@@ -150,29 +151,45 @@ def _unit_rows(units: DataFrame, name: str, *fields: str) -> DataFrame:
     return arrays.selectExpr(*IDENTITY, f"inline(arrays_zip({', '.join(fields)}))")
 
 
-def _open_sides(seeds: DataFrame, matching: Matching) -> DataFrame:
-    """Each ``node`` and ``side`` (-1 or 1) on which a passage may go on beyond the repeated seeds.
+def _suspects(units: DataFrame, members: DataFrame) -> DataFrame:
+    """The occurrences of the paragraphs that stand twice, or whose node ``collides`` in a band."""
+    paragraphs = _unit_rows(units, "paragraphs", "node", "start", "end")
+    mentions = project(paragraphs, "node", collides="false").union(
+        project(members, "node", collides="true")
+    )
+    nodes = summarise(mentions, ["node"], collides="bool_or(collides)", n_mentions="count(*)")
+    return fan_out_join(paragraphs, nodes.where("n_mentions > 1").drop("n_mentions"), ["node"])
 
-    ``latest`` is the last document in which it may.
-    """
+
+def _outer_seeds(seeds: DataFrame, matching: Matching) -> DataFrame:
+    """The later seeds, with a ``side`` (-1 or 1) on which a passage may go on beyond all seeds."""
     later = seeds.where("NOT first_owner").select(*IDENTITY, "node", "word").distinct()
-    sided = derive(derive(later, side="explode(array(-1, 1))"), depth="-side * word")
-    inwards = f"OVER (PARTITION BY {', '.join(IDENTITY)}, side ORDER BY depth)"
-    is_joined = f"depth - lag(depth) {inwards} <= {matching.min_words}"
-    edged = derive(sided, edge=f"IF({is_joined}, NULL, depth)")
-    outer = derive(edged, is_outer=f"depth - max(edge) {inwards} < {matching.reach}")
-    return summarise(outer.where("is_outer"), ["node", "side"], latest=f"max({_OWNER})")
+    along = f"OVER (PARTITION BY {', '.join(IDENTITY)} ORDER BY word {{}})"
+    outer = {}
+    for side, inwards in ((-1, along.format("ASC")), (1, along.format("DESC"))):
+        is_joined = f"abs(word - lag(word) {inwards}) <= {matching.min_words}"
+        edged = derive(later, edge=f"IF({is_joined}, NULL, word)")
+        is_outer = f"abs(word - last(edge) IGNORE NULLS {inwards}) < {matching.reach}"
+        outer[side] = f"outer_{side + 1}"
+        later = derive(edged, **{outer[side]: f"IF({is_outer}, {side}, NULL)"})
+    sides = f"explode(array_compact(array({', '.join(outer.values())})))"
+    return project(later, *IDENTITY, "node", "word", side=sides)
 
 
 def _grown(rows: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
-    """The later seeds, each lengthened on an open side by the words that are repeated with it.
+    """The outer seeds, each lengthened on its open side by the words that are repeated with it.
 
-    All earlier occurrences count, since the one that agrees longest need not be the first.
+    All earlier occurrences bear witness, since the one that agrees longest need not be the first.
     """
-    sides = fan_out_join(seeds, _open_sides(seeds, matching), ["node"]).where(f"{_OWNER} <= latest")
-    listed = "collect_set(2 * word + int(side > 0))"
-    wanted = materialize(summarise(sides, IDENTITY, parts=listed))
-    holders = join_results(narrowed(rows, wanted), wanted).where("parts IS NOT NULL")
+    asked = materialize(_outer_seeds(seeds, matching))
+    open_sides = summarise(asked, ["node", "side"], latest=f"max({OWNER})")
+    met = fan_out_join(seeds.select(*IDENTITY, "node", "word"), open_sides, ["node"])
+    part = "4L * word + 2 * int(side > 0)"
+    parts = project(met.where(f"{OWNER} < latest"), *IDENTITY, part=part).union(
+        project(asked, *IDENTITY, part=f"{part} + 1")
+    )
+    wanted = materialize(summarise(parts, IDENTITY, parts="collect_set(part)"))
+    holders = holders_of(rows, wanted)
     read = map_texts(holders, partial(_contexts, matching=matching), _CONTEXTS, "parts")
     return project(
         longest_agreements(read.selectExpr(*IDENTITY, "inline(contexts)")),
@@ -185,23 +202,29 @@ def _grown(rows: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _contexts(texts: Sequence[bytes], parts: pa.ListArray, matching: Matching) -> list[pa.Array]:
-    """The wanted windows with the text within reach on one side, read away from the window."""
+    """The wanted windows with the text within reach on one side, read away from the window.
+
+    A part holds a window's first word, and in its last two bits the side and whether it is asked
+    about.
+    """
     words = Words.find(texts, NON_SPACE)
     text, _ = unroll(parts.value_lengths().to_numpy())
-    word, is_right = np.divmod(parts.flatten().to_numpy(), 2)
+    part = parts.flatten().to_numpy()
+    word, is_right, is_asked = part >> 2, part >> 1 & 1, part & 1 == 1
     first = words.bounds[text] + word
     last = first + matching.min_words - 1
     leftmost = np.maximum(first - matching.reach, words.bounds[text])
     rightmost = np.minimum(last + matching.reach, words.bounds[text + 1] - 1)
     starts = np.where(is_right, words.ends[last], words.starts[leftmost]).tolist()
     ends = np.where(is_right, words.ends[rightmost], words.starts[first]).tolist()
-    sides = 2 * is_right - 1
+    sides = (2 * is_right - 1).astype(np.int32)
     beside = [words.data[start:end][::side] for start, end, side in zip(starts, ends, sides)]
     context, keys = (pa.array(each, pa.binary()) for each in (beside, map(sort_key, beside)))
+    context = pc.if_else(pc.equal(*map(pc.binary_length, (context, keys))), None, context)
     hashes = words.hashes()
     shingles = _shingles(hashes, matching.shingle_words)
     units = _unit_lister(words, hashes, shingles, matching.shingle_words)
-    return [units(first, last + 1, side=sides, context=context, sort_key=keys)]
+    return [units(first, last + 1, side=sides, is_asked=is_asked, context=context, sort_key=keys)]
 
 
 def _shingle_sets(rows: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:

@@ -1,14 +1,16 @@
 """Repeated paragraphs and passages are found as by brute force, and cut out cleanly."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tarnwatch.errors import InputError
-from tarnwatch.llm import jobs, minhash, tiles
+from tarnwatch.llm import agreement, jobs, minhash, tiles
 from tarnwatch.llm.minhash import Banding
 from tarnwatch.llm.passages import Matching, find_repeats, remove_repeats
 from tests.llm.support import ODD_ROWS, least_reachable, prose, sentence, table
@@ -98,13 +100,6 @@ def test_later_occurrences_are_cut_and_everything_else_stays(spark, tmp_path):
         assert rest.endswith(sentence(70, seed + 200))
 
 
-@pytest.fixture
-def tiny_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
 def test_a_passage_goes_whole_though_the_first_document_has_only_part_of_it(spark, tiny_batches):
     chance, texts, passages = random.Random(5), [], {}
     for seed in range(30):
@@ -161,3 +156,46 @@ def test_an_empty_table_and_impossible_settings(no_docs):
     assert remove_repeats(no_docs).isEmpty()
     with pytest.raises(InputError):
         Matching(min_words=3)
+
+
+def test_contexts_in_the_order_of_their_ids_leave_few_rows_open():
+    words = [f"common {number:05d}" for number in range(5000)]
+    rows = {"doc_id": range(5000), "sort_key": [agreement.sort_key(w.encode()) for w in words]}
+    rows |= dict.fromkeys(("text_hash", "node", "side", "start", "end"), [0] * 5000)
+    rows |= {"is_asked": [True] * 5000, "context": pa.nulls(5000, pa.binary())}
+    found = agreement._compared(pa.record_batch(rows)).to_pylist()
+    assert [row["doc_id"] for row in found if row["beginning"]] == [0, 0, 4999]
+    assert [row["n_bytes"] for row in found if not row["beginning"]] == [len(" common")] * 4999
+
+
+def earlier_passages(texts: list[str], length: int) -> list[set[int]]:
+    """For each text, the bytes of the runs of so many words that an earlier text has."""
+    seen, covered = set(), []
+    for text in texts:
+        words = list(re.finditer(rb"\S+", text.encode().lower()))
+        runs = [words[at : at + length] for at in range(len(words) - length + 1)]
+        spelled = [tuple(word[0] for word in run) for run in runs]
+        repeated = (run for run, key in zip(runs, spelled) if key in seen)
+        covered.append({byte for run in repeated for byte in range(run[0].start(), run[-1].end())})
+        seen |= set(spelled)
+    return covered
+
+
+@pytest.mark.usefixtures("tiny_batches")
+def test_passages_lie_between_the_two_bounds_of_brute_force(spark):
+    chance, sources = random.Random(8), [prose(150, seed) for seed in range(3)]
+
+    def patch(seed: int) -> list[str]:
+        start = chance.randrange(100)
+        excerpt = chance.choice(sources)[start : start + chance.randint(20, 90)]
+        return [*prose(chance.randrange(30), seed), *excerpt]
+
+    patched = ([*patch(2 * number + 10), *patch(2 * number + 11)] for number in range(40))
+    texts = ["".join(w + chance.choice([" ", " ", " \t ", "\n"]) for w in ws) for ws in patched]
+    found = [set() for _ in texts]
+    repeats = find_repeats(table(spark, enumerate(texts)))
+    for row in repeats.where("kind = 'passage' AND NOT is_first").collect():
+        found[row.doc_id] |= set(range(row.start, row.end))
+    bounds = list(zip(earlier_passages(texts, 50), found, earlier_passages(texts, 26)))
+    assert all(least <= own <= most for least, own, most in bounds)
+    assert sum(bool(least) for least, _, _ in bounds) > 10
