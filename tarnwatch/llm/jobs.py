@@ -8,7 +8,7 @@ from tarnwatch.functions.values import literal
 from tarnwatch.llm import embeddings, lines, pieces, quality, ranked_search, secret_scan, simhash
 from tarnwatch.llm.alignment import align_documents
 from tarnwatch.llm.decontamination import contamination_report
-from tarnwatch.llm.passages import Matching, remove_repeats
+from tarnwatch.llm.passages import MIN_CUT_WORDS, Matching, remove_repeats
 from tarnwatch.llm.phrase_index import WINDOW_WORDS, build_index
 from tarnwatch.llm.suffix_dedup import MIN_BYTES, remove_repeated_spans
 from tarnwatch.llm.tables import (
@@ -71,17 +71,23 @@ def secret_findings(
 
 
 def substring_dedup(
-    spark: SparkSession, data_dir: str, *, similarity: float = Matching.similarity
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    similarity: float = Matching.similarity,
+    min_cut_words: int = MIN_CUT_WORDS,
 ) -> DataFrame:
     """Cut repeated paragraphs and passages out of every document but the first that has them."""
+    docs = read_documents(spark, data_dir)
     return project(
-        remove_repeats(read_documents(spark, data_dir), Matching(similarity=similarity)),
+        remove_repeats(docs, Matching(similarity=similarity), min_cut_words),
         "doc_id",
         "text",
         "removed",
         "has_repeats",
         n_removed="bigint(size(removed))",
         removed_bytes="aggregate(removed, 0L, (n, cut) -> n + cut.end - cut.start)",
+        n_spared="bigint(size(spared))",
     )
 
 

@@ -41,11 +41,15 @@ from tarnwatch.operators.skew import fan_out_join
 from tarnwatch.runtime import materialize, passing_table
 from tarnwatch.sources.outputs import Outputs
 
+# Shorter repeats, such as a closing brace or the answer "Yes.", also arise in unrelated texts.
+MIN_CUT_WORDS = 26
+
 _PLACE = "doc_id, text_hash, start, end"
 _UNITS = (
     "paragraphs array<struct<node: bigint, start: int, end: int, bands: array<bigint>>>, "
     "windows array<struct<node: bigint, start: int, end: int, word: int>>"
 )
+_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _CONTEXTS = (
     "contexts array<struct<node: bigint, start: int, end: int,"
     " side: int, is_asked: boolean, context: binary, sort_key: binary>>"
@@ -123,27 +127,34 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     return near.union(verbatim)
 
 
-def remove_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, matching: Matching = Matching(), min_cut_words: int = MIN_CUT_WORDS
+) -> DataFrame:
     """Cut the occurrences of :func:`find_repeats` out of all but their first documents.
 
+    Repeats that only white space parts form a stretch. A stretch is cut if it has ``min_cut_words``
+    or is the whole text, so a short line goes only together with its surroundings.
+
     Gives for each row ``doc_id``, the remaining ``text``, the ``removed`` ranges of the original's
-    UTF-8 bytes, and ``has_repeats``, which also holds for a first document. A cut takes the white
-    space on one side along, so a paragraph goes with its line break. A text without cuts is
-    unchanged, also a null one.
+    UTF-8 bytes, the repeated ranges that were ``spared``, and ``has_repeats``, which also holds for
+    a first document. A cut takes the white space on one side along, so a paragraph goes with its
+    line break. A text without cuts is unchanged, also a null one, and a very long one is taken
+    whole. Repeated rows agree, other columns are not read, and an empty table gives no rows.
     """
     repeats = derive(find_repeats(docs, matching), start="IF(is_first, NULL, start)")
-    cuts = merged_spans(repeats)
     marked = project(
-        attach(docs.select("doc_id", "text"), cuts),
+        attach(docs.select("doc_id", "text"), merged_spans(repeats)),
         "doc_id",
-        removed="coalesce(spans, array())",
+        repeated="coalesce(spans, array())",
         has_repeats="spans IS NOT NULL",
         is_null="doc.text IS NULL",
         text="doc.text",
     )
-    cut = map_texts(marked, _cut_out, "rest binary", "removed")
+    spans = "array<struct<start: int, end: int>>"
+    returns = f"rest binary, removed {spans}, spared {spans}"
+    cut = map_texts(marked, partial(_cut_out, min_words=min_cut_words), returns, "repeated")
     rest = derive(cut, text="IF(is_null, NULL, string(rest))")
-    return rest.select("doc_id", "text", "removed", "has_repeats")
+    return rest.select("doc_id", "text", "removed", "spared", "has_repeats")
 
 
 def _unit_rows(units: DataFrame, name: str, *fields: str) -> DataFrame:
@@ -332,8 +343,26 @@ def _anchors(words: Words, shingles: np.ndarray, matching: Matching) -> np.ndarr
     return chosen[np.diff(chosen, prepend=-1) > 0]
 
 
-def _cut_out(texts: Sequence[bytes], removed: pa.ListArray) -> list[pa.Array]:
-    return [pa.array(map(_rest_of, texts, removed.to_pylist()), pa.binary())]
+def _cut_out(texts: Sequence[bytes], repeated: pa.ListArray, min_words: int) -> list[pa.Array]:
+    """Each text's rest, and its repeated ranges that go and that stay."""
+    fates = [_fates(text, spans, min_words) for text, spans in zip(texts, repeated.to_pylist())]
+    removed, spared = ([fate[is_cut] for fate in fates] for is_cut in (True, False))
+    rests = pa.array(map(_rest_of, texts, removed), pa.binary())
+    return [rests, pa.array(removed, _SPANS), pa.array(spared, _SPANS)]
+
+
+def _fates(text: bytes, spans: list[dict[str, int]], min_words: int) -> dict[bool, list]:
+    """A text's sorted, repeated ranges by whether their stretch is cut."""
+    stretches, fates = [], {True: [], False: []}
+    for span in spans:
+        if not stretches or text[stretches[-1][-1]["end"] : span["start"]].strip():
+            stretches.append([])
+        stretches[-1].append(span)
+    n_bytes = len(text.strip())
+    for stretch in stretches:
+        repeat = text[stretch[0]["start"] : stretch[-1]["end"]]
+        fates[len(repeat) == n_bytes or len(repeat.split(None, min_words)) >= min_words] += stretch
+    return fates
 
 
 def _rest_of(text: bytes, cuts: list[dict[str, int]]) -> bytes:

@@ -116,7 +116,7 @@ def test_a_passage_goes_whole_though_the_first_document_has_only_part_of_it(spar
         assert [text[cut["start"] : cut["end"]] for cut in result[number].removed] == [passage]
 
 
-def test_short_lines_and_short_texts_are_cut_however_they_are_wrapped(spark):
+def test_short_lines_and_short_texts_can_be_cut_however_they_are_wrapped(spark):
     def wrapped(words: list[str], width: int) -> str:
         return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
 
@@ -136,13 +136,25 @@ def test_short_lines_and_short_texts_are_cut_however_they_are_wrapped(spark):
         cases.append((f"{a}\n{line}\n{b}", f"{c}\n{line}\n{d}", f"{c}\n{d}"))
     texts = [*(text for case in cases for text in case[:2]), f"title\n{sentence(24, 36)}"]
 
-    result = by_key(remove_repeats(table(spark, enumerate(texts))), "doc_id")
+    result = by_key(remove_repeats(table(spark, enumerate(texts)), min_cut_words=1), "doc_id")
     for number, (earlier, later, rest) in enumerate(cases):
         assert (result[2 * number].text, result[2 * number + 1].text) == (earlier, rest)
         assert result[2 * number].has_repeats == (rest != later)
     assert not result[len(texts) - 1].has_repeats
 
 
+def test_unrelated_texts_keep_their_short_lines_while_short_copies_go(spark):
+    code = "int {}() {{\n  if (x) {{\n    {}();\n  }}\n  return 0;\n}}"
+    verse = "\n".join(sentence(4, seed) for seed in range(7))
+    texts = [code.format("open", "lock"), code.format("close", "flush")]
+    texts += ["Is it raining?\nYes.", "Are owls birds?\nYes.", "Thank you", " thank you\n"]
+    texts += [f"first\n{verse}\nlast", f"top\n{verse}\nbottom"]
+    result = by_key(remove_repeats(table(spark, enumerate(texts))), "doc_id")
+    assert [result[n].text for n in range(8)] == [*texts[:5], "", texts[6], "top\nbottom"]
+    spared = [texts[1][span["start"] : span["end"]] for span in result[1].spared]
+    assert spared == ["}", "return 0;", "}"] and result[1].has_repeats
+
+
 def test_odd_rows_stay_whole_and_the_end_of_a_long_text_counts(spark, odd_docs):
     ending = " ".join(ODD_ROWS[3][1].split()[-60:])
     late = table(spark, [(9, ending)])
