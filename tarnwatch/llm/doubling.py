@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tarnwatch.llm.arrays import lists
 from tarnwatch.operators.columns import derive, project, summarise
 from tarnwatch.operators.skew import fan_out_join
 from tarnwatch.sources.outputs import Outputs
@@ -58,30 +59,32 @@ def shared_ranks(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
     """The rows whose non-null ``key`` another row has too, with an ascending ``rank`` in its place.
 
     The roughly ``n_rows`` rows are range-partitioned by all their columns, which spreads a very
-    frequent key over many tasks. A run of equal keys is ranked by the place of its first row. The
-    runs at the edges of a batch may go on elsewhere, and agree on their rank by an aggregate.
+    frequent key over many tasks. A run of equal keys is packed into one row and ranked by the place
+    of its first. The two runs at the edges of a batch may go on elsewhere, and agree on their rank
+    by an aggregate.
     """
     others = [name for name in rows.columns if name not in key]
 
     def rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             differs = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in key)
-            is_first = np.append(True, reduce(pc.or_, differs).to_numpy(zero_copy_only=False))
-            run = np.cumsum(is_first) - 1
-            is_open = (run == 0) | (run == run[-1])
-            rank = batch["rank"].to_numpy()[is_first][run]
-            open_keys = (pc.if_else(is_open, batch[name], None) for name in key)
-            columns = [*open_keys, *batch.select(others).columns, rank]
-            ranked = pa.record_batch(columns, names=batch.schema.names)
-            yield ranked.filter(is_open | (np.bincount(run)[run] > 1))
+            is_cut = reduce(pc.or_, differs).to_numpy(zero_copy_only=False)
+            bounds = np.flatnonzero(np.concatenate([[True], is_cut, [True]]))
+            firsts = batch.take(bounds[:-1])
+            is_open = (bounds[:-1] == 0) | (bounds[1:] == len(batch))
+            open_keys = (pc.if_else(is_open, firsts[name], None) for name in key)
+            members = lists(bounds, batch.select(others).to_struct_array())
+            ranked = pa.record_batch([*open_keys, firsts["rank"], members], names=schema.names)
+            yield ranked.filter(is_open | (np.diff(bounds) > 1))
 
     ranged = rows.repartitionByRange(max(math.ceil(n_rows / SORT_ROWS), 1), *key, *others)
-    ordered = ranged.sortWithinPartitions(*key)
-    stream = project(ordered, *key, *others, rank="monotonically_increasing_id()")
-    ranked = stream.mapInArrow(rank_runs, stream.schema.toNullable())
-    judged = Outputs(rows.sparkSession).table("ranks", ranked)
+    stream = derive(ranged.sortWithinPartitions(*key), rank="monotonically_increasing_id()")
+    packed = project(stream, *key, "rank", members=f"array(struct({', '.join(others)}))")
+    schema = packed.schema.toNullable()
+    judged = Outputs(rows.sparkSession).table("ranks", stream.mapInArrow(rank_runs, schema))
 
     edges = judged.where(f"{key[0]} IS NOT NULL")
-    totals = summarise(edges, key, rank="IF(count(*) > 1, min(rank), NULL)").dropna()
+    totals = summarise(edges, key, rank="IF(sum(size(members)) > 1, min(rank), NULL)").dropna()
     settled = fan_out_join(edges.drop("rank"), totals, key)
-    return judged.where(f"{key[0]} IS NULL").unionByName(settled).drop(*key)
+    shared = judged.where(f"{key[0]} IS NULL").unionByName(settled)
+    return shared.selectExpr("inline(members)", "rank")
