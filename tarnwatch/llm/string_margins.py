@@ -7,34 +7,31 @@ are listed one by one, and sorted once more.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tarnwatch.llm import doubling
+from tarnwatch.llm.arrays import unroll
 from tarnwatch.llm.minimizers import runs
 from tarnwatch.operators.columns import project
 from tarnwatch.runtime import passing_table
 from tarnwatch.sources.outputs import Outputs
 
-CORE = ["n_phrases", "first_rank", "last_rank"]
+CORE = ["first_rank", "last_rank", "n_phrases"]
 
 # A row costs a task about as much as this many rows of ranks.
 _ROW_WEIGHT = 8
 
 _FINDINGS = (
-    "n_phrases int, first_rank bigint, last_rank bigint, lead int, margins binary,"
+    "first_rank bigint, last_rank bigint, n_phrases int, lead int, margins binary,"
     " sequence bigint, start int, n_strings int"
 )
 
-# An occurrence's margins end to end, its first string's bytes before the core, and its strings.
-Surroundings = tuple[bytes, int, int]
-
 
 def repeated_around(occurrences: DataFrame, length: int) -> DataFrame:
     """Ranges ``sequence``, ``start``, ``end`` that cover the repeated strings of ``length`` bytes.
@@ -43,17 +40,16 @@ def repeated_around(occurrences: DataFrame, length: int) -> DataFrame:
     following bytes. The first has ``lead`` bytes before the core, and ``beside`` holds the bytes of
     all that are not in the core. One without a ``sequence`` only bears witness for the others.
     """
-    scratch, schema = Outputs(occurrences.sparkSession), StructType.fromDDL(_FINDINGS)
-    record = pa.struct(to_arrow_schema(schema))
+    scratch = Outputs(occurrences.sparkSession)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield pa.RecordBatch.from_struct_array(pa.array(_findings(batch), record))
+            yield from _findings(batch)
 
     with passing_table(occurrences) as stored:
         n_ranges = max(math.ceil(_ROW_WEIGHT * stored.count() / doubling.SORT_ROWS), 1)
         ranged = stored.repartitionByRange(n_ranges, *CORE, "beside", "sequence", "start")
-        found = ranged.sortWithinPartitions(*CORE, "beside").mapInArrow(judge, schema)
+        found = ranged.sortWithinPartitions(*CORE, "beside").mapInArrow(judge, _FINDINGS)
         judged = scratch.table("findings", found)
 
     unsettled = judged.where("margins IS NOT NULL")
@@ -63,33 +59,54 @@ def repeated_around(occurrences: DataFrame, length: int) -> DataFrame:
     return project(repeated.where("sequence IS NOT NULL"), "sequence", "start", end=end)
 
 
-def _findings(batch: pa.RecordBatch) -> Iterator[tuple]:
+def _findings(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The runs of strings that a sorted batch repeats, and each distinct string at its edges."""
-    surroundings = list(zip(*(batch[name].to_pylist() for name in ("beside", "lead", "n_strings"))))
-    places = list(zip(batch["sequence"].to_pylist(), batch["start"].to_pylist()))
-    cores = [batch[name].to_numpy() for name in CORE]
-    for first, last in zip(*(edges.tolist() for edges in runs(*cores))):
-        core, is_edge = [int(part[first]) for part in cores], first == 0 or last == len(batch) - 1
-        strings = [_strings(each) for each in surroundings[first : last + 1]]
-        counts = Counter(string for own in strings for string in own)
-        lone_places = {}
-        for own, (sequence, start) in zip(strings, places[first : last + 1]):
-            if sequence is None:
-                continue
-            for is_repeated, run in groupby(own, lambda string: counts[string] > 1):
-                run = list(run)
-                if is_repeated:
-                    yield *core, None, None, sequence, start, len(run)
-                elif is_edge:
-                    lone_places |= {string: (sequence, at) for at, string in enumerate(run, start)}
-                start += len(run)
-        if is_edge:
-            for string in counts:
-                yield *core, *string, *lone_places.get(string, (None, None)), 1
-
-
-def _strings(surroundings: Surroundings) -> list[tuple[int, bytes]]:
-    """Each string of an occurrence as its number of bytes before the core, and its margins."""
-    beside, lead, n_strings = surroundings
-    size = len(beside) - n_strings + 1
-    return [(lead - shift, beside[shift : shift + size]) for shift in range(n_strings)]
+    first, last = runs(*(batch[name].to_numpy() for name in CORE))
+    core, _ = unroll(last - first + 1)
+    besides, leads = batch["beside"].to_pylist(), batch["lead"].to_numpy()
+    n_strings = batch["n_strings"].to_numpy()
+    sizes = pc.binary_length(batch["beside"]).to_numpy() - n_strings + 1
+    row, shift = unroll(n_strings)
+    lead = leads[row] - shift
+
+    parted = list(zip(besides, leads.tolist()))
+    left = _beginnings(core, [beside[:at][::-1] for beside, at in parted], row, lead)
+    right = _beginnings(core, [beside[at:] for beside, at in parted], row, sizes[row] - lead)
+    string, _ = pd.factorize((lead * len(batch) + left) * len(batch) + right)
+    is_repeated = np.bincount(string)[string] > 1
+
+    def listed(at: np.ndarray, margins: pa.Array, has_place: np.ndarray, n: np.ndarray):
+        own = batch.drop_columns("beside").take(row[at])
+        columns = {name: own[name] for name in CORE}
+        columns |= {"lead": lead[at].astype(np.int32), "margins": margins}
+        columns["sequence"] = pc.if_else(has_place[at], own["sequence"], None)
+        columns["start"] = pc.add(own["start"], shift[at].astype(np.int32))
+        return pa.record_batch(columns | {"n_strings": n.astype(np.int32)})
+
+    is_found = is_repeated & batch["sequence"].is_valid().to_numpy(zero_copy_only=False)[row]
+    begins, ends = (edges[is_found[edges]] for edges in runs(row, is_found))
+    yield listed(begins, pa.nulls(len(begins), pa.binary()), is_found, ends - begins + 1)
+
+    at_edges = np.flatnonzero(((core == 0) | (core == core[-1]))[row])
+    distinct = at_edges[np.unique(string[at_edges], return_index=True)[1]]
+    margins = [besides[r][s : s + sizes[r]] for r, s in zip(row[distinct], shift[distinct])]
+    yield listed(distinct, pa.array(margins, pa.binary()), ~is_repeated, np.ones(len(distinct)))
+
+
+def _beginnings(
+    groups: np.ndarray, texts: list[bytes], rows: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """Numbers for the first ``lengths`` bytes of the ``texts`` in some ``rows``.
+
+    Two of one length are equal just if their bytes and their groups are.
+    """
+    width = max(map(len, texts)) + 1
+    padded = np.array(texts, f"S{width}")
+    order = np.lexsort((padded, groups))
+    matrix = padded[order].view(np.uint8).reshape(-1, width)
+    differs = matrix[1:] != matrix[:-1]
+    differs[:, -1] = True
+    shared = np.append(-1, np.where(np.diff(groups[order]), -1, differs.argmax(axis=1)))
+    places = np.arange(len(texts), dtype=np.int32)[:, None]
+    leaders = np.maximum.accumulate(places * (shared[:, None] < np.arange(width)))
+    return leaders[np.argsort(order)[rows], lengths]
