@@ -31,6 +31,12 @@ def sort_key(context: bytes) -> bytes:
     return b" ".join(context.split()) + b" "
 
 
+def ordered_owners(doc_ids: pa.Array, text_hashes: pa.Array) -> list[tuple]:
+    """Identities in a form that Python orders as Spark does, with a null id first."""
+    identities = zip(doc_ids.to_pylist(), text_hashes.to_pylist())
+    return [(doc_id is not None, doc_id or 0, text_hash) for doc_id, text_hash in identities]
+
+
 def longest_agreements(contexts: DataFrame) -> DataFrame:
     """The rows with ``is_asked`` whose context begins with the words of one of an earlier document.
 
@@ -57,9 +63,8 @@ def longest_agreements(contexts: DataFrame) -> DataFrame:
 
 def _compared(rows: pa.RecordBatch) -> pa.RecordBatch:
     """The agreements among sorted rows, and each ``beginning`` that only other batches can tell."""
-    keys = list(zip(rows["node"].to_pylist(), rows["side"].to_pylist()))
-    identities = zip(*(rows[name].to_pylist() for name in IDENTITY))
-    owners = [(doc_id is not None, doc_id or 0, text_hash) for doc_id, text_hash in identities]
+    keys = list(zip(rows["node"].to_numpy().tolist(), rows["side"].to_numpy().tolist()))
+    owners = ordered_owners(*rows.select(IDENTITY).columns)
     words = [key.split() for key in rows["sort_key"].to_pylist()]
 
     def agreeing(row: int, other: int) -> int:

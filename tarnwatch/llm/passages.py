@@ -18,10 +18,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
 from tarnwatch.errors import InputError
-from tarnwatch.llm.agreement import OWNER, longest_agreements, sort_key
+from tarnwatch.llm.agreement import OWNER, longest_agreements, ordered_owners, sort_key
 from tarnwatch.llm.arrays import GOLDEN, lists, mix, running_sums, structs, unroll
 from tarnwatch.llm.components import with_leader
 from tarnwatch.llm.documents import (
@@ -44,6 +45,9 @@ from tarnwatch.sources.outputs import Outputs
 # Shorter repeats, such as a closing brace or the answer "Yes.", also arise in unrelated texts.
 MIN_CUT_WORDS = 26
 
+# How many contexts a task remembers, in order to pass over the witnesses that add nothing.
+_REMEMBERED_CONTEXTS = 2**18
+
 _PLACE = "doc_id, text_hash, start, end"
 _UNITS = (
     "paragraphs array<struct<node: bigint, start: int, end: int, bands: array<bigint>>>, "
@@ -200,8 +204,8 @@ def _grown(rows: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
         project(asked, *IDENTITY, part=f"{part} + 1")
     )
     wanted = materialize(summarise(parts, IDENTITY, parts="collect_set(part)"))
-    holders = holders_of(rows, wanted)
-    read = map_texts(holders, partial(_contexts, matching=matching), _CONTEXTS, "parts")
+    reader = _ContextReader(matching)
+    read = map_texts(holders_of(rows, wanted), reader.contexts, _CONTEXTS, "parts", *IDENTITY)
     return project(
         longest_agreements(read.selectExpr(*IDENTITY, "inline(contexts)")),
         *IDENTITY,
@@ -212,30 +216,55 @@ def _grown(rows: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _contexts(texts: Sequence[bytes], parts: pa.ListArray, matching: Matching) -> list[pa.Array]:
-    """The wanted windows with the text within reach on one side, read away from the window.
-
-    A part holds a window's first word, and in its last two bits the side and whether it is asked
-    about.
-    """
-    words = Words.find(texts, NON_SPACE)
-    text, _ = unroll(parts.value_lengths().to_numpy())
-    part = parts.flatten().to_numpy()
-    word, is_right, is_asked = part >> 2, part >> 1 & 1, part & 1 == 1
-    first = words.bounds[text] + word
-    last = first + matching.min_words - 1
-    leftmost = np.maximum(first - matching.reach, words.bounds[text])
-    rightmost = np.minimum(last + matching.reach, words.bounds[text + 1] - 1)
-    starts = np.where(is_right, words.ends[last], words.starts[leftmost]).tolist()
-    ends = np.where(is_right, words.ends[rightmost], words.starts[first]).tolist()
-    sides = (2 * is_right - 1).astype(np.int32)
-    beside = [words.data[start:end][::side] for start, end, side in zip(starts, ends, sides)]
-    context, keys = (pa.array(each, pa.binary()) for each in (beside, map(sort_key, beside)))
-    context = pc.if_else(pc.equal(*map(pc.binary_length, (context, keys))), None, context)
-    hashes = words.hashes()
-    shingles = _shingles(hashes, matching.shingle_words)
-    units = _unit_lister(words, hashes, shingles, matching.shingle_words)
-    return [units(first, last + 1, side=sides, is_asked=is_asked, context=context, sort_key=keys)]
+class _ContextReader:
+    """Reads the text beside windows in a task. Of equal witnesses only the earliest matters."""
+
+    def __init__(self, matching: Matching):
+        self._matching = matching
+        self._earliest: dict[int, tuple] = {}
+
+    def contexts(
+        self, texts: Sequence[bytes], parts: pa.ListArray, *identity: pa.Array
+    ) -> list[pa.Array]:
+        """The wanted windows with the text within reach on one side, read away from the window.
+
+        A part holds a window's first word, and in its last two bits the side and whether it is
+        asked about.
+        """
+        matching, words = self._matching, Words.find(texts, NON_SPACE)
+        text, _ = unroll(parts.value_lengths().to_numpy())
+        part = parts.flatten().to_numpy()
+        first, is_right = words.bounds[text] + (part >> 2), part >> 1 & 1
+        last = first + matching.min_words - 1
+        leftmost = np.maximum(first - matching.reach * (1 - is_right), words.bounds[text])
+        rightmost = np.minimum(last + matching.reach * is_right, words.bounds[text + 1] - 1)
+        starts, ends = words.starts[leftmost], words.ends[rightmost]
+
+        owners = ordered_owners(*identity)
+        places = zip(text.tolist(), is_right.tolist(), starts.tolist(), ends.tolist())
+        is_new = [self._is_new(owners[t], side, words.data[a:b]) for t, side, a, b in places]
+        kept = np.flatnonzero(np.array(is_new, bool) | part & 1)
+
+        starts = np.where(is_right, words.ends[last], starts)[kept].tolist()
+        ends = np.where(is_right, ends, words.starts[first])[kept].tolist()
+        sides = (2 * is_right[kept] - 1).astype(np.int32)
+        beside = [words.data[a:b][::side] for a, b, side in zip(starts, ends, sides.tolist())]
+        context, keys = (pa.array(each, pa.binary()) for each in (beside, map(sort_key, beside)))
+        context = pc.if_else(pc.equal(*map(pc.binary_length, (context, keys))), None, context)
+        hashes = words.hashes()
+        shingles = _shingles(hashes, matching.shingle_words)
+        units = _unit_lister(words, hashes, shingles, matching.shingle_words)
+        more = {"side": sides, "is_asked": part[kept] & 1 == 1, "context": context, "sort_key": keys}
+        return [units(first[kept], last[kept] + 1, **more)]
+
+    def _is_new(self, owner: tuple, side: int, stretch: bytes) -> bool:
+        key = xxhash.xxh3_64_intdigest(stretch, side)
+        if self._earliest.get(key, owner) < owner:
+            return False
+        if len(self._earliest) >= _REMEMBERED_CONTEXTS:
+            self._earliest.clear()
+        self._earliest[key] = owner
+        return True
 
 
 def _shingle_sets(rows: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:

@@ -148,9 +148,10 @@ def test_unrelated_texts_keep_their_short_lines_while_short_copies_go(spark):
     verse = "\n".join(sentence(4, seed) for seed in range(7))
     texts = [code.format("open", "lock"), code.format("close", "flush")]
     texts += ["Is it raining?\nYes.", "Are owls birds?\nYes.", "Thank you", " thank you\n"]
-    texts += [f"first\n{verse}\nlast", f"top\n{verse}\nbottom"]
+    texts += [f"{sentence(30, 8)}\n{verse}\nlast line here", f"top\n{verse}\n{sentence(20, 9)}"]
     result = by_key(remove_repeats(table(spark, enumerate(texts))), "doc_id")
-    assert [result[n].text for n in range(8)] == [*texts[:5], "", texts[6], "top\nbottom"]
+    assert [result[n].text for n in range(7)] == [*texts[:5], "", texts[6]]
+    assert result[7].text == f"top\n{sentence(20, 9)}"
     spared = [texts[1][span["start"] : span["end"]] for span in result[1].spared]
     assert spared == ["}", "return 0;", "}"] and result[1].has_repeats
 
