@@ -1,5 +1,7 @@
 """The quality classifier: its word vectors, its calibration and its held-out accuracy."""
 
+import math
+import re
 import zlib
 
 import numpy as np
@@ -46,6 +48,29 @@ def test_word_vectors_sum_the_index_vectors_of_all_neighbours_within_a_text(spar
     assert found.vectors == pytest.approx(unit(unit(contexts) + unit(own)), abs=1e-5)
 
 
+def plain_score(model: QualityModel, text: str) -> float:
+    """Pool one text word by word, and pass it through both layers."""
+    index, network = model.words.index, model.network
+    words = re.findall(rb"[0-9A-Za-z\x80-\xFF]+|[^\s0-9A-Za-z\x80-\xFF]+", text.encode())
+    vectors = [model.words.vectors[index.rows_of([word])[1][0]].astype(float) for word in words]
+    mean = sum(vectors) / len(words)
+    features = [*mean, mean @ mean, math.log(1 + len(words))]
+    for distance in (1, 2):
+        cosines = [a @ b for a, b in zip(vectors, vectors[distance:])]
+        features += [sum(cosine**power for cosine in cosines) / len(words) for power in (1, 8)]
+    inputs = (features - network.centre) / network.scale
+    hidden = np.maximum(inputs @ network.hidden_weights + network.hidden_bias, 0)
+    logit = (hidden @ network.output_weights + network.output_bias).item()
+    return 1 / (1 + math.exp(-logit / network.temperature))
+
+
+def test_scores_match_pooling_word_by_word(spark, model, tiny_data):
+    texts = [text for text in texts_in(tiny_data).values() if text.strip()][:20]
+    texts.append(sentence(9000, 1))
+    expected = [(n, pytest.approx(plain_score(model, t), abs=1e-3)) for n, t in enumerate(texts)]
+    assert scores_of(model, table(spark, enumerate(texts))) == expected
+
+
 def test_the_network_learns_what_no_straight_line_can():
     points = np.random.default_rng(0).normal(size=(1500, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(float)
