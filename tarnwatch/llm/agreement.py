@@ -33,8 +33,8 @@ def sort_key(context: bytes) -> bytes:
 
 def ordered_owners(doc_ids: pa.Array, text_hashes: pa.Array) -> list[tuple]:
     """Identities in a form that Python orders as Spark does, with a null id first."""
-    identities = zip(doc_ids.to_pylist(), text_hashes.to_pylist())
-    return [(doc_id is not None, doc_id or 0, text_hash) for doc_id, text_hash in identities]
+    parts = (doc_ids.is_valid(), doc_ids.fill_null(0), text_hashes)
+    return list(zip(*(part.to_numpy(zero_copy_only=False).tolist() for part in parts)))
 
 
 def longest_agreements(contexts: DataFrame) -> DataFrame:
@@ -65,7 +65,12 @@ def _compared(rows: pa.RecordBatch) -> pa.RecordBatch:
     """The agreements among sorted rows, and each ``beginning`` that only other batches can tell."""
     keys = list(zip(rows["node"].to_numpy().tolist(), rows["side"].to_numpy().tolist()))
     owners = ordered_owners(*rows.select(IDENTITY).columns)
-    words = [key.split() for key in rows["sort_key"].to_pylist()]
+    sort_keys, contexts, is_asked = (
+        rows[name].to_numpy(zero_copy_only=False).tolist()
+        for name in ("sort_key", "context", "is_asked")
+    )
+    words = [key.split() for key in sort_keys]
+    matters = [asked or key in (keys[0], keys[-1]) for asked, key in zip(is_asked, keys)]
 
     def agreeing(row: int, other: int) -> int:
         return sum(takewhile(bool, map(eq, words[row], words[other])))
@@ -78,14 +83,12 @@ def _compared(rows: pa.RecordBatch) -> pa.RecordBatch:
                 earlier.clear()
             while earlier and owners[earlier[-1]] >= owners[row]:
                 earlier.pop()
-            if earlier:
+            if earlier and matters[row]:
                 n_words[row] = max(n_words[row], agreeing(row, earlier[-1]))
-            elif keys[row] == keys[order[0]]:
+            elif not earlier and keys[row] == keys[order[0]]:
                 n_open[row] = max(n_open[row], agreeing(row, order[0]))
             earlier.append(row)
 
-    contexts, is_asked = rows["context"].to_pylist(), rows["is_asked"].to_pylist()
-
     def bytes_of(row: int, n: int) -> int:
         if contexts[row]:
             return re.match(rb"(?:\s*+\S++){%d}" % n, contexts[row]).end()

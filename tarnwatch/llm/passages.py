@@ -45,8 +45,8 @@ from tarnwatch.sources.outputs import Outputs
 # Shorter repeats, such as a closing brace or the answer "Yes.", also arise in unrelated texts.
 MIN_CUT_WORDS = 26
 
-# How many contexts a task remembers, in order to pass over the witnesses that add nothing.
-_REMEMBERED_CONTEXTS = 2**18
+# How many paragraphs or contexts a task remembers, in order to pass over equal ones.
+_REMEMBERED = 2**18
 
 _PLACE = "doc_id, text_hash, start, end"
 _UNITS = (
@@ -101,8 +101,8 @@ def find_repeats(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """
     rows, scratch = identified(docs), Outputs(docs.sparkSession)
     banding = Banding.tuned(matching.similarity, matching.recall)
-    sketched = map_texts(rows, partial(_sketch, matching=matching, banding=banding), _UNITS)
-    with passing_table(sketched) as units:
+    sketch = partial(_sketch, matching=matching, banding=banding, banded=set())
+    with passing_table(map_texts(rows, sketch, _UNITS)) as units:
         windows = _unit_rows(units, "windows", "node", "start", "end", "word")
         seeds = repeated_rows(windows, ["node"], IDENTITY)
         members = colliding(_unit_rows(units, "paragraphs", "node", "bands"))
@@ -179,16 +179,20 @@ def _suspects(units: DataFrame, members: DataFrame) -> DataFrame:
 def _outer_seeds(seeds: DataFrame, matching: Matching) -> DataFrame:
     """The later seeds, with a ``side`` (-1 or 1) on which a passage may go on beyond all seeds."""
     later = seeds.where("NOT first_owner").select(*IDENTITY, "node", "word").distinct()
-    along = f"OVER (PARTITION BY {', '.join(IDENTITY)} ORDER BY word {{}})"
-    outer = {}
-    for side, inwards in ((-1, along.format("ASC")), (1, along.format("DESC"))):
-        is_joined = f"abs(word - lag(word) {inwards}) <= {matching.min_words}"
-        edged = derive(later, edge=f"IF({is_joined}, NULL, word)")
-        is_outer = f"abs(word - last(edge) IGNORE NULLS {inwards}) < {matching.reach}"
-        outer[side] = f"outer_{side + 1}"
-        later = derive(edged, **{outer[side]: f"IF({is_outer}, {side}, NULL)"})
-    sides = f"explode(array_compact(array({', '.join(outer.values())})))"
-    return project(later, *IDENTITY, "node", "word", side=sides)
+    along = f"PARTITION BY {', '.join(IDENTITY)} ORDER BY word"
+    edged = derive(
+        later,
+        opens=f"(word - lag(word) OVER ({along}) <= {matching.min_words}) IS NOT TRUE",
+        closes=f"(lead(word) OVER ({along}) - word <= {matching.min_words}) IS NOT TRUE",
+    )
+    near = max(matching.reach - 1, 0)
+    sided = derive(
+        edged,
+        is_left=f"bool_or(opens) OVER ({along} RANGE BETWEEN {near} PRECEDING AND CURRENT ROW)",
+        is_right=f"bool_or(closes) OVER ({along} RANGE BETWEEN CURRENT ROW AND {near} FOLLOWING)",
+    )
+    sides = "explode(sequence(IF(is_left, -1, 1), IF(is_right, 1, -1), 2))"
+    return project(sided.where("is_left OR is_right"), *IDENTITY, "node", "word", side=sides)
 
 
 def _grown(rows: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
@@ -261,7 +265,7 @@ class _ContextReader:
         key = xxhash.xxh3_64_intdigest(stretch, side)
         if self._earliest.get(key, owner) < owner:
             return False
-        if len(self._earliest) >= _REMEMBERED_CONTEXTS:
+        if len(self._earliest) >= _REMEMBERED:
             self._earliest.clear()
         self._earliest[key] = owner
         return True
@@ -327,8 +331,10 @@ def _unit_lister(
     return units
 
 
-def _sketch(texts: Sequence[bytes], matching: Matching, banding: Banding) -> list[pa.Array]:
-    """The paragraphs, with their bands, and the windows of each text."""
+def _sketch(
+    texts: Sequence[bytes], matching: Matching, banding: Banding, banded: set[int]
+) -> list[pa.Array]:
+    """Each text's paragraphs, with bands unless the task has ``banded`` them, and its windows."""
     words = Words.find(texts, NON_SPACE)
     hashes = words.hashes()
     shingles = _shingles(hashes, matching.shingle_words)
@@ -336,9 +342,13 @@ def _sketch(texts: Sequence[bytes], matching: Matching, banding: Banding) -> lis
     overhang = matching.shingle_words - 1
 
     first, stop = _paragraphs(words, matching)
-    has_shingles = stop - first > overhang
-    keys = banding.keys(shingles, first[has_shingles], stop[has_shingles] - overhang)
-    bands = lists(running_sums(has_shingles) * banding.n_bands, keys.ravel())
+    nodes = units(first, stop).flatten().field("node").to_numpy().tolist()
+    is_due = (stop - first > overhang) & np.array([node not in banded for node in nodes], bool)
+    if len(banded) >= _REMEMBERED:
+        banded.clear()
+    banded.update(nodes)
+    keys = banding.keys(shingles, first[is_due], stop[is_due] - overhang)
+    bands = lists(running_sums(is_due) * banding.n_bands, keys.ravel())
     anchors = _anchors(words, shingles, matching)
     word = (anchors - words.bounds[words.text_numbers()[anchors]]).astype(np.int32)
     windows = units(anchors, anchors + matching.min_words, word=word)

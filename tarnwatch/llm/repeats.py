@@ -32,9 +32,12 @@ def repeated_rows(
     ``first_place`` those of them at the least position. Null is a value, and the least one.
     """
     order = [*key, *owner, *position]
+    # Spark sorts by a single integer much faster, by radix. The few runs are then ordered in Arrow.
+    sorted_by = key if len(key) == 1 and min_owners > 1 else order
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
+            batch = batch if sorted_by is order else _ordered_runs(batch, key, order)
             new_key = _changes(batch, key)
             new_owner = new_key | _changes(batch, owner)
             run = np.cumsum(new_key) - 1
@@ -49,7 +52,7 @@ def repeated_rows(
 
     # The number of the input partition parts even rows that are equal in every column.
     ranged = derive(rows, origin="spark_partition_id()").repartitionByRange(*order, "origin")
-    stream = ranged.drop("origin").sortWithinPartitions(*order)
+    stream = ranged.drop("origin").sortWithinPartitions(*sorted_by)
     schema = derive(rows, **dict.fromkeys(_FLAGS, "boolean(NULL)")).schema
     judged = materialize(stream.mapInArrow(judge, schema))
 
@@ -65,6 +68,16 @@ def repeated_rows(
     return judged.where("NOT is_open").drop("is_open").unionByName(settled)
 
 
+def _ordered_runs(batch: pa.RecordBatch, key: Sequence[str], order: list[str]) -> pa.RecordBatch:
+    """A batch in full order, without the rows that are alone between two other keys."""
+    new_key = _changes(batch, key)
+    is_alone = new_key & np.append(new_key[1:], False)
+    is_alone[0] = False
+    runs = batch.filter(~is_alone)
+    parts = (part for name in order for part in (runs[name].is_valid(), runs[name].fill_null(0)))
+    return runs.take(np.lexsort([part.to_numpy(zero_copy_only=False) for part in parts][::-1]))
+
+
 def _changes(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     """Which rows differ from the row before them in any named column; the first row does."""
     changed = np.zeros(len(batch), bool)

@@ -153,7 +153,7 @@ def test_unrelated_texts_keep_their_short_lines_while_short_copies_go(spark):
     assert [result[n].text for n in range(7)] == [*texts[:5], "", texts[6]]
     assert result[7].text == f"top\n{sentence(20, 9)}"
     spared = [texts[1][span["start"] : span["end"]] for span in result[1].spared]
-    assert spared == ["}", "return 0;", "}"] and result[1].has_repeats
+    assert spared == ["if (x) {", "}", "return 0;", "}"] and result[1].has_repeats
 
 
 def test_odd_rows_stay_whole_and_the_end_of_a_long_text_counts(spark, odd_docs):
