@@ -17,6 +17,8 @@ from tarnwatch.errors import JobError
 
 MAX_CONCURRENT_ACTIONS = 12
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -92,6 +94,21 @@ def passing_table(frame: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of the frames built in the block as each action ends.
+
+    Otherwise they stay until a garbage collection, and the steps of a loop add up on the disks.
+    The session gets its own setting back afterwards.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def heap_bytes(spark: SparkSession) -> int:
     """The memory of the JVM that runs the session, in which fitted models are assembled."""
     return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()

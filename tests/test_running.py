@@ -1,5 +1,6 @@
 """The command line, the output folders and the use of shared space."""
 
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -85,3 +86,20 @@ def test_a_passing_table_is_removed_at_the_end_of_its_block(spark):
         paths, total = stored.inputFiles(), runtime.materialize(stored.selectExpr("sum(id)"))
     assert total.first()[0] == 10
     assert paths and not any(files.exists(spark, path) for path in paths)
+
+
+def test_shuffle_files_go_as_a_step_ends_and_the_session_keeps_its_settings(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    files_before, setting = shuffle_files(), spark.conf.get(runtime._SHUFFLE_CLEANUP)
+    with runtime.freeing_shuffles(spark):
+        stored = runtime.materialize(spark.range(1000).repartition(4))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - files_before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= files_before and stored.count() == 1000
+    assert spark.conf.get(runtime._SHUFFLE_CLEANUP) == setting
