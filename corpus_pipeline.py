@@ -35,12 +35,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents have, and bring ``n_chars`` up to date.
+    """Remove the lines that ten or more different texts have, and bring ``n_chars`` up to date.
 
-    A row that is left with only white space goes, as do all copies of a text that ten documents
-    have. Null and empty texts stay as they are, and repeated rows count as one document.
+    Equal texts and repeated rows count once, so the copies of a popular text reach the next stage,
+    which keeps one. A row that is left with only white space goes. Null and empty texts stay.
     """
-    cleaned = apply_bitmaps(docs, keep_bitmaps(docs))
+    cleaned = apply_bitmaps(docs, keep_bitmaps(docs, count_copies=False))
     return rewritten(cleaned.where(r"n_dropped = 0 OR text RLIKE r'\S'"))
 
 

@@ -30,12 +30,15 @@ def keep_bitmaps(
     min_documents: int = MIN_DOCUMENTS,
     min_chars: int = MIN_CHARS,
     keep_first: bool = False,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Decide for every line of every ``text`` whether it stays.
 
     A line's key is the line without ASCII white space at its ends and with A to Z lowered. A key
     of at least ``min_chars`` code points that ``min_documents`` documents have loses all its lines.
     With ``keep_first`` the first of them stays: the topmost in the document of the least id.
+    Without ``count_copies``, documents with equal texts count as one, so that a text is not taken
+    for boilerplate merely because it is popular. That cannot be combined with ``keep_first``.
 
     Gives for each row ``doc_id``, ``text_hash``, ``n_lines``, ``n_dropped`` and ``keep_runs``, the
     lengths of alternating runs of kept and dropped lines, kept ones first. A null or empty text is
@@ -44,6 +47,8 @@ def keep_bitmaps(
     """
     if min_documents < 1:
         raise InputError("min_documents must be at least 1.")
+    if keep_first and not count_copies:
+        raise InputError("keep_first tells copies apart, so it needs count_copies.")
     hashed = map_texts(
         identified(docs),
         partial(_hash_lines, min_chars=min_chars),
@@ -52,7 +57,9 @@ def keep_bitmaps(
     # Choosing the ranges reads the hashes once more, which must not mean reading the texts again.
     stored = Outputs(docs.sparkSession).table("line_hashes", hashed)
     lines = stored.selectExpr(*IDENTITY, "inline(lines)")
-    repeated = repeated_rows(lines, ["high", "low"], IDENTITY, ["line_no"], min_documents)
+    owner = IDENTITY if count_copies else ["text_hash"]
+    position = ["line_no"] if count_copies else ["doc_id", "line_no"]
+    repeated = repeated_rows(lines, ["high", "low"], owner, position, min_documents)
     dropped = repeated.where("NOT first_place") if keep_first else repeated
     gaps = merged_spans(project(dropped, *IDENTITY, start="line_no", end="line_no + 1"))
 

@@ -62,6 +62,15 @@ def test_a_row_of_nothing_but_boilerplate_goes(spark, tiny_data):
     assert rows_of(kept) == [(number, f"story {number}") for number in range(9)]
 
 
+def test_one_copy_of_a_popular_text_survives_without_its_boilerplate(spark, tiny_data):
+    stories = [(number, f"Menu\nstory {number}") for number in range(9)]
+    copies = [(number, "Menu\na text that many sites carry") for number in range(100, 125)]
+    docs = table(spark, stories + copies)
+    for name in ("line_dedup", "simhash_dedup"):
+        docs = STAGES[name](spark, docs, tiny_data)
+    assert rows_of(docs.where("doc_id >= 100")) == [(100, "a text that many sites carry")]
+
+
 def test_the_last_stage_encodes_every_odd_row(spark, tiny_data, odd_docs):
     encoded = STAGES["piece_encoding"](spark, odd_docs, tiny_data)
     assert rows_of(encoded, "round_trip") == [(True,)] * len(ODD_ROWS)
