@@ -1,15 +1,18 @@
 """Groups near-duplicate embeddings with a forest of random-projection spill trees.
 
-Each node of a tree splits the directions by a random hyperplane, and a vector close to that plane
-spills to both sides. The planes follow from a seed, so no tree is ever stored. Vectors that share
-a leaf are compared exactly. A pair counts only in the least leaf that it shares, so that each
-vector's links can be counted without listing any pairs. A tight cloud of near copies is known to
-link throughout (:mod:`tarnwatch.llm.cliques`), so it is compared only with the rest of its leaves.
+Vectors that share a leaf (:mod:`tarnwatch.llm.spill_trees`) are compared exactly. A pair counts
+only in the least leaf that it shares, so that each vector's links can be counted without listing
+any pairs.
+
+Vectors are shuffled by the upper levels of a tree alone, and a task then compares all the leaves of
+one branch. The trees take turns, and each turn frees its shuffle, so the disk that is needed does
+not grow with their number. Crowded leaves are left out of their branches, which bounds those, and
+are compared in tiles. A tight cloud of near copies is known to link throughout
+(:mod:`tarnwatch.llm.cliques`), so it is compared only with the rest of its leaves.
 """
 
-import math
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +21,15 @@ from pyspark.sql import functions as F
 
 from tarnwatch.errors import InputError
 from tarnwatch.functions.values import is_finite
-from tarnwatch.llm.arrays import GOLDEN, lists, mix, running_sums, units_by_length
+from tarnwatch.llm.arrays import units_by_length
 from tarnwatch.llm.cliques import NO_CLIQUE, Cliques, links_within
 from tarnwatch.llm.components import union_find, with_leader
 from tarnwatch.llm.samples import lowest_draws
+from tarnwatch.llm.spill_trees import MAX_BRANCH_LEVELS, Forest, plan_forest
 from tarnwatch.llm.tiles import compare_in_tiles, largest_groups
 from tarnwatch.operators.columns import derive, project, require_columns, summarise
-from tarnwatch.operators.skew import fan_out_join, lookup_join
-from tarnwatch.runtime import materialize, materialize_measured
+from tarnwatch.operators.skew import fan_out_join, lookup_join, spread
+from tarnwatch.runtime import freeing_shuffles, materialize, materialize_measured
 
 MIN_COSINE = 0.95
 RECALL = 0.995
@@ -34,66 +38,17 @@ LEAF_ROWS = 256
 # The depth of the trees is chosen from the angles within a sample of this many vectors.
 SAMPLE_ROWS = 1024
 
-_MIN_TREES = 8
-_DEPTHS = range(2, 33)
-_N_PLANES = 512
+# A leaf with more vectors than this is compared in tiles, apart from its branch.
+CROWDED_ROWS = 2048
 
-# How far from a plane vectors spill, as a share of the distance between barely linked vectors.
-_SPILL = 0.25
+# In bytes of doubles: the most that a branch may hold, and what the trees of one turn may index
+# together. A branch has at least one leaf, and a turn at least one tree.
+BRANCH_BYTES = 128 * 2**20
+PASS_BYTES = 64 * 2**20
 
+_VECTOR = ("node", "embedding", "n_copies", "clique")
 _FOUND = "node bigint, root bigint, n_near bigint"
-
-
-@dataclass(frozen=True)
-class Forest:
-    """The shape of the trees; ``margin`` is the reach of the spill along a Gaussian direction."""
-
-    n_trees: int
-    depth: int
-    margin: float
-    seed: int
-
-    def leaves(self, embeddings: pa.ListArray) -> pa.ListArray:
-        """The leaves of each vector in all trees. Vectors of different lengths share none."""
-        owners, found = [np.empty(0, int)], [np.empty(0, np.uint64)]
-        for rows, units in units_by_length(embeddings):
-            draws = np.random.default_rng([self.seed, units.shape[1]])
-            heights = units @ draws.standard_normal((units.shape[1], _N_PLANES))
-            row = np.repeat(np.arange(len(rows)), self.n_trees)
-            node = np.tile(draws.integers(2**64, size=self.n_trees, dtype=np.uint64), len(rows))
-            for _ in range(self.depth):
-                height = heights[row, node % _N_PLANES]
-                low, high = height <= self.margin, height >= -self.margin
-                row = np.concatenate([row[low], row[high]])
-                node = mix(np.concatenate([node[low] - GOLDEN, node[high] + GOLDEN]))
-            owners.append(rows[row])
-            found.append(node)
-        owner = np.concatenate(owners)
-        leaves = np.concatenate(found).view(np.int64)[np.argsort(owner, kind="stable")]
-        return lists(running_sums(np.bincount(owner, minlength=len(embeddings))), leaves)
-
-
-def plan_forest(
-    sample: pa.ListArray, n_rows: int, min_cosine: float, recall: float, leaf_rows: int, seed: int
-) -> Forest:
-    """Trees deep enough for a vector to meet about ``leaf_rows`` unlinked vectors in a leaf.
-
-    There are enough of them for a pair at exactly ``min_cosine`` to meet with the probability
-    ``recall``, whatever the size and shape of the data. Closer pairs meet more surely.
-    """
-    cosines = np.concatenate([[], *((u @ u.T).ravel() for _, u in units_by_length(sample))])
-    same_side = 1 - np.arccos(np.maximum(cosines[cosines < min_cosine], -1)) / np.pi
-    allowed = leaf_rows * len(sample) ** 2
-    depth = next((d for d in _DEPTHS if n_rows * (same_side**d).sum() <= allowed), _DEPTHS[-1])
-
-    # A split parts two vectors if half their distance exceeds the margin plus their mean height.
-    half_gap, middle = math.sqrt((1 - min_cosine) / 2), math.sqrt((1 + min_cosine) / 2)
-    margin = _SPILL * 2 * half_gap
-    angles = np.linspace(0, np.pi / 2, 10_000)
-    lead = np.maximum(half_gap * np.cos(angles) - middle * np.sin(angles), 1e-30)
-    parted = np.exp(-0.5 * (margin / lead) ** 2).mean()
-    needed = math.log1p(-recall) / math.log1p(-((1 - parted) ** depth))
-    return Forest(max(_MIN_TREES, math.ceil(needed)), depth, margin, seed)
+_NOTHING = pa.table(dict.fromkeys(["node", "root", "n_near"], np.empty(0, np.int64)))
 
 
 def embedding_groups(
@@ -123,12 +78,18 @@ def embedding_groups(
     rows = project(vectors, "vec_id", "embedding", content=f"IF({sound}, {content}, NULL)")
     usable = rows.where("content IS NOT NULL")
 
-    copies = summarise(usable, ["content"], embedding="first(embedding)", n_copies="count(*)")
-    distinct, size = materialize_measured(derive(copies, node="monotonically_increasing_id()"))
-    drawn = lowest_draws(project(distinct, "embedding", draw="content.high"), SAMPLE_ROWS)
-    sample = drawn.toArrow()["embedding"].combine_chunks()
-    forest = plan_forest(sample, size.n_rows, min_cosine, recall, leaf_rows, seed)
-    found = materialize(_compare_leaves(distinct, forest, min_cosine))
+    with freeing_shuffles(vectors.sparkSession):
+        copies = summarise(usable, ["content"], embedding="first(embedding)", n_copies="count(*)")
+        distinct, size = materialize_measured(
+            derive(copies, node="monotonically_increasing_id()"),
+            n_bytes="coalesce(8 * sum(size(embedding)), 1)",
+            row_bytes="coalesce(8L * max(size(embedding)), 1)",
+        )
+        drawn = lowest_draws(project(distinct, "embedding", draw="content.high"), SAMPLE_ROWS)
+        sample = drawn.toArrow()["embedding"].combine_chunks()
+        forest = plan_forest(sample, size.n_rows, min_cosine, recall, leaf_rows, seed)
+        search = _Search(forest, _branch_levels(forest, size.row_bytes), min_cosine)
+        found = search.run(distinct.drop("content"), max(PASS_BYTES // size.n_bytes, 1))
 
     degrees = summarise(found, ["node"], n_near="sum(n_near)")
     nodes = lookup_join(distinct.drop("embedding"), degrees, ["node"])
@@ -141,54 +102,123 @@ def embedding_groups(
     return derive(linked.union(alone), kept="vec_id <=> component_id")
 
 
-def _compare_leaves(distinct: DataFrame, forest: Forest, min_cosine: float) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
-    def leaves(embeddings: pa.Array) -> pa.Array:
-        return forest.leaves(embeddings)
-
-    placed = materialize(distinct.drop("content").withColumn("leaves", leaves("embedding")))
-    members = derive(placed, bucket="explode(leaves)")
-    compare = partial(_compare_tile, min_cosine=min_cosine)
-    cliques = Cliques.find(members, min_cosine)
-    if not cliques.centres:
-        return compare_in_tiles(derive(members, clique=str(NO_CLIQUE)), compare, _FOUND)
-
-    @F.arrow_udf("int")
-    def clique(embeddings: pa.Array) -> pa.Array:
-        return cliques.numbers(embeddings)
-
-    marked = materialize(placed.withColumn("clique", clique("embedding")))
-    members = derive(marked, bucket="explode(leaves)")
-    leading = largest_groups(members.where(f"clique != {NO_CLIQUE}"), "clique")
-    members = lookup_join(members, leading.select("bucket", "largest"), ["bucket"])
-    between = compare_in_tiles(members, compare, _FOUND, settled="clique <=> largest")
-    return between.union(links_within(marked))
-
-
-def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """For each vector with links that count here: their number, and a vector that they lead to."""
-    [(_, units)] = units_by_length(tile["embedding"].chunk(0))
-    linked = np.triu(units @ units.T >= min_cosine, 1)
-    clique = tile["clique"].to_numpy()
-    linked &= (clique[:, None] != clique) | (clique == NO_CLIQUE)
-    if tile["low_block"][0] != tile["high_block"][0]:
-        block = tile["block"].to_numpy()
-        linked &= block[:, None] != block
-    involved = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
-    leaves = tile["leaves"].chunk(0).take(involved)
-    new = linked[np.ix_(involved, involved)] & ~_met_before(leaves, tile["bucket"][0].as_py())
-
-    n_near = (new | new.T) @ tile["n_copies"].to_numpy()[involved]
-    members, roots = union_find(*np.nonzero(new))
-    nodes = tile["node"].to_numpy()[involved]
-    return pa.table({"node": nodes[members], "root": nodes[roots], "n_near": n_near[members]})
-
-
-def _met_before(leaves: pa.ListArray, leaf: int) -> np.ndarray:
-    """Which pairs of vectors share a leaf that is less than ``leaf``."""
-    owner = np.repeat(np.arange(len(leaves)), leaves.value_lengths().to_numpy())
-    values = leaves.flatten().to_numpy()
-    earlier, column = np.unique(values[values < leaf], return_inverse=True)
-    membership = np.zeros((len(leaves), len(earlier)), np.float32)
-    membership[owner[values < leaf], column] = 1
-    return membership @ membership.T > 0
+def _branch_levels(forest: Forest, row_bytes: int) -> int:
+    """How many levels a branch may have if all its leaves are as full as they can be."""
+    n_leaves = max(BRANCH_BYTES // (CROWDED_ROWS * row_bytes), 1)
+    return min(n_leaves.bit_length() - 1, MAX_BRANCH_LEVELS, forest.depth)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Finds the links among distinct vectors in a forest whose branches have ``levels``."""
+
+    forest: Forest
+    levels: int
+    min_cosine: float
+
+    def run(self, vectors: DataFrame, trees_at_once: int) -> DataFrame:
+        """Rows that give a ``node`` ``n_near`` of its links, and a ``root`` that they lead to."""
+        all_trees = range(self.forest.n_trees)
+        crowds, size = materialize_measured(self._crowds(vectors))
+        vectors, found = derive(vectors, clique=str(NO_CLIQUE)), []
+        if size.n_rows:
+            vectors = self._with_cliques(vectors, crowds)
+            found.append(materialize(links_within(vectors)))
+        for first in all_trees[::trees_at_once]:
+            placed = self._in_branches(vectors, all_trees[first : first + trees_at_once])
+            if size.n_rows:
+                placed = lookup_join(placed, crowds, ["branch"])
+                found.append(materialize(self._compare_crowds(placed)))
+                placed = derive(placed, reached="reached & ~coalesce(crowded, 0)")
+            found.append(materialize(self._compare_branches(placed.where("reached != 0"))))
+        return reduce(DataFrame.union, found)
+
+    def _crowds(self, vectors: DataFrame) -> DataFrame:
+        """Each ``branch`` that has crowded leaves, with their bits as ``crowded``."""
+
+        @F.arrow_udf("array<bigint>")
+        def leaves(embeddings: pa.Array) -> pa.Array:
+            return self.forest.leaves(embeddings)
+
+        members = vectors.select(F.explode_outer(leaves("embedding")).alias("leaf"))
+        full = summarise(members, ["leaf"], n_rows="count(*)").where(f"n_rows > {CROWDED_ROWS}")
+        return summarise(
+            derive(full, branch=f"shiftright(leaf, {self.levels})"),
+            ["branch"],
+            crowded=f"bit_or(shiftleft(1L, int(leaf % {2**self.levels})))",
+        )
+
+    def _in_branches(self, vectors: DataFrame, trees: range) -> DataFrame:
+        @F.arrow_udf("array<struct<branch: bigint, reached: bigint>>")
+        def branches(embeddings: pa.Array) -> pa.Array:
+            return self.forest.branches(embeddings, trees, self.levels)
+
+        # The outer form keeps Spark from placing each vector twice, to filter out empty lists.
+        return vectors.select(*_VECTOR, F.inline_outer(branches("embedding")))
+
+    def _in_crowded_leaves(self, placed: DataFrame) -> DataFrame:
+        bits = f"filter(sequence(0, {2**self.levels - 1}), n -> getbit(reached & crowded, n) = 1)"
+        members = derive(placed.where("reached & crowded != 0"), bit=f"explode({bits})")
+        return project(members, *_VECTOR, bucket=f"shiftleft(branch, {self.levels}) + bit")
+
+    def _with_cliques(self, vectors: DataFrame, crowds: DataFrame) -> DataFrame:
+        placed = self._in_branches(vectors, range(self.forest.n_trees))
+        members = self._in_crowded_leaves(lookup_join(placed, crowds, ["branch"]))
+        cliques = Cliques.find(members, self.min_cosine)
+        if not cliques.centres:
+            return vectors
+
+        @F.arrow_udf("int")
+        def clique(embeddings: pa.Array) -> pa.Array:
+            return cliques.numbers(embeddings)
+
+        return materialize(vectors.withColumn("clique", clique("embedding")))
+
+    def _compare_branches(self, placed: DataFrame) -> DataFrame:
+        def compare(branch: pa.Table) -> pa.Table:
+            vectors = branch.select(_VECTOR).combine_chunks()
+            reached, first = branch["reached"].to_numpy(), branch["branch"][0].as_py() << self.levels
+            found = (
+                self._links(vectors.take(rows), first + bit)
+                for bit in range(2**self.levels)
+                if len(rows := np.flatnonzero(reached >> bit & 1)) > 1
+            )
+            return pa.concat_tables([_NOTHING, *found]).combine_chunks()
+
+        members = spread(placed.select(*_VECTOR, "branch", "reached"), "branch")
+        return members.groupBy("branch").applyInArrow(compare, _FOUND)
+
+    def _compare_crowds(self, placed: DataFrame) -> DataFrame:
+        def compare(tile: pa.Table) -> pa.Table:
+            is_single = tile["low_block"][0] == tile["high_block"][0]
+            sides = None if is_single else tile["block"].to_numpy()
+            return self._links(tile, tile["bucket"][0].as_py(), sides)
+
+        members = self._in_crowded_leaves(placed)
+        leading = largest_groups(members.where(f"clique != {NO_CLIQUE}"), "clique")
+        members = lookup_join(members, leading.select("bucket", "largest"), ["bucket"])
+        return compare_in_tiles(members, compare, _FOUND, settled="clique <=> largest")
+
+    def _links(self, vectors: pa.Table, leaf: int, sides: np.ndarray | None = None) -> pa.Table:
+        """For each vector with links that count in a leaf: their number, and where they lead.
+
+        With ``sides``, only vectors of different sides are paired.
+        """
+        embeddings = vectors["embedding"].chunk(0)
+        [(_, units)] = units_by_length(embeddings)
+        linked = np.triu(units @ units.T >= self.min_cosine, 1)
+        clique = vectors["clique"].to_numpy()
+        if (clique != NO_CLIQUE).any():
+            linked &= (clique[:, None] != clique) | (clique == NO_CLIQUE)
+        if sides is not None:
+            linked &= sides[:, None] != sides
+        involved = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
+        if not len(involved):
+            return _NOTHING
+        met = self.forest.met_before(embeddings.take(involved), leaf)
+        new = linked[np.ix_(involved, involved)] & ~met
+
+        n_near = (new | new.T) @ vectors["n_copies"].to_numpy()[involved]
+        members, roots = union_find(*np.nonzero(new))
+        nodes = vectors["node"].to_numpy()[involved]
+        return pa.table({"node": nodes[members], "root": nodes[roots], "n_near": n_near[members]})

@@ -25,6 +25,11 @@ def partners(vectors: np.ndarray, cosine: float, chance: np.random.Generator) ->
     return cosine * vectors + math.sqrt(1 - cosine**2) * across
 
 
+def crowd_from(monkeypatch, n_rows: int) -> None:
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", n_rows)
+    monkeypatch.setattr(embeddings, "CROWDED_ROWS", n_rows)
+
+
 def assert_as_by_brute_force(spark, vectors: np.ndarray, **settings) -> None:
     linked = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     least = least_reachable(range(len(vectors)), np.argwhere(linked).tolist())
@@ -58,7 +63,7 @@ def test_a_larger_table_gets_deeper_trees_and_keeps_its_recall(n_rows):
 
 
 def test_crowded_leaves_and_copies_give_exact_counts_and_components(spark, monkeypatch):
-    monkeypatch.setattr(tiles, "BLOCK_ROWS", 40)
+    crowd_from(monkeypatch, 40)
     chance = np.random.default_rng(2)
     cloud = chance.normal(size=16) + chance.normal(0, 0.22, (150, 16))
     vectors = np.vstack([cloud, np.repeat(cloud[:2], 40, axis=0), chance.normal(size=(200, 16))])
@@ -67,7 +72,7 @@ def test_crowded_leaves_and_copies_give_exact_counts_and_components(spark, monke
 
 @pytest.mark.parametrize("max_centres", [1, cliques.MAX_CENTRES])
 def test_touching_clouds_and_their_rims_give_exact_counts(spark, monkeypatch, max_centres):
-    monkeypatch.setattr(tiles, "BLOCK_ROWS", 100)
+    crowd_from(monkeypatch, 100)
     monkeypatch.setattr(cliques, "MAX_CENTRES", max_centres)
     chance = np.random.default_rng(3)
     centre = unit(chance.normal(size=(1, 16)))
@@ -79,13 +84,48 @@ def test_touching_clouds_and_their_rims_give_exact_counts(spark, monkeypatch, ma
 
 
 def test_a_tight_cloud_is_counted_without_comparing_its_members(spark, monkeypatch, tile_rows):
-    monkeypatch.setattr(tiles, "BLOCK_ROWS", 40)
+    crowd_from(monkeypatch, 40)
     chance = np.random.default_rng(4)
     cloud = unit(chance.normal(size=(1, 32))) + chance.normal(0, 0.01, (600, 32))
     assert_as_by_brute_force(spark, cloud)
     assert sum(tile_rows) < len(cloud)
 
 
+@pytest.mark.parametrize("levels", [0, 3, 6])
+def test_branches_spell_the_same_leaves_whatever_the_batch_and_the_turns(levels):
+    vectors = matrix_rows(np.random.default_rng(5).normal(size=(200, 24)))
+    forest = embeddings.plan_forest(vectors, 10**9, 0.95, 0.99, 256, seed=0)
+    turns = (range(3), range(3, forest.n_trees))
+    for number, leaves in enumerate(forest.leaves(vectors).to_pylist()):
+        own = vectors.slice(number, 1)
+        places = [place for trees in turns for place in forest.branches(own, trees, levels)[0]]
+        assert leaves == [
+            (place["branch"].as_py() << levels) + bit
+            for place in places
+            for bit in range(64)
+            if place["reached"].as_py() >> bit & 1
+        ]
+
+
+def test_trees_in_turns_give_exact_counts_and_no_branch_holds_a_crowd(spark, monkeypatch):
+    crowd_from(monkeypatch, 60)
+    chance = np.random.default_rng(6)
+    cloud = chance.normal(size=16) + chance.normal(0, 0.1, (300, 16))
+    apart = unit(chance.normal(size=(150, 16)))
+    vectors = np.vstack([cloud, apart, partners(apart, 0.96, chance)])
+    monkeypatch.setattr(embeddings, "PASS_BYTES", 5 * vectors.nbytes)
+    monkeypatch.setattr(embeddings, "BRANCH_BYTES", vectors[:120].nbytes)
+    spread, largest = embeddings.spread, []
+
+    def measured(members, key: str):
+        largest.append(members.groupBy(key).count().agg(F.max("count")).first()[0])
+        return spread(members, key)
+
+    monkeypatch.setattr(embeddings, "spread", measured)
+    assert_as_by_brute_force(spark, vectors, recall=1 - 1e-7, leaf_rows=30)
+    assert len(largest) > 1 and max(largest) <= 120
+
+
 def test_odd_rows_and_an_empty_table(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, -INF]]
     rows = [*enumerate(unusable * 2), (None, [1.0, 2.0])]
