@@ -125,21 +125,20 @@ class Trees:
             nodes = np.where(tested <= self.threshold[nodes], self.left[nodes], self.right[nodes])
             yield nodes
 
-    @property
     def base_value(self) -> float:
-        """The average output over the rows that the trees were grown on, weighted as they were."""
-        return float(self.value[self.roots].mean())
+        """The trees' part of the average output over the rows that they were grown on."""
+        return float(self.value[self.roots] @ self.weights)
 
     def contributions(self, rows: np.ndarray) -> np.ndarray:
         """Per row and feature, how far the splits on that feature moved the forest's output."""
         moved = np.zeros(rows.size)
         first_cell = np.arange(0, rows.size, rows.shape[1])[:, None]
         for parents, children in pairwise(self.descend(rows)):
-            steps = self.value[children] - self.value[parents]
+            steps = (self.value[children] - self.value[parents]) * self.weights
             moved += np.bincount(
                 (first_cell + self.feature[parents]).ravel(), steps.ravel(), rows.size
             )
-        return moved.reshape(rows.shape) / len(self.roots)
+        return moved.reshape(rows.shape)
 
     def disagreement(self, rows: np.ndarray) -> np.ndarray:
         """Per row, the mean, population variance, least and greatest of the trees' outputs."""

@@ -233,20 +233,27 @@ def feature_importance_summary(
     return explain.importance_summary(feature_importance(spark, data_dir, models_dir=models_dir))
 
 
-def explain_with_both(spark: SparkSession, models: ModelPair, features: DataFrame) -> DataFrame:
+def explain_with_both(
+    spark: SparkSession, models: ModelPair, features: DataFrame, exact: bool = False
+) -> DataFrame:
     """Add each model's explanation as a column named for its kind."""
-    for explainer in concurrently(spark, *(partial(Explainer, spark, model) for model in models)):
+    preparations = (partial(Explainer, spark, model, exact) for model in models)
+    for explainer in concurrently(spark, *preparations):
         features = explainer.explain(features, explainer.model.kind)
     return features
 
 
 @job()
 def prediction_contributions(
-    spark: SparkSession, data_dir: str, *, models_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, models_dir: str | None = None, exact: bool = False
 ) -> DataFrame:
-    """Explain every prediction of both models as a base value plus one contribution per feature."""
+    """Explain every prediction of both models as a base value plus one contribution per feature.
+
+    Boosted models get Shapley values, a boosted classifier in log-odds. Forests get them with
+    ``exact``, and otherwise the contributions along each sample's paths.
+    """
     models = models_for(spark, data_dir, models_dir)
-    explained = explain_with_both(spark, models, _scorable_samples(spark, data_dir))
+    explained = explain_with_both(spark, models, _scorable_samples(spark, data_dir), exact)
     explanations = ({"model": literal(kind), "explanation": kind} for kind in KINDS)
     return explain.contribution_rows(unfold(explained, ["sample_id"], explanations))
 
@@ -258,14 +265,16 @@ def decision_factors(
     output_dir: str | None = None,
     *,
     models_dir: str | None = None,
+    exact: bool = False,
 ) -> DataFrame:
     """Give every sample the models' verdict and the main factors that support it.
 
+    The factors are the classifier's in :func:`prediction_contributions`, with the same ``exact``.
     Writes ``decisions``, which also has each explanation as plain sentences.
     """
     models = models_for(spark, data_dir, models_dir)
     estimated = models.regressor.predict(_scorable_samples(spark, data_dir), "predicted_wqi")
-    explained = Explainer(spark, models.classifier).explain(estimated, "explanation")
+    explained = Explainer(spark, models.classifier, exact).explain(estimated, "explanation")
     decisions = project(
         explain.with_decision(explained, "explanation"),
         "sample_id",

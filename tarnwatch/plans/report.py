@@ -8,7 +8,7 @@ from tarnwatch.functions.geometry import coordinates_text
 from tarnwatch.functions.ranges import HIGH_CONDUCTANCE
 from tarnwatch.functions.values import literal
 from tarnwatch.jobs import job
-from tarnwatch.models.ensembles import Model
+from tarnwatch.models.ensembles import CLASSIFIER, Model
 from tarnwatch.models.explain import ranked_features
 from tarnwatch.models.serving import ModelPair
 from tarnwatch.operators import series
@@ -35,11 +35,13 @@ def lookup_text_report(
     output_dir: str | None = None,
     *,
     models_dir: str | None = None,
+    exact: bool = False,
 ) -> DataFrame:
     """Write a plain-text diagnostic report for every answered request.
 
     It covers the search, place, values, scores, predictions, importances, contributions, recent
     days and warnings. Writes ``lookup_reports`` by request, and as text ``lookup_report_text``.
+    The contributions of a boosted model, and with ``exact`` of a forest, are Shapley values.
     """
     answers, models = concurrently(
         spark,
@@ -48,7 +50,7 @@ def lookup_text_report(
     )
     used = derive(answers, radius_miles="used_radius_miles", start_date="used_start_date")
     scored = models.score(answered_with_features(describe_tries(used)))
-    explained = explain_with_both(spark, models, scored)
+    explained = explain_with_both(spark, models, scored, exact)
     reports = project(explained, "request_id", "zip_code", report=_report(models))
     outputs = Outputs(spark, output_dir)
     stored = outputs.table("lookup_reports", reports)
@@ -91,7 +93,7 @@ def _report(models: ModelPair) -> str:
         *_index_sections(),
         _only_if("scored", _prediction_section()),
         *(_only_if("scored", _importance_section(model)) for model in models),
-        *(_only_if("scored", _contribution_section(model.kind)) for model in models),
+        *(_only_if("scored", _contribution_section(model)) for model in models),
         _section("RECENT DAYS", "recent_days"),
         _warning_section(),
     ]
@@ -158,7 +160,9 @@ def _importance_section(model: Model) -> str:
     return _section(f"FEATURE IMPORTANCE: {model.kind.upper()}", *lines)
 
 
-def _contribution_section(kind: str) -> str:
+def _contribution_section(model: Model) -> str:
+    kind = model.kind
+    unit = " (log-odds of safe water)" if kind == CLASSIFIER and model.settings.is_boosted else ""
     origin = "IF(part.feature_value IS NULL, ' (filled in)', '')"
     part = _line(
         "  %s = %.2f%s: %+.4f", "part.feature", "part.filled_value", origin, "part.contribution"
@@ -166,7 +170,7 @@ def _contribution_section(kind: str) -> str:
     return _section(
         f"FEATURE CONTRIBUTIONS: {kind.upper()}",
         _line("Base value: %.4f", f"{kind}.base_value"),
-        _line("Prediction: %.4f", f"{kind}.prediction"),
+        _line(f"Prediction: %.4f{unit}", f"{kind}.prediction"),
         f"transform({kind}.parts, part -> {part})",
     )
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+import shutil
 from dataclasses import replace
 from functools import partial
 from itertools import combinations, product
@@ -18,13 +19,13 @@ from tarnwatch.errors import InputError, ModelError
 from tarnwatch.functions.features import CORE_FEATURES
 from tarnwatch.models import paths, registry, shapley
 from tarnwatch.models.ensembles import KINDS, Examples, Model, Settings, fit_model, model_inputs
-from tarnwatch.models.explain import explain_exactly
+from tarnwatch.models.explain import Explainer, explain_exactly
 from tarnwatch.models.paths import Trees
 from tarnwatch.models.portable import OUTPUT_COLUMNS
 from tarnwatch.models.preparation import Preparation
 from tarnwatch.models.serving import ModelPair
 from tarnwatch.operators.training import BODY_YEAR
-from tarnwatch.plans import explanations, retraining
+from tarnwatch.plans import explanations, predictions, report, retraining
 from tarnwatch.runtime import concurrently, materialize
 from tarnwatch.sources.waterbodies import read_labelled
 from tests.support import defined_result, physical_plan, rows_of
@@ -132,6 +133,16 @@ def test_a_large_model_goes_to_the_tasks_in_groups_of_trees(spark, rows, models,
         Trees.of(spark, model)
 
 
+def test_path_contributions_add_up_over_groups_of_trees_too(spark, rows, models, monkeypatch):
+    def contributions() -> list:
+        explained = Explainer(spark, models["regressor", "forest"]).explain(rows, "why")
+        return [values for _, values in rows_of(explained, "id", "why.parts.contribution")]
+
+    whole = contributions()
+    monkeypatch.setattr(paths, "BROADCAST_NODES", 1)
+    assert np.allclose(contributions(), whole)
+
+
 def test_a_missing_feature_or_values_that_do_not_add_up_fail(rows, models, monkeypatch):
     model = models["regressor", "forest"]
     with pytest.raises(InputError, match="lacks the required columns: b"):
@@ -158,12 +169,48 @@ def test_a_saved_model_is_a_stock_pipeline_that_scores_raw_features(
     )
 
 
-def test_the_jobs_explain_a_saved_pair_without_training(spark, tiny_data, output_dir, monkeypatch):
+@pytest.fixture(scope="module")
+def mixed_models(spark, tiny_data, tmp_path_factory) -> str:
+    """A model folder that serves a boosted classifier and a forest regressor."""
+    folder = str(tmp_path_factory.mktemp("mixed"))
+    table = materialize(read_labelled(spark, tiny_data))
+    inputs = Preparation.learn(table, CORE_FEATURES), Examples.of(table, BODY_YEAR)
+    pair = (fit_model(k, SHAPES[s], *inputs) for k, s in zip(KINDS, ("boosted", "forest")))
+    ModelPair(*pair).save(spark, folder)
+    return folder
+
+
+def test_decisions_and_reports_of_a_boosted_classifier_rest_on_its_shapley_values(
+    spark, tiny_data, mixed_models
+):
+    def run(job, **options):
+        return job(spark, tiny_data, models_dir=mixed_models, **options)
+
+    shared = ("sample_id", "model", "contribution_rank", "feature", "contribution")
+    exact = rows_of(run(explanations.shapley_explanations), *shared)
+    assert rows_of(run(predictions.prediction_contributions, exact=True), *shared) == exact
+
+    leading = {}
+    for sample_id, model, rank, feature, value in exact:
+        if model == "classifier" and rank <= 10:
+            leading.setdefault(sample_id, []).append((feature, value))
+    decisions = run(predictions.decision_factors).collect()
+    assert len(decisions) == len(leading) and any(row.factors for row in decisions)
+    for row in decisions:
+        sign = 1 if row.verdict == "SAFE" else -1
+        agreeing = [part for part in leading[row.sample_id] if sign * part[1] >= 0.01]
+        assert list(zip(row.factors, row.factor_contributions)) == agreeing[:5]
+
+    texts = [row.report for row in run(report.lookup_text_report).collect()]
+    explained = [text for text in texts if "FEATURE CONTRIBUTIONS" in text]
+    assert explained and all(text.count("(log-odds of safe water)") == 1 for text in explained)
+
+
+def test_the_jobs_explain_a_saved_pair_without_training(
+    spark, tiny_data, mixed_models, output_dir, monkeypatch
+):
     def register_quickly(spark, data_dir: str, folder: str) -> None:
-        table = materialize(read_labelled(spark, data_dir))
-        inputs = Preparation.learn(table, CORE_FEATURES), Examples.of(table, BODY_YEAR)
-        pair = (fit_model(k, SHAPES[s], *inputs) for k, s in zip(KINDS, ("boosted", "forest")))
-        ModelPair(*pair).save(spark, f"{folder}/models")
+        shutil.copytree(mixed_models, f"{folder}/models")
 
     monkeypatch.setattr(retraining, "mixed_pair", register_quickly)
     found = explanations.shapley_explanations(spark, tiny_data, output_dir).toPandas()
