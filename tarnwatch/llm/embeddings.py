@@ -177,7 +177,8 @@ class _Search:
     def _compare_branches(self, placed: DataFrame) -> DataFrame:
         def compare(branch: pa.Table) -> pa.Table:
             vectors = branch.select(_VECTOR).combine_chunks()
-            reached, first = branch["reached"].to_numpy(), branch["branch"][0].as_py() << self.levels
+            reached = branch["reached"].to_numpy()
+            first = branch["branch"][0].as_py() << self.levels
             found = (
                 self._links(vectors.take(rows), first + bit)
                 for bit in range(2**self.levels)

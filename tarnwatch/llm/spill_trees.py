@@ -71,7 +71,7 @@ class Forest:
         return _by_owner(owner, leaf, len(embeddings))
 
     def branches(self, embeddings: pa.ListArray, trees: range, levels: int) -> pa.ListArray:
-        """For each vector, every ``branch`` of ``levels`` and the bits of the leaves ``reached``."""
+        """Per vector, each ``branch`` of ``levels``, with the bits of the leaves ``reached``."""
         owner, leaf = self.descend(embeddings, trees)
         branch, bit = np.divmod(leaf, 2**levels)
         starts = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(branch, prepend=-1))
