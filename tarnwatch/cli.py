@@ -30,10 +30,22 @@ def all_jobs() -> dict[str, Job]:
 
 
 def settings(text: str) -> Settings:
-    """Read ``TREES,DEPTH,LEAF_ROWS``, then ``,LEARNING_RATE`` to boost, then ``/THRESHOLDS``."""
-    shape, _, thresholds = text.partition("/")
-    numbers, n_thresholds = shape.split(","), int(thresholds or Settings.n_thresholds)
-    return Settings(*map(int, numbers[:3]), *map(float, numbers[3:]), n_thresholds=n_thresholds)
+    """Read ``TREES,DEPTH,LEAF_ROWS``, then ``,LEARNING_RATE`` to boost, then ``/THRESHOLDS``.
+
+    A forest may have ``:SPLIT_ROWS`` in the place of the learning rate.
+    """
+    rest, _, thresholds = text.partition("/")
+    shape, _, split_rows = rest.partition(":")
+    numbers = shape.split(",")
+    try:
+        return Settings(
+            *map(int, numbers[:3]),
+            *map(float, numbers[3:]),
+            n_thresholds=int(thresholds or Settings.n_thresholds),
+            min_split_rows=int(split_rows or Settings.min_split_rows),
+        )
+    except JobError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _option(annotation: object) -> dict:
@@ -51,7 +63,7 @@ def _describe_default(value: object) -> str | None:
     if value in (None, ()):
         return None
     if isinstance(value, tuple) and isinstance(value[0], Settings):
-        form = "TREES,DEPTH,LEAF_ROWS[,LEARNING_RATE][/THRESHOLDS]"
+        form = "TREES,DEPTH,LEAF_ROWS[,LEARNING_RATE|:SPLIT_ROWS][/THRESHOLDS]"
         return f"each as {form}; default: all {len(value)}"
     return f"default: {value}"
 

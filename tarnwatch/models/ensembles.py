@@ -8,9 +8,10 @@ from dataclasses import dataclass, field
 import pandas as pd
 from pyspark.ml import Estimator, Transformer, classification, regression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnwatch import files
 from tarnwatch.errors import InputError
 from tarnwatch.functions.index import is_safe
 from tarnwatch.functions.values import TOLERANCE, clip, literal
@@ -18,7 +19,7 @@ from tarnwatch.models.preparation import Preparation
 from tarnwatch.operators.columns import project, require_columns, summarise
 from tarnwatch.operators.isotonic import Curves
 from tarnwatch.operators.splits import SEED
-from tarnwatch.runtime import materialize
+from tarnwatch.runtime import materialize, scratch_folder
 
 CLASSIFIER = "classifier"
 REGRESSOR = "regressor"
@@ -62,7 +63,8 @@ class Settings:
     """The shape of an ensemble. With a learning rate it is boosted, without one a forest.
 
     Each split chooses among about ``n_thresholds`` quantiles of a feature. The index jumps at its
-    limits, which finely spaced thresholds find best.
+    limits, which finely spaced thresholds find best. A forest does not split a node that received
+    fewer than ``min_split_rows`` of its tree's draws.
     """
 
     n_trees: int
@@ -70,6 +72,18 @@ class Settings:
     min_leaf_rows: int = 1
     learning_rate: float | None = None
     n_thresholds: int = 64
+    min_split_rows: int = 2
+
+    def __post_init__(self) -> None:
+        if self.min_split_rows < 2:
+            raise InputError("A split needs at least two rows.")
+        if self.is_boosted and self.limits_splits:
+            raise InputError("Boosted trees cannot limit the size of a split, only that of a leaf.")
+
+    @property
+    def limits_splits(self) -> bool:
+        """Whether ``min_split_rows`` forbids a split that the size of the leaves would allow."""
+        return self.min_split_rows > 2 * self.min_leaf_rows
 
     @property
     def is_boosted(self) -> bool:
@@ -245,11 +259,30 @@ def fit_model(
     ensemble = _learner(kind, settings, seed, len(examples)).fit(rows)
     if settings.is_boosted:
         return Model(kind, settings, preparation, ensemble)
+    if settings.limits_splits:
+        ensemble = _without_small_splits(rows.sparkSession, ensemble, settings.min_split_rows)
     # The resample of a handful of rows can be empty, and its tree then estimates zero.
     labels = (float(examples.census["lowest"].min()), float(examples.census["highest"].max()))
     return Model(kind, settings, preparation, ensemble, labels)
 
 
+def _without_small_splits(spark: SparkSession, forest: Transformer, min_rows: int) -> Transformer:
+    """The forest in which every node with fewer than ``min_rows`` draws is a leaf.
+
+    No split depends on what lies below it or on another tree, so cutting gives the same forest as
+    stopping would. The saved node table is rewritten, and the result is still a stock model.
+    """
+    folder = scratch_folder(spark)
+    forest.save(f"{folder}/forest")
+    files.move(spark, f"{folder}/forest/data", f"{folder}/grown")
+    node = F.col("nodeData")
+    as_leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
+    cut = F.when(node["rawCount"] < min_rows, as_leaf).otherwise(node)
+    nodes = spark.read.parquet(f"{folder}/grown").withColumn("nodeData", cut)
+    nodes.write.parquet(f"{folder}/forest/data")
+    return type(forest).load(f"{folder}/forest")
+
+
 def ensemble_type(kind: str, settings: Settings) -> type[Transformer]:
     """Spark ML's type for a fitted ensemble, less its ``trees`` attribute.
 

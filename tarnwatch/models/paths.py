@@ -1,7 +1,7 @@
 """What the nodes of a fitted ensemble tell beyond its prediction.
 
 The nodes on a row's path show which feature moved its prediction, how far the trees disagree, and
-what a shallower tree would have predicted.
+what a tree that stopped earlier would have predicted.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -26,14 +26,15 @@ Shared = TypeVar("Shared")
 
 # The part of Spark ML's saved tree table that is needed here.
 _NODES = """treeID int, nodeData struct<
-    id: int, prediction: double, impurityStats: array<double>, leftChild: int, rightChild: int,
+    id: int, prediction: double, impurityStats: array<double>, rawCount: bigint,
+    leftChild: int, rightChild: int,
     split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
 
 
 def node_table(spark: SparkSession, model: Model) -> DataFrame:
     """The nodes of each ``tree`` in the model's saved form. A leaf is its own two children.
 
-    A node's ``cover`` is the training weight that reached it.
+    A node's ``cover`` is the training weight that reached it, and ``n_rows`` the number of draws.
     """
     path = f"{scratch_folder(spark)}/ensemble"
     model.ensemble.save(path)
@@ -51,15 +52,20 @@ def node_table(spark: SparkSession, model: Model) -> DataFrame:
         value=f"coalesce({safe_share}, 0)" if votes else "prediction",
         cover=cover,
         prediction="prediction",
+        n_rows="rawCount",
     )
 
 
-def leaf_outputs(nodes: DataFrame, depths: Sequence[int]) -> DataFrame:
-    """For each ``tree`` and ``leaf``, the tree's ``outputs`` if it ended at each of some depths."""
+def leaf_outputs(nodes: DataFrame, stops: Sequence[tuple[int, int]]) -> DataFrame:
+    """For each ``tree`` and ``leaf``, the tree's ``outputs`` if it ended at each of some ``stops``.
+
+    A stop is a greatest depth, and the fewest rows of a node that is split.
+    """
+    depths, split_rows = zip(*stops)
 
     def cut(tree: pa.Table) -> pa.Table:
-        columns = tree.sort_by("id").select(["left", "right", "value", "prediction"])
-        left, right, value, prediction = map(np.array, columns)
+        columns = tree.sort_by("id").select(["left", "right", "value", "prediction", "n_rows"])
+        left, right, value, prediction, n_rows = map(np.array, columns)
         levels, level = [], np.array([0])
         while len(splits := level[left[level] != level]):
             levels.append((splits, left[splits], right[splits]))
@@ -70,6 +76,7 @@ def leaf_outputs(nodes: DataFrame, depths: Sequence[int]) -> DataFrame:
         for depth, (splits, low, high) in reversed(list(enumerate(levels))):
             idle = is_leaf[low] & is_leaf[high] & (prediction[low] == prediction[high])[:, None]
             is_leaf[splits] = idle | np.less_equal(depths, depth)
+        is_leaf |= np.less(n_rows[:, None], split_rows)
         outputs = np.repeat(value[:, None], len(depths), axis=1)
         for splits, *sides in levels:
             for children in sides:
@@ -109,7 +116,7 @@ class Trees:
     @classmethod
     def gather(cls, nodes: DataFrame, all_weights: Sequence[float]) -> "Trees":
         """Fetch a counted part of a :func:`node_table` that consists of consecutive trees."""
-        table = nodes.drop("prediction").toArrow()
+        table = nodes.drop("prediction", "n_rows").toArrow()
         ordered = table.sort_by([("tree", "ascending"), ("id", "ascending")])
         tree, number, feature, threshold, left, right, value, cover = map(np.array, ordered)
         roots = np.flatnonzero(number == 0).astype(np.int32)
