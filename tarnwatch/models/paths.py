@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnwatch.errors import ModelError
+from tarnwatch.functions.values import literal
 from tarnwatch.models.ensembles import CLASSIFIER, Model, model_inputs
-from tarnwatch.operators.columns import project
-from tarnwatch.runtime import scratch_folder
+from tarnwatch.operators.columns import derive, project
+from tarnwatch.runtime import materialize, scratch_folder
 
 # The most nodes, at 36 bytes each, that are sent to every task together.
 BROADCAST_NODES = 4_000_000
@@ -168,6 +169,30 @@ def tree_groups(spark: SparkSession, model: Model) -> Iterator[Trees]:
         yield Trees.gather(nodes.where(f"tree >= {start} AND tree < {stop}"), weights)
 
 
+def with_disagreement(model: Model, frame: DataFrame, output: str) -> DataFrame:
+    """Add the array ``output`` of :meth:`Trees.disagreement`, for a forest of any size.
+
+    The figures of each group of trees are pooled with those so far, without a shuffle.
+    """
+    spark, n_trees = frame.sparkSession, 0
+    for trees in tree_groups(spark, model):
+        figures = per_row(spark, model, trees, Trees.disagreement)
+        n_trees += len(trees.roots)
+        if n_trees == len(trees.roots):
+            frame = frame.withColumn("_so_far", figures)
+            continue
+        share, gap = literal(len(trees.roots) / n_trees), "(_more[0] - _so_far[0])"
+        pooled = (
+            f"_so_far[0] + {share} * {gap}",
+            f"(1 - {share}) * (_so_far[1] + {share} * pow({gap}, 2)) + {share} * _more[1]",
+            "least(_so_far[2], _more[2])",
+            "greatest(_so_far[3], _more[3])",
+        )
+        both = materialize(frame).withColumn("_more", figures)
+        frame = derive(both, _so_far=f"array({', '.join(pooled)})").drop("_more")
+    return frame.withColumn(output, F.col("_so_far")).drop("_so_far")
+
+
 def per_row(
     spark: SparkSession,
     model: Model,
