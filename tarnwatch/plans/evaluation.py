@@ -11,7 +11,13 @@ from tarnwatch.functions.statistics import SIGNIFICANCE
 from tarnwatch.functions.values import literal
 from tarnwatch.jobs import job
 from tarnwatch.operators import intervals, metrics, paired
-from tarnwatch.operators.bootstrap import CONFIDENCE_PCT, Metric, Weighted, bootstrap_intervals
+from tarnwatch.operators.bootstrap import (
+    CONFIDENCE_PCT,
+    Metric,
+    Quantile,
+    Weighted,
+    bootstrap_intervals,
+)
 from tarnwatch.operators.columns import derive, project, summarise, unfold
 from tarnwatch.operators.normality import shapiro_wilk
 from tarnwatch.operators.resampling import N_BUNDLES, N_RESAMPLES
@@ -165,22 +171,28 @@ def bootstrap_own_metric(
     spark: SparkSession,
     data_dir: str,
     *,
-    aggregate: str = "percentile(predicted_wqi - actual_wqi, 0.95, weight)",
+    quantile_of: str = "predicted_wqi - actual_wqi",
+    share: float = 0.95,
+    aggregate: str | None = None,
     confidence_pct: float = CONFIDENCE_PCT,
     n_resamples: int = N_RESAMPLES,
     seed: int = SEED,
 ) -> DataFrame:
-    """Give each model a resampling interval for a metric of your own, written as an SQL aggregate.
+    """Give each model a resampling interval for a metric of your own, written in SQL.
 
-    It may use ``actual_wqi`` and ``predicted_wqi``, and must count each row ``weight`` times. The
-    default is the overestimate that only one case in twenty exceeds.
+    It may use ``actual_wqi`` and ``predicted_wqi``. An ``aggregate`` must count each row ``weight``
+    times. Without one, the metric is the exact quantile at ``share`` of the number ``quantile_of``;
+    by default the overestimate that only one case in twenty exceeds. Prefer that form to the
+    aggregate ``percentile``, which gathers all values of a resample in one task.
     """
-    metric = Weighted({name: name for name in ("actual_wqi", "predicted_wqi")}, aggregate)
+    columns = {name: name for name in ("actual_wqi", "predicted_wqi")}
+    metric = Weighted(columns, aggregate) if aggregate else Quantile(quantile_of, share)
     cases, levels = _estimates(spark, data_dir), [float(confidence_pct)]
     try:
         return bootstrap_intervals(cases, ["model_name"], metric, levels, n_resamples, seed)
     except AnalysisException as error:
-        raise InputError(f"{aggregate} is not a usable aggregate: {error.getMessage()}") from error
+        given, form = (aggregate, "aggregate") if aggregate else (quantile_of, "number")
+        raise InputError(f"{given} is not a usable {form}: {error.getMessage()}") from error
 
 
 @job()

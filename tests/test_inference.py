@@ -187,3 +187,15 @@ def test_a_metric_can_be_given_as_sql(spark, tiny_data):
         assert row.confidence_pct == 95 and row.ci_lower <= row.estimate <= row.ci_upper
     with pytest.raises(InputError, match="not a usable aggregate"):
         evaluation.bootstrap_own_metric(spark, tiny_data, aggregate="max(nothing)")
+    with pytest.raises(InputError, match="not a usable number"):
+        evaluation.bootstrap_own_metric(spark, tiny_data, quantile_of="nothing")
+
+
+def test_a_quantile_has_the_same_estimate_in_either_form(spark, tiny_data):
+    def estimates(**metric) -> dict[str, float]:
+        found = evaluation.bootstrap_own_metric(spark, tiny_data, n_resamples=20, **metric)
+        return dict(rows_of(found, "model_name", "estimate"))
+
+    as_aggregate = estimates(aggregate="percentile(abs(predicted_wqi - actual_wqi), 0.8, weight)")
+    in_blocks = estimates(quantile_of="abs(predicted_wqi - actual_wqi)", share=0.8)
+    assert as_aggregate and in_blocks == pytest.approx(as_aggregate)
