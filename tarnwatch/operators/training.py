@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnwatch.errors import InputError
 from tarnwatch.functions import ranges
 from tarnwatch.functions.features import (
     CORE_FEATURES,
@@ -28,6 +29,9 @@ LABELS = ("wqi", "wqi_class", "is_safe")
 CORE_COLUMNS = ("water_body_id", *CORE_FEATURES, *LABELS)
 DESCRIPTION = ("country", "category", *CONTEXT_COLUMNS)
 
+# Each category becomes a column, so a table with more of them is refused.
+MAX_CATEGORIES = 1_000
+
 # A parameter that this percentage of the rows lacks gets no missing-value flag.
 MOSTLY_MISSING_PCT = 95
 NAMED_COUNTRIES = 10
@@ -94,9 +98,11 @@ class Vocabulary:
         [(n_rows, *n_values)], kinds, largest = concurrently(
             stored.sparkSession,
             counts.collect,
-            categories.collect,
+            categories.limit(MAX_CATEGORIES + 1).collect,
             by_size.limit(NAMED_COUNTRIES + 1).collect,
         )
+        if len(kinds) > MAX_CATEGORIES:
+            raise InputError(f"The records have over {MAX_CATEGORIES} categories; merge some first.")
         groups = {row.country for row in largest[:NAMED_COUNTRIES]}
         if len(largest) > NAMED_COUNTRIES:
             groups.add(OTHER_COUNTRY)

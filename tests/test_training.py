@@ -151,3 +151,9 @@ def test_samples_that_cannot_be_scored_are_set_aside_with_reasons(
     rejected = read_output(spark, output_dir, "rejected_samples")
     assert rows_of(rejected, "sample_id", "reasons") == [(2, ["no_date", "ph_out_of_range"])]
     assert "NO3" in caplog.text
+
+
+def test_more_categories_than_can_be_columns_are_refused(spark, data_with, output_dir, monkeypatch):
+    monkeypatch.setattr("tarnwatch.operators.training.MAX_CATEGORIES", 1)
+    with pytest.raises(InputError, match="categories"):
+        training.training_table_full(spark, data_with(waterbody_records=RECORDS), output_dir)
