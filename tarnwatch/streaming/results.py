@@ -115,15 +115,23 @@ def _apply_new_files(
 
 
 def cut_into_loads(delivery: DataFrame, load_days: int) -> Iterator[tuple[str, DataFrame]]:
-    """The equal spans of arrival time that have rows, oldest first, each with its name."""
+    """The equal spans of arrival time that have rows, oldest first, each with its name.
+
+    If a pause in the arrivals leaves too few of them, the one whose rows lie widest apart is halved.
+    """
     arrivals = project(delivery, instant="unix_micros(loaded_at)").dropna()
     first, last = arrivals.selectExpr("min(instant)", "max(instant)").first()
     if first is None:
         return
     micros = min(86_400 * 10**6 * load_days, (last - first) // MIN_LOADS + 1)
-    starts = arrivals.selectExpr(f"instant - (instant - {first}L) % {micros}L").distinct()
-    for (start,) in sorted(starts.collect()):
-        end = start + micros
+    spanned = derive(arrivals, start=f"instant - (instant - {first}L) % {micros}L")
+    spans = sorted(summarise(spanned, ["start"], low="min(instant)", high="max(instant)").collect())
+    ends = {span.start: span.start + micros for span in spans}
+    widest = max(spans, key=lambda span: span.high - span.low)
+    if len(spans) < MIN_LOADS and widest.low < widest.high:
+        middle = (widest.low + widest.high) // 2 + 1
+        ends |= {widest.start: middle, middle: ends[widest.start]}
+    for start, end in sorted(ends.items()):
         within = f"loaded_at >= timestamp_micros({start}) AND loaded_at < timestamp_micros({end})"
         yield f"{start}_to_{end}", delivery.where(within)
 

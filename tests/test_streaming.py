@@ -175,6 +175,20 @@ def test_a_year_makes_three_loads_and_applied_files_are_never_opened_again(
     assert run().count() == len(LoadedTables(spark, store).applied) == 4
 
 
+@pytest.mark.parametrize(
+    ("days", "expected"),
+    [
+        ([1, 2, 4, 30], [[1, 2], [4], [30]]),
+        ([1, 29, 30], [[1], [29], [30]]),
+        ([1, 1, 30], [[1, 1], [30]]),
+    ],
+)
+def test_a_pause_in_the_arrivals_still_leaves_three_loads_if_there_can_be(spark, days, expected):
+    delivery = spark.createDataFrame([(n, moment(n)) for n in days], "day int, loaded_at timestamp")
+    loads = dict(results.cut_into_loads(delivery, results.LOAD_DAYS))
+    assert [[day for (day,) in rows_of(rows, "day")] for rows in loads.values()] == expected
+
+
 def test_a_new_file_is_one_load_that_reads_only_its_own_folders(spark, data_with, output_dir):
     busy_day, store = date(2020, 3, 1), Path(output_dir, "station_days")
     run = partial(results.daily_index_refresh, spark, output_dir=output_dir, load_days=1)
