@@ -68,26 +68,36 @@ def passing_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]
         store.delete(location, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; fail if it already exists."""
     store, location = _locate(spark, path)
     stream = store.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file of text in UTF-8."""
+    write_bytes(spark, path, text.encode())
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a file that holds one JSON document."""
     write_text(spark, path, json.dumps(content, indent=2, default=str) + "\n")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON document."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     store, location = _locate(spark, path)
     stream = store.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes()
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON document."""
+    return json.loads(read_bytes(spark, path))
