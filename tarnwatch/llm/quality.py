@@ -4,13 +4,15 @@ The word vectors come from all documents. Only the network is fitted on a bounde
 labelled ones. A score depends on nothing but the text.
 """
 
+import io
 from dataclasses import asdict, dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnwatch import files
 from tarnwatch.functions.values import lottery_number
 from tarnwatch.llm.arrays import matrix_rows
 from tarnwatch.llm.network import Network, fit_network
@@ -46,16 +48,16 @@ class QualityModel:
 
         return quality_score(F.coalesce(text.cast("string"), F.lit("")).cast("binary"))
 
-    def save(self, path: str) -> None:
-        """Write the model to a new local file."""
-        with open(path, "xb") as file:
-            parts = {**asdict(self.words.index), **asdict(self.network)}
-            np.savez(file, vectors=self.words.vectors, **parts)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file on any store that Spark can reach."""
+        packed, parts = io.BytesIO(), {**asdict(self.words.index), **asdict(self.network)}
+        np.savez(packed, vectors=self.words.vectors, **parts)
+        files.write_bytes(spark, path, packed.getvalue())
 
     @classmethod
-    def load(cls, path: str) -> "QualityModel":
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
         """Read a model that :meth:`save` wrote."""
-        with np.load(path) as saved:
+        with np.load(io.BytesIO(files.read_bytes(spark, path))) as saved:
             index = RandomIndex(*(int(saved[field.name]) for field in fields(RandomIndex)))
             network = Network(*(saved[field.name] for field in fields(Network)))
             return cls(WordVectors(index, saved["vectors"]), network)

@@ -121,9 +121,9 @@ def test_a_long_text_is_pooled_in_parts_as_it_would_be_at_once(model, monkeypatc
 
 
 def test_a_saved_model_scores_as_before(spark, model, tmp_path):
-    model.save(path := str(tmp_path / "quality.npz"))
+    model.save(spark, path := (tmp_path / "models" / "quality.npz").as_uri())
     docs = table(spark, [(seed, sentence(20, seed)) for seed in range(5)])
-    assert scores_of(QualityModel.load(path), docs) == scores_of(model, docs)
+    assert scores_of(QualityModel.load(spark, path), docs) == scores_of(model, docs)
 
 
 def test_odd_rows_train_a_model_and_get_scores(spark, odd_docs):
