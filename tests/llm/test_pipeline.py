@@ -56,6 +56,16 @@ def test_a_filtering_stage_passes_on_odd_rows_with_all_columns(spark, tiny_data,
     assert name not in expected or len(rows) == expected[name]
 
 
+def test_the_quality_filter_keeps_good_documents_among_odd_rows(spark, small_data, odd_docs):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    odd = odd_docs.withColumn("doc_id", -odd_docs.doc_id)
+    mixed = odd.unionByName(docs, allowMissingColumns=True)
+    kept = STAGES["quality_filter"](spark, mixed, small_data).select("doc_id").toPandas().doc_id
+    labels = pq.read_table(f"{small_data}/labels.parquet").to_pandas()
+    kept_shares = labels.doc_id.isin(kept).groupby(labels.quality).mean()
+    assert kept_shares[1] > 0.95 and kept_shares[0] < 0.2
+
+
 def test_a_row_of_nothing_but_boilerplate_goes(spark, tiny_data):
     rows = [(number, f"Menu\nstory {number}") for number in range(9)] + [(9, "menu\n \nMENU")]
     kept = STAGES["line_dedup"](spark, table(spark, rows), tiny_data)

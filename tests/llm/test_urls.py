@@ -1,5 +1,7 @@
 """URL rules: parsing, precedence and tries beyond the broadcast limit."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,31 @@ def test_the_longest_rule_wins_then_the_longer_host_then_a_block(spark):
     assert [row[3:] for row in judged] == list(expected.values())
 
 
+def test_random_rules_match_trying_every_rule_on_every_url(spark):
+    chance = random.Random(0)
+
+    def address(n_labels: int, n_characters: int) -> tuple[str, str]:
+        host = ".".join(chance.choices(["a", "b", "ab"], k=chance.randint(1, n_labels)))
+        return host, "/" + "".join(chance.choices("xy/", k=chance.randint(0, n_characters)))
+
+    def judge(host: str, path: str) -> tuple:
+        fitting = [
+            (len(site + prefix), len(site), verdict == "block", site + prefix, verdict)
+            for verdict, listed in rules.items()
+            for site, prefix in listed
+            if f".{host}".endswith(f".{site}") and path.startswith(prefix)
+        ]
+        return host, path, *max(fitting, default=(None, "allow"))[-2:]
+
+    rules = {verdict: [address(3, 3) for _ in range(30)] for verdict in urls.VERDICTS}
+    addresses = [address(4, 6) for _ in range(2_000)]
+    links = (f"https://{host.upper()}{path}?q=/x" for host, path in addresses)
+    allow, block = (list(map("".join, listed)) for listed in rules.values())
+    judged = rows_of(urls.judge_urls(table(spark, enumerate(links), PAGES), allow, block))
+    assert [row[1:] for row in judged] == [judge(*each) for each in addresses]
+    assert len({row[3] for row in judged}) > 20
+
+
 def test_odd_rows_and_empty_inputs(spark):
     long_path = "/a" * 300_000
     rows = [(1, None), (2, ""), (3, "a.org/"), (4, f"x://É.org{long_path}"), *[(None, "://")] * 2]
