@@ -1,6 +1,8 @@
 """The lookup on a made-up map on which every ZIP code has its own story."""
 
+import gzip
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -185,6 +187,25 @@ def test_one_request_can_be_fetched_from_the_export(spark, world, output_dir):
     assert "Join" not in physical_plan(exported)
 
 
+def test_the_export_stores_its_rows_only_as_gzipped_files_by_request(
+    spark, world, output_dir, monkeypatch
+):
+    monkeypatch.setattr(lookup, "EXPORT_GROUP_ROWS", 4)
+    exported = lookup.lookup_export(spark, world, output_dir)
+    assert_matches_definition(exported, "lookup_export", world)
+    rows = rows_of(exported)
+    assert (len(rows), spark.read.parquet(*exported.inputFiles()).count()) == (31, 13)
+
+    written = Path(current_path(spark, output_dir, "lookup_export")).glob("part-*")
+    texts = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in written]
+    assert {lines[0] for lines in texts} == {",".join(exported.columns)}
+    assert len(texts) > 1 and sum(len(lines) - 1 for lines in texts) == len(rows)
+    for number in range(1, 11):
+        fetched = lookup.read_exported_request(spark, output_dir, number)
+        assert rows_of(fetched) == [row for row in rows if row[0] == number]
+        assert len(fetched.inputFiles()) <= 1
+
+
 def test_requests_without_a_trend_are_listed_for_the_model(spark, world, output_dir):
     forecasts = lookup.lookup_forecast(spark, world, output_dir)
     assert_matches_definition(forecasts, "lookup_forecast", world)
