@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnwatch import files
+from tarnwatch.operators import skew
 from tarnwatch.operators.columns import derive
-from tarnwatch.operators.skew import join_side
-from tarnwatch.runtime import concurrently, materialize_measured
+from tarnwatch.runtime import concurrently, materialize, materialize_measured
 from tarnwatch.sources.schemas import ddl
 
+# New rows are shuffled by partition only if their files would otherwise have fewer rows on average.
+MIN_FILE_ROWS = 10_000
+
 _UNDATED_PART = -(2**31) + 1
 
 
@@ -33,12 +36,14 @@ class KeptTable:
     """A table's name, typed columns and key. One without a key is only ever appended to.
 
     ``part`` is the integer expression, never null and of few values, that partitions the table.
+    If it ``takes_differences``, its loads come as stored frames that remove every row they replace.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     part: str
+    takes_differences: bool = False
 
 
 class LoadedTables:
@@ -66,8 +71,8 @@ class LoadedTables:
         if matching is not None and self._attempts:
             part = "part" if "part" in matching.columns else table.part
             matching, size = materialize_measured(matching, parts=f"collect_set({part})")
-            side = join_side(matching, size.n_rows)
-            rows = rows.where(F.col("part").isin(size.parts)).join(side, matching.columns, "semi")
+            rows = rows.where(F.col("part").isin(size.parts))
+            rows = rows.join(_keys_to_find(matching, size.n_rows, rows), matching.columns, "semi")
         return rows.select(*table.columns)
 
     def apply(self, name: str, load: Callable[[], Mapping[KeptTable, DataFrame]]) -> None:
@@ -105,14 +110,35 @@ class LoadedTables:
 
     def _write(self, table: KeptTable, rows: DataFrame, attempt: str) -> dict[str, str]:
         """Write a load's partitions, and tell by part which load each of a keyed table's is from."""
-        touched = []
+
+        def parted(some: DataFrame) -> DataFrame:
+            return derive(some.select(*table.columns), part=table.part)
+
+        touched, written = [], parted(rows).hint("rebalance", "part")
         if table.key:
             rows = rows if "is_removed" in rows.columns else derive(rows, is_removed="false")
-            changes, size = materialize_measured(rows, parts=f"collect_set({table.part})")
-            touched, keys = size.parts, join_side(changes.select(*table.key), size.n_rows)
+            changes = rows if table.takes_differences else materialize(rows)
+            replaces = "is_removed" if table.takes_differences else "true"
+            touched, n_rows, n_keys = changes.selectExpr(
+                f"collect_set({table.part})", "count(*)", f"count_if({replaces})"
+            ).first()
             earlier = self._partitioned(table).where(F.col("part").isin(touched))
-            staying = earlier.join(keys, list(table.key), "anti").select(*table.columns)
-            rows = staying.union(changes.where("NOT is_removed").select(*table.columns))
-        parted = derive(rows.select(*table.columns), part=table.part).hint("rebalance", "part")
-        parted.write.parquet(f"{self.folder}/{table.name}/load={attempt}", partitionBy="part")
+            keys = _keys_to_find(changes.where(replaces).select(*table.key), n_keys, earlier)
+            added = parted(changes.where("NOT is_removed"))
+            if n_rows < MIN_FILE_ROWS * len(touched) * changes.rdd.getNumPartitions():
+                added = added.hint("rebalance", "part")
+            # The rows that stay already lie by partition, and go from file to file.
+            written = parted(earlier.join(keys, list(table.key), "anti")).union(added)
+        written.write.parquet(f"{self.folder}/{table.name}/load={attempt}", partitionBy="part")
         return self._sources.get(table.name, {}) | {str(part): attempt for part in touched}
+
+
+def _keys_to_find(keys: DataFrame, n_keys: int, stored: DataFrame) -> DataFrame:
+    """Keys ready to be joined to ``stored`` rows, if possible without moving those.
+
+    Most keys of a large load are new. Comparing the key columns alone leaves the few that are not.
+    """
+    if n_keys <= skew.BROADCAST_ROWS:
+        return F.broadcast(keys)
+    known = stored.select(*keys.columns).distinct()
+    return skew.stored_side(known.join(keys.distinct(), keys.columns, "semi"))

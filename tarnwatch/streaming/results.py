@@ -28,6 +28,7 @@ RESULTS = KeptTable(
     {name: kind for name, kind in LAB_RESULTS.columns.items() if name != "result_comment"},
     key=("result_id",),
     part="int(pmod(result_id DIV 4000000, 4096))",
+    takes_differences=True,
 )
 RESULTS_BY_DAY = replace(RESULTS, name="results_by_day", part=days_part(91))
 DAILY_INDEX = KeptTable("daily_index", DAILY_INDEX_COLUMNS, SITE_DAY, days_part(91))
@@ -138,17 +139,20 @@ def cut_into_loads(delivery: DataFrame, load_days: int) -> Iterator[tuple[str, D
 
 def upsert_results(tables: LoadedTables, load: DataFrame) -> dict[KeptTable, DataFrame]:
     """A load's new and revised results, and the removal of the rows that they replace."""
-    offered = materialize(summarise(load, ["result_id"], new=f"max({_VERSION})"))
-    stored = tables.read(RESULTS, matching=offered.select("result_id"))
-    rivals = offered.join(project(stored, "result_id", old=_VERSION), "result_id", "left")
+    stored = tables.read(RESULTS, matching=load.select("result_id"))
+    versions = project(load, "result_id", new=_VERSION).unionByName(
+        project(stored, "result_id", old=_VERSION), allowMissingColumns=True
+    )
+    rivals = summarise(versions, ["result_id"], new="max(new)", old="max(old)")
     moves = ({"version": "new", "is_removed": "false"}, {"version": "old", "is_removed": "true"})
     rows = unfold(rivals.where("old IS NULL OR new > old"), ["result_id"], moves)
-    return {RESULTS: rows.dropna(subset="version").select("result_id", "version.*", "is_removed")}
+    changed = rows.dropna(subset="version").select("result_id", "version.*", "is_removed")
+    return {RESULTS: materialize(changed)}
 
 
 def refresh_days(tables: LoadedTables, load: DataFrame) -> dict[KeptTable, DataFrame]:
     """A load's changes to the results, and to the index of each station-day that they touch."""
-    changed = materialize(upsert_results(tables, load)[RESULTS])
+    changed = upsert_results(tables, load)[RESULTS]
     stored = tables.read(RESULTS_BY_DAY, matching=changed.select(*SITE_DAY).distinct())
     staying = stored.join(changed.where("is_removed"), "result_id", "anti")
     current = staying.unionByName(changed.where("NOT is_removed").drop("is_removed"))

@@ -9,8 +9,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tarnwatch.functions.values import day_number
+from tarnwatch.operators import skew
 from tarnwatch.sources.loads import KeptTable, LoadedTables
 from tarnwatch.sources.schemas import LAB_RESULTS
 from tarnwatch.sources.tables import read_table
@@ -244,3 +246,25 @@ def test_rows_move_between_partitions_that_spark_prunes_and_reads_as_they_are(sp
     assert len({path.rsplit("/", 2)[0] for path in tables.read(table).inputFiles()}) <= 2
     assert re.search(r"PartitionFilters: \[[^\]]*part#", physical_plan(found))
     assert not re.search("Exchange|Window", physical_plan(tables.read(table)))
+
+
+def test_a_large_load_with_few_revisions_is_written_without_a_shuffle(
+    spark, data_with, output_dir, monkeypatch
+):
+    def arrivals(ids: range, day: int) -> list[dict]:
+        return [lab_result("A", "pH", str(day), result_id=n, loaded_at=moment(day)) for n in ids]
+
+    data_dir = data_with(lab_results=arrivals(range(50), 1) + arrivals(range(47, 100), 28))
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr("tarnwatch.sources.loads.MIN_FILE_ROWS", 1)
+    found = results.lab_results_upsert(spark, data_dir, output_dir)
+    assert_matches_definition(found, "lab_results_upsert", data_dir)
+    of_results = [plan for plan in plans if "result_value" in plan]
+    assert len(of_results) == 2 and not any("- Exchange" in plan for plan in of_results)
