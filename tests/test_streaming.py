@@ -248,8 +248,11 @@ def test_rows_move_between_partitions_that_spark_prunes_and_reads_as_they_are(sp
     assert not re.search("Exchange|Window", physical_plan(tables.read(table)))
 
 
+@pytest.mark.parametrize(
+    ("name", "n_writes"), [("lab_results_upsert", 2), ("daily_index_refresh", 4)]
+)
 def test_a_large_load_with_few_revisions_is_written_without_a_shuffle(
-    spark, data_with, output_dir, monkeypatch
+    spark, data_with, output_dir, monkeypatch, name, n_writes
 ):
     def arrivals(ids: range, day: int) -> list[dict]:
         return [lab_result("A", "pH", str(day), result_id=n, loaded_at=moment(day)) for n in ids]
@@ -264,7 +267,6 @@ def test_a_large_load_with_few_revisions_is_written_without_a_shuffle(
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
     monkeypatch.setattr("tarnwatch.sources.loads.MIN_FILE_ROWS", 1)
-    found = results.lab_results_upsert(spark, data_dir, output_dir)
-    assert_matches_definition(found, "lab_results_upsert", data_dir)
+    assert_matches_definition(getattr(results, name)(spark, data_dir, output_dir), name, data_dir)
     of_results = [plan for plan in plans if "result_value" in plan]
-    assert len(of_results) == 2 and not any("- Exchange" in plan for plan in of_results)
+    assert len(of_results) == n_writes and not any("- Exchange" in plan for plan in of_results)
