@@ -72,3 +72,9 @@ def test_a_crowded_neighbourhood_is_cut_into_bundles_of_bounded_size(spark, town
     assert_matches_definition(answers, "zip_lookup", town)
     sizes = [n for _, n in opened._bundles().measurements.groupBy("bundle").count().collect()]
     assert len(sizes) > 10 and max(sizes) <= 100 + opened.sizes.largest
+
+
+@pytest.mark.parametrize("name", ["lookup_daily_index", "lookup_forecast"])
+def test_overlapping_searches_receive_a_measurement_once_for_their_days(spark, town, gathered, name):
+    assert_matches_definition(getattr(lookup, name)(spark, town), name, town)
+    assert 0 < sum(gathered) <= N_RESULTS
