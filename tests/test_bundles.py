@@ -2,7 +2,9 @@
 
 import random
 from datetime import date, timedelta
+from statistics import median
 
+import pyarrow as pa
 import pytest
 
 from tarnwatch.operators import bundles
@@ -78,3 +80,33 @@ def test_a_crowded_neighbourhood_is_cut_into_bundles_of_bounded_size(spark, town
 def test_overlapping_searches_receive_a_measurement_once_for_their_days(spark, town, gathered, name):
     assert_matches_definition(getattr(lookup, name)(spark, town), name, town)
     assert 0 < sum(gathered) <= N_RESULTS
+
+
+def test_a_search_finds_its_medians_without_another_scan_of_its_rows(monkeypatch):
+    chance, day, run_bounds, scanned = random.Random(2), date(2024, 6, 1), bundles._run_bounds, []
+    rows = [
+        {"site_id": site, "sample_date": day, "parameter": name, "measured_value": chance.random()}
+        for site in "ab"
+        for name in ["ph", "nitrate"] * 50 + ["ph"]
+    ]
+    # Nothing was measured at the third site.
+    sites = dict(enumerate("abc" * 20))
+    links = [{"owner": n, "site": site, "first": day, "last": day} for n, site in sites.items()]
+
+    def counted(values):
+        scanned.append(len(values))
+        return run_bounds(values)
+
+    def expected(site: str, name: str) -> float:
+        own = (row for row in rows if (row["site_id"], row["parameter"]) == (site, name))
+        return median(row["measured_value"] for row in own)
+
+    monkeypatch.setattr(bundles, "_run_bounds", counted)
+    bundle = bundles._Bundle(pa.Table.from_pylist(rows), pa.Table.from_pylist(links))
+    found = bundles._as_table(bundles._overall(bundle)).select(["owner", "ph", "nitrate"])
+    assert found.to_pylist() == [
+        {"owner": n, "ph": expected(site, "ph"), "nitrate": expected(site, "nitrate")}
+        for n, site in sites.items()
+        if site != "c"
+    ]
+    assert sum(scanned) < 3 * len(rows)
