@@ -15,13 +15,15 @@ from tarnwatch.operators import series
 from tarnwatch.operators.columns import derive, project, records, summarise
 from tarnwatch.operators.lookup import Lookup
 from tarnwatch.operators.search import describe_tries
-from tarnwatch.operators.skew import widen
+from tarnwatch.operators.skew import fan_out_join, widen
 from tarnwatch.parameters import PARAMETERS
 from tarnwatch.plans.lookup import open_lookup
 from tarnwatch.plans.predictions import answered_with_features, explain_with_both, models_for
 from tarnwatch.runtime import concurrently, materialize
 from tarnwatch.sources.outputs import Outputs
 
+_DAYS_SHOWN = 30
+
 _STANDING_WARNINGS = (
     "The index rests on six chemical parameters. It cannot detect lead or other heavy metals,",
     "bacteria, pesticides, PFAS or pharmaceuticals. Only a laboratory can show water is potable.",
@@ -59,14 +61,12 @@ def lookup_text_report(
 
 
 def _answers_with_recent_days(lookup: Lookup) -> DataFrame:
-    def recent_days() -> DataFrame:
-        days = series.recent_days(lookup.daily_index("search_id"), "search_id")
-        line = "format_string('%s: %.2f (%s)', string(sample_date), wqi, band)"
-        lines = f"sort_array(collect_list(struct(recency, {line} AS line))).line"
-        return summarise(days, ["search_id"], recent_days=lines)
-
-    answers, recent = concurrently(lookup.requests.sparkSession, lookup.answers, recent_days)
-    return widen(materialize(answers.join(recent, "search_id")))
+    daily = lookup.daily_index("search_id", series.Tail(_DAYS_SHOWN))
+    days = series.recent_days(daily, "search_id", _DAYS_SHOWN)
+    line = "format_string('%s: %.2f (%s)', string(sample_date), wqi, band)"
+    lines = f"sort_array(collect_list(struct(recency, {line} AS line))).line"
+    recent = summarise(days, ["search_id"], recent_days=lines)
+    return widen(materialize(fan_out_join(lookup.answers(), recent, ["search_id"])))
 
 
 def _line(template: str, *values: str) -> str:

@@ -1,20 +1,23 @@
 """Searches that overlap share their measurements, and still get their own exact figures."""
 
 import random
+import re
 from datetime import date, timedelta
 from statistics import median
 
 import pyarrow as pa
 import pytest
 
-from tarnwatch.operators import bundles
+from tarnwatch.operators import bundles, series
 from tarnwatch.operators.network import Network
-from tarnwatch.plans import lookup
+from tarnwatch.plans import lookup, report
 from tests.support import (
     assert_matches_definition,
     lab_result,
+    physical_plan,
     place,
     request,
+    rows_of,
     station,
     write_table,
 )
@@ -110,3 +113,33 @@ def test_a_search_finds_its_medians_without_another_scan_of_its_rows(monkeypatch
         if site != "c"
     ]
     assert sum(scanned) < 3 * len(rows)
+
+
+def passes_over_bundles(plans: list[str]) -> int:
+    """How often some plans work through the bundles' measurements."""
+    return len(re.findall(r"^\(\d+\) FlatMapCoGroupsInArrow", "\n".join(plans), re.MULTILINE))
+
+
+@pytest.mark.parametrize("tail", [series.Tail(5), series.Tail(3, 10)])
+def test_a_tail_is_the_end_of_the_whole_series_and_leaves_the_answers_alone(spark, town, tail):
+    opened = lookup.open_lookup(spark, town)
+    whole = rows_of(opened.daily_index("search_id"))
+
+    def is_in_tail(search: int, day: date) -> bool:
+        since = [row[1] for row in whole if row[0] == search and row[1] >= day]
+        return len(since) <= tail.n_points or (max(since) - day).days <= tail.n_days
+
+    expected = [row for row in whole if is_in_tail(*row[:2])]
+    assert 0 < len(expected) < len(whole)
+    assert rows_of(opened.daily_index("search_id", tail)) == expected
+    assert_matches_definition(opened.answers().select(*lookup.ANSWER_COLUMNS), "zip_lookup", town)
+
+
+def test_a_report_gets_its_answer_and_its_recent_days_from_one_pass(spark, town, stored_plans):
+    opened = lookup.open_lookup(spark, town)
+    found = report._answers_with_recent_days(opened)
+    assert passes_over_bundles([*stored_plans, physical_plan(found)]) == 1
+    shown = found.selectExpr("search_id", "explode(recent_days) AS line")
+    expected = series.recent_days(opened.daily_index("search_id"), "search_id")
+    days = shown.selectExpr("search_id", "date(left(line, 10))")
+    assert rows_of(days) == rows_of(expected, "search_id", "sample_date")
