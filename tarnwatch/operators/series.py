@@ -28,6 +28,10 @@ class Tail(NamedTuple):
     n_days: int = 0
 
 
+# All that :func:`fit_trends` looks at: a point more than a short series has, and the recent frame.
+TREND_TAIL = Tail(LONG_SERIES_POINTS + 1, RECENT_FRAME_DAYS)
+
+
 def summarise_series(daily: DataFrame, key: str) -> DataFrame:
     """Each series' extent, spread, number of safe days and latest value."""
     return summarise(

@@ -198,11 +198,9 @@ def lookup_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answers_with_slopes(lookup: Lookup) -> DataFrame:
     """Store where each answered request's forecast starts, and its slope if history gives one."""
-    answers, daily = concurrently(
-        lookup.requests.sparkSession, lookup.answers, lambda: lookup.daily_index("search_id")
-    )
+    daily = lookup.daily_index("search_id", series.TREND_TAIL)
     starts = project(
-        answers.where("status = 'ok'"),
+        lookup.answers().where("status = 'ok'"),
         "request_id",
         "search_id",
         *PARAMETER_NAMES,

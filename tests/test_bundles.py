@@ -143,3 +143,21 @@ def test_a_report_gets_its_answer_and_its_recent_days_from_one_pass(spark, town,
     expected = series.recent_days(opened.daily_index("search_id"), "search_id")
     days = shown.selectExpr("search_id", "date(left(line, 10))")
     assert rows_of(days) == rows_of(expected, "search_id", "sample_date")
+
+
+def test_forecasts_get_the_slopes_of_the_whole_series_from_one_pass(spark, data_with, stored_plans):
+    # A visit every 20 days, so that one lies on the very edge of the recent frame.
+    chance, visits = random.Random(3), [date(2024, 12, 31) - timedelta(20 * n) for n in range(45)]
+    data_dir = data_with(
+        zip_places=[place("00001", 0.1, 10.5)],
+        stations=[station("A", 0.1, 10.5)],
+        lab_results=[lab_result("A", "pH", chance.choice("45678"), sample_date=d) for d in visits],
+        search_requests=[request(n, "00001", start_date=visits[n]) for n in (8, 29, 30, 31, 44)],
+        sensor_site_files=[],
+        sensor_readings=[],
+    )
+    opened = lookup.open_lookup(spark, data_dir)
+    found = dict(rows_of(lookup.answers_with_slopes(opened), "request_id", "slope_per_day"))
+    assert passes_over_bundles(stored_plans) == 1
+    trends = series.fit_trends(opened.daily_index("request_id"), "request_id")
+    assert found == pytest.approx(dict(rows_of(trends, "request_id", "slope_per_day")), rel=1e-9)
