@@ -16,6 +16,7 @@ from tarnwatch.operators.indexing import (
     crowded_site_days,
     daily_site_index,
 )
+from tarnwatch.operators.medians import crowded_groups
 from tarnwatch.runtime import materialize, materialize_measured, scratch_folder
 from tarnwatch.sources import portal
 from tarnwatch.sources.loads import KeptTable, LoadedTables, days_part
@@ -56,6 +57,10 @@ _PRECEDENCE = (
 )
 _VERSION = f"struct({', '.join(_PRECEDENCE)})"
 
+# Results are shuffled in blocks of ids, which keeps neighbours together. The more alike those are,
+# the better every later shuffle and file compresses.
+_ID_BLOCK = "result_id DIV 1024"
+
 
 @job(stores_result=True)
 def lab_results_upsert(
@@ -143,7 +148,11 @@ def upsert_results(tables: LoadedTables, load: DataFrame) -> dict[KeptTable, Dat
     versions = project(load, "result_id", new=_VERSION).unionByName(
         project(stored, "result_id", old=_VERSION), allowMissingColumns=True
     )
-    rivals = summarise(versions, ["result_id"], new="max(new)", old="max(old)")
+    versions = derive(versions, block=_ID_BLOCK)
+    # Very many copies of one result are better reduced where they lie, before any shuffle.
+    if crowded_groups(project(load, block=_ID_BLOCK), ["block"]) is None:
+        versions = versions.repartition("block")
+    rivals = summarise(versions, ["block", "result_id"], new="max(new)", old="max(old)")
     moves = ({"version": "new", "is_removed": "false"}, {"version": "old", "is_removed": "true"})
     rows = unfold(rivals.where("old IS NULL OR new > old"), ["result_id"], moves)
     changed = rows.dropna(subset="version").select("result_id", "version.*", "is_removed")

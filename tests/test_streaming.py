@@ -270,3 +270,27 @@ def test_a_large_load_with_few_revisions_is_written_without_a_shuffle(
     assert_matches_definition(getattr(results, name)(spark, data_dir, output_dir), name, data_dir)
     of_results = [plan for plan in plans if "result_value" in plan]
     assert len(of_results) == n_writes and not any("- Exchange" in plan for plan in of_results)
+
+
+def test_results_with_neighbouring_ids_stay_together_through_a_load(spark, data_with, output_dir):
+    data_dir = data_with(lab_results=[lab_result("A", "pH", "7", result_id=n) for n in range(8192)])
+    load, adaptive = read_table(spark, data_dir, LAB_RESULTS), "spark.sql.adaptive.enabled"
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")
+    try:
+        changed = results.upsert_results(LoadedTables(spark, output_dir), load)[results.RESULTS]
+    finally:
+        spark.conf.set(adaptive, before)
+    tasks = dict(changed.selectExpr("result_id", "spark_partition_id()").collect())
+    assert 0 < sum(tasks[n] != tasks[n + 1] for n in range(8191)) < 8
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_very_many_copies_of_a_result_are_reduced_before_the_shuffle(
+    spark, data_with, output_dir, stored_plans
+):
+    copies = [lab_result("A", "pH", str(n % 9), loaded_at=moment(1 + n % 9)) for n in range(90)]
+    load = read_table(spark, data_with(lab_results=copies), LAB_RESULTS)
+    changed = results.upsert_results(LoadedTables(spark, output_dir), load)[results.RESULTS]
+    assert rows_of(changed, "result_id", "result_value") == [(1, "8")]
+    assert "REPARTITION" not in stored_plans[-1]
