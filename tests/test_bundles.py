@@ -9,7 +9,9 @@ import pyarrow as pa
 import pytest
 
 from tarnwatch.operators import bundles, series
-from tarnwatch.operators.network import Network
+from tarnwatch.operators.columns import derive, project
+from tarnwatch.operators.network import SITE, Archive, Network
+from tarnwatch.parameters import PORTAL
 from tarnwatch.plans import lookup, report
 from tests.support import (
     assert_matches_definition,
@@ -161,3 +163,19 @@ def test_forecasts_get_the_slopes_of_the_whole_series_from_one_pass(spark, data_
     assert passes_over_bundles(stored_plans) == 1
     trends = series.fit_trends(opened.daily_index("request_id"), "request_id")
     assert found == pytest.approx(dict(rows_of(trends, "request_id", "slope_per_day")), rel=1e-9)
+
+
+def test_only_the_links_of_sites_with_several_positions_are_shuffled(spark):
+    sites = spark.createDataFrame(
+        [(PORTAL, site, "surface", 0.1 + n / 100, 10.5) for n, site in enumerate("ABB")],
+        "data_source string, site_id string, site_group string, latitude double, longitude double",
+    )
+    day = "DATE '2024-06-01'"
+    measurements = project(sites, *SITE, sample_date=day).distinct()
+    area = {"centre_latitude": "0.1D", "centre_longitude": "10.5D", "radius_miles": "25D"}
+    dates = {"start_date": day, "end_date": day}
+    searches = derive(spark.range(2), **area, **dates, include_groundwater="true")
+    network = Network.build(Archive(sites, lambda *_: measurements), searches)
+    links = network.links(searches, "id")
+    assert rows_of(links, "id", "site_id") == [(0, "A"), (0, "B"), (1, "A"), (1, "B")]
+    assert physical_plan(links).index("Union") < physical_plan(links).index("Aggregate")
