@@ -8,7 +8,7 @@ from statistics import median
 import pyarrow as pa
 import pytest
 
-from tarnwatch.operators import bundles, series
+from tarnwatch.operators import bundles, series, skew
 from tarnwatch.operators.columns import derive, project
 from tarnwatch.operators.network import SITE, Archive, Network
 from tarnwatch.parameters import PORTAL
@@ -179,3 +179,10 @@ def test_only_the_links_of_sites_with_several_positions_are_shuffled(spark):
     links = network.links(searches, "id")
     assert rows_of(links, "id", "site_id") == [(0, "A"), (0, "B"), (1, "A"), (1, "B")]
     assert physical_plan(links).index("Union") < physical_plan(links).index("Aggregate")
+
+
+def test_the_days_of_very_many_requests_are_worked_out_once(spark, town, stored_plans, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    days = lookup.lookup_daily_index(spark, town)
+    assert passes_over_bundles([*stored_plans, physical_plan(days)]) == 1
+    assert_matches_definition(days, "lookup_daily_index", town)
