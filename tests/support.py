@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import threading
 from contextlib import redirect_stdout
 from datetime import UTC, date, datetime
 from io import StringIO
@@ -19,6 +20,9 @@ from tarnwatch.sources import schemas
 TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, schemas.Table)}
 NAN, INF = math.nan, math.inf
 
+# Jobs write several tables side by side, and all threads share one standard output.
+_PRINTING = threading.Lock()
+
 
 def moment(day: int, hour: int = 12, month: int = 12) -> datetime:
     """An instant in 2024."""
@@ -93,7 +97,7 @@ def by_key(frame: DataFrame, key: str) -> dict:
 
 def physical_plan(frame: DataFrame) -> str:
     """What ``explain`` prints, in full."""
-    with redirect_stdout(StringIO()) as printed:
+    with _PRINTING, redirect_stdout(StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 
